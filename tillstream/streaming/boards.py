@@ -1,0 +1,161 @@
+"""Jobs that keep the figures of the live board current."""
+
+import math
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
+
+from tillstream.functions.calendar import SHOP_ZONE, local_day, local_hour
+from tillstream.operators.joins import lookup
+from tillstream.plans import orders
+from tillstream.schemas import ARRIVED_HEADER, DOUBLE, FLAG, LONG, TEXT, record, texts
+from tillstream.session import cached
+from tillstream.sources.append_table import AppendTable
+from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources.streams import Source, open_page_views, open_stream
+from tillstream.streaming.runner import LIVE, Trigger, start_job, start_stateful_job
+from tillstream.streaming.state import VIEW_LATENESS, EndOfInput, first_seen, interval, timely_views
+from tillstream.warehouse.tables import read_dimensions
+
+_TRAFFIC_CELL = ["dt", "hr", "channel"]
+_SALES_HOUR = ["create_date", "create_hour"]
+
+
+def hourly_traffic_table(spark: SparkSession, target: str) -> KeyedTable:
+    """Views and devices per day, hour and channel, with the ``batch`` that last added to them."""
+    schema = record(texts(*_TRAFFIC_CELL), views=LONG, devices=LONG, batch=TEXT)
+    return KeyedTable(spark, f"{target}/hourly_traffic", schema, _TRAFFIC_CELL)
+
+
+def start_hourly_traffic(
+    spark: SparkSession, source: Source, target: str, progress: str, zone: str = SHOP_ZONE, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Keep exact hourly counts of views and of distinct devices per channel, late views included.
+
+    The state remembers which views and devices each hour has seen, and a batch adds the new ones.
+    """
+    table = hourly_traffic_table(spark, target).create()
+
+    def add(news: DataFrame, batch: str) -> None:
+        gains = news.groupBy(*_TRAFFIC_CELL).agg(F.count("log_id").alias("views"), F.count("mid").alias("devices"))
+        both = gains.unionByName(table.matching(gains), allowMissingColumns=True)
+        totals = both.groupBy(*_TRAFFIC_CELL).agg(
+            F.sum("views").alias("views"), F.sum("devices").alias("devices"), F.max("batch").alias("batch")
+        )
+        # A replayed batch finds its own name on the cells that it has added to already.
+        table.upsert(totals.where(~F.col("batch").eqNullSafe(batch)).withColumn("batch", F.lit(batch)))
+
+    as_view = F.struct("log_id", F.lit(None).cast("string").alias("mid"))
+    as_device = F.struct(F.lit(None).cast("long").alias("log_id"), "mid")
+    ts = F.col("ts")
+    marks = timely_views(open_page_views(spark, source, in_order=True)).select(
+        ts, local_day(ts, zone).alias("dt"), local_hour(ts, zone).alias("hr"), "channel", F.inline(F.array(as_view, as_device))
+    )
+    news = first_seen(marks, timedelta(hours=1), zone, [*_TRAFFIC_CELL, "log_id", "mid"])
+    return start_stateful_job("hourly-traffic", news, add, progress, trigger, mode="update")
+
+
+def closed_sessions(spark: SparkSession, target: str) -> AppendTable:
+    """The output of :func:`start_sessions`."""
+    return AppendTable(spark, f"{target}/sessions", record(mid=TEXT, start_ts=LONG, end_ts=LONG, views=LONG, bounced=FLAG))
+
+
+def start_sessions(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    progress: str,
+    silence: timedelta = timedelta(minutes=30),
+    trigger: Trigger = LIVE,
+) -> StreamingQuery:
+    """Cut each device's views wherever it was silent for longer than ``silence``, and flag bounces.
+
+    A session is written once no timely view can extend it or join it to another. Announce the
+    :class:`EndOfInput` of ``progress`` to close those that are still open.
+    """
+    output = closed_sessions(spark, target).create()
+    views = timely_views(open_page_views(spark, source, in_order=True)).where(F.col("mid").isNotNull())
+    timed = views.select("mid", "log_id", F.timestamp_millis("ts").alias("at"))
+    # Copies are merged by an aggregate, which unlike dropDuplicates also works before the shuffle.
+    # It holds a view until the watermark passes, which its session would have to wait for anyway.
+    once = EndOfInput(spark, progress).watermark(timed, "at", VIEW_LATENESS).groupBy("at", "log_id").agg(F.max("mid").alias("mid"))
+    sessions = once.groupBy("mid", F.session_window("at", interval(silence))).agg(
+        F.min(F.unix_millis("at")).alias("start_ts"),
+        F.max(F.unix_millis("at")).alias("end_ts"),
+        F.count("*").alias("views"),
+        (F.count("*") == 1).alias("bounced"),
+    )
+    # Each task merges its own views into sessions first, so a hot device sends on sessions, not views.
+    merge_locally = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    return start_stateful_job("sessions", sessions, output.append, progress, trigger, settings=merge_locally)
+
+
+def sales_board_table(spark: SparkSession, target: str) -> KeyedTable:
+    """Orders and revenue per day, hour and province."""
+    schema = record(texts(*_SALES_HOUR), province_id=LONG, province_name=TEXT, order_count=LONG, amount=DOUBLE)
+    return KeyedTable(spark, f"{target}/sales_board", schema, [*_SALES_HOUR, "province_id"])
+
+
+def start_sales_board(
+    spark: SparkSession, source: Source, target: str, progress: str, dimensions: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Keep hourly orders and revenue per province current from the stream of order headers.
+
+    An order counts once however late or often it comes, which no watermark could promise. So
+    orders are kept by id, and the hours that a batch touches are summed again from them.
+    """
+    board = sales_board_table(spark, target).create()
+    ledger = KeyedTable(spark, f"{target}/counted_orders", orders.TIMED_ORDER, ["id"], partition="create_date")
+
+    def update(headers: DataFrame, _: str) -> None:
+        with cached(orders.timed_orders(headers)) as arrived:
+            ledger.upsert(arrived)
+            touched = ledger.matching(arrived.select(*_SALES_HOUR).distinct(), on=_SALES_HOUR)
+            provinces = read_dimensions(spark, dimensions).provinces
+            names = provinces.select(F.col("id").try_cast("long").alias("province_id"), F.col("name").alias("province_name"))
+            board.upsert(lookup(orders.hourly_sales(touched), names, "province_id"))
+
+    return start_job("sales-board", open_stream(spark, source, ARRIVED_HEADER), update, progress, trigger)
+
+
+def start_heavy_devices(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    progress: str,
+    share: float = 0.01,
+    zone: str = SHOP_ZONE,
+    trigger: Trigger = LIVE,
+) -> StreamingQuery:
+    """Spot placeholder ids and robots: the devices that send at least ``share`` of a day's messages.
+
+    The state is one frequent-items sketch per day of arrival, sized so that its counts are off by
+    less than a quarter of ``share``. Every such device is found, and none with under half as much.
+    """
+    if not 0.001 <= share <= 1:
+        raise ValueError(f"the share must lie between 0.001 and 1, got {share}")
+    table = _daily_leaders(spark, target).create()
+    views = open_page_views(spark, source).where(F.col("mid").isNotNull())
+    # With n counters, the sketch errs by at most 2.7 / n of the rows.
+    leaders = F.call_function("approx_top_k", "mid", F.lit(math.ceil(2 / share)), F.lit(math.ceil(15 / share)))
+    days = views.groupBy(local_day(F.unix_millis("arrived_at"), zone).alias("dt")).agg(
+        F.count("*").alias("day_rows"), leaders.alias("leaders")
+    )
+    heavy = F.filter("leaders", lambda leader: leader["count"] >= 0.75 * share * F.col("day_rows"))
+    return start_stateful_job(
+        "heavy-devices", days.withColumn("leaders", heavy), lambda rows, _: table.upsert(rows), progress, trigger, mode="update"
+    )
+
+
+def heavy_devices(spark: SparkSession, target: str) -> DataFrame:
+    """What :func:`start_heavy_devices` has found so far, one row per day and device."""
+    found = _daily_leaders(spark, target).read()
+    return found.select("dt", F.inline("leaders").alias("mid", "est_rows"), "day_rows")
+
+
+def _daily_leaders(spark: SparkSession, target: str) -> KeyedTable:
+    schema = record(dt=TEXT, day_rows=LONG, leaders=ArrayType(record(item=TEXT, count=LONG)))
+    return KeyedTable(spark, f"{target}/heavy_devices", schema, ["dt"])

@@ -1,0 +1,94 @@
+"""Jobs that keep a stored copy in step with a stream: of a topic, of the orders, of a collection."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType, StructType
+
+from tillstream.plans import changes, offsets
+from tillstream.schemas import FILM, INSTANT, LONG, MESSAGE, SAVED_OFFSET, TEXT, record
+from tillstream.session import cached
+from tillstream.sources.append_table import AppendTable
+from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources.streams import Source, open_stream
+from tillstream.streaming.runner import LIVE, Trigger, start_job
+from tillstream.warehouse.collection import Collection
+
+
+class LandingTables:
+    """What the landing job stores: the messages, its group's progress, and where it first started."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.messages = AppendTable(spark, f"{target}/landed", MESSAGE).create()
+        self.offsets = AppendTable(spark, f"{target}/saved_offsets", SAVED_OFFSET).create()
+        self.start = AppendTable(spark, f"{target}/first_launch", record(partition_id=LONG, next_offset=LONG, launched_at=INSTANT))
+
+
+def start_landing(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    progress: str,
+    saved_offsets: str,
+    group: str,
+    topic: str,
+    launched_at: datetime | None = None,
+    trigger: Trigger = LIVE,
+) -> StreamingQuery:
+    """Take over a consumer group, and land every message that it had not read, exactly once.
+
+    A partition starts at the group's latest offset in ``saved_offsets``, or without one at the
+    messages that arrive from ``launched_at`` on, by default now. Both are fixed at the first
+    launch. After each batch the group's next offsets are saved, for other consumers and for lag reports.
+    """
+    tables = LandingTables(spark, target)
+    inherited = offsets.group_offsets(spark.read.schema(SAVED_OFFSET).parquet(saved_offsets), group, topic)
+    launch = spark.range(0, 1, 1, 1).select(F.lit(launched_at or datetime.now(UTC)).alias("launched_at"))
+    if not tables.start.holds("first"):
+        tables.start.append(inherited.unionByName(launch, allowMissingColumns=True), "first")
+    start = tables.start.read()
+    since_launch = F.unix_micros("arrived_at") >= start.agg(F.max(F.unix_micros("launched_at"))).first()[0]
+
+    def land(messages: DataFrame, batch: str) -> None:
+        taken = offsets.unread(messages, start.drop("launched_at"), otherwise=since_launch)
+        tables.messages.append(taken, batch)
+        tables.offsets.append(offsets.offsets_after(taken, group, topic), batch)
+
+    return start_job("landing", open_stream(spark, source, MESSAGE, in_order=True, start="earliest"), land, progress, trigger)
+
+
+def order_state_table(spark: SparkSession, target: str) -> KeyedTable:
+    """Every live order as its last change left it."""
+    return KeyedTable(spark, f"{target}/order_state", changes.ORDER_STATE, ["id"], prefer=changes.newest_first())
+
+
+def start_order_state(
+    spark: SparkSession, source: Source, target: str, progress: str, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Apply order inserts, updates and deletes from the change stream to a table of live orders.
+
+    Rows and deletions keep the position of their change, so neither a replay nor a change that
+    comes out of turn can bring back an older or a deleted order.
+    """
+    table = order_state_table(spark, target).create()
+
+    def merge(messages: DataFrame, _: str) -> None:
+        table.upsert(changes.latest_orders(changes.changes_of(messages, "order_info")), deleted=F.col("last_op") == "D")
+
+    return start_job("order-state", open_stream(spark, source, MESSAGE), merge, progress, trigger)
+
+
+def start_document_writes(
+    spark: SparkSession, source: Source, target: str, progress: str, schema: StructType = FILM, trigger: Trigger = LIVE
+) -> StreamingQuery:
+    """Keep the collection at ``target`` current under puts, updates and deletes that come in ``seq`` order."""
+    collection = Collection(spark, target, schema)
+
+    def write(requests: DataFrame, batch: str) -> None:
+        with cached(requests):
+            collection.apply(requests, batch=batch)
+
+    request = record(record(seq=LONG, op=TEXT), schema, set_fields=ArrayType(TEXT))
+    return start_job("document-writes", open_stream(spark, source, request, in_order=True), write, progress, trigger)
