@@ -4,7 +4,9 @@ import os
 
 import pytest
 
+from tests.odd_tables import write_odd_tables
 from tests.support import Tables
+from tillstream.operators import sequences
 from tillstream.session import build_session
 
 
@@ -23,10 +25,29 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def shop():
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.01")
+def data_root():
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_shop():
-    return Tables(f"{os.environ['TEST_DATA_DIR']}/sf0.1")
+def small_shop(data_root):
+    return Tables(f"{data_root}/sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_shop(data_root):
+    return Tables(f"{data_root}/sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_shop(small_shop, tmp_path_factory):
+    """The small shop, with as many odd rows again: nulls, copies, ties, hot keys and exact boundaries."""
+    folder = tmp_path_factory.mktemp("odd_shop")
+    write_odd_tables(small_shop.path, folder)
+    return Tables(str(folder))
+
+
+@pytest.fixture
+def tiny_pieces(monkeypatch):
+    """Have even a test's few rows count as a hot key, so that they are cut into pieces."""
+    monkeypatch.setattr(sequences, "MIN_PIECE_ROWS", 1)

@@ -1,7 +1,9 @@
 """Helpers for building small inputs and for comparing results."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta, timezone
 from functools import cached_property
@@ -78,6 +80,41 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, collected), key=lambda row: [(value is not None, value) for value in row])
 
 
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after the result has been fetched, the plan as it finally ran."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue()
+
+
+def data_files(folder: Path) -> dict[Path, int]:
+    """The Parquet files under a folder, with the time at which each was written."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def lose_last_commit(progress: Path) -> None:
+    """Put a test's job where a crash just after its last batch's writes would have left it."""
+    last = max((path for path in (progress / "commits").iterdir() if path.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def view(log_id: int, mid: str | None, time: str, arrived: str | None = None, **fields) -> dict:
+    """A page view, by default an entry that arrives at once."""
+    return {"log_id": log_id, "mid": mid, "ts": ms(time), "arrived_at": at(arrived or time), "during_time": 0, **fields}
+
+
+def message(offset: int, payload, arrived: str = "2024-06-01 12:00", partition: int = 0) -> dict:
+    """A topic message; a dict payload is written as JSON."""
+    text = json.dumps(payload, ensure_ascii=False) if isinstance(payload, dict) else payload
+    return {"partition_id": partition, "msg_offset": offset, "arrived_at": at(arrived), "payload": text}
+
+
+def change(offset: int, table: str, kind: str, arrived: str = "2024-06-01 12:00", **data) -> dict:
+    """A message that holds a database change."""
+    return message(offset, {"table": table, "type": kind, "data": data}, arrived)
+
+
 def _comparable(table: pa.Table) -> list[tuple]:
     def plain(name: str, value):
         return json.dumps(json.loads(value), sort_keys=True) if name == "data" else value

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 from tillstream.queries import (
     activity,
     activity_sql,
@@ -51,9 +51,12 @@ STATED_IN_SQL = {
     topics.topic_sink: topics_sql.PUBLISHED_LOG_RECORDS,
     activity.stream_dau: activity_sql.DAILY_ACTIVES,
     activity.dau_backfill: activity_sql.DAILY_ACTIVES,
+    activity.session_entries: activity_sql.ENTRY_VIEWS,
+    activity.scan_field: activity_sql.DEVICES_OF_THE_DAY,
     activity.dau_realtime: activity_sql.ACTIVES_AGAINST_DAY_BEFORE,
     activity.dau_by_hour: activity_sql.ACTIVES_BY_HOUR,
     activity.raw_log_to_dau: activity_sql.RAW_LOG_ACTIVES_BY_HOUR,
+    activity.raw_topics_to_dau: activity_sql.DAILY_ACTIVES_FROM_RAW_TOPICS,
     activity.stream_state_rebuild: activity_sql.DEVICES_ADDED_AFTER_RESTART,
     activity.partitioned_upsert: activity_sql.TABLE_AFTER_TWO_LOADS,
     activity.dau_stage_counts: activity_sql.STAGE_COUNTS,
@@ -65,6 +68,7 @@ STATED_IN_SQL = {
     orders.stream_join_expiry: orders_sql.UNPAIRED_ROWS,
     orders.raw_changes_to_order_wide: orders_sql.WIDE_ORDERS_FROM_CHANGES,
     orders.order_wide_backfill: orders_sql.WIDE_ORDERS,
+    orders.scan_day: orders_sql.WIDE_ORDERS_OF_THE_DAY,
     orders.order_full_outer: orders_sql.ALL_HEADERS_AND_LINES,
     orders.order_amount_check: orders_sql.AMOUNT_MISMATCHES,
     orders.dimension_gaps: orders_sql.MISSING_DIMENSION_KEYS,
@@ -110,9 +114,13 @@ STATED_IN_SQL = {
     insights.identity_groups: insights_sql.LINKED_DEVICES,
     insights.product_flow_rank: insights_sql.BROWSING_RANK,
 }
-every_query = pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
-@every_query
-def test_on_the_shop_tables(spark, shop, query):
-    assert_matches_sql(query(spark, shop.path), shop.database, STATED_IN_SQL[query])
+@pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
+@pytest.mark.usefixtures("tiny_pieces")
+def test_result_and_plan(spark, odd_shop, query):
+    result = query(spark, odd_shop.path)
+    assert_matches_sql(result, odd_shop.database, STATED_IN_SQL[query])
+    plan = plan_of(result)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]

@@ -1,0 +1,123 @@
+"""What the command line can run. Each command is a function whose parameters become its options."""
+
+import inspect
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tillstream.operators.search import Hits
+from tillstream.plans.sales import PAGE_SIZE
+from tillstream.queries import activity, changes, documents, insights, logs, orders, sales, topics, trade, traffic
+from tillstream.sources.tables import read_table, read_tables
+from tillstream.streaming import boards, chains, daily_actives, log_split, mirrors, order_intake, order_join, router
+from tillstream.streaming.state import EndOfInput
+from tillstream.warehouse import backfill
+from tillstream.warehouse.routing import RoutingLists
+from tillstream.warehouse.serving import Board
+from tillstream.warehouse.tables import daily_active_table, read_dimensions, wide_order_table
+
+
+def ask_activity(spark: SparkSession, target: str, day: str) -> DataFrame:
+    """A day's active devices by hour, beside the day before."""
+    return Board(spark, target).activity(day)
+
+
+def ask_sales(spark: SparkSession, target: str, day: str, phrase: str, grouping: str) -> DataFrame:
+    """A day's revenue from the lines that match a phrase, by gender or by age."""
+    return Board(spark, target).sales(day, phrase, grouping)
+
+
+def ask_sales_by_fields(spark: SparkSession, target: str, day: str, phrase: str, fields: Sequence[str]) -> DataFrame:
+    """A day's revenue from the lines that match a phrase, by any columns of the wide table."""
+    return Board(spark, target).sales_by_fields(day, phrase, *fields)
+
+
+def ask_search(
+    spark: SparkSession, target: str, day: str, phrase: str, page_no: int = 1, page_size: int = PAGE_SIZE
+) -> Hits:
+    """One page of a day's matching order lines, and their total."""
+    return Board(spark, target).search(day, phrase, page_no, page_size)
+
+
+def rebuild_daily_actives(spark: SparkSession, data_dir: str, target: str, as_of: str | None = None) -> None:
+    """Rebuild the daily-active table from the page view history."""
+    views = read_table(spark, data_dir, "page_log")
+    backfill.backfill_daily_actives(views, target, read_dimensions(spark, data_dir), as_of)
+
+
+def rebuild_wide_orders(
+    spark: SparkSession, data_dir: str, target: str, as_of: str | None = None, day: str | None = None
+) -> None:
+    """Rebuild one day of the wide order table, or all days, from the order history."""
+    headers, lines = read_tables(spark, data_dir, "order_info", "order_detail")
+    backfill.backfill_wide_orders(headers, lines, target, read_dimensions(spark, data_dir), as_of, day)
+
+
+def file_log_findings(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
+    """File the log messages that yield no event by reason, and count them."""
+    return backfill.validate_logs(read_table(spark, data_dir, "app_log"), target).read().groupBy("reason").count()
+
+
+def edit_routes(
+    spark: SparkSession, rules: str, load: str | None = None, add: Sequence[str] = (), remove: Sequence[str] = ()
+) -> DataFrame:
+    """Show the routing lists, after loading other lists or adding and removing TABLE:LIST pairs."""
+    lists = RoutingLists(spark, rules)
+    if load:
+        lists.load(RoutingLists(spark, load).read())
+    if add or remove:
+        lists.edit(*([rule.rpartition(":")[::2] for rule in given] for given in (add, remove)))
+    return lists.read()
+
+
+def end_input(spark: SparkSession, progress: str) -> None:
+    """Tell the sessions or join-expiry job that no more rows will come, so that it closes what is open."""
+    EndOfInput(spark, progress).announce()
+
+
+def compact(spark: SparkSession, target: str, days: Sequence[str] = ()) -> list[str]:
+    """Compact the serving tables while their jobs are stopped, and list the folders no longer needed."""
+    tables = [table for table in (daily_active_table(spark, target), wide_order_table(spark, target)) if table.exists()]
+    for table in tables:
+        table.compact(days or None)
+    return [folder for table in tables for folder in table.superseded_folders()]
+
+
+def _ready_made_queries() -> dict[str, Callable]:
+    modules = (logs, changes, topics, activity, orders, sales, documents, traffic, trade, insights)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+COMMANDS: dict[str, dict[str, Callable]] = {
+    "chain": {"traffic": chains.traffic_chain, "trade": chains.trade_chain},
+    "stream": {
+        "split-logs": log_split.start_log_split,
+        "route-changes": router.start_router,
+        "daily-actives": daily_actives.start_daily_actives,
+        "first-sightings": daily_actives.start_first_sightings,
+        "wide-orders": order_join.start_wide_orders,
+        "join-expiry": order_join.start_join_expiry,
+        "order-intake": order_intake.start_order_intake,
+        "intake-join": order_intake.start_intake_join,
+        "order-state": mirrors.start_order_state,
+        "land": mirrors.start_landing,
+        "document-writes": mirrors.start_document_writes,
+        "hourly-traffic": boards.start_hourly_traffic,
+        "sessions": boards.start_sessions,
+        "sales-board": boards.start_sales_board,
+        "heavy-devices": boards.start_heavy_devices,
+    },
+    "ask": {"activity": ask_activity, "sales": ask_sales, "sales-by-fields": ask_sales_by_fields, "search": ask_search},
+    "backfill": {
+        "daily-actives": rebuild_daily_actives,
+        "wide-orders": rebuild_wide_orders,
+        "log-findings": file_log_findings,
+    },
+    "admin": {"routes": edit_routes, "end-input": end_input, "compact": compact},
+    "query": _ready_made_queries(),
+}

@@ -1,71 +1,62 @@
 """Forgiving reads of JSON payloads: a broken value costs that value, never the message or the job.
 
-Payloads are parsed to Spark's variant type, because ``from_json`` cannot tell cut-off text from
-a section of the wrong type, and drops a whole array for one odd element. Leaves are read as text
-and converted afterwards, so a quoted number is as good as a bare one.
+Leaves are read as text and converted afterwards, so a quoted number is as good as a bare one.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, FractionalType, IntegralType
+from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType, StructType
 
-from tillstream.schemas import TEXT, texts
+from tillstream.schemas import FLAG, TEXT, record, texts
 
-# A variant normalises fractions and exponents (13.0 becomes 13) and holds 38 digits at most.
+# Spark's parsers rewrite fractions and exponents (1.50 becomes 1.5) and round long numbers.
 # Such numbers are put in quotes before parsing, which keeps them exactly as they were written.
-_HAS_FRAGILE_NUMBER = r"[:,\[]\s*+-?(?:\d{19}|\d++[.eE])"
-_UP_TO_FRAGILE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|-?\d{1,18}+(?![\d.eE]))*+)'
+_HAS_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d{19}|-?\d++[.eE])"
+_UP_TO_FRAGILE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d{1,18}+(?![\d.eE]))*+)'
 _JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
+# Unicode noncharacters, which are reserved for use inside a program, tag numbers to be unquoted again.
+_NUMBER_TAG = chr(0xFDD0) + chr(0xFDD1)
 
-# Unicode noncharacters, reserved for use inside a program: they tag the numbers quoted above.
-NUMBER_TAG = chr(0xFDD0) + chr(0xFDD1)
-
-_END = "end of payload"
-
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
 
-def parse_payload(payload: Column, tag: str = "") -> Column:
-    """Parse JSON text for :func:`is_object` and :func:`member`; never raises.
 
-    Pass ``NUMBER_TAG`` as ``tag`` to get parts of the payload back through :func:`untagged_json`.
-    """
+def _numbers_quoted(payload: Column, tag: str = "") -> Column:
     quoted = F.regexp_replace(payload, _UP_TO_FRAGILE_NUMBER + _JSON_NUMBER, f'$1"{tag}$2"')
-    text = F.when(payload.rlike(_HAS_FRAGILE_NUMBER), quoted).otherwise(payload)
-    # The parser ignores whatever follows the first value; inside an array it has to read on.
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
-
+    return F.when(payload.rlike(_HAS_FRAGILE_NUMBER), quoted).otherwise(payload)
 
-def _get(parsed: Column, path: str, kind: DataType) -> Column:
-    return F.try_variant_get(parsed, path, kind.simpleString())
 
+def parse_object(payload: Column, layout: StructType) -> Column:
+    """The payload as a struct, or null unless it is exactly one JSON object; never raises.
 
-def _is_whole(parsed: Column) -> Column:
-    return _get(parsed, "$[1]", TEXT).eqNullSafe(_END)
-
-
-def whole(parsed: Column, kind: DataType) -> Column:
-    """The payload itself; null if it does not have that shape."""
-    return F.when(_is_whole(parsed), _get(parsed, "$[0]", kind))
-
+    A member or array element is null if it is absent or does not have the layout's shape.
+    ``from_json`` reads well-formed payloads. It cannot tell cut-off text from a member of the wrong
+    shape, so the few that it refuses are read again as a variant, which can but is slower.
+    """
+    # Both parsers ignore whatever follows the first value; inside a wrapper they have to read on.
+    wrapped = F.concat(F.lit('{"values":['), _numbers_quoted(payload), F.lit('],"complete":true}'))
+    wrapper = record(values=ArrayType(layout), complete=FLAG)
 
-def member(parsed: Column, name: str, kind: DataType = TEXT) -> Column:
-    """A member of the payload, by dotted name; null if it is absent or does not have that shape."""
-    return F.when(_is_whole(parsed), _get(parsed, f"$[0].{name}", kind))
+    def only_value(parsed: Column) -> Column:
+        return F.when(parsed["complete"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
 
+    def either_reading(strict: Column) -> Column:
+        lenient = F.try_parse_json(strict["refused"]).try_cast(wrapper)
+        return F.when(strict["refused"].isNull(), only_value(strict)).otherwise(_apply_once(only_value, lenient))
 
-def is_object(parsed: Column, name: str | None = None) -> Column:
-    """Whether the payload, or its member ``name``, is a JSON object. An empty object is one."""
-    path = f"$[0].{name}" if name else "$[0]"
-    return _is_whole(parsed) & _get(parsed, path, texts("_")).isNotNull()
+    return _apply_once(either_reading, F.from_json(wrapped, record(wrapper, refused=TEXT), _STRICT))
 
 
-def untagged_json(text: Column) -> Column:
-    """JSON text taken from a tagged payload, with its numbers bare again and every digit kept."""
-    return F.regexp_replace(text, f'"{NUMBER_TAG}([-+.0-9eE]++)"', "$1")
+def _apply_once(function: Callable[[Column], Column], costly: Column) -> Column:
+    """``function(costly)``, with ``costly`` evaluated once however often the function uses it."""
+    return F.transform(F.array(costly), function)[0]
 
 
-def untagged_text(text: Column) -> Column:
-    """A single value taken from a tagged payload, as plain text."""
-    return F.replace(text, F.lit(NUMBER_TAG))
+def member_json(payload: Column, name: str) -> Column:
+    """An object inside a valid payload as JSON text, with every number exactly as it was written."""
+    tagged = F.from_json(_numbers_quoted(payload, _NUMBER_TAG), texts(name))[name]
+    return F.regexp_replace(tagged, f'"{_NUMBER_TAG}([-+.0-9eE]++)"', "$1")
 
 
 def as_integer(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import DAY_MS
@@ -34,18 +34,9 @@ class Quality:
 
 def visit_features(views: DataFrame) -> DataFrame:
     """Per visit, what was known when it started, and the time of its first payment, if any."""
-    is_payment = F.col("page_id") == PAYMENT_PAGE
-    visits = summarize_visits(views, [*_CATEGORIES, "user_id"], [F.min(F.when(is_payment, F.col("ts"))).alias("paid_ts")])
-    visits = visits.select("mid", "first.*", "paid_ts").withColumn("day", F.floor(F.col("ts") / DAY_MS))
-
-    # History is taken from earlier days only, so a device's window has one row per day.
-    notable = views.where(starts_visit() | is_payment).select(
-        "log_id", "mid", F.floor(F.col("ts") / DAY_MS).alias("day"), starts_visit().alias("entry"), is_payment.alias("payment")
-    )
-    daily = notable.distinct().groupBy("mid", "day").agg(F.count_if("entry").alias("visits"), F.count_if("payment").alias("payments"))
-    earlier = Window.partitionBy("mid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    rate = F.sum("payments").over(earlier) / (F.sum("visits").over(earlier) + _PRIOR_VISITS)
-    return lookup(visits, daily.select("mid", "day", rate.alias("rate")), ["mid", "day"]).select(
+    paid_ts = F.min(F.when(F.col("page_id") == PAYMENT_PAGE, F.col("ts"))).alias("paid_ts")
+    visits = summarize_visits(views, [*_CATEGORIES, "user_id"], [paid_ts]).select("mid", "first.*", "paid_ts")
+    return lookup(visits.withColumn("day", _day_number()), _earlier_payment_rates(views), ["mid", "day"]).select(
         F.col("log_id").alias("session_id"),
         F.col("ts").alias("start_ts"),
         "paid_ts",
@@ -56,6 +47,22 @@ def visit_features(views: DataFrame) -> DataFrame:
     )
 
 
+def _day_number() -> Column:
+    return F.floor(F.col("ts") / DAY_MS)
+
+
+def _earlier_payment_rates(views: DataFrame) -> DataFrame:
+    """Per device and day, its payments per visit on all earlier days. The window has one row per day."""
+    marked = views.withColumns(
+        {"day": _day_number(), "entry": starts_visit(), "payment": F.col("page_id") == PAYMENT_PAGE}
+    )
+    notable = marked.where(F.col("entry") | F.col("payment")).select("log_id", "mid", "day", "entry", "payment")
+    counts = F.count_if("entry").alias("visits"), F.count_if("payment").alias("payments")
+    earlier = Window.partitionBy("mid").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    rate = F.sum("payments").over(earlier) / (F.sum("visits").over(earlier) + _PRIOR_VISITS)
+    return notable.distinct().groupBy("mid", "day").agg(*counts).select("mid", "day", rate.alias("rate"))
+
+
 def score_visits(views: DataFrame, cutoff_ms: int) -> DataFrame:
     """Fit a logistic regression to the visits before the cutoff, and score all later ones.
 
@@ -69,8 +76,9 @@ def score_visits(views: DataFrame, cutoff_ms: int) -> DataFrame:
     later = visits.where(F.col("start_ts") >= cutoff_ms)
     count, paid = earlier.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if 0 < paid < count:
-        model = LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4, family="binomial").fit(hasher.transform(earlier))
-        scored = model.transform(hasher.transform(later)).withColumn("probability", vector_to_array("probability")[1])
+        learner = LogisticRegression(regParam=0.005, maxIter=30, tol=1e-4, family="binomial")
+        predicted = learner.fit(hasher.transform(earlier)).transform(hasher.transform(later))
+        scored = predicted.withColumn("probability", vector_to_array("probability")[1])
     else:
         scored = later.withColumn("probability", F.lit((paid + 0.5) / (count + 1)))
     return scored.select("session_id", F.col("paid_ts").isNotNull().alias("paid"), "probability")

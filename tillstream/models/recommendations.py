@@ -22,6 +22,8 @@ _SHRINKAGE = 20
 # What the best seller scores without any evidence; the n-th best gets 1/n of it.
 _BEST_SELLER_SCORE = 0.01
 
+_PURCHASE = ["user_id", "sku_id"]
+
 
 @dataclass(frozen=True)
 class HitReport:
@@ -37,7 +39,7 @@ def first_purchases(headers: DataFrame, lines: DataFrame) -> DataFrame:
     day = leading_date(F.col("create_time")).alias("day")
     orders = headers.select(F.col("id").alias("order_id"), "user_id", day).dropna().distinct()
     bought = lookup(lines.select("order_id", "sku_id").dropna(), orders, "order_id", "inner")
-    return bought.groupBy("user_id", "sku_id").agg(F.min("day").alias("day"))
+    return bought.groupBy(*_PURCHASE).agg(F.min("day").alias("day"))
 
 
 class Recommender:
@@ -59,7 +61,8 @@ class Recommender:
 
     def recommend(self, count: int = 10) -> DataFrame:
         """For every known buyer, ``count`` articles new to them; fewer only if fewer exist."""
-        related = lookup(self._history.select("user_id", F.col("sku_id").alias("item")), self._neighbours(), "item", "inner")
+        owned = self._history.select("user_id", F.col("sku_id").alias("item"))
+        related = lookup(owned, self._neighbours(), "item", "inner")
         evidence = related.select("user_id", F.col("partner").alias("sku_id"), "score")
         return self._best_new(evidence.unionByName(self._chart_toppers(count)), count)
 
@@ -71,7 +74,7 @@ class Recommender:
         """Score recommendations and the baseline against the purchases from the cutoff on."""
         later = lookup(self._held_out, self._history.where(F.col("nth") == 1).select("user_id"), "user_id", "left_semi")
         for name, suggested in (("model", recommended), ("baseline", self.best_sellers(count))):
-            later = later.join(suggested.select("user_id", "sku_id", F.lit(True).alias(name)), ["user_id", "sku_id"], "left")
+            later = later.join(suggested.select(*_PURCHASE, F.lit(True).alias(name)), _PURCHASE, "left")
         users = later.groupBy("user_id").agg(F.max("model").alias("model"), F.max("baseline").alias("baseline"))
         return HitReport(*users.agg(F.count("*"), F.count("model"), F.count("baseline")).first())
 
@@ -90,6 +93,7 @@ class Recommender:
         return offered.select("user_id", "sku_id", (_BEST_SELLER_SCORE / F.col("rank")).alias("score"))
 
     def _best_new(self, evidence: DataFrame, count: int) -> DataFrame:
-        scores = evidence.groupBy("user_id", "sku_id").agg(F.round(F.sum("score"), 12).alias("score"))
-        new = scores.join(self._history, ["user_id", "sku_id"], "left_anti")
-        return top_per_key(new, ["user_id"], [F.desc("score"), "sku_id"], count).select("user_id", "place", "sku_id", "score")
+        scores = evidence.groupBy(*_PURCHASE).agg(F.round(F.sum("score"), 12).alias("score"))
+        new = scores.join(self._history, _PURCHASE, "left_anti")
+        best = top_per_key(new, ["user_id"], [F.desc("score"), "sku_id"], count)
+        return best.select("user_id", "place", "sku_id", "score")

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,11 +19,9 @@ def buyer_measures(headers: DataFrame, as_of: date) -> DataFrame:
     """Per buyer, over the orders before ``as_of``: days since the last one, their number and their sum."""
     age = F.datediff(F.lit(as_of), leading_date(F.col("create_time"))).alias("age")
     orders = headers.where(F.col("user_id").isNotNull()).select("id", "user_id", age, "total_amount")
-    return (
-        orders.where(F.col("age") >= 1)
-        .distinct()
-        .groupBy("user_id")
-        .agg(F.min("age").alias("recency_days"), F.count("*").alias("order_count"), money_sum("total_amount").alias("spend"))
+    per_buyer = orders.where(F.col("age") >= 1).distinct().groupBy("user_id")
+    return per_buyer.agg(
+        F.min("age").alias("recency_days"), F.count("*").alias("order_count"), money_sum("total_amount").alias("spend")
     )
 
 
@@ -34,12 +32,16 @@ def segment_buyers(headers: DataFrame, as_of: date, segments: int = 5, attempts:
     """
     buyers = materialize(buyer_measures(headers, as_of))
     logs = [F.log1p(F.greatest(F.col(name), F.lit(0))) for name in _MEASURES]
-    count, means, spreads = buyers.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    moments = F.array(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in logs))
+    count, scales = buyers.agg(F.count("*"), moments).first()
     if count < 2:
         return buyers.withColumn("segment", F.lit(0))
-    scaled = ((value - mean) / spread if spread > 1e-12 else F.lit(0.0) for value, mean, spread in zip(logs, means, spreads))
+    scaled = ((value - mean) / spread if spread > 1e-12 else F.lit(0.0) for value, (mean, spread) in zip(logs, scales))
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
+
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
+
     with cached(points):
-        learners = (KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment") for seed in range(attempts))
-        fits = concurrently(headers.sparkSession, *(partial(learner.fit, points) for learner in learners))
+        fits = concurrently(headers.sparkSession, *(partial(fit, seed) for seed in range(attempts)))
     return min(fits, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

@@ -42,4 +42,5 @@ def _rarest_terms(queries: DataFrame, texts: DataFrame, depth: int) -> DataFrame
     terms = lookup(queries.select("query_id", F.explode("terms").alias("term")), frequencies, "term")
     # A term that no text holds has a null count and sorts first, which ends the query's path at once.
     rarest = top_per_key(terms, ["query_id"], ["count", "term"], depth)
-    return rarest.groupBy("query_id").agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("_rarest"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return rarest.groupBy("query_id").agg(in_order.alias("_rarest"))

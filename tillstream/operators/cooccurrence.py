@@ -13,7 +13,7 @@ SMALL_BASKET = 64
 def pair_counts(members: DataFrame) -> DataFrame:
     """Baskets shared by each ``item`` and ``partner``. Only for baskets of a known, small size."""
     baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    pairs = baskets.select("items", F.explode("items").alias("item")).select("item", F.explode("items").alias("partner"))
+    pairs = baskets.withColumn("item", F.explode("items")).select("item", F.explode("items").alias("partner"))
     return pairs.where(F.col("item") != F.col("partner")).groupBy("item", "partner").agg(F.count("*").alias("together"))
 
 
@@ -62,7 +62,8 @@ class _LargeBaskets:
         lowest_of_basket = top_per_key(self._partner_baskets(), ["largest"], ["partner"], self.keep)
         far = lookup(self.profiles.select("kind", "largest").distinct(), lowest_of_basket, "largest", "inner")
         options = near.unionByName(far.withColumn("together", F.lit(0)), allowMissingColumns=True)
-        counted = self._add_largest(options.groupBy("kind", "largest", "partner").agg(F.max("together").alias("together")))
+        once = options.groupBy("kind", "largest", "partner").agg(F.max("together").alias("together"))
+        counted = self._add_largest(once)
         best = top_per_key(counted, ["kind"], [F.desc("together"), "partner"], self.keep).select("kind", "partner")
         per_item = lookup(self.profiles, best, "kind", "inner").select("item", "partner")
         return per_item.where(F.col("item") != F.col("partner"))

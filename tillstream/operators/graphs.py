@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
+from tillstream.operators.records import one_row
 from tillstream.session import materialize
 
+_ENDS = ("source", "target")
 _ITERATIONS_PER_TABLE = 5
 
 
@@ -18,29 +20,30 @@ def connected_components(edges: DataFrame) -> DataFrame:
     many passes, and no node's neighbours are ever gathered in one place.
     """
     renamings = []
-    edges = materialize(edges.select("source", "target").distinct())
+    edges = materialize(edges.select(*_ENDS).distinct())
     while not renamings or not edges.isEmpty():
         renamings.append(_lowest_neighbours(edges, seed=len(renamings)))
         edges = materialize(_contracted(edges, renamings[-1]))
     labels = renamings.pop()
     for renaming in reversed(renamings):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
-        labels = lookup(renaming, later, "component").select("node", F.coalesce("final", "component").alias("component"))
+        followed = lookup(renaming, later, "component")
+        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
     return labels
 
 
 def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    drawn = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")) for end in ("source", "target"))
-    ends = edges.select(F.least(*drawn).alias("lower"), F.explode(F.array("source", "target")).alias("node"))
+    drawn = (F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("name")) for end in _ENDS)
+    ends = edges.select(F.least(*drawn).alias("lower"), F.explode(F.array(*_ENDS)).alias("node"))
     return ends.groupBy("node").agg(F.min("lower")["name"].alias("component"))
 
 
 def _contracted(edges: DataFrame, renaming: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
+    for end in _ENDS:
         renamed = lookup(edges, renaming.withColumnRenamed("node", end), end)
         edges = renamed.withColumn(end, F.col("component")).drop("component")
     between = edges.where(F.col("source") != F.col("target"))
-    return between.select(F.least("source", "target").alias("source"), F.greatest("source", "target").alias("target")).distinct()
+    return between.select(F.least(*_ENDS).alias("source"), F.greatest(*_ENDS).alias("target")).distinct()
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
@@ -57,9 +60,10 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         return nodes.withColumn("score", F.lit(0.0))
     floor = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("node"))
     flows = materialize(_flows(nodes, edges, floor, count, damping))
-    held = nodes.sparkSession.range(0, 1, 1, 1).select(floor.alias("source"), F.lit(1 / count).alias("held"))
+    held = one_row(nodes.sparkSession).select(floor.alias("source"), F.lit(1 / count).alias("held"))
     for step in range(1, iterations + 1):
-        received = lookup(flows, held, "source", "inner").groupBy("target").agg(F.sum(F.col("held") * F.col("share")).alias("held"))
+        passed = lookup(flows, held, "source", "inner")
+        received = passed.groupBy("target").agg(F.sum(F.col("held") * F.col("share")).alias("held"))
         restart = F.when(F.col("target.node").isNull(), (1 - damping) / count).otherwise(0.0)
         held = received.select(F.col("target").alias("source"), (F.col("held") + restart).alias("held"))
         if step % _ITERATIONS_PER_TABLE == 0 or step == iterations:
@@ -84,6 +88,6 @@ def _flows(nodes: DataFrame, edges: DataFrame, floor: Column, count: int, dampin
     dead_ends = nodes.join(leaving.select(F.col("source").alias("node")), "node", "left_anti")
     own = along.union(dead_ends.select(boxed("node"), floor, F.lit(damping / count)))
     # Every node holds the floor too, so the floor flows wherever any node's holding does.
-    always = nodes.sparkSession.range(0, 1, 1, 1).select(floor.alias("target"), F.lit(0.0).alias("share"))
+    always = one_row(nodes.sparkSession).select(floor.alias("target"), F.lit(0.0).alias("share"))
     common = own.select("target", "share").union(always).groupBy("target").agg(F.sum("share").alias("share"))
     return own.unionByName(common.withColumn("source", floor))

@@ -25,10 +25,21 @@ def lookup(facts: DataFrame, entries: DataFrame, key: str | Sequence[str], how:
     """
     names = [key] if isinstance(key, str) else list(key)
     aliases = {name: f"_entry_{name}" for name in names}
+    if how in ("inner", "left_semi"):
+        facts = _with_keys(facts, names)
     same_key = [F.col(name).eqNullSafe(F.col(alias)) for name, alias in aliases.items()]
     return facts.join(_with_keys(entries, names).withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
+def in_key_range(facts: DataFrame, entries: DataFrame, key: str) -> DataFrame:
+    """The facts whose key lies between the lowest and the highest of ``entries``; no others can match.
+
+    Ids rise with time, so before a join with a few days' entries this skips most files of the facts.
+    """
+    lowest, highest = entries.agg(F.min(key), F.max(key)).first()
+    return facts.where(F.col(key).between(lowest, highest))
+
+
 def blocked_join(left: DataFrame, right: DataFrame, key: str, pairs_per_block: int = PAIRS_PER_BLOCK) -> DataFrame:
     """Inner join for keys with many rows on both sides, salted by the size of each key's output.
 
@@ -45,8 +56,8 @@ def blocked_join(left: DataFrame, right: DataFrame, key: str, pairs_per_block: i
     copied = lookup(right, heavy, key).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
     # A fixed task count keeps the blocks apart: merging them by input size would undo the salting.
     tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = dealt.drop("_blocks").repartition(tasks, key, "_block")
-    return dealt.join(copied.drop("_blocks"), [key, "_block"]).drop("_block")
+    dealt, copied = (side.drop("_blocks").repartition(tasks, key, "_block") for side in (dealt, copied))
+    return dealt.join(copied, [key, "_block"]).drop("_block")
 
 
 def as_of_join(

@@ -7,17 +7,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, NumericType, StructType
 
 from tillstream.functions import payloads
-from tillstream.schemas import TEXT
+from tillstream.schemas import TEXT, record
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, to select constants from."""
+    return spark.range(0, 1, 1, 1).drop("id")
 
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows of the given schema; the optimiser removes it from joins and unions."""
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+    return conform(one_row(spark), schema).limit(0)
 
 
 def values_frame(spark: SparkSession, name: str, values: Sequence) -> DataFrame:
     """A single column of a few constants, such as the labels that a chart must always show."""
-    return spark.range(0, 1, 1, 1).select(F.explode(F.lit(list(values))).alias(name))
+    return one_row(spark).select(F.explode(F.lit(list(values))).alias(name))
 
 
 def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -30,20 +35,15 @@ def evaluated_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def select_schema(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the schema's columns, in its order and types; a missing column raises."""
-    present = dict(rows.dtypes)
-    return rows.select(
-        *(
-            f.name if present.get(f.name) == f.dataType.simpleString() else F.col(f.name).cast(f.dataType)
-            for f in schema
-        )
-    )
+    missing = set(schema.names) - set(rows.columns)
+    if missing:
+        raise ValueError(f"the rows lack the columns {sorted(missing)}")
+    return conform(rows, schema)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Copy the columns that the schema names; the schema's other fields are null."""
-    present = set(rows.columns)
-    missing = {f.name: F.lit(None).cast(f.dataType) for f in schema if f.name not in present}
-    return select_schema(rows.withColumns(missing), schema)
+    return rows.to(schema)
 
 
 def zero_missing_numbers(rows: DataFrame, schema: StructType, but: Collection[str] = ()) -> DataFrame:
@@ -51,17 +51,18 @@ def zero_missing_numbers(rows: DataFrame, schema: StructType, but: Collection[st
     return rows.fillna(0, [f.name for f in schema if isinstance(f.dataType, NumericType) and f.name not in but])
 
 
-def bind_json(rows: DataFrame, column: str, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Bind the JSON object in ``column`` to a schema, by field name.
+def bind_json(
+    rows: DataFrame, column: str, schema: StructType, keep: Sequence[str] = (), within: str | None = None
+) -> DataFrame:
+    """Bind the JSON object in ``column``, or its member ``within``, to a schema by field name.
 
     Returns ``keep``, the schema's fields and ``bad_fields``. Unknown members are ignored. A field
     is null if it is absent or cannot be read as its type; ``bad_fields`` counts the latter.
     """
-    parsed = evaluated_once(rows, "_json", payloads.parse_payload(F.col(column)))
-    members = (
-        payloads.member(F.col("_json"), f.name, TEXT if isinstance(f.dataType, AtomicType) else f.dataType).alias(f.name)
-        for f in schema
-    )
-    typed = {f.name: payloads.as_type(F.col(f.name), f.dataType) for f in schema}
+    converted = {f.name: f.dataType for f in schema if isinstance(f.dataType, AtomicType) and f.dataType != TEXT}
+    layout = record(**{f.name: TEXT if f.name in converted else f.dataType for f in schema})
+    parsed = payloads.parse_object(F.col(column), record(**{within: layout}) if within else layout)
+    written = evaluated_once(rows, "_record", parsed[within] if within else parsed).select(*keep, "_record.*")
+    typed = {name: payloads.as_type(F.col(name), kind) for name, kind in converted.items()}
     unreadable = ((F.col(name).isNotNull() & value.isNull()).cast("int") for name, value in typed.items())
-    return parsed.select(*keep, *members).withColumns({**typed, "bad_fields": sum(unreadable, F.lit(0))})
+    return written.withColumns({**typed, "bad_fields": sum(unreadable, F.lit(0))})

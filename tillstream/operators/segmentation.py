@@ -55,7 +55,8 @@ def _substrings(spelled: DataFrame, longest: int) -> DataFrame:
     """Every ``word`` of up to ``longest`` of the ``letters``, with its ``start`` from 0 and ``length``."""
     count = F.size("letters")
     placed = spelled.withColumn("start", F.explode(F.sequence(F.lit(0), count - 1)))
-    sized = placed.withColumn("length", F.explode(F.sequence(F.lit(1), F.least(F.lit(longest), count - F.col("start")))))
+    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), count - F.col("start")))
+    sized = placed.withColumn("length", F.explode(lengths))
     return sized.withColumn("word", F.lower(F.array_join(F.slice("letters", F.col("start") + 1, F.col("length")), "")))
 
 

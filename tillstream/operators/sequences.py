@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 MAX_CUTS = 16_384
+MIN_PIECE_ROWS = 20_000
 _CUTS_PER_TASK = 4
 _SAMPLES_PER_CUT = 32
 
@@ -31,15 +32,16 @@ class Sequences:
     def of(
         cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None
     ) -> "Sequences":
-        """Cut the hot keys of ``rows`` into pieces; an empty ``key`` makes all rows one sequence.
+        """Cut the hot keys of ``rows`` into pieces; an empty ``key`` makes all rows one hot key.
 
-        ``sample_from`` can name a cheaper frame with the same spread of keys, such as ``rows``
-        before deduplication. Only its key and order columns are read.
+        A key is hot if it has over a quarter of a task's share of the rows, and at least
+        ``MIN_PIECE_ROWS``. ``sample_from`` can name a cheaper frame with the same spread of keys,
+        such as ``rows`` before deduplication. Only its key and order columns are read.
         """
         key_hash = _key_hash(key)
         point = F.struct(key_hash.alias("_hash"), *order)
         points = (rows if sample_from is None else sample_from).select(point.alias("point"))
-        cuts = _cut_points(points).select("point._hash", F.to_json("point")).collect()
+        cuts = _cut_points(points, MIN_PIECE_ROWS if key else 1)
         hot_hashes = tuple(sorted({hot for hot, _ in cuts}))
         piece = F.lit(0)
         if cuts:
@@ -105,14 +107,17 @@ def _key_hash(key: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *key)
 
 
-def _cut_points(points: DataFrame) -> DataFrame:
-    """Every 32nd sampled point of each key; a key too small to matter has none."""
-    spark = points.sparkSession
+def _cut_points(points: DataFrame, min_piece_rows: int) -> list[tuple[int, str]]:
+    """Every 32nd sampled point of each key, as the key's hash and JSON; at most ``MAX_CUTS`` in all."""
+    spark, total = points.sparkSession, points.count()
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    wanted = min(tasks * _CUTS_PER_TASK, MAX_CUTS // 2) * _SAMPLES_PER_CUT
-    sample = points.sample(min(1.0, wanted / max(points.count(), 1)), seed=0)
+    piece_rows = max(total / min(tasks * _CUTS_PER_TASK, MAX_CUTS // 2), min_piece_rows, _SAMPLES_PER_CUT)
+    if total < piece_rows:
+        return []
+    sample = points.sample(_SAMPLES_PER_CUT / piece_rows, seed=0)
     nth = F.row_number().over(Window.partitionBy("point._hash").orderBy("point"))
-    return sample.withColumn("nth", nth).where(F.col("nth") % _SAMPLES_PER_CUT == 0).limit(MAX_CUTS)
+    cuts = sample.withColumn("nth", nth).where(F.col("nth") % _SAMPLES_PER_CUT == 0)
+    return cuts.select("point._hash", F.to_json("point")).take(MAX_CUTS)
 
 
 def _bisect(bounds: Column, count: int, point: Column) -> Column:

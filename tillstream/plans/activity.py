@@ -46,6 +46,13 @@ def first_visits(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     return first_per_key(dated, DEVICE_DAY, VIEW_ORDER).withColumn("hr", local_hour(F.col("ts"), zone))
 
 
+def new_or_earlier(visits: DataFrame, stored: DataFrame) -> DataFrame:
+    """The first visits of devices ``unseen`` on their day, and those earlier than the stored one."""
+    known = stored.select(*DEVICE_DAY, F.struct(*VIEW_ORDER).alias("_stored"))
+    compared = visits.join(known, DEVICE_DAY, "left").withColumn("unseen", F.col("_stored").isNull())
+    return compared.where(F.col("unseen") | (F.struct(*VIEW_ORDER) < F.col("_stored"))).drop("_stored")
+
+
 def daily_active_rows(visits: DataFrame, dimensions: Dimensions, as_of: date) -> DataFrame:
     """First visits as rows of the daily-active table."""
     enriched = dimensions.enrich(visits, as_of).withColumnRenamed("province_3166_2_code", "province_3166_2")

@@ -28,6 +28,7 @@ from tillstream.session import materialize
 # The change types that carry a row, and their operation codes. A snapshot row counts as an insert.
 OPERATIONS = {"insert": "I", "bootstrap-insert": "I", "update": "U", "delete": "D"}
 
+_ENVELOPE = record(table=TEXT, type=TEXT, data=texts("id"))
 ROUTED = record(MESSAGE_POSITION, texts("target", "table_name", "op", "row_id", "data"))
 DIMENSION_ENTRY = record(ROUTED, dimension=TEXT, is_deleted=FLAG)
 
@@ -41,27 +42,25 @@ def newest_first() -> list[Column]:
 
 
 def parse_changes(messages: DataFrame) -> DataFrame:
-    """Add each message's envelope: ``readable``, ``table_name``, ``change_type``, ``op``, ``row_id``, ``data``.
+    """Add what each message's envelope says: its ``table_name``, ``change_type``, ``op`` and ``row_id``.
 
-    ``data`` stays JSON text, with numbers exactly as written, because each table has its own
-    fields. It is null unless it is an object; ``op`` is null for a type that carries no row.
+    ``readable`` tells whether it is a JSON object at all, and ``has_row`` whether it is a change: a
+    known type with a data object. A change's ``data`` stays JSON text, with numbers exactly as
+    written, because each table has its own fields.
     """
-    change = F.col("_change")
-
-    def text(name: str) -> Column:
-        return payloads.untagged_text(payloads.member(change, name))
-
-    codes = F.map_from_arrays(F.lit(list(OPERATIONS)), F.lit(list(OPERATIONS.values())))
+    change, payload = F.col("_change"), F.col("payload")
+    op = F.try_element_at(F.map_from_arrays(F.lit(list(OPERATIONS)), F.lit(list(OPERATIONS.values()))), change["type"])
+    has_row = change["data"].isNotNull() & op.isNotNull()
     envelope = {
-        "readable": payloads.is_object(change),
-        "table_name": text("table"),
-        "change_type": text("type"),
-        "op": F.try_element_at(codes, text("type")),
-        "row_id": text("data.id"),
-        "data": F.when(payloads.is_object(change, "data"), payloads.untagged_json(payloads.member(change, "data"))),
-        "has_row": payloads.is_object(change, "data") & text("type").isin(*OPERATIONS).eqNullSafe(True),
+        "readable": change.isNotNull(),
+        "table_name": change["table"],
+        "change_type": change["type"],
+        "op": op,
+        "has_row": has_row,
+        "row_id": change["data"]["id"],
+        "data": F.when(has_row, payloads.member_json(payload, "data")),
     }
-    parsed = evaluated_once(messages, "_change", payloads.parse_payload(F.col("payload"), payloads.NUMBER_TAG))
+    parsed = evaluated_once(messages, "_change", payloads.parse_object(payload, _ENVELOPE))
     return parsed.withColumns(envelope).drop("_change")
 
 
@@ -96,7 +95,8 @@ def dimension_changes(routed: DataFrame) -> DataFrame:
         "dimension": F.upper("table_name"),
         "is_deleted": F.col("op") == "D",
     }
-    return routed.where(F.col("to_dims") & F.col("row_id").isNotNull()).withColumns(entry).select(*DIMENSION_ENTRY.names)
+    named = routed.where(F.col("to_dims") & F.col("row_id").isNotNull())
+    return named.withColumns(entry).select(*DIMENSION_ENTRY.names)
 
 
 def unroutable(routed: DataFrame) -> DataFrame:
@@ -122,14 +122,15 @@ def routing_audit(changes: DataFrame, rules: DataFrame) -> DataFrame:
 
 def decode_rows(changes: DataFrame, schema: StructType) -> DataFrame:
     """The changed rows bound to ``schema``; numbers that are missing or unreadable become 0."""
-    return zero_missing_numbers(bind_json(changes, "data", schema, keep=MESSAGE_ID), schema)
+    return zero_missing_numbers(bind_json(changes, "payload", schema, MESSAGE_ID, within="data"), schema)
 
 
 def row_states(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
     """What each change makes of its row: ``id`` as text, the attributes as text, and ``is_deleted``."""
     marks = {"id": F.col("row_id"), "is_deleted": F.col("op") == "D"}
     identified = changes.where(F.col("row_id").isNotNull()).withColumns(marks)
-    return bind_json(identified, "data", texts(*attributes), keep=[*marks, *MESSAGE_ORDER]).drop("bad_fields")
+    states = bind_json(identified, "payload", texts(*attributes), [*marks, *MESSAGE_ORDER], within="data")
+    return states.drop("bad_fields")
 
 
 def _turning_points(states: DataFrame, watched: Sequence[str]) -> Sequences:
@@ -163,6 +164,6 @@ def status_moves(order_changes: DataFrame) -> DataFrame:
 
 def latest_orders(order_changes: DataFrame) -> DataFrame:
     """The last change of each order with an integer id, deletes included."""
-    orders = bind_json(order_changes, "data", _ORDER_FIELDS, keep=["op", *MESSAGE_ORDER]).dropna(subset="id")
+    orders = bind_json(order_changes, "payload", _ORDER_FIELDS, ["op", *MESSAGE_ORDER], within="data")
     states = orders.withColumnRenamed("op", "last_op").fillna(0, ["total_amount"]).select(*ORDER_STATE.names)
-    return first_per_key(states, ["id"], newest_first())
+    return first_per_key(states.dropna(subset="id"), ["id"], newest_first())

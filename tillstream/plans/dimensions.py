@@ -67,26 +67,30 @@ def entries_as_rows(entries: DataFrame, fields: StructType) -> DataFrame:
     return bind_json(entries.withColumnRenamed("row_id", "id"), "data", fields, keep=["id"]).drop("bad_fields")
 
 
+def wanted_entries(facts: DataFrame) -> DataFrame:
+    """For each fact's message, the ``target`` of its user's entry (``slot`` 0) and of its province's."""
+    targets = F.array(
+        labels.dimension_target(F.lit(USER_TABLE), F.col("user_id").cast("string")),
+        labels.dimension_target(F.lit(PROVINCE_TABLE), F.col("province_id").cast("string")),
+    )
+    return facts.select(*MESSAGE_ORDER, F.posexplode(targets).alias("slot", "target")).dropna(subset="target")
+
+
 def enrich_as_arrived(facts: DataFrame, history: DataFrame, as_of: date) -> DataFrame:
     """Add ``ATTRIBUTES`` as they stood when each fact's message arrived, whenever this runs.
 
-    ``history`` is every dimension change, and ``facts`` holds each message once.
+    ``facts`` holds each message once, and ``history`` every change of the :func:`wanted_entries`.
     """
-    wanted = F.array(
-        labels.dimension_target(F.lit(USER_TABLE), F.col("user_id").cast("string")),
-        labels.dimension_target(F.lit(PROVINCE_TABLE), F.col("province_id").cast("string")),
-    )
-    probes = facts.select(*MESSAGE_ORDER, F.posexplode(wanted).alias("slot", "target")).dropna(subset="target")
-    relevant = lookup(history.select("target", *MESSAGE_ORDER, "data"), probes.select("target").distinct(), "target", "left_semi")
-    found = as_of_join(probes, relevant, ["target"], MESSAGE_ORDER, "entry")
+    changes = history.select("target", *MESSAGE_ORDER, "data")
+    found = as_of_join(wanted_entries(facts), changes, ["target"], MESSAGE_ORDER, "entry")
     entries = found.groupBy(*MESSAGE_ID).agg(
         F.max(F.when(F.col("slot") == 0, F.col("entry.data"))).alias("user"),
         F.max(F.when(F.col("slot") == 1, F.col("entry.data"))).alias("province"),
     )
     decoded = entries.withColumns(
         {
-            "user": payloads.whole(payloads.parse_payload(F.col("user")), USER_FIELDS),
-            "province": payloads.whole(payloads.parse_payload(F.col("province")), PROVINCE_FIELDS),
+            "user": payloads.parse_object(F.col("user"), USER_FIELDS),
+            "province": payloads.parse_object(F.col("province"), PROVINCE_FIELDS),
         }
     )
     attributes = {**_user_attributes(F.col("user"), as_of), **_province_attributes(F.col("province"))}

@@ -114,7 +114,8 @@ def reassigned(
 def search_films(films: DataFrame, phrase: str, min_score: float, skip: int, size: int) -> Hits:
     """One page of the films with at least that score and any word of the phrase, best score first."""
     terms = text.query_terms(films.sparkSession, phrase)
-    hits = films.where((F.col("score") >= min_score) & text.holds_any(F.col("name"), terms)).select("id", "name", "score")
+    is_hit = (F.col("score") >= min_score) & text.holds_any(F.col("name"), terms)
+    hits = films.where(is_hit).select("id", "name", "score")
     page = page_of(hits, [*descending(F.col("score")), F.col("id")], skip, size)
     total = hits.count()
     marked = text.highlight(F.col("name"), terms).alias("highlight")
@@ -137,4 +138,5 @@ def best_rated_actors(films: DataFrame, rows: int = 10) -> DataFrame:
 
 def with_actor_names(films: DataFrame) -> DataFrame:
     """Films as flat rows: ``actor_list`` becomes ``actor_names``, its names joined by ``|``."""
-    return films.withColumn("actor_list", F.array_join("actor_list.name", "|")).withColumnRenamed("actor_list", "actor_names")
+    flat = films.withColumn("actor_list", F.array_join("actor_list.name", "|"))
+    return flat.withColumnRenamed("actor_list", "actor_names")

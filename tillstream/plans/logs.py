@@ -8,7 +8,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tillstream.functions import payloads
 from tillstream.operators.records import evaluated_once
-from tillstream.schemas import DEVICE, INT, LONG, MESSAGE_POSITION, PAGE, SET_ASIDE, record, texts
+from tillstream.schemas import DEVICE, INT, LONG, MESSAGE_POSITION, PAGE, SET_ASIDE, TEXT, record, texts
 
 # For each section of a log record: the flat column, and the JSON member that it is read from.
 _COMMON = {
@@ -46,6 +46,16 @@ _START = {
     "open_ad_skip_ms": "open_ad_skip_ms",
 }
 
+_RECORD = record(
+    common=texts(*_COMMON.values()),
+    page=texts(*_PAGE.values()),
+    displays=ArrayType(texts(*_DISPLAY.values())),
+    actions=ArrayType(texts(*_ACTION.values())),
+    start=texts(*_START.values()),
+    err=texts("error_code"),
+    ts=TEXT,
+)
+
 _ON_PAGE = record(record(MESSAGE_POSITION, pos=INT), DEVICE, PAGE)
 PAGES = record(MESSAGE_POSITION, DEVICE, PAGE, ts=LONG)
 DISPLAYS = record(_ON_PAGE, texts(*_DISPLAY), ts=LONG)
@@ -69,24 +79,17 @@ def parse_logs(messages: DataFrame) -> DataFrame:
     A section that is not an object is null. ``ts`` is null unless it is an integer. The reason is
     the first of ``empty``, ``not_object``, ``error``, ``no_common`` and ``no_event`` that applies.
     """
-    log = F.col("_log")
-    sections = {
-        "common": payloads.member(log, "common", texts(*_COMMON.values())),
-        "page": payloads.member(log, "page", texts(*_PAGE.values())),
-        "displays": payloads.member(log, "displays", ArrayType(texts(*_DISPLAY.values()))),
-        "actions": payloads.member(log, "actions", ArrayType(texts(*_ACTION.values()))),
-        "start": payloads.member(log, "start", texts(*_START.values())),
-        "ts": payloads.as_integer(payloads.member(log, "ts")),
-        "reason": (
-            F.when(F.col("payload").isNull() | (F.col("payload") == ""), "empty")
-            .when(~payloads.is_object(log), "not_object")
-            .when(payloads.is_object(log, "err"), "error")
-            .when(~payloads.is_object(log, "common"), "no_common")
-            .when(~payloads.is_object(log, "page") & ~payloads.is_object(log, "start"), "no_event")
-        ),
-    }
-    parsed = evaluated_once(messages, "_log", payloads.parse_payload(F.col("payload")))
-    return parsed.withColumns(sections).drop("_log")
+    log, payload = F.col("_log"), F.col("payload")
+    reason = (
+        F.when(payload.isNull() | (payload == ""), "empty")
+        .when(log.isNull(), "not_object")
+        .when(log["err"].isNotNull(), "error")
+        .when(log["common"].isNull(), "no_common")
+        .when(log["page"].isNull() & log["start"].isNull(), "no_event")
+    )
+    parsed = evaluated_once(messages, "_log", payloads.parse_object(payload, _RECORD))
+    sections = parsed.select("*", "_log.*", reason.alias("reason")).drop("_log", "err")
+    return sections.withColumn("ts", payloads.as_integer(F.col("ts")))
 
 
 def having(logs: DataFrame, section: str) -> DataFrame:

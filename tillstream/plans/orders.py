@@ -17,7 +17,7 @@ from tillstream.functions.calendar import (
     text_ms,
 )
 from tillstream.functions.money import cents, money_sum
-from tillstream.operators.joins import as_of_join, lookup
+from tillstream.operators.joins import as_of_join, in_key_range, lookup
 from tillstream.operators.records import select_schema, zero_missing_numbers
 from tillstream.plans.activity import starts_visit
 from tillstream.plans.dimensions import ATTRIBUTES, Dimensions
@@ -70,7 +70,8 @@ def of_day(headers: DataFrame, lines: DataFrame, day: date) -> tuple[DataFrame,
     """The headers dated ``day``, and their lines."""
     written = F.col("create_time")
     headers = headers.where(written.startswith(str(day)) & (text_day(written) == str(day)))
-    return headers, lookup(lines, headers.select(F.col("id").alias("order_id")).distinct(), "order_id", "left_semi")
+    ids = headers.select(F.col("id").alias("order_id"))
+    return headers, lookup(in_key_range(lines, ids, "order_id"), ids.distinct(), "order_id", "left_semi")
 
 
 def pair_all(headers: DataFrame, lines: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ PLACEHOLDER_DEVICE = "000000000000"
 
 def bought_together(lines: DataFrame, partners: int = 5) -> DataFrame:
     """For each article, the articles most often in the same order, with confidence and lift."""
-    members = materialize(lines.select(F.col("order_id").alias("basket"), F.col("sku_id").alias("item")).dropna().distinct())
+    members = materialize(lines.select("order_id", "sku_id").toDF("basket", "item").dropna().distinct())
     holding = members.groupBy("item").agg(F.count("*").alias("baskets"))
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     pairs = lookup(top_partners(members, partners), holding, "item")
@@ -45,7 +45,9 @@ def device_groups(views: DataFrame, ignored: Collection[str] = (PLACEHOLDER_DEVI
     mid = F.when(node.startswith("d"), F.substr(node, F.lit(2)))
     members = materialize(connected_components(links).select("component", mid.alias("mid")))
     groups = members.groupBy("component").agg(
-        F.min("mid").alias("group_mid"), F.count("mid").alias("devices"), F.count_if(F.col("mid").isNull()).alias("users")
+        F.min("mid").alias("group_mid"),
+        F.count("mid").alias("devices"),
+        F.count_if(F.col("mid").isNull()).alias("users"),
     )
     return lookup(members.where(F.col("mid").isNotNull()), groups, "component").drop("component")
 

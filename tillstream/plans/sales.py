@@ -38,7 +38,8 @@ def matching(lines: DataFrame, phrase: str) -> DataFrame:
 
 def by_gender(wide: DataFrame, groups: int = MAX_GROUPS) -> DataFrame:
     """Revenue per gender label, for the labels with most lines. Lines without a gender are left out."""
-    named = wide.where(F.col("user_gender").isNotNull()).groupBy(labels.gender_label(F.col("user_gender")).alias("name"))
+    label = labels.gender_label(F.col("user_gender"))
+    named = wide.where(F.col("user_gender").isNotNull()).groupBy(label.alias("name"))
     sums = named.agg(F.count("*").alias("lines"), money_sum("split_total_amount").alias("amount"))
     return sums.orderBy(F.desc("lines"), "name").limit(groups).drop("lines")
 
@@ -82,7 +83,8 @@ def detail_page(wide: DataFrame, phrase: str, page_no: int = 1, page_size: int =
     terms = text.query_terms(wide.sparkSession, phrase)
     hits = scored_hits(wide.select("detail_id", *DETAIL_COLUMNS), "sku_name", terms, match_all=True)
     page = page_of(hits.rows, by_relevance("detail_id"), (page_no - 1) * page_size, page_size)
-    shown = page.withColumns({"sku_name": text.highlight(F.col("sku_name"), terms), "total": F.lit(hits.total).cast("long")})
+    marked = text.highlight(F.col("sku_name"), terms)
+    shown = page.withColumns({"sku_name": marked, "total": F.lit(hits.total).cast("long")})
     return Hits(shown.select("hit_rank", "detail_id", "total", "relevance", *DETAIL_COLUMNS), hits.total)
 
 
@@ -91,7 +93,8 @@ def all_pages(lines: DataFrame, phrase: str, page_size: int = PAGE_SIZE) -> Data
     if page_size < 1:
         raise ValueError(f"the page size starts at 1, got {page_size}")
     terms = text.query_terms(lines.sparkSession, phrase)
-    hits = materialize(matching(lines, phrase).select(F.col("id").alias("detail_id"), "order_price", "sku_name").distinct())
+    found = lines.where(text.holds_all(F.col("sku_name"), terms))
+    hits = materialize(found.select(F.col("id").alias("detail_id"), "order_price", "sku_name").distinct())
     return numbered(hits, [*descending(F.col("order_price")), F.col("detail_id")]).select(
         "detail_id",
         "hit_rank",
@@ -112,7 +115,7 @@ def demand_against_sales(views: DataFrame, lines: DataFrame) -> DataFrame:
     worded = counted.withColumn("terms", F.sort_array(F.array_distinct(text.tokens(F.col("phrase")))))
     phrases = materialize(worded.withColumn("query_id", F.unhex(F.sha2(F.array_join("terms", " "), 256))))
 
-    sold = lines.where(F.col("sku_name").isNotNull()).select("id", "sku_name", cents("split_total_amount").alias("cents"))
+    sold = lines.select("id", "sku_name", cents("split_total_amount").alias("cents"))
     titles = sold.distinct().groupBy("sku_name").agg(F.count("*").alias("lines"), F.sum("cents").alias("cents"))
     matches = containment_join(
         phrases.select("query_id", "terms").distinct(),
@@ -123,7 +126,9 @@ def demand_against_sales(views: DataFrame, lines: DataFrame) -> DataFrame:
     return reported.select("phrase", "searches", "line_count", from_cents(F.col("cents")).alias("amount"))
 
 
-def word_search(lines: DataFrame, phrase: str, dictionary: DataFrame, modes: Sequence[str] = SEGMENTATIONS) -> DataFrame:
+def word_search(
+    lines: DataFrame, phrase: str, dictionary: DataFrame, modes: Sequence[str] = SEGMENTATIONS
+) -> DataFrame:
     """The lines whose title holds every dictionary word of the phrase, once per mode that finds them.
 
     Matching single characters finds 手机 (phone) in any title with 手表 (watch) and 相机 (camera).

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillstream.functions import labels
 from tillstream.functions.calendar import leading_date
 from tillstream.functions.money import money_sum
-from tillstream.operators.joins import lookup
+from tillstream.operators.joins import in_key_range, lookup
 from tillstream.operators.ranking import top_per_key
 from tillstream.plans.ranges import Ranges
 
@@ -73,8 +73,9 @@ def orders_per_province(headers: DataFrame, provinces: DataFrame, ranges: Ranges
 def orders_holding(headers: DataFrame, lines: DataFrame, articles: DataFrame, ranges: Ranges, by: str) -> DataFrame:
     """Per period and ``label``, a value of the article column ``by``, the orders that hold such an article."""
     described = articles.select(F.col("id").alias("sku_id"), F.col(by).alias("label")).where(F.col("label").isNotNull())
-    orders = ranges.orders(headers).select(F.col("id").alias("order_id"), "age").distinct()
-    sold = lookup(lines.select("order_id", "sku_id"), orders, "order_id", "inner")
+    orders = ranges.orders(headers).select(F.col("id").alias("order_id"), "age")
+    near = in_key_range(lines, orders, "order_id").select("order_id", "sku_id")
+    sold = lookup(near, orders.distinct(), "order_id", "inner")
     held = lookup(sold, described, "sku_id", "inner").select("order_id", "age", "label").distinct()
     return ranges.fan_out(held).groupBy("days", "label").agg(F.count("*").alias("order_count"))
 

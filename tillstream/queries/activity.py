@@ -19,6 +19,7 @@ from tillstream.sources.tables import read_table, table_path
 from tillstream.streaming.chains import run_chain, traffic_chain
 from tillstream.streaming.daily_actives import first_sightings, start_daily_actives, start_first_sightings
 from tillstream.streaming.replay import Replay
+from tillstream.streaming.router import start_router
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.warehouse.backfill import backfill_daily_actives
 from tillstream.warehouse.serving import Board
@@ -40,8 +41,20 @@ def stream_dau(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) ->
 
 def dau_backfill(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Rebuild the daily-active table for all history in one batch."""
-    table = backfill_daily_actives(_views(spark, data_dir), scratch_folder(spark), read_dimensions(spark, data_dir), as_of)
-    return table.read().drop("log_id")
+    views, dimensions = _views(spark, data_dir), read_dimensions(spark, data_dir)
+    return backfill_daily_actives(views, scratch_folder(spark), dimensions, as_of).read().drop("log_id")
+
+
+def session_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every view with which a known device starts a visit, once."""
+    return activity.entry_views(_views(spark, data_dir)).drop("last_page_id", "arrived_at").distinct()
+
+
+def scan_field(spark: SparkSession, data_dir: str, day: str | date = SALE_DAY, field: str = "mid") -> DataFrame:
+    """One column of one day of the stored daily-active table, however many rows the day has."""
+    target = scratch_folder(spark)
+    backfill_daily_actives(_views(spark, data_dir), target, read_dimensions(spark, data_dir), AS_OF)
+    return Board(spark, target).actives(day).select(field)
 
 
 def dau_realtime(spark: SparkSession, data_dir: str, day: str | date = SALE_DAY) -> DataFrame:
@@ -64,6 +77,16 @@ def raw_log_to_dau(spark: SparkSession, data_dir: str) -> DataFrame:
     return activity.devices_by_hour(daily_active_table(spark, target).read())
 
 
+def raw_topics_to_dau(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
+    """The daily-active table from both raw topics: visits from the log, users and provinces from the changes."""
+    target = scratch_folder(spark)
+    logs, changes, rules = (table_path(data_dir, name) for name in ("app_log", "db_changes", "route_rules"))
+    finish(start_router(spark, changes, rules, target, f"{target}/progress/route", trigger=CATCH_UP))
+    run_chain(traffic_chain(spark, logs, target, f"{target}/progress", dimensions=target, as_of=as_of), CATCH_UP)
+    visits = daily_active_table(spark, target).read()
+    return visits.select("dt", "mid", "hr", "ts", "user_id", "user_gender", "user_age", "province_id", "province_name")
+
+
 def stream_state_rebuild(
     spark: SparkSession, data_dir: str, lost_at: datetime = SALE_NOON, rewind: timedelta = timedelta(hours=1)
 ) -> DataFrame:

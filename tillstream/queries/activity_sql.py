@@ -1,7 +1,7 @@
 """What the queries in ``activity`` return, as DuckDB SQL over the input tables."""
 
 from tillstream.queries.logs_sql import PAGE_VIEWS
-from tillstream.queries.shared_sql import USERS, VIEWS, shop_time
+from tillstream.queries.shared_sql import CHANGES, USERS, VIEWS, age, shop_time
 
 DAILY_ACTIVES = f"""
 WITH {VIEWS}, {USERS}
@@ -11,6 +11,27 @@ SELECT mid, user_id, province_id, channel, is_new, model, operate_system, versio
 FROM firsts LEFT JOIN users u ON user_id = u.id::VARCHAR LEFT JOIN base_province p ON province_id = p.id::VARCHAR
 """
 
+ENTRY_VIEWS = f"WITH {VIEWS} SELECT * EXCLUDE (last_page_id, arrived_at, dt, hr) FROM entries"
+
+DEVICES_OF_THE_DAY = f"WITH {VIEWS} SELECT mid FROM firsts WHERE dt = '2024-06-18'"
+
+DAILY_ACTIVES_FROM_RAW_TOPICS = f"""
+WITH {CHANGES},
+dims AS (
+    SELECT upper(table_name) AS dim, row_id, data FROM changes JOIN route_rules USING (table_name)
+    WHERE list_name = 'dim' QUALIFY row_number() OVER (PARTITION BY dim, row_id ORDER BY turn DESC) = 1
+),
+firsts AS (
+    SELECT *, {shop_time("ts")} AS dt FROM ({PAGE_VIEWS}) WHERE last_page_id IS NULL AND mid IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY ts, msg_offset, partition_id) = 1
+)
+SELECT dt, mid, {shop_time("ts", "%H")} AS hr, ts, user_id, u.data->>'gender' AS user_gender,
+    {age("u.data->>'birthday'")} AS user_age, province_id, p.data->>'name' AS province_name
+FROM firsts
+LEFT JOIN dims u ON u.dim = 'USER_INFO' AND u.row_id = user_id
+LEFT JOIN dims p ON p.dim = 'BASE_PROVINCE' AND p.row_id = province_id
+"""
+
 ACTIVES_AGAINST_DAY_BEFORE = f"""
 WITH {VIEWS}, clock AS (SELECT printf('%02d', range) AS hr FROM range(24))
 SELECT hr, count(*) FILTER (dt = '2024-06-18') AS dau_today, count(*) FILTER (dt = '2024-06-17') AS dau_yesterday,

@@ -88,7 +88,8 @@ def expression_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def get_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every get request, including those that find nothing."""
-    return with_actor_names(documents.fetch(_requests(spark, data_dir).where(F.col("op") == "get"), _films(spark, data_dir)))
+    wanted = _requests(spark, data_dir).where(F.col("op") == "get")
+    return with_actor_names(documents.fetch(wanted, _films(spark, data_dir)))
 
 
 def stream_document_writes(spark: SparkSession, data_dir: str) -> DataFrame:

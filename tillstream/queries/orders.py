@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.plans import orders
 from tillstream.plans.dimensions import missing_keys
-from tillstream.queries.defaults import AS_OF
+from tillstream.queries.defaults import AS_OF, SALE_DAY
 from tillstream.session import scratch_folder
 from tillstream.sources.tables import read_table, read_tables, table_path
 from tillstream.streaming.chains import run_chain, trade_chain
@@ -16,6 +16,7 @@ from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.streaming.state import EndOfInput
 from tillstream.warehouse.backfill import backfill_wide_orders
+from tillstream.warehouse.serving import Board
 from tillstream.warehouse.tables import read_dimensions, wide_order_table
 
 
@@ -58,12 +59,21 @@ def raw_changes_to_order_wide(spark: SparkSession, data_dir: str, as_of: str | d
     chain = trade_chain(spark, replay.source("changes"), rules, target, f"{target}/progress", as_of)
     replay.run(lambda: run_chain(chain, CATCH_UP))
     line = ["detail_id", "order_id", "sku_name", "split_total_amount"]
-    return wide_order_table(spark, target).read().select(*line, "order_status", "create_date", "user_gender", "province_name")
+    header = ["order_status", "create_date", "user_gender", "province_name"]
+    return wide_order_table(spark, target).read().select(*line, *header)
 
 
 def order_wide_backfill(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Rebuild the wide order table for all history, with the lines too late for the stream join."""
-    return backfill_wide_orders(*_feeds(spark, data_dir), scratch_folder(spark), read_dimensions(spark, data_dir), as_of).read()
+    dimensions = read_dimensions(spark, data_dir)
+    return backfill_wide_orders(*_feeds(spark, data_dir), scratch_folder(spark), dimensions, as_of).read()
+
+
+def scan_day(spark: SparkSession, data_dir: str, day: str | date = SALE_DAY) -> DataFrame:
+    """One day of the stored wide order table, read without touching the other days."""
+    target = scratch_folder(spark)
+    backfill_wide_orders(*_feeds(spark, data_dir), target, read_dimensions(spark, data_dir), AS_OF)
+    return Board(spark, target).order_lines(day)
 
 
 def order_full_outer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +91,8 @@ def dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = read_dimensions(spark, data_dir)
 
     def gaps(table: str, row_id: str) -> DataFrame:
-        return missing_keys(read_table(spark, data_dir, table), row_id, dimensions).select(F.lit(table).alias("fact_table"), "*")
+        missing = missing_keys(read_table(spark, data_dir, table), row_id, dimensions)
+        return missing.select(F.lit(table).alias("fact_table"), "*")
 
     return gaps("page_log", "log_id").union(gaps("order_info", "id"))
 

@@ -6,6 +6,8 @@ WIDE_ORDERS = f"WITH {WIDE} SELECT * EXCLUDE (wait_us) FROM wide"
 
 WIDE_ORDERS_PAIRED_IN_TIME = f"{WIDE_ORDERS} WHERE wait_us <= 86400000000"
 
+WIDE_ORDERS_OF_THE_DAY = f"{WIDE_ORDERS} WHERE create_date = '2024-06-18'"
+
 UNPAIRED_ROWS = f"""
 WITH {WIDE}, paired AS (FROM wide WHERE wait_us <= 86400000000)
 SELECT 'header' AS side, id, id AS order_id, if(id IN (SELECT order_id FROM wide), 'expired', 'missing') AS reason

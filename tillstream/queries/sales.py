@@ -25,12 +25,16 @@ def _board(spark: SparkSession, data_dir: str, day: str | date, *dimension_table
     return Board(spark, target)
 
 
-def sales_by_gender(spark: SparkSession, data_dir: str, day: str | date = SALE_DAY, phrase: str = ITEM_PHRASE) -> DataFrame:
+def sales_by_gender(
+    spark: SparkSession, data_dir: str, day: str | date = SALE_DAY, phrase: str = ITEM_PHRASE
+) -> DataFrame:
     """A day's revenue from the order lines that match a phrase, by the buyer's gender."""
     return _board(spark, data_dir, day, "user_info").sales(day, phrase, "gender")
 
 
-def sales_by_age_band(spark: SparkSession, data_dir: str, day: str | date = SALE_DAY, phrase: str = ITEM_PHRASE) -> DataFrame:
+def sales_by_age_band(
+    spark: SparkSession, data_dir: str, day: str | date = SALE_DAY, phrase: str = ITEM_PHRASE
+) -> DataFrame:
     """A day's revenue from the order lines that match a phrase, in three bands of the buyer's age."""
     return _board(spark, data_dir, day, "user_info").sales(day, phrase, "age")
 
@@ -47,7 +51,8 @@ def sales_by_field(
     This reads the feeds, because the wide table stores a missing id as 0, which would count as a value.
     """
     headers, lines = read_tables(spark, data_dir, "order_info", "order_detail")
-    return sales.by_fields(orders.order_lines(*orders.of_day(headers, sales.matching(lines, phrase), parse_day(day))), fields)
+    headers, lines = orders.of_day(headers, sales.matching(lines, phrase), parse_day(day))
+    return sales.by_fields(orders.order_lines(headers, lines), fields)
 
 
 def detail_by_item(

@@ -28,6 +28,11 @@ def valid_time(text: str) -> str:
     return f"(CASE WHEN regexp_full_match({text}, '{shape}') THEN try_strptime({text}, '%Y-%m-%d %H:%M:%S') END)"
 
 
+def age(birthday: str) -> str:
+    """Whole years from a written birthday to 2024-06-19."""
+    return f"date_part('year', age(TIMESTAMP '2024-06-19', {valid_date(birthday)}::TIMESTAMP))::INT"
+
+
 def is_object(value: str) -> str:
     """Whether a JSON value is an object; never null."""
     return f"coalesce(json_type({value}) = 'OBJECT', false)"
@@ -89,10 +94,7 @@ firsts AS (SELECT * FROM entries QUALIFY row_number() OVER (PARTITION BY dt, mid
 timely AS (SELECT * FROM page_views WHERE abs(ts * 1000 - epoch_us(arrived_at)) <= 86400000000)"""
 
 USERS = f"""
-users AS (
-    SELECT id, gender, date_part('year', age(TIMESTAMP '2024-06-19', {valid_date("birthday")}::TIMESTAMP))::INT AS age
-    FROM user_info
-)"""
+users AS (SELECT id, gender, {age("birthday")} AS age FROM user_info)"""
 
 FEEDS = """
 headers AS (SELECT DISTINCT * FROM order_info),

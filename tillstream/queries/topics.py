@@ -20,14 +20,17 @@ TAKEOVER = datetime(2024, 6, 5, tzinfo=UTC)
 
 
 def stream_resume(
-    spark: SparkSession, data_dir: str, group: str = "log_split", topic: str = "app_log", launched_at: datetime = TAKEOVER
+    spark: SparkSession,
+    data_dir: str,
+    group: str = "log_split",
+    topic: str = "app_log",
+    launched_at: datetime = TAKEOVER,
 ) -> DataFrame:
     """Take over a consumer group and land what it had not read, stopping and restarting on the way."""
     target = scratch_folder(spark)
     replay = Replay(target, {topic: read_table(spark, data_dir, topic)})
-    saved = table_path(data_dir, "saved_offsets")
-    source, progress = replay.source(topic), f"{target}/progress"
-    replay.run(lambda: finish(start_landing(spark, source, target, progress, saved, group, topic, launched_at, CATCH_UP)))
+    locations = replay.source(topic), target, f"{target}/progress", table_path(data_dir, "saved_offsets")
+    replay.run(lambda: finish(start_landing(spark, *locations, group, topic, launched_at, trigger=CATCH_UP)))
     return LandingTables(spark, target).messages.read().drop("arrived_at")
 
 
@@ -52,4 +55,5 @@ def topic_sink(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataF
     topics = FolderTopics(spark, scratch_folder(spark), partitions)
     topics.publish(log_messages(materialize(logs.parse_logs(read_table(spark, data_dir, "app_log")))), "backfill")
     messages = topics.read().select("topic", F.col("sequence").alias("source_offset"), "payload")
-    return bind_json(messages, "payload", record(mid=TEXT, page_id=TEXT, ts=LONG), ["topic", "source_offset"]).drop("bad_fields")
+    decoded = bind_json(messages, "payload", record(mid=TEXT, page_id=TEXT, ts=LONG), ["topic", "source_offset"])
+    return decoded.drop("bad_fields")

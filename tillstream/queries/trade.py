@@ -19,22 +19,30 @@ def _orders_holding(spark: SparkSession, data_dir: str, as_of: str | date, days:
     return trade.orders_holding(*tables, Ranges.before(as_of, days), by)
 
 
-def order_totals(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS) -> DataFrame:
+def order_totals(
+    spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
+) -> DataFrame:
     """Orders, gross value and buyers in each period."""
     return trade.order_totals(read_table(spark, data_dir, "order_info"), Ranges.before(as_of, days))
 
 
-def paying_users(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS) -> DataFrame:
+def paying_users(
+    spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
+) -> DataFrame:
     """Users with and without an order in each period."""
     return trade.paying_users(*read_tables(spark, data_dir, "user_info", "order_info"), Ranges.before(as_of, days))
 
 
-def user_totals(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS) -> DataFrame:
+def user_totals(
+    spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
+) -> DataFrame:
     """All and new registered users, all and new buyers, and spend per buyer in each period."""
     return trade.user_totals(*read_tables(spark, data_dir, "user_info", "order_info"), Ranges.before(as_of, days))
 
 
-def orders_by_province(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS) -> DataFrame:
+def orders_by_province(
+    spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
+) -> DataFrame:
     """Orders per province in each period."""
     headers, provinces = read_tables(spark, data_dir, "order_info", "base_province")
     return trade.orders_per_province(headers, provinces, Ranges.before(as_of, days))
@@ -64,5 +72,6 @@ def category_share(
 def stream_sales_board(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly orders and revenue per province, as the live job has them once all orders have arrived."""
     target = scratch_folder(spark)
-    finish(start_sales_board(spark, table_path(data_dir, "order_info"), target, f"{target}/progress", data_dir, CATCH_UP))
+    source = table_path(data_dir, "order_info")
+    finish(start_sales_board(spark, source, target, f"{target}/progress", data_dir, trigger=CATCH_UP))
     return sales_board_table(spark, target).read()

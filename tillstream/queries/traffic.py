@@ -19,7 +19,9 @@ def _views(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "page_log")
 
 
-def visit_totals(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS) -> DataFrame:
+def visit_totals(
+    spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
+) -> DataFrame:
     """Page views, visitors and new visitors in each period."""
     return traffic.totals(_views(spark, data_dir), Ranges.before(as_of, days))
 
@@ -34,7 +36,9 @@ def uv_by_day(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, day
     return traffic.devices_per_day(_views(spark, data_dir), Ranges.before(as_of, days))
 
 
-def new_vs_returning(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS) -> DataFrame:
+def new_vs_returning(
+    spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
+) -> DataFrame:
     """Views, visitors, bounce rate, visit length and depth, for new and for returning visitors."""
     return traffic.new_against_returning(_views(spark, data_dir), Ranges.before(as_of, days))
 
@@ -44,7 +48,9 @@ def channel_pv(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, da
     return traffic.views_per_channel(_views(spark, data_dir), Ranges.before(as_of, days))
 
 
-def channel_bounce(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS) -> DataFrame:
+def channel_bounce(
+    spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
+) -> DataFrame:
     """The share of one-page visits per entry channel in each period."""
     return traffic.bounces_per_channel(_views(spark, data_dir), Ranges.before(as_of, days))
 
@@ -54,7 +60,9 @@ def page_paths(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, da
     return traffic.page_flows(_views(spark, data_dir), Ranges.before(as_of, days))
 
 
-def conversion_funnel(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS) -> DataFrame:
+def conversion_funnel(
+    spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
+) -> DataFrame:
     """The users who reach the home, product, cart, order and payment pages in each period."""
     return traffic.funnel(_views(spark, data_dir), Ranges.before(as_of, days))
 
@@ -93,5 +101,6 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that send at least 1% of a day's messages, found on the stream with bounded memory."""
     target = scratch_folder(spark)
-    finish(boards.start_heavy_devices(spark, table_path(data_dir, "page_log"), target, f"{target}/progress", trigger=CATCH_UP))
+    source = table_path(data_dir, "page_log")
+    finish(boards.start_heavy_devices(spark, source, target, f"{target}/progress", trigger=CATCH_UP))
     return boards.heavy_devices(spark, target)

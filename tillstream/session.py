@@ -26,7 +26,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.variant.allowDuplicateKeys": "true",
-        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Micro-batches repeat their plans, so generated code is kept, and shared between jobs.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
 

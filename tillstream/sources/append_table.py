@@ -29,7 +29,7 @@ class AppendTable:
         return self
 
     def holds(self, batch: str) -> bool:
-        """Whether an unpartitioned table has rows of that batch."""
+        """Whether an unpartitioned table has taken that batch."""
         return folders.exists(self.spark, f"{self.path}/batch={batch}")
 
     def append(self, rows: DataFrame, batch: str) -> None:
@@ -37,6 +37,10 @@ class AppendTable:
         named = select_schema(rows, without(self.schema, "batch")).withColumn("batch", F.lit(batch))
         folders.publish(named, self.path, [*self.partition_by, "batch"])
 
+    def seal(self, batch: str) -> None:
+        """Have an unpartitioned table refuse that batch from now on, even if it brought no rows."""
+        folders.create(self.spark, f"{self.path}/batch={batch}")
+
     def read(self) -> DataFrame:
         """All rows appended so far."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)

@@ -23,6 +23,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return files.exists(location) and files.getFileStatus(location).isFile()
 
 
+def is_local(spark: SparkSession, path: str) -> bool:
+    """Whether the path lies on the machine's own file system."""
+    return _locate(spark, path)[0].getUri().getScheme() == "file"
+
+
 def subfolders(spark: SparkSession, path: str) -> list[str]:
     """Names of the visible folders directly inside ``path``; none if ``path`` is not there."""
     files, location = _locate(spark, path)
@@ -63,25 +68,37 @@ def remove_own(spark: SparkSession, path: str) -> None:
     files.delete(location, True)
 
 
-def publish(rows: DataFrame, root: str, partition_by: Sequence[str]) -> None:
+def publish(rows: DataFrame, root: str, partition_by: Sequence[str]) -> list[str]:
     """Write Parquet partition folders under ``root``, each of which appears whole or not at all.
 
     Rows are written to a hidden folder first and then renamed into place. A partition that is
     already there is never touched, so repeating an interrupted write adds just what is missing,
-    and a stream that reads ``root`` never sees a file change or disappear.
+    and a stream that reads ``root`` never sees a file change or disappear. Returns the folders made.
     """
     spark = rows.sparkSession
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
     try:
         rows.write.partitionBy(*partition_by).parquet(staging)
-        _move_missing(spark, staging, root, len(partition_by))
+        return _move_missing(spark, staging, root, len(partition_by))
     finally:
         remove_own(spark, staging)
 
 
-def _move_missing(spark: SparkSession, source: str, target: str, depth: int) -> None:
+def _move_missing(spark: SparkSession, source: str, target: str, depth: int) -> list[str]:
+    made = []
     for name in subfolders(spark, source):
-        if not exists(spark, f"{target}/{name}"):
-            rename(spark, f"{source}/{name}", f"{target}/{name}")
+        staged, final = f"{source}/{name}", f"{target}/{name}"
+        if not exists(spark, final):
+            made += [final + leaf for leaf in _leaves(spark, staged, depth - 1)]
+            rename(spark, staged, final)
         elif depth > 1:
-            _move_missing(spark, f"{source}/{name}", f"{target}/{name}", depth - 1)
+            made += _move_missing(spark, staged, final, depth - 1)
+    return made
+
+
+def _leaves(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The folders ``depth`` levels down, relative to ``path``."""
+    if not depth:
+        return [""]
+    names = subfolders(spark, path)
+    return [f"/{name}{leaf}" for name in names for leaf in _leaves(spark, f"{path}/{name}", depth - 1)]

@@ -73,7 +73,7 @@ class KeyedTable:
         self.partition = partition
         self.prefer = list(prefer)
         self._stored_schema = record(schema, _write=LONG, _deleted=FLAG, _odd_partition=TEXT)
-        self._made_here: set[_Writes] = set()
+        self._made_here: set[str] = set()
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -119,7 +119,7 @@ class KeyedTable:
         partitions = None
         if self.partition in wanted.columns:
             partitions = [row[0] for row in wanted.select(self.partition).distinct().collect()]
-        probes = wanted.select(*(F.col(name).alias(f"_wanted_{name}") for name in names))
+        probes = wanted.select(*(F.col(name).alias(f"_wanted_{name}") for name in names)).distinct()
         agree = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in names]
         return self._read(partitions, lambda rows: rows.join(probes, agree, "left_semi"))
 
@@ -130,7 +130,11 @@ class KeyedTable:
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new read needs. A running job removes only those that it wrote itself."""
-        return [path for path, _ in self._superseded()]
+        found = []
+        for folder in self._partition_folders():
+            stored = self._writes_in(folder)
+            found += [f"{folder}/writes={old}" for old in sorted(set(stored) - set(_current(stored)))]
+        return found
 
     @property
     def _counter(self) -> str:
@@ -154,8 +158,7 @@ class KeyedTable:
             fits = value.rlike(rf"\A{_FOLDER_NAME}\z")
             rows = rows.withColumns({"_odd_partition": F.when(~fits, value), self.partition: F.when(fits, value)})
         balanced = rows.hint("rebalance", *by).withColumn("writes", F.lit(str(writes)))
-        folders.publish(balanced, self.path, [*by, "writes"])
-        self._made_here.add(writes)
+        self._made_here.update(folders.publish(balanced, self.path, [*by, "writes"]))
 
     def _read(self, partitions: Iterable[str | None] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if not self.exists():
@@ -199,13 +202,6 @@ class KeyedTable:
         spans = (name.removeprefix("writes=").split("-") for name in folders.subfolders(self.spark, folder))
         return [_Writes(int(after), int(upto)) for after, upto in spans]
 
-    def _superseded(self) -> list[tuple[str, _Writes]]:
-        found = []
-        for folder in self._partition_folders():
-            stored = self._writes_in(folder)
-            found += [(f"{folder}/writes={old}", old) for old in sorted(set(stored) - set(_current(stored)))]
-        return found
-
     def _compact_if_due(self, number: int) -> None:
         """Every 16th write merges the last 16, every 256th the last 256, and so on.
 
@@ -217,9 +213,9 @@ class KeyedTable:
             span *= COMPACT_EVERY
         if span == 1:
             return
-        for path, writes in self._superseded():
-            if writes in self._made_here:
-                folders.remove_own(self.spark, path)
+        for path in self._made_here.intersection(self.superseded_folders()):
+            folders.remove_own(self.spark, path)
+            self._made_here.remove(path)
         self._merge(self._partition_folders(), _Writes(number - span, number))
 
     def _merge(self, partition_folders: Iterable[str], into: _Writes) -> None:

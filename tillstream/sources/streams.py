@@ -5,19 +5,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.operators.records import bind_json
-from tillstream.schemas import LONG, MESSAGE, MESSAGE_ID, PAGE_VIEW, record
+from tillstream.schemas import LONG, MESSAGE, PAGE_VIEW, record
 from tillstream.sources import folders, kafka
 
 Source = str | DataFrame
 
 # A backlog of files is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 64 * 2**30
+_PARTITION_BITS = 16
 
 
 def open_stream(
     spark: SparkSession, source: Source, schema: StructType, in_order: bool = False, start: str = "latest"
 ) -> DataFrame:
-    """Read ``kafka://host:port/topic``, a Parquet folder or file, or a stream that is already open.
+    """Read a source as a stream of ``schema``.
+
+    A source is a topic of JSON messages (``kafka://host:port/name`` or ``<folder>/topic=name``), any
+    other Parquet folder or file, or a stream that is already open.
 
     Jobs whose state expires pass ``in_order``: all files that are there then go into one batch, so
     that no file overtakes another with earlier rows. ``start`` is where a new job begins in Kafka.
@@ -26,14 +30,20 @@ def open_stream(
         return source
     if source.startswith(kafka.SCHEME):
         return decode_messages(kafka.kafka_stream(spark, source, start), schema)
+    if source.rstrip("/").rpartition("/")[2].startswith("topic="):
+        return decode_messages(_file_stream(spark, source, MESSAGE, in_order), schema)
+    return _file_stream(spark, source, schema, in_order)
+
+
+def _file_stream(spark: SparkSession, path: str, schema: StructType, in_order: bool) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if not in_order:
         reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    if folders.is_file(spark, source):
+    if folders.is_file(spark, path):
         # The file source takes folders and patterns only; braces make the name a pattern.
-        folder, slash, name = source.rpartition("/")
-        source = f"{folder}{slash}{{{name}}}"
-    return reader.parquet(source)
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    return reader.parquet(path)
 
 
 def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
@@ -45,9 +55,10 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
 
 
 def open_page_views(spark: SparkSession, source: Source, in_order: bool = False) -> DataFrame:
-    """A stream of page views. Those from the log splitter get a ``log_id`` from their message."""
+    """A stream of page views. Those without a ``log_id`` are numbered by their message's offset and partition."""
     if isinstance(source, DataFrame):
         return source
     views = open_stream(spark, source, record(PAGE_VIEW, partition_id=LONG, msg_offset=LONG), in_order)
-    identified = views.withColumn("log_id", F.coalesce("log_id", F.xxhash64(*MESSAGE_ID)))
+    position = F.shiftleft("msg_offset", _PARTITION_BITS).bitwiseXOR(F.col("partition_id"))
+    identified = views.withColumn("log_id", F.coalesce("log_id", position))
     return identified.fillna(0, ["ts", "during_time"]).select(*PAGE_VIEW.names)

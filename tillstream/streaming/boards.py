@@ -50,17 +50,17 @@ def start_hourly_traffic(
 
     as_view = F.struct("log_id", F.lit(None).cast("string").alias("mid"))
     as_device = F.struct(F.lit(None).cast("long").alias("log_id"), "mid")
-    ts = F.col("ts")
-    marks = timely_views(open_page_views(spark, source, in_order=True)).select(
-        ts, local_day(ts, zone).alias("dt"), local_hour(ts, zone).alias("hr"), "channel", F.inline(F.array(as_view, as_device))
-    )
+    views = timely_views(open_page_views(spark, source, in_order=True))
+    dated = views.withColumns({"dt": local_day(F.col("ts"), zone), "hr": local_hour(F.col("ts"), zone)})
+    marks = dated.select("ts", *_TRAFFIC_CELL, F.inline(F.array(as_view, as_device)))
     news = first_seen(marks, timedelta(hours=1), zone, [*_TRAFFIC_CELL, "log_id", "mid"])
     return start_stateful_job("hourly-traffic", news, add, progress, trigger, mode="update")
 
 
 def closed_sessions(spark: SparkSession, target: str) -> AppendTable:
     """The output of :func:`start_sessions`."""
-    return AppendTable(spark, f"{target}/sessions", record(mid=TEXT, start_ts=LONG, end_ts=LONG, views=LONG, bounced=FLAG))
+    schema = record(mid=TEXT, start_ts=LONG, end_ts=LONG, views=LONG, bounced=FLAG)
+    return AppendTable(spark, f"{target}/sessions", schema)
 
 
 def start_sessions(
@@ -79,9 +79,10 @@ def start_sessions(
     output = closed_sessions(spark, target).create()
     views = timely_views(open_page_views(spark, source, in_order=True)).where(F.col("mid").isNotNull())
     timed = views.select("mid", "log_id", F.timestamp_millis("ts").alias("at"))
+    watermarked = EndOfInput(spark, progress).watermark(timed, "at", VIEW_LATENESS)
     # Copies are merged by an aggregate, which unlike dropDuplicates also works before the shuffle.
     # It holds a view until the watermark passes, which its session would have to wait for anyway.
-    once = EndOfInput(spark, progress).watermark(timed, "at", VIEW_LATENESS).groupBy("at", "log_id").agg(F.max("mid").alias("mid"))
+    once = watermarked.groupBy("at", "log_id").agg(F.max("mid").alias("mid"))
     sessions = once.groupBy("mid", F.session_window("at", interval(silence))).agg(
         F.min(F.unix_millis("at")).alias("start_ts"),
         F.max(F.unix_millis("at")).alias("end_ts"),
@@ -113,9 +114,9 @@ def start_sales_board(
     def update(headers: DataFrame, _: str) -> None:
         with cached(orders.timed_orders(headers)) as arrived:
             ledger.upsert(arrived)
-            touched = ledger.matching(arrived.select(*_SALES_HOUR).distinct(), on=_SALES_HOUR)
+            touched = ledger.matching(arrived, on=_SALES_HOUR)
             provinces = read_dimensions(spark, dimensions).provinces
-            names = provinces.select(F.col("id").try_cast("long").alias("province_id"), F.col("name").alias("province_name"))
+            names = provinces.select(F.col("id").try_cast("long"), "name").toDF("province_id", "province_name")
             board.upsert(lookup(orders.hourly_sales(touched), names, "province_id"))
 
     return start_job("sales-board", open_stream(spark, source, ARRIVED_HEADER), update, progress, trigger)
@@ -145,9 +146,8 @@ def start_heavy_devices(
         F.count("*").alias("day_rows"), leaders.alias("leaders")
     )
     heavy = F.filter("leaders", lambda leader: leader["count"] >= 0.75 * share * F.col("day_rows"))
-    return start_stateful_job(
-        "heavy-devices", days.withColumn("leaders", heavy), lambda rows, _: table.upsert(rows), progress, trigger, mode="update"
-    )
+    found = days.withColumn("leaders", heavy)
+    return start_stateful_job("heavy-devices", found, lambda rows, _: table.upsert(rows), progress, trigger, "update")
 
 
 def heavy_devices(spark: SparkSession, target: str) -> DataFrame:

@@ -34,7 +34,7 @@ def traffic_chain(
     pages = LogTables(spark, target).pages.create().path
     return {
         "split": partial(start_log_split, spark, source, target, f"{progress}/split"),
-        "daily_actives": partial(start_daily_actives, spark, pages, target, f"{progress}/daily_actives", dimensions, as_of),
+        "actives": partial(start_daily_actives, spark, pages, target, f"{progress}/actives", dimensions, as_of),
     }
 
 

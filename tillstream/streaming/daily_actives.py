@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.calendar import SHOP_ZONE, day_or_today, local_day
 from tillstream.plans import activity
-from tillstream.plans.activity import DEVICE_DAY, VIEW_ORDER
+from tillstream.plans.activity import DEVICE_DAY
 from tillstream.schemas import LONG, PAGE_VIEW, TEXT, record
 from tillstream.session import cached, concurrently
 from tillstream.sources.append_table import AppendTable
@@ -49,19 +49,18 @@ def start_daily_actives(
     set_aside, counts = views_without_device(spark, target).create(), batch_counts(spark, target).create()
 
     def merge(views: DataFrame, batch: str) -> None:
-        with cached(activity.first_visits(views, zone)) as visits:
-            stored = table.matching(visits).select(F.struct(*DEVICE_DAY, *VIEW_ORDER).alias("stored"))
-            same_day = [F.col(name).eqNullSafe(F.col(f"stored.{name}")) for name in DEVICE_DAY]
-            is_new, is_earlier = F.col("stored").isNull(), F.struct(*DEVICE_DAY, *VIEW_ORDER) < F.col("stored")
-            with cached(visits.join(stored, same_day, "left").where(is_new | is_earlier)) as winners:
-                rows = activity.daily_active_rows(winners, read_dimensions(spark, dimensions), day_or_today(as_of, zone))
-                # Counts are saved before the table changes, so a replayed batch reports the same.
-                concurrently(
-                    spark,
-                    lambda: counts.append(_stage_counts(views, winners.where(is_new), zone), batch),
-                    lambda: set_aside.append(views.where(F.col("mid").isNull()), batch),
-                )
-                table.upsert(rows)
+        with (
+            cached(activity.first_visits(views, zone)) as visits,
+            cached(activity.new_or_earlier(visits, table.matching(visits))) as winners,
+        ):
+            # Counts are saved before the table changes, so a replayed batch reports the same.
+            concurrently(
+                spark,
+                lambda: counts.append(_stage_counts(views, winners.where("unseen"), zone), batch),
+                lambda: set_aside.append(views.where(F.col("mid").isNull()), batch),
+            )
+            current = read_dimensions(spark, dimensions)
+            table.upsert(activity.daily_active_rows(winners, current, day_or_today(as_of, zone)))
 
     return start_job("daily-actives", open_page_views(spark, source), merge, progress, trigger)
 

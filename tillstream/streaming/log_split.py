@@ -1,5 +1,6 @@
 """The log splitter: one raw behaviour stream in, one table per kind of event out."""
 
+from collections.abc import Callable
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,21 @@ from tillstream.sources.topics import Topics, outgoing
 from tillstream.streaming.runner import LIVE, Trigger, start_job
 from tillstream.warehouse.tables import LogTables
 
+_EVENT_TOPICS = {
+    "log_pages": logs.pages,
+    "log_displays": logs.displays,
+    "log_actions": logs.actions,
+    "log_starts": logs.starts,
+}
+
 
 def start_log_split(
-    spark: SparkSession, source: Source, target: str, progress: str, topics: Topics | None = None, trigger: Trigger = LIVE
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    progress: str,
+    topics: Topics | None = None,
+    trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Split raw logs into page, display, action, start and error tables, and set bad messages aside.
 
@@ -32,21 +45,24 @@ def start_log_split(
         logs.rejects: tables.rejects.create(),
     }
 
-    def split(messages: DataFrame, batch: str) -> None:
-        needed_text = F.when(F.col("reason").isNotNull(), F.col("payload"))
-        with cached(logs.parse_logs(messages).withColumn("payload", needed_text)) as parsed:
-            concurrently(spark, *(partial(table.append, rows_of(parsed), batch) for rows_of, table in outputs.items()))
+    def split(parsed: DataFrame, batch: str) -> None:
+        def write(rows_of: Callable[[DataFrame], DataFrame]) -> None:
+            outputs[rows_of].append(rows_of(parsed), batch)
+
+        with cached(parsed):
+            concurrently(spark, *(partial(write, rows_of) for rows_of in outputs))
             if topics:
                 topics.publish(log_messages(parsed), batch)
 
-    return start_job("log-split", open_stream(spark, source, MESSAGE), split, progress, trigger)
+    needed_text = F.when(F.col("reason").isNotNull(), F.col("payload"))
+    records = logs.parse_logs(open_stream(spark, source, MESSAGE)).withColumn("payload", needed_text)
+    return start_job("log-split", records, split, progress, trigger)
 
 
 def log_messages(parsed: DataFrame) -> DataFrame:
     """Parsed logs as outgoing messages: flat JSON for events, and error records as they came."""
-    events = {"log_pages": logs.pages, "log_displays": logs.displays, "log_actions": logs.actions, "log_starts": logs.starts}
     messages = [outgoing(logs.errors(parsed), "log_errors", F.col("payload"), "msg_offset")]
-    for topic, rows_of in events.items():
+    for topic, rows_of in _EVENT_TOPICS.items():
         rows = rows_of(parsed)
         messages.append(outgoing(rows, topic, rows.drop(*MESSAGE_POSITION.names, "pos").columns, "msg_offset"))
     return reduce(DataFrame.union, messages)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
+from tillstream.operators.records import one_row
 from tillstream.plans import changes, offsets
 from tillstream.schemas import FILM, INSTANT, LONG, MESSAGE, SAVED_OFFSET, TEXT, record
 from tillstream.session import cached
@@ -16,6 +17,9 @@ from tillstream.sources.streams import Source, open_stream
 from tillstream.streaming.runner import LIVE, Trigger, start_job
 from tillstream.warehouse.collection import Collection
 
+# One row per inherited offset, and one with the time of the launch.
+_FIRST_LAUNCH = record(partition_id=LONG, next_offset=LONG, launched_at=INSTANT)
+
 
 class LandingTables:
     """What the landing job stores: the messages, its group's progress, and where it first started."""
@@ -23,7 +27,7 @@ class LandingTables:
     def __init__(self, spark: SparkSession, target: str):
         self.messages = AppendTable(spark, f"{target}/landed", MESSAGE).create()
         self.offsets = AppendTable(spark, f"{target}/saved_offsets", SAVED_OFFSET).create()
-        self.start = AppendTable(spark, f"{target}/first_launch", record(partition_id=LONG, next_offset=LONG, launched_at=INSTANT))
+        self.start = AppendTable(spark, f"{target}/first_launch", _FIRST_LAUNCH)
 
 
 def start_landing(
@@ -45,7 +49,7 @@ def start_landing(
     """
     tables = LandingTables(spark, target)
     inherited = offsets.group_offsets(spark.read.schema(SAVED_OFFSET).parquet(saved_offsets), group, topic)
-    launch = spark.range(0, 1, 1, 1).select(F.lit(launched_at or datetime.now(UTC)).alias("launched_at"))
+    launch = one_row(spark).select(F.lit(launched_at or datetime.now(UTC)).alias("launched_at"))
     if not tables.start.holds("first"):
         tables.start.append(inherited.unionByName(launch, allowMissingColumns=True), "first")
     start = tables.start.read()
@@ -56,7 +60,8 @@ def start_landing(
         tables.messages.append(taken, batch)
         tables.offsets.append(offsets.offsets_after(taken, group, topic), batch)
 
-    return start_job("landing", open_stream(spark, source, MESSAGE, in_order=True, start="earliest"), land, progress, trigger)
+    stream = open_stream(spark, source, MESSAGE, in_order=True, start="earliest")
+    return start_job("landing", stream, land, progress, trigger)
 
 
 def order_state_table(spark: SparkSession, target: str) -> KeyedTable:

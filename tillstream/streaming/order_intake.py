@@ -9,10 +9,11 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.calendar import day_or_today
 from tillstream.functions.payloads import as_integer
+from tillstream.operators.joins import in_key_range
 from tillstream.operators.ranking import first_per_key
 from tillstream.operators.records import bind_json
 from tillstream.plans.changes import ROUTED
-from tillstream.plans.dimensions import ATTRIBUTES, enrich_as_arrived
+from tillstream.plans.dimensions import ATTRIBUTES, enrich_as_arrived, wanted_entries
 from tillstream.schemas import (
     ARRIVED_HEADER,
     ARRIVED_LINE,
@@ -48,7 +49,12 @@ class IntakeTables:
 
 
 def start_order_intake(
-    spark: SparkSession, routed: str, target: str, progress: str, as_of: str | date | None = None, trigger: Trigger = LIVE
+    spark: SparkSession,
+    routed: str,
+    target: str,
+    progress: str,
+    as_of: str | date | None = None,
+    trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Decode the order inserts under the router's target ``routed``, and pass on the first of each id.
 
@@ -58,33 +64,33 @@ def start_order_intake(
     """
     router, tables = ChangeTables(spark, routed), IntakeTables(spark, target)
 
+    def pass_on_headers(fresh: DataFrame, batch: str) -> None:
+        with cached(_decoded(fresh, "order_info", ORDER_HEADER)) as headers:
+            history = router.dimension_history.matching(wanted_entries(headers), on=["target"])
+            tables.headers.append(enrich_as_arrived(headers, history, day_or_today(as_of)), batch)
+
     def take(facts: DataFrame, batch: str) -> None:
-        identified = facts.withColumn("id", as_integer(F.col("row_id")))
-        with cached(first_per_key(identified.where(F.col("id").isNotNull()), _TAKEN.names, MESSAGE_ORDER)) as firsts:
-            # Ids rise with time, so their range lets the scan skip most of the table.
-            lowest, highest = firsts.agg(F.min("id"), F.max("id")).first()
-            known = tables.taken.matching(firsts).where(F.col("id").between(lowest, highest))
-            with cached(firsts.join(known, _TAKEN.names, "left_anti")) as fresh:
-
-                def decoded(table_name: str, schema: StructType) -> DataFrame:
-                    return bind_json(fresh.where(F.col("table_name") == table_name), "data", schema, MESSAGE_ORDER)
-
-                def pass_on_headers() -> None:
-                    with cached(decoded("order_info", ORDER_HEADER)) as headers:
-                        enriched = enrich_as_arrived(headers, router.dimension_history.read(), day_or_today(as_of))
-                        tables.headers.append(enriched, batch)
-
-                concurrently(
-                    spark,
-                    pass_on_headers,
-                    lambda: tables.lines.append(decoded("order_detail", ORDER_LINE), batch),
-                    lambda: tables.without_id.append(identified.where(F.col("id").isNull()), batch),
-                )
-                # Only now, or a replay after a failure above would take the rows for repeats.
-                tables.taken.upsert(fresh)
+        with cached(_not_yet_taken(facts.where(F.col("id").isNotNull()), tables.taken)) as fresh:
+            concurrently(
+                spark,
+                lambda: pass_on_headers(fresh, batch),
+                lambda: tables.lines.append(_decoded(fresh, "order_detail", ORDER_LINE), batch),
+                lambda: tables.without_id.append(facts.where(F.col("id").isNull()), batch),
+            )
+            # Only now, or a replay after a failure above would take the rows for repeats.
+            tables.taken.upsert(fresh)
 
     inserts = open_stream(spark, router.fact_source(*_INSERTS), _FACT, in_order=True)
-    return start_job("order-intake", inserts, take, progress, trigger)
+    return start_job("order-intake", inserts.withColumn("id", as_integer(F.col("row_id"))), take, progress, trigger)
+
+
+def _not_yet_taken(facts: DataFrame, taken: KeyedTable) -> DataFrame:
+    known = in_key_range(taken.read(), facts, "id")
+    return first_per_key(facts, _TAKEN.names, MESSAGE_ORDER).join(known, _TAKEN.names, "left_anti")
+
+
+def _decoded(facts: DataFrame, table_name: str, schema: StructType) -> DataFrame:
+    return bind_json(facts.where(F.col("table_name") == table_name), "data", schema, MESSAGE_ORDER)
 
 
 def start_intake_join(
@@ -92,5 +98,6 @@ def start_intake_join(
 ) -> StreamingQuery:
     """Keep the wide order table current from the headers and lines under the intake's target."""
     tables = IntakeTables(spark, intake)
-    headers, lines = (open_stream(spark, table.path, table.schema, in_order=True) for table in (tables.headers, tables.lines))
+    headers = open_stream(spark, tables.headers.path, tables.headers.schema, in_order=True)
+    lines = open_stream(spark, tables.lines.path, tables.lines.schema, in_order=True)
     return start_pairing(headers, lines, lambda enriched: enriched, target, progress, spread, trigger)

@@ -21,7 +21,7 @@ from tillstream.warehouse.tables import read_dimensions, wide_order_table
 # How long a header or a line waits for its partner.
 PATIENCE = timedelta(hours=24)
 # Over how many state partitions the lines of one order are spread. Fixed for the life of a job.
-SPREAD = 8
+SPREAD = 4
 
 
 def pair_streams(
@@ -135,7 +135,7 @@ def unpaired_rows(spark: SparkSession, target: str) -> DataFrame:
     )
     partner_seen = F.when(side == "line", F.col("header_seen")).otherwise(F.col("line_seen"))
     unpaired = lookup(outcomes.where(side != "paired").distinct(), seen, "order_id")
-    return unpaired.select("side", "id", "order_id", F.when(partner_seen, "expired").otherwise("missing").alias("reason"))
+    return unpaired.select(*outcomes.columns, F.when(partner_seen, "expired").otherwise("missing").alias("reason"))
 
 
 def _join_outcomes(spark: SparkSession, target: str) -> AppendTable:

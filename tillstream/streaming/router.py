@@ -34,13 +34,13 @@ def start_router(
         table.create()
     lists = RoutingLists(spark, rules)
 
-    def route(messages: DataFrame, batch: str) -> None:
-        with cached(changes.with_routes(changes.parse_changes(messages), lists.read())) as routed:
+    def route(parsed: DataFrame, batch: str) -> None:
+        with cached(changes.with_routes(parsed, lists.read())) as routed:
             entries, facts = changes.dimension_changes(routed), changes.facts(routed)
             concurrently(
                 spark,
                 lambda: tables.dimensions.upsert(first_per_key(entries, ["target"], changes.newest_first())),
-                lambda: tables.dimension_history.append(entries, batch),
+                lambda: tables.dimension_history.upsert(entries),
                 lambda: tables.rejects.append(changes.unroutable(routed), batch),
             )
             # Facts go last: a job that sees one can count on every earlier dimension change being stored.
@@ -48,4 +48,5 @@ def start_router(
             if topics:
                 topics.publish(outgoing(facts, F.col("target"), F.col("data"), "msg_offset"), batch)
 
-    return start_job("change-router", open_stream(spark, source, MESSAGE), route, progress, trigger)
+    envelopes = changes.parse_changes(open_stream(spark, source, MESSAGE))
+    return start_job("change-router", envelopes, route, progress, trigger)

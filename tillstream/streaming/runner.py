@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.session import cached, configured
+from tillstream.sources import folders
 
 Trigger = Mapping[str, object]
 BatchHandler = Callable[[DataFrame, str], None]
@@ -14,23 +15,55 @@ BatchHandler = Callable[[DataFrame, str], None]
 LIVE: Trigger = {"processingTime": "5 seconds"}
 CATCH_UP: Trigger = {"availableNow": True}
 
-# Used where the session does not say otherwise: state is kept off the heap, and a batch uploads
-# only what it changed.
-_STATE_DEFAULTS = {
+# Defaults for what the session leaves unset. State is kept off the heap, a batch uploads only what
+# it changed, a write does not first look whether its key is new, and a small cached batch is not
+# spread over many tiny partitions.
+_DEFAULTS = {
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a local disk Hadoop already keeps checksums, and starts a process for most file operations.
+_LOCAL_DISK_DEFAULTS = {
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
 }
 
 
-def start_job(name: str, stream: DataFrame, handle: BatchHandler, progress: str, trigger: Trigger) -> StreamingQuery:
+def start_job(
+    name: str,
+    stream: DataFrame,
+    handle: BatchHandler,
+    progress: str,
+    trigger: Trigger,
+    mode: str = "append",
+    settings: Mapping[str, str] | None = None,
+) -> StreamingQuery:
     """Call ``handle(rows, batch_name)`` for each micro-batch, and record progress once it returns.
 
     A batch that is replayed after a failure has the same rows and the same name, which is what
     makes the writes exactly-once. Names are never reused, even if the progress folder is lost.
     """
-    return _writer(name, stream, handle, progress, trigger).start()
+    spark = stream.sparkSession
+
+    def each_batch(rows: DataFrame, number: int) -> None:
+        query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(rows, f"{number:010d}-{query_id[:13]}")
+
+    with configured(spark, {**_unset_defaults(spark, progress), **(settings or {})}):
+        return (
+            stream.writeStream.queryName(f"{name}-{zlib.crc32(progress.encode()):08x}")
+            .option("checkpointLocation", progress)
+            .outputMode(mode)
+            .trigger(**trigger)
+            .foreachBatch(each_batch)
+            .start()
+        )
 
 
 def start_stateful_job(
@@ -52,9 +85,8 @@ def start_stateful_job(
                 with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     handle(rows, batch)
 
-    spark = stream.sparkSession
-    with configured(spark, {**_state_defaults(spark), **(settings or {})}):
-        return _writer(name, stream, handle_once, progress, trigger).outputMode(mode).start()
+    partitions = {"spark.sql.shuffle.partitions": str(_state_partitions(stream.sparkSession))}
+    return start_job(name, stream, handle_once, progress, trigger, mode, {**partitions, **(settings or {})})
 
 
 def finish(query: StreamingQuery) -> None:
@@ -65,22 +97,12 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
-def _writer(name: str, stream: DataFrame, handle: BatchHandler, progress: str, trigger: Trigger):
-    def each_batch(rows: DataFrame, number: int) -> None:
-        query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{number:010d}-{query_id[:13]}")
-
-    return (
-        stream.writeStream.queryName(f"{name}-{zlib.crc32(progress.encode()):08x}")
-        .option("checkpointLocation", progress)
-        .trigger(**trigger)
-        .foreachBatch(each_batch)
-    )
+def _state_partitions(spark: SparkSession) -> int:
+    """Each shuffle partition is a state store of its own, so one machine gets no more than it has cores."""
+    context, configured_count = spark.sparkContext, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(configured_count, context.defaultParallelism) if context.master.startswith("local") else configured_count
 
 
-def _state_defaults(spark: SparkSession) -> dict[str, str]:
-    defaults = dict(_STATE_DEFAULTS)
-    if spark.sparkContext.master.startswith("local"):
-        # Each shuffle partition is a state store of its own, and 200 are too many for one machine.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+def _unset_defaults(spark: SparkSession, progress: str) -> dict[str, str]:
+    defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if folders.is_local(spark, progress) else {})
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}

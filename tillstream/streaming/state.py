@@ -1,5 +1,6 @@
 """Building blocks for streams whose state expires."""
 
+import uuid
 from collections.abc import Sequence
 from datetime import timedelta
 
@@ -7,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import DAY_MS, period_start
+from tillstream.operators.records import one_row
 from tillstream.schemas import INSTANT, record
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.streams import open_stream
@@ -69,9 +71,9 @@ class EndOfInput:
         self._notices = AppendTable(spark, f"{progress}/end_of_input", _NOTICE).create()
 
     def announce(self) -> None:
-        """Declare the input finished."""
-        notice = self._notices.spark.range(0, 1, 1, 1).select(_end_of_time().alias("ended_at"))
-        self._notices.append(notice, "end")
+        """Declare the input finished. Repeat it if the job was stopped before it had closed everything."""
+        notice = one_row(self._notices.spark).select(_end_of_time().alias("ended_at"))
+        self._notices.append(notice, uuid.uuid4().hex)
 
     def watermark(self, stream: DataFrame, column: str, delay: timedelta) -> DataFrame:
         """Set a watermark on ``column`` that the notice moves to the end of time."""

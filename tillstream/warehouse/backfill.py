@@ -63,7 +63,8 @@ class TypedDimension:
 
     def load_snapshot(self, rows: DataFrame) -> None:
         """Store a snapshot. Its rows have no position, so any change of a row outranks them."""
-        self._table.upsert(conform(rows.select("id", *self.attributes, F.lit(False).alias("is_deleted")), self._table.schema))
+        live = rows.select("id", *self.attributes, F.lit(False).alias("is_deleted"))
+        self._table.upsert(conform(live, self._table.schema))
 
     def merge(self, messages: DataFrame) -> None:
         """Apply change messages. Applying the same or older ones again alters nothing."""

@@ -45,9 +45,11 @@ class Collection:
     def get(self, requests: DataFrame) -> DataFrame:
         """Answer every ``get`` request with its document, and whether it was ``found``."""
         wanted = requests.where(F.col("op") == "get")
-        return documents.fetch(wanted, self._table.matching(wanted.select("id").distinct()))
+        return documents.fetch(wanted, self._table.matching(wanted))
 
-    def apply(self, requests: DataFrame, ops: Sequence[str] = documents.KEYED_WRITES, batch: str | None = None) -> DataFrame:
+    def apply(
+        self, requests: DataFrame, ops: Sequence[str] = documents.KEYED_WRITES, batch: str | None = None
+    ) -> DataFrame:
         """Apply the requests with the given ``ops`` in ``seq`` order; doing so again changes nothing.
 
         ``put`` inserts or wholly replaces, ``update`` sets the fields in ``set_fields`` of a document
@@ -57,13 +59,15 @@ class Collection:
         if not ops or set(ops) - set(documents.KEYED_WRITES):
             raise ValueError(f"the keyed writes are {documents.KEYED_WRITES}, got {ops}")
         writes = requests.where(F.col("op").isin(*ops))
-        stored = self._table.matching(writes.select("id").distinct())
+        stored = self._table.matching(writes)
         effects = documents.net_effect(writes, stored)
         failed = documents.writes_without_id(writes)
         if "update" in ops:
             failed = failed.unionByName(documents.updates_of_absent(writes, stored, mixed=set(ops) != {"update"}))
         # Failures depend on the state before the write, so they are saved first; a replay keeps them.
-        self.failures.append(failed, batch or uuid.uuid4().hex)
+        batch = batch or uuid.uuid4().hex
+        self.failures.append(failed, batch)
+        self.failures.seal(batch)
         self._table.upsert(effects.where(F.col("existed") | F.col("exists")), deleted=~F.col("exists"))
         return effects.select("id", "requests", "existed", "exists")
 
@@ -77,7 +81,10 @@ class Collection:
         return posted.select("seq", "id")
 
     def update_where(
-        self, condition: str | Column, assignments: Mapping[str, str | Column], params: Mapping[str, object] | None = None
+        self,
+        condition: str | Column,
+        assignments: Mapping[str, str | Column],
+        params: Mapping[str, object] | None = None,
     ) -> Updated:
         """Run assignments once on every document that meets a condition.
 

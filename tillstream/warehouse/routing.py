@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.operators.records import one_row
 from tillstream.schemas import ROUTE_RULE
 from tillstream.sources import folders
 from tillstream.sources.keyed_table import KeyedTable
@@ -37,7 +38,7 @@ class RoutingLists:
         if not edits or any(list_name not in LIST_NAMES for _, list_name in edits):
             raise ValueError(f"an edit needs pairs of a table and one of {LIST_NAMES}, got {list(edits)}")
         listed = F.array(*(F.struct(*map(F.lit, rule), F.lit(removed)) for rule, removed in edits.items()))
-        rows = self._table.spark.range(0, 1, 1, 1).select(F.inline(listed)).toDF(*ROUTE_RULE.names, "removed")
+        rows = one_row(self._table.spark).select(F.inline(listed)).toDF(*ROUTE_RULE.names, "removed")
         self._editable().upsert(rows, deleted=F.col("removed"))
 
     def _editable(self) -> KeyedTable:

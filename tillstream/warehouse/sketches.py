@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DateType
 
 from tillstream.functions.calendar import SHOP_ZONE, local_date
+from tillstream.operators.records import one_row
 from tillstream.plans.activity import entry_views
 from tillstream.schemas import record
 from tillstream.sources.keyed_table import KeyedTable
@@ -29,9 +30,9 @@ class ActiveSketches:
         # The id is hashed because the sketch would skip an empty one, which is a device too.
         sketch = F.hll_sketch_agg(F.xxhash64("mid"), _REGISTER_BITS).alias("sketch")
         fresh = entry_views(views).groupBy(local_date(F.col("ts"), zone).alias("day")).agg(sketch)
-        both = fresh.withColumn("touched", F.lit(True)).unionByName(self._table.read(), allowMissingColumns=True)
-        merged = both.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"), F.bool_or("touched").alias("touched"))
-        self._table.upsert(merged.where("touched"))
+        both = fresh.withColumn("fresh", F.lit(True)).unionByName(self._table.read(), allowMissingColumns=True)
+        merged = both.groupBy("day").agg(F.hll_union_agg("sketch").alias("sketch"), F.bool_or("fresh").alias("fresh"))
+        self._table.upsert(merged.where("fresh"))
 
     def rolling(self, first: date, last: date, periods: Mapping[str, int] | None = None) -> DataFrame:
         """For each day from ``first`` to ``last``, the active devices in each period that ends with it."""
@@ -43,5 +44,5 @@ class ActiveSketches:
             for name, days in periods.items()
         )
         counts = served.where(F.col("end").between(first, last)).groupBy("end").agg(*estimates)
-        days = self._table.spark.range(0, 1, 1, 1).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("end"))
+        days = one_row(self._table.spark).select(F.explode(F.sequence(F.lit(first), F.lit(last))).alias("end"))
         return days.join(counts, "end", "left").select(F.col("end").cast("string").alias("dt"), *periods).fillna(0)

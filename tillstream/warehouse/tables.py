@@ -14,7 +14,7 @@ from tillstream.plans.dimensions import (
     entries_as_rows,
 )
 from tillstream.plans.orders import WIDE_ORDER
-from tillstream.schemas import SET_ASIDE
+from tillstream.schemas import MESSAGE_ORDER, SET_ASIDE
 from tillstream.sources import folders
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.keyed_table import KeyedTable
@@ -53,7 +53,7 @@ class ChangeTables:
         self.dimensions = KeyedTable(
             spark, f"{target}/dimensions", entry, ["target"], partition="dimension", prefer=changes.newest_first()
         )
-        self.dimension_history = AppendTable(spark, f"{target}/dimension_history", entry)
+        self.dimension_history = KeyedTable(spark, f"{target}/dimension_history", entry, MESSAGE_ORDER)
         self.rejects = AppendTable(spark, f"{target}/rejected_changes", SET_ASIDE)
 
     def fact_source(self, *targets: str) -> str:
