@@ -93,10 +93,10 @@ class Sequences:
 
     def _carried(self, measures: Sequence["_Neighbour | _Latest | _Total"]) -> DataFrame:
         """For each piece of a hot key, what the key's other pieces contribute."""
-        hot = self.pieces.withColumn("_hash", _key_hash(self.key)).where(F.col("_hash").isin(*self.hot_hashes))
+        hot = self.pieces.where(_key_hash(self.key).isin(*self.hot_hashes))
         position = F.struct(*self.order)
-        summaries = hot.groupBy("_hash", *self.key, "_piece").agg(
-            *(m.of_piece(position).alias(m.name) for m in measures)
+        summaries = hot.groupBy(*self.key, "_piece").agg(
+            F.min(_key_hash(self.key)).alias("_hash"), *(m.of_piece(position).alias(m.name) for m in measures)
         )
         across = Window.partitionBy("_hash", *self.key).orderBy("_piece")
         contributions = (m.across_pieces(F.col(m.name), across).alias(m.name) for m in measures)

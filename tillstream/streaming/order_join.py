@@ -27,19 +27,20 @@ SPREAD = 4
 def pair_streams(
     headers: DataFrame, lines: DataFrame, how: str = "inner", spread: int = SPREAD, end: EndOfInput | None = None
 ) -> DataFrame:
-    """Join each line to its header if they arrive within ``PATIENCE``; redelivered rows count once.
+    """Join each line to its header if they arrive within ``PATIENCE``.
 
     Spark cannot split a hot key of a stream join by itself, so the join is salted: a line goes to
-    one of ``spread`` slots, and a header waits in all of them.
+    one of ``spread`` slots, and a header waits in all of them. Copies of a header are dropped first,
+    as each would pair with all its lines; a copy of a line only gives one pair again.
     """
 
-    def once(rows: DataFrame, key: str, arrival: str) -> DataFrame:
+    def watermarked(rows: DataFrame, arrival: str) -> DataFrame:
         rows = rows.withColumnRenamed("arrived_at", arrival)
-        marked = end.watermark(rows, arrival, DISORDER) if end else rows.withWatermark(arrival, interval(DISORDER))
-        return marked.dropDuplicatesWithinWatermark([key])
+        return end.watermark(rows, arrival, DISORDER) if end else rows.withWatermark(arrival, interval(DISORDER))
 
-    waiting_headers = once(headers.withColumnRenamed("order_id", "header_id"), "header_id", "header_at")
-    waiting_lines = once(lines, "detail_id", "line_at")
+    named_headers = headers.withColumnRenamed("order_id", "header_id")
+    waiting_headers = watermarked(named_headers, "header_at").dropDuplicatesWithinWatermark(["header_id"])
+    waiting_lines = watermarked(lines, "line_at")
     patience = F.expr(f"INTERVAL {interval(PATIENCE)}")
     partners = [
         F.col("order_id") == F.col("header_id"),

@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tillstream.session import concurrently, configured
 from tillstream.sources import folders
+from tillstream.streaming.runner import STATE_STORE
 
 ROWS_PER_DELIVERY = 500_000_000
+# The state of an archive this small fits any heap, where it is faster than in RocksDB.
+SMALL_ARCHIVE_ROWS = 300_000
 
 
 class Replay:
@@ -51,7 +54,8 @@ class Replay:
 
         ``at_end`` is called once the last rows are delivered, before the job's last run.
         """
-        count = self._stage()
+        count, rows = self._stage()
+        settings = {STATE_STORE: self.spark.conf.get(STATE_STORE)} if rows <= SMALL_ARCHIVE_ROWS else {}
         for number in range(count):
             for feed in self.feeds:
                 staged = f"{self._staged(feed)}/delivery={number}"
@@ -61,14 +65,15 @@ class Replay:
             if ending:
                 at_end()
             # Until the end, a batch that only expires state is wasted: the next delivery does that too.
-            with configured(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(ending).lower()}):
+            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(ending).lower()
+            with configured(self.spark, settings):
                 catch_up()
 
     def _staged(self, feed: str) -> str:
         return f"{self.folder}/staged/{feed}"
 
-    def _stage(self) -> int:
-        """Write the feeds cut into equal spans of the clock, and return the number of spans."""
+    def _stage(self) -> tuple[int, int]:
+        """Write the feeds cut into equal spans of the clock, and return the number of spans and of rows."""
         clocks = reduce(DataFrame.union, (rows.select(self.clock.alias("clock")) for rows in self.feeds.values()))
         first, last, total = clocks.agg(F.min("clock"), F.max("clock"), F.count("*")).first()
         count = self.deliveries or max(2, math.ceil(total / ROWS_PER_DELIVERY))
@@ -81,4 +86,4 @@ class Replay:
             rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._staged(feed))
 
         concurrently(self.spark, *(partial(stage, feed) for feed in self.feeds))
-        return count
+        return count, total

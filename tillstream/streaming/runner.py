@@ -15,14 +15,14 @@ BatchHandler = Callable[[DataFrame, str], None]
 LIVE: Trigger = {"processingTime": "5 seconds"}
 CATCH_UP: Trigger = {"availableNow": True}
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # Defaults for what the session leaves unset. State is kept off the heap, a batch uploads only what
 # it changed, a write does not first look whether its key is new, and a small cached batch is not
 # spread over many tiny partitions.
 _DEFAULTS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
