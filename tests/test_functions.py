@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType
 
 from tests.support import frame, ms
 from tillstream.functions import calendar, labels, money, payloads, text
+from tillstream.operators.records import with_json_object
 from tillstream.schemas import TEXT, record, texts
 
 
@@ -23,6 +24,12 @@ def assert_maps(spark, function, expected, kind="string"):
     assert dict(zip(expected, evaluate(spark, function, expected, kind))) == expected
 
 
+def read_objects(spark, given, layout):
+    """The object that is read from each payload, in order."""
+    messages = frame(spark, "index int, payload string", list(enumerate(given)))
+    return [row.read for row in with_json_object(messages, "read", "payload", layout).orderBy("index").collect()]
+
+
 class TestPayloads:
     def test_only_exactly_one_json_object_is_read(self, spark):
         # Made-up payloads, damaged at random; Python's strict parser says which are still objects.
@@ -39,23 +46,37 @@ class TestPayloads:
             except ValueError:
                 return False
 
-        expected = {payload: is_object(payload) for payload in damaged}
-        assert_maps(spark, lambda value: payloads.parse_object(value, record(a=texts("b"))).isNotNull(), expected)
+        read = read_objects(spark, damaged, record(a=texts("b")))
+        assert [found is not None for found in read] == list(map(is_object, damaged))
 
     def test_a_member_of_the_wrong_shape_costs_only_itself(self, spark):
         layout = record(page=texts("id"), shown=ArrayType(texts("id")), ts=TEXT)
         payload = '{"page": "oops", "shown": [5, {"id": 1}, null, {}], "ts": 9}'
-        [parsed] = evaluate(spark, lambda value: payloads.parse_object(value, layout), [payload])
+        [parsed] = read_objects(spark, [payload], layout)
         assert parsed.asDict(True) == {"page": None, "shown": [None, {"id": "1"}, None, {"id": None}], "ts": "9"}
 
     def test_bare_numbers_become_their_own_text(self, spark):
-        numbers = ["7", "-0", "13.0", "1.50", "1e3", "0.00000001", "1" * 45, "0." + "123456789" * 6]
-        expected = {f'{{"s": "2.50", "n": {number}}}': number for number in numbers}
-        assert_maps(spark, lambda value: payloads.parse_object(value, texts("n"))["n"], expected)
+        numbers = ["7", "-0", "13.0", "1.50", "1e3", "1e400", "0.00000001", "1" * 45, "0." + "123456789" * 6]
+        flat = read_objects(spark, [f'{{"s": "2.50", "n": {number}}}' for number in numbers], texts("n"))
+        assert [found.n for found in flat] == numbers
+        in_lists = [f'{{"outer": [{{}}, {{"inner": [{number}]}}]}}' for number in numbers]
+        nested = read_objects(spark, in_lists, record(outer=ArrayType(record(inner=ArrayType(TEXT)))))
+        assert [found.outer[1].inner[0] for found in nested] == numbers
+
+    def test_an_ordinary_payload_is_parsed_only_once(self, spark):
+        layout = texts("os", "id", "day", "price")
+
+        def is_read_again(value):
+            return payloads.in_doubt(payloads.quick_reading(value, layout), value, layout, ["price"])
+
+        ordinary = '{"os": "Any 13.0", "id": 7, "day": "2024-06-01", "price": 1.50}'
+        assert_maps(spark, is_read_again, {ordinary: False, '{"id": 7.10}': True})
 
     def test_a_member_keeps_every_digit(self, spark):
         data = '{"rate":0.' + "123456789" * 6 + ',"list":[1.50,"1.50",1E+400],"note":"say \\"2.0\\""}'
-        assert_maps(spark, lambda value: payloads.member_json(value, "data"), {f'{{"data": {data}}}': data})
+        members = [data, '{"rate":1.5}', '{"rate":1.50}']
+        expected = {f'{{"old":{{"rate":1.5}},"data":{gap}{member}}}': member for member in members for gap in ("", " ")}
+        assert_maps(spark, lambda value: payloads.member_json(value, "data"), expected)
 
     def test_numbers_are_read_strictly(self, spark):
         unreadable = dict.fromkeys(["", " 1", "1\n", "NaN", "Infinity", "1d", "１", None])

@@ -1,9 +1,14 @@
 """Forgiving reads of JSON payloads: a broken value costs that value, never the message or the job.
 
 Leaves are read as text and converted afterwards, so a quoted number is as good as a bare one.
+
+One call of ``from_json`` reads nearly every payload right. It has two faults: it cannot tell a
+member of the wrong shape from cut-off text, and it respells bare fractions (1.50 becomes 1.5, and
+long ones are rounded). So there is a quick reading, a test of whether it can be trusted, and a
+careful reading for the few payloads that fail the test.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,52 +16,51 @@ from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType,
 
 from tillstream.schemas import FLAG, TEXT, record, texts
 
-# Spark's parsers rewrite fractions and exponents (1.50 becomes 1.5) and round long numbers.
-# Such numbers are put in quotes before parsing, which keeps them exactly as they were written.
-_HAS_FRAGILE_NUMBER = r"[:,\[]\s*+(?:-0|-?\d{19}|-?\d++[.eE])"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
+
+# A line of text that is a fraction as from_json spells it, or nested JSON that may hold one.
+_RESPELLED = r'\n(?:-?\d++\.\d++(?:E-?\d++)?\n|"-?Infinity"|[\[{])'
+# Everything up to the next number that a parser would respell, skipping strings and short integers.
 _UP_TO_FRAGILE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d{1,18}+(?![\d.eE]))*+)'
 _JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 # Unicode noncharacters, which are reserved for use inside a program, tag numbers to be unquoted again.
 _NUMBER_TAG = chr(0xFDD0) + chr(0xFDD1)
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
 
-
-def _numbers_quoted(payload: Column, tag: str = "") -> Column:
-    quoted = F.regexp_replace(payload, _UP_TO_FRAGILE_NUMBER + _JSON_NUMBER, f'$1"{tag}$2"')
-    return F.when(payload.rlike(_HAS_FRAGILE_NUMBER), quoted).otherwise(payload)
+def quick_reading(payload: Column, layout: StructType) -> Column:
+    """One strict pass over the payload; :func:`in_doubt` says whether that is enough."""
+    return F.from_json(_wrapped(payload), record(_wrapper(layout), refused=TEXT), _STRICT)
 
 
-def parse_object(payload: Column, layout: StructType) -> Column:
-    """The payload as a struct, or null unless it is exactly one JSON object; never raises.
+def in_doubt(quick: Column, payload: Column, layout: StructType, numbers: Collection[str] = ()) -> Column:
+    """Whether a :func:`quick_reading` refused the payload, or may have respelled a number in it.
 
-    A member or array element is null if it is absent or does not have the layout's shape.
-    ``from_json`` reads well-formed payloads. It cannot tell cut-off text from a member of the wrong
-    shape, so the few that it refuses are read again as a variant, which can but is slower.
+    The members named in ``numbers`` will be converted by the caller, so their spelling is no matter.
     """
-    # Both parsers ignore whatever follows the first value; inside a wrapper they have to read on.
-    wrapped = F.concat(F.lit('{"values":['), _numbers_quoted(payload), F.lit('],"complete":true}'))
-    wrapper = record(values=ArrayType(layout), complete=FLAG)
-
-    def only_value(parsed: Column) -> Column:
-        return F.when(parsed["complete"] & (F.size(parsed["values"]) == 1), parsed["values"][0])
+    lines = F.concat_ws("\n", F.lit(""), *_text_leaves(F.get(quick["values"], 0), layout, numbers), F.lit(""))
+    lost_minus = lines.contains("\n0\n") & payload.contains("-0")
+    return lines.rlike(_RESPELLED) | lost_minus | quick["refused"].isNotNull()
 
-    def either_reading(strict: Column) -> Column:
-        lenient = F.try_parse_json(strict["refused"]).try_cast(wrapper)
-        return F.when(strict["refused"].isNull(), only_value(strict)).otherwise(_apply_once(only_value, lenient))
 
-    return _apply_once(either_reading, F.from_json(wrapped, record(wrapper, refused=TEXT), _STRICT))
+def careful_reading(payload: Column, layout: StructType) -> Column:
+    """A pass that keeps each number's spelling, and gives null for a member of the wrong shape."""
+    return F.try_parse_json(_wrapped(_numbers_quoted(payload))).try_cast(_wrapper(layout))
 
 
-def _apply_once(function: Callable[[Column], Column], costly: Column) -> Column:
-    """``function(costly)``, with ``costly`` evaluated once however often the function uses it."""
-    return F.transform(F.array(costly), function)[0]
+def object_read(quick: Column, careful: Column) -> Column:
+    """The payload as a struct of the layout, or null unless it is exactly one JSON object."""
+    return F.coalesce(_only_value(careful), F.when(quick["refused"].isNull(), _only_value(quick)))
 
 
 def member_json(payload: Column, name: str) -> Column:
     """An object inside a valid payload as JSON text, with every number exactly as it was written."""
-    tagged = F.from_json(_numbers_quoted(payload, _NUMBER_TAG), texts(name))[name]
-    return F.regexp_replace(tagged, f'"{_NUMBER_TAG}([-+.0-9eE]++)"', "$1")
+
+    def exact(copied: Column) -> Column:
+        is_verbatim = payload.contains(F.concat(F.lit(f'"{name}":'), copied))
+        tagged = F.from_json(_numbers_quoted(payload, _NUMBER_TAG), texts(name))[name]
+        return F.when(is_verbatim, copied).otherwise(F.regexp_replace(tagged, f'"{_NUMBER_TAG}([-+.0-9eE]++)"', "$1"))
+
+    return _apply_once(exact, F.from_json(payload, texts(name))[name])
 
 
 def as_integer(text: Column) -> Column:
@@ -81,3 +85,39 @@ def as_type(text: Column, kind: DataType) -> Column:
 def encode(*columns: str | Column) -> Column:
     """The columns as one JSON object, with nulls left out."""
     return F.to_json(F.struct(*columns), {"ignoreNullFields": "true"})
+
+
+def _wrapped(payload: Column) -> Column:
+    """Both parsers ignore whatever follows the first value; inside a wrapper they have to read on."""
+    return F.concat(F.lit('{"values":['), payload, F.lit('],"complete":true}'))
+
+
+def _wrapper(layout: StructType) -> StructType:
+    return record(values=ArrayType(layout), complete=FLAG)
+
+
+def _only_value(wrapper: Column) -> Column:
+    return F.when(wrapper["complete"] & (F.size(wrapper["values"]) == 1), wrapper["values"][0])
+
+
+def _numbers_quoted(payload: Column, tag: str = "") -> Column:
+    """The payload with quotes around each number that a parser would respell."""
+    return F.regexp_replace(payload, _UP_TO_FRAGILE_NUMBER + _JSON_NUMBER, f'$1"{tag}$2"')
+
+
+def _text_leaves(value: Column, kind: DataType, skip: Collection[str], in_array: bool = False) -> Iterator[Column]:
+    """Every text inside a nested value, each as a text column or as a flat array of texts."""
+    if isinstance(kind, StructType):
+        for field in kind:
+            if field.name not in skip:
+                yield from _text_leaves(value[field.name], field.dataType, skip, in_array)
+    elif isinstance(kind, ArrayType):
+        elements = F.flatten(F.array_compact(value)) if in_array else value
+        yield from _text_leaves(elements, kind.elementType, skip, in_array=True)
+    elif kind == TEXT:
+        yield value
+
+
+def _apply_once(function: Callable[[Column], Column], costly: Column) -> Column:
+    """``function(costly)``, with ``costly`` evaluated once however often the function uses it."""
+    return F.transform(F.array(costly), function)[0]

@@ -4,7 +4,7 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, NumericType, StructType
+from pyspark.sql.types import AtomicType, DataType, NumericType, StructType
 
 from tillstream.functions import payloads
 from tillstream.schemas import TEXT, record
@@ -51,18 +51,52 @@ def zero_missing_numbers(rows: DataFrame, schema: StructType, but: Collection[st
     return rows.fillna(0, [f.name for f in schema if isinstance(f.dataType, NumericType) and f.name not in but])
 
 
-def bind_json(
-    rows: DataFrame, column: str, schema: StructType, keep: Sequence[str] = (), within: str | None = None
+def on_all_cores(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Deal a scan out by a unique ``key`` if it has too few splits to keep the cluster busy.
+
+    This pays before costly work on each row, such as parsing. A large table is never shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores, *key) if 2 * rows.rdd.getNumPartitions() <= cores else rows
+
+
+def with_json_object(
+    rows: DataFrame, name: str, column: str, layout: StructType, numbers: Collection[str] = ()
 ) -> DataFrame:
-    """Bind the JSON object in ``column``, or its member ``within``, to a schema by field name.
+    """Add the JSON object in ``column`` as the struct ``name``; null if the text is not exactly one object.
+
+    Each payload is parsed once, and again only if that reading is in doubt. ``numbers`` names the
+    members that the caller will convert, which may come back in another spelling.
+    """
+    payload, quick = F.col(column), F.col("_quick")
+    careful = F.when(payloads.in_doubt(quick, payload, layout, numbers), payloads.careful_reading(payload, layout))
+    read = rows.withColumn("_quick", payloads.quick_reading(payload, layout)).withColumn("_careful", careful)
+    return evaluated_once(read, name, payloads.object_read(quick, F.col("_careful"))).drop("_quick", "_careful")
+
+
+def converted_fields(schema: StructType) -> dict[str, DataType]:
+    """The fields that are read from JSON as text and converted afterwards."""
+    return {f.name: f.dataType for f in schema if isinstance(f.dataType, AtomicType) and f.dataType != TEXT}
+
+
+def json_layout(schema: StructType) -> StructType:
+    """The layout in which a record is parsed: its schema, with text in the :func:`converted_fields`."""
+    converted = converted_fields(schema)
+    return record(**{f.name: TEXT if f.name in converted else f.dataType for f in schema})
+
+
+def convert_fields(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Give columns parsed in :func:`json_layout` their types; ``bad_fields`` counts the unreadable ones."""
+    typed = {name: payloads.as_type(F.col(name), kind) for name, kind in converted_fields(schema).items()}
+    unreadable = ((F.col(name).isNotNull() & value.isNull()).cast("int") for name, value in typed.items())
+    return rows.withColumns({**typed, "bad_fields": sum(unreadable, F.lit(0))})
+
+
+def bind_json(rows: DataFrame, column: str, schema: StructType, keep: Sequence[str] = ()) -> DataFrame:
+    """Bind the JSON object in ``column`` to a schema by field name.
 
     Returns ``keep``, the schema's fields and ``bad_fields``. Unknown members are ignored. A field
     is null if it is absent or cannot be read as its type; ``bad_fields`` counts the latter.
     """
-    converted = {f.name: f.dataType for f in schema if isinstance(f.dataType, AtomicType) and f.dataType != TEXT}
-    layout = record(**{f.name: TEXT if f.name in converted else f.dataType for f in schema})
-    parsed = payloads.parse_object(F.col(column), record(**{within: layout}) if within else layout)
-    written = evaluated_once(rows, "_record", parsed[within] if within else parsed).select(*keep, "_record.*")
-    typed = {name: payloads.as_type(F.col(name), kind) for name, kind in converted.items()}
-    unreadable = ((F.col(name).isNotNull() & value.isNull()).cast("int") for name, value in typed.items())
-    return written.withColumns({**typed, "bad_fields": sum(unreadable, F.lit(0))})
+    parsed = with_json_object(rows, "_record", column, json_layout(schema), converted_fields(schema))
+    return convert_fields(parsed.select(*keep, "_record.*"), schema)

@@ -1,4 +1,4 @@
-"""Database changes: reading their envelope, routing them, and following rows through time."""
+"""Database changes: reading their envelope, and routing them to fact outputs and dimensions."""
 
 from collections.abc import Sequence
 
@@ -8,32 +8,29 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions import labels, payloads
 from tillstream.operators.joins import lookup
-from tillstream.operators.ranking import first_per_key
-from tillstream.operators.records import bind_json, evaluated_once, zero_missing_numbers
-from tillstream.operators.sequences import Sequences
-from tillstream.schemas import (
-    DOUBLE,
-    FLAG,
-    LONG,
-    MESSAGE_ID,
-    MESSAGE_ORDER,
-    MESSAGE_POSITION,
-    SET_ASIDE,
-    TEXT,
-    record,
-    texts,
+from tillstream.operators.records import (
+    convert_fields,
+    converted_fields,
+    json_layout,
+    with_json_object,
+    zero_missing_numbers,
 )
-from tillstream.session import materialize
+from tillstream.schemas import FLAG, MESSAGE_ID, MESSAGE_ORDER, MESSAGE_POSITION, SET_ASIDE, TEXT, record, texts
 
 # The change types that carry a row, and their operation codes. A snapshot row counts as an insert.
 OPERATIONS = {"insert": "I", "bootstrap-insert": "I", "update": "U", "delete": "D"}
 
-_ENVELOPE = record(table=TEXT, type=TEXT, data=texts("id"))
 ROUTED = record(MESSAGE_POSITION, texts("target", "table_name", "op", "row_id", "data"))
 DIMENSION_ENTRY = record(ROUTED, dimension=TEXT, is_deleted=FLAG)
 
-_ORDER_FIELDS = record(id=LONG, order_status=TEXT, create_time=TEXT, operate_time=TEXT, total_amount=DOUBLE)
-ORDER_STATE = record(_ORDER_FIELDS, MESSAGE_POSITION, last_op=TEXT)
+
+def _envelope(row: StructType) -> StructType:
+    return record(table=TEXT, type=TEXT, data=row)
+
+
+def _operation(change_type: Column) -> Column:
+    codes = F.map_from_arrays(F.lit(list(OPERATIONS)), F.lit(list(OPERATIONS.values())))
+    return F.try_element_at(codes, change_type)
 
 
 def newest_first() -> list[Column]:
@@ -49,7 +46,7 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     written, because each table has its own fields.
     """
     change, payload = F.col("_change"), F.col("payload")
-    op = F.try_element_at(F.map_from_arrays(F.lit(list(OPERATIONS)), F.lit(list(OPERATIONS.values()))), change["type"])
+    op = _operation(change["type"])
     has_row = change["data"].isNotNull() & op.isNotNull()
     envelope = {
         "readable": change.isNotNull(),
@@ -60,16 +57,28 @@ def parse_changes(messages: DataFrame) -> DataFrame:
         "row_id": change["data"]["id"],
         "data": F.when(has_row, payloads.member_json(payload, "data")),
     }
-    parsed = evaluated_once(messages, "_change", payloads.parse_object(payload, _ENVELOPE))
+    parsed = with_json_object(messages, "_change", "payload", _envelope(texts("id")))
     return parsed.withColumns(envelope).drop("_change")
 
 
-def changes_of(messages: DataFrame, table: str, ops: Sequence[str] = ("I", "U", "D")) -> DataFrame:
-    """The changes of one table. Messages that cannot name it are dropped before they are parsed."""
+def changes_of(messages: DataFrame, table: str, schema: StructType, ops: Sequence[str] = ("I", "U", "D")) -> DataFrame:
+    """The changes of one table: their position, ``op``, the row bound to ``schema``, and ``bad_fields``.
+
+    Messages that cannot name the table are dropped unparsed, and the others are parsed once.
+    """
     # JSON may spell any character as an escape, so a payload with one is always looked at.
-    plausible = F.col("payload").contains(table) | F.col("payload").contains("\\")
-    changes = parse_changes(messages.where(plausible))
-    return changes.where((F.col("table_name") == table) & F.col("has_row") & F.col("op").isin(*ops))
+    plausible = messages.where(F.col("payload").contains(table) | F.col("payload").contains("\\"))
+    parsed = with_json_object(plausible, "_change", "payload", _envelope(json_layout(schema)), converted_fields(schema))
+    change = F.col("_change")
+    op = _operation(change["type"])
+    own = parsed.where((change["table"] == table) & change["data"].isNotNull() & op.isin(*ops))
+    return convert_fields(own.select(*MESSAGE_POSITION.names, op.alias("op"), "_change.data.*"), schema)
+
+
+def inserted_rows(messages: DataFrame, table: str, schema: StructType) -> DataFrame:
+    """Each insert into a table as a record; numbers that are missing or unreadable become 0."""
+    inserts = changes_of(messages, table, schema, ["I"])
+    return zero_missing_numbers(inserts.select(*MESSAGE_ID, *schema.names, "bad_fields"), schema)
 
 
 def with_routes(changes: DataFrame, rules: DataFrame) -> DataFrame:
@@ -118,52 +127,3 @@ def routing_audit(changes: DataFrame, rules: DataFrame) -> DataFrame:
         messages(F.col("to_dims")).alias("to_dims"),
         messages(~F.col("to_facts") & ~F.col("to_dims")).alias("dropped"),
     )
-
-
-def decode_rows(changes: DataFrame, schema: StructType) -> DataFrame:
-    """The changed rows bound to ``schema``; numbers that are missing or unreadable become 0."""
-    return zero_missing_numbers(bind_json(changes, "payload", schema, MESSAGE_ID, within="data"), schema)
-
-
-def row_states(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """What each change makes of its row: ``id`` as text, the attributes as text, and ``is_deleted``."""
-    marks = {"id": F.col("row_id"), "is_deleted": F.col("op") == "D"}
-    identified = changes.where(F.col("row_id").isNotNull()).withColumns(marks)
-    states = bind_json(identified, "payload", texts(*attributes), [*marks, *MESSAGE_ORDER], within="data")
-    return states.drop("bad_fields")
-
-
-def _turning_points(states: DataFrame, watched: Sequence[str]) -> Sequences:
-    """Per id and in order, the first state and each one that differs from the one before."""
-    state = F.struct(*watched)
-    in_order = Sequences.of(materialize(states), ["id"], MESSAGE_ORDER).scan(previous={"_before": state})
-    return in_order.where(~state.eqNullSafe(F.col("_before")))
-
-
-def versions(changes: DataFrame, attributes: Sequence[str]) -> DataFrame:
-    """A slowly changing dimension: each row's versions, with validity in epoch milliseconds."""
-    watched = [*attributes, "is_deleted"]
-    since = F.unix_millis("arrived_at")
-    turns = _turning_points(row_states(changes, attributes), watched)
-    dated = turns.scan(totals={"version": F.lit(1)}, following={"valid_to": since}).rows
-    return dated.select("id", F.col("version").cast("int"), *watched, since.alias("valid_from"), "valid_to")
-
-
-def status_moves(order_changes: DataFrame) -> DataFrame:
-    """How often orders move from one status to another, and how long they had the first."""
-    states = row_states(order_changes.where(F.col("op") != "D"), ["order_status"]).dropna(subset="order_status")
-    reached = F.struct(F.col("order_status").alias("status"), F.unix_micros("arrived_at").alias("at"))
-    moves = _turning_points(states, ["order_status"]).scan(previous={"left": reached}).rows
-    seconds = (reached["at"] - F.col("left.at")) / 1e6
-    return (
-        moves.where(F.col("left").isNotNull())
-        .groupBy(F.col("left.status").alias("from_status"), F.col("order_status").alias("to_status"))
-        .agg(F.count("*").alias("moves"), F.avg(seconds).alias("mean_seconds"), F.max(seconds).alias("max_seconds"))
-    )
-
-
-def latest_orders(order_changes: DataFrame) -> DataFrame:
-    """The last change of each order with an integer id, deletes included."""
-    orders = bind_json(order_changes, "payload", _ORDER_FIELDS, ["op", *MESSAGE_ORDER], within="data")
-    states = orders.withColumnRenamed("op", "last_op").fillna(0, ["total_amount"]).select(*ORDER_STATE.names)
-    return first_per_key(states.dropna(subset="id"), ["id"], newest_first())

@@ -7,10 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.functions import labels, payloads
+from tillstream.functions import labels
 from tillstream.functions.calendar import age_years
 from tillstream.operators.joins import as_of_join, lookup
-from tillstream.operators.records import bind_json
+from tillstream.operators.records import bind_json, with_json_object
 from tillstream.schemas import INT, MESSAGE_ID, MESSAGE_ORDER, TEXT, record, texts
 
 USER_TABLE, PROVINCE_TABLE = "user_info", "base_province"
@@ -84,17 +84,13 @@ def enrich_as_arrived(facts: DataFrame, history: DataFrame, as_of: date) -> Data
     changes = history.select("target", *MESSAGE_ORDER, "data")
     found = as_of_join(wanted_entries(facts), changes, ["target"], MESSAGE_ORDER, "entry")
     entries = found.groupBy(*MESSAGE_ID).agg(
-        F.max(F.when(F.col("slot") == 0, F.col("entry.data"))).alias("user"),
-        F.max(F.when(F.col("slot") == 1, F.col("entry.data"))).alias("province"),
-    )
-    decoded = entries.withColumns(
-        {
-            "user": payloads.parse_object(F.col("user"), USER_FIELDS),
-            "province": payloads.parse_object(F.col("province"), PROVINCE_FIELDS),
-        }
+        F.max(F.when(F.col("slot") == 0, F.col("entry.data"))).alias("user_json"),
+        F.max(F.when(F.col("slot") == 1, F.col("entry.data"))).alias("province_json"),
     )
+    entries = with_json_object(entries, "user", "user_json", USER_FIELDS)
+    entries = with_json_object(entries, "province", "province_json", PROVINCE_FIELDS)
     attributes = {**_user_attributes(F.col("user"), as_of), **_province_attributes(F.col("province"))}
-    return facts.join(decoded.withColumns(attributes).drop("user", "province"), list(MESSAGE_ID), "left")
+    return facts.join(entries.withColumns(attributes).select(*MESSAGE_ID, *attributes), list(MESSAGE_ID), "left")
 
 
 def missing_keys(facts: DataFrame, row_id: str, dimensions: Dimensions) -> DataFrame:

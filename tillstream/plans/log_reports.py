@@ -1,4 +1,4 @@
-"""Reports on parsed behaviour logs. A payload that was sent more than once counts once."""
+"""Reports on the raw behaviour log. A payload that was sent more than once counts once."""
 
 from collections.abc import Callable
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import MINUTE_MS
 from tillstream.operators.joins import as_of_join, lookup
-from tillstream.plans.logs import having, integer_or_zero
+from tillstream.plans.logs import having, integer_or_zero, parse_logs
 from tillstream.session import materialize
 
 PRODUCT_PAGE = "good_detail"
@@ -23,8 +23,9 @@ def _names_article(element: Column) -> Column:
     return (element["item_type"] == "sku_id") & element["item"].isNotNull()
 
 
-def error_rates(logs: DataFrame) -> DataFrame:
+def error_rates(messages: DataFrame) -> DataFrame:
     """Per app version and operating system, the share of records that report an error."""
+    logs = parse_logs(messages, ["common"])
     readable = logs.where(~F.coalesce("reason", F.lit("")).isin("empty", "not_object"))
     failed = F.col("reason").eqNullSafe("error")
     records = _once_per_payload(
@@ -42,10 +43,10 @@ def error_rates(logs: DataFrame) -> DataFrame:
     )
 
 
-def launch_adverts(logs: DataFrame) -> DataFrame:
+def launch_adverts(messages: DataFrame) -> DataFrame:
     """Per opening advert and way of entry: launches, devices, skips and mean loading time."""
     launches = _once_per_payload(
-        having(logs, "start"),
+        having(parse_logs(messages, ["common", "start"]), "start"),
         open_ad_id=F.col("start.open_ad_id"),
         entry=F.col("start.entry"),
         mid=F.col("common.mid"),
@@ -60,12 +61,13 @@ def launch_adverts(logs: DataFrame) -> DataFrame:
     )
 
 
-def click_through(logs: DataFrame, within_ms: int = 30 * MINUTE_MS) -> DataFrame:
+def click_through(messages: DataFrame, within_ms: int = 30 * MINUTE_MS) -> DataFrame:
     """Per kind of display and position, how often the same device opens the article soon after.
 
     An impression is clicked if the last opening up to its deadline comes after it. That is one
     as-of lookup, where a range join would pair all impressions and openings of a busy device.
     """
+    logs = parse_logs(messages, ["common", "page", "displays"])
     placed = having(logs, "page").where(F.col("common.mid").isNotNull() & F.col("ts").isNotNull())
     records = materialize(
         _once_per_payload(
@@ -90,7 +92,7 @@ def click_through(logs: DataFrame, within_ms: int = 30 * MINUTE_MS) -> DataFrame
     )
 
 
-def article_engagement(logs: DataFrame, articles: DataFrame) -> DataFrame:
+def article_engagement(messages: DataFrame, articles: DataFrame) -> DataFrame:
     """Per article: impressions, product page views, cart adds and favourites."""
 
     def events(elements: Column, measure: Callable[[Column], Column]) -> Column:
@@ -108,6 +110,7 @@ def article_engagement(logs: DataFrame, articles: DataFrame) -> DataFrame:
         events(F.col("actions"), action_measure),
     )
     measures = ("impressions", "views", "cart_adds", "favourites")
+    logs = parse_logs(messages, ["page", "displays", "actions"])
     counts = (
         _once_per_payload(having(logs, "page"), events=per_record)
         .select(F.inline_outer("events"))

@@ -1,13 +1,13 @@
 """From raw behaviour logs to flat tables of page views, impressions, actions and launches."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tillstream.functions import payloads
-from tillstream.operators.records import evaluated_once
+from tillstream.operators.records import with_json_object
 from tillstream.schemas import DEVICE, INT, LONG, MESSAGE_POSITION, PAGE, SET_ASIDE, TEXT, record, texts
 
 # For each section of a log record: the flat column, and the JSON member that it is read from.
@@ -46,15 +46,16 @@ _START = {
     "open_ad_skip_ms": "open_ad_skip_ms",
 }
 
-_RECORD = record(
-    common=texts(*_COMMON.values()),
-    page=texts(*_PAGE.values()),
-    displays=ArrayType(texts(*_DISPLAY.values())),
-    actions=ArrayType(texts(*_ACTION.values())),
-    start=texts(*_START.values()),
-    err=texts("error_code"),
-    ts=TEXT,
-)
+_SECTIONS = {
+    "common": texts(*_COMMON.values()),
+    "page": texts(*_PAGE.values()),
+    "displays": ArrayType(texts(*_DISPLAY.values())),
+    "actions": ArrayType(texts(*_ACTION.values())),
+    "start": texts(*_START.values()),
+}
+# The sections whose mere presence decides where a record goes, and the members that hold integers.
+_DECIDING_SECTIONS = ("err", "common", "page", "start")
+_INTEGERS = ("ts", "during_time", "loading_time", "open_ad_ms", "open_ad_skip_ms")
 
 _ON_PAGE = record(record(MESSAGE_POSITION, pos=INT), DEVICE, PAGE)
 PAGES = record(MESSAGE_POSITION, DEVICE, PAGE, ts=LONG)
@@ -73,11 +74,12 @@ STARTS = record(
 UNUSABLE = ("empty", "not_object", "no_common")
 
 
-def parse_logs(messages: DataFrame) -> DataFrame:
-    """Add each message's sections, with text leaves, and the ``reason`` if it yields no event.
+def parse_logs(messages: DataFrame, sections: Collection[str] = tuple(_SECTIONS)) -> DataFrame:
+    """Add each message's ``sections``, with text leaves, and the ``reason`` if it yields no event.
 
     A section that is not an object is null. ``ts`` is null unless it is an integer. The reason is
     the first of ``empty``, ``not_object``, ``error``, ``no_common`` and ``no_event`` that applies.
+    The parser skips over the sections that are not asked for.
     """
     log, payload = F.col("_log"), F.col("payload")
     reason = (
@@ -87,9 +89,10 @@ def parse_logs(messages: DataFrame) -> DataFrame:
         .when(log["common"].isNull(), "no_common")
         .when(log["page"].isNull() & log["start"].isNull(), "no_event")
     )
-    parsed = evaluated_once(messages, "_log", payloads.parse_object(payload, _RECORD))
-    sections = parsed.select("*", "_log.*", reason.alias("reason")).drop("_log", "err")
-    return sections.withColumn("ts", payloads.as_integer(F.col("ts")))
+    members = dict.fromkeys(_DECIDING_SECTIONS, record()) | {name: _SECTIONS[name] for name in sections}
+    parsed = with_json_object(messages, "_log", "payload", record(**members, ts=TEXT), _INTEGERS)
+    added = {name: log[name] for name in sections} | {"ts": payloads.as_integer(log["ts"]), "reason": reason}
+    return parsed.withColumns(added).drop("_log")
 
 
 def having(logs: DataFrame, section: str) -> DataFrame:

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.plans import changes
+from tillstream.plans import changes, row_history
 from tillstream.schemas import MESSAGE_ID, MESSAGE_ORDER, ORDER_HEADER, ORDER_LINE
 from tillstream.session import scratch_folder
-from tillstream.sources.tables import read_table, table_path
+from tillstream.sources.tables import read_table, read_topic, table_path
 from tillstream.streaming.mirrors import order_state_table, start_order_state
 from tillstream.streaming.router import start_router
 from tillstream.streaming.runner import CATCH_UP, finish
@@ -15,7 +15,7 @@ from tillstream.warehouse.tables import ChangeTables
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "db_changes")
+    return read_topic(spark, data_dir, "db_changes")
 
 
 def stream_cdc_route(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,12 +37,12 @@ def cdc_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted order headers as typed records, with the number of fields that could not be read."""
-    return changes.decode_rows(changes.changes_of(_messages(spark, data_dir), "order_info", ["I"]), ORDER_HEADER)
+    return changes.inserted_rows(_messages(spark, data_dir), "order_info", ORDER_HEADER)
 
 
 def decode_line_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted order lines as typed records, with the number of fields that could not be read."""
-    return changes.decode_rows(changes.changes_of(_messages(spark, data_dir), "order_detail", ["I"]), ORDER_LINE)
+    return changes.inserted_rows(_messages(spark, data_dir), "order_detail", ORDER_LINE)
 
 
 def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's versions with their periods of validity, to enrich past facts as of their time."""
-    return changes.versions(changes.changes_of(_messages(spark, data_dir), "user_info"), ["gender", "birthday"])
+    return row_history.versions(_messages(spark, data_dir), "user_info", ["gender", "birthday"])
 
 
 def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,4 +68,4 @@ def stream_order_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How orders move from status to status, and how long each move takes."""
-    return changes.status_moves(changes.changes_of(_messages(spark, data_dir), "order_info"))
+    return row_history.status_moves(_messages(spark, data_dir))

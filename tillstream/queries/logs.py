@@ -9,7 +9,7 @@ from tillstream.operators.records import conform
 from tillstream.plans import log_reports, logs
 from tillstream.schemas import INT, LONG, MESSAGE_ID, TEXT, record
 from tillstream.session import scratch_folder
-from tillstream.sources.tables import read_table, table_path
+from tillstream.sources.tables import read_table, read_topic, table_path
 from tillstream.streaming.log_split import start_log_split
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.warehouse.backfill import validate_logs
@@ -18,8 +18,12 @@ from tillstream.warehouse.tables import LogTables
 _WRITTEN = record(route=TEXT, partition_id=LONG, msg_offset=LONG, pos=INT, mid=TEXT, ts=LONG, item=TEXT)
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logs.parse_logs(read_table(spark, data_dir, "app_log"))
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_topic(spark, data_dir, "app_log")
+
+
+def _parsed(spark: SparkSession, data_dir: str, *sections: str) -> DataFrame:
+    return logs.parse_logs(_messages(spark, data_dir), sections)
 
 
 def stream_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,22 +45,22 @@ def stream_log_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat page view table, rebuilt from raw logs."""
-    return logs.pages(_parsed(spark, data_dir)).drop("arrived_at")
+    return logs.pages(_parsed(spark, data_dir, "common", "page")).drop("arrived_at")
 
 
 def log_displays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The impression table, rebuilt from raw logs: one row per item shown on a page."""
-    return logs.displays(_parsed(spark, data_dir)).drop("arrived_at")
+    return logs.displays(_parsed(spark, data_dir, "common", "page", "displays")).drop("arrived_at")
 
 
 def log_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The action table, rebuilt from raw logs: one row per action on a page."""
-    return logs.actions(_parsed(spark, data_dir)).drop("arrived_at")
+    return logs.actions(_parsed(spark, data_dir, "common", "page", "actions")).drop("arrived_at")
 
 
 def log_starts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The app launch table, rebuilt from raw logs."""
-    return logs.starts(_parsed(spark, data_dir)).drop("arrived_at")
+    return logs.starts(_parsed(spark, data_dir, "common", "start")).drop("arrived_at")
 
 
 def log_errors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,25 +70,25 @@ def log_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def log_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message that yields neither a page view nor a launch, with the reason and its raw text."""
-    findings = validate_logs(read_table(spark, data_dir, "app_log"), scratch_folder(spark))
+    findings = validate_logs(_messages(spark, data_dir), scratch_folder(spark))
     return findings.read().select(*MESSAGE_ID, "reason", "payload")
 
 
 def error_rate_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find bad releases: the share of records with an error, per app version and operating system."""
-    return log_reports.error_rates(_parsed(spark, data_dir))
+    return log_reports.error_rates(_messages(spark, data_dir))
 
 
 def launch_ad_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reach, skips and loading time of app launches, per opening advert and way of entry."""
-    return log_reports.launch_adverts(_parsed(spark, data_dir))
+    return log_reports.launch_adverts(_messages(spark, data_dir))
 
 
 def display_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often a shown article is opened within half an hour, by kind of display and position."""
-    return log_reports.click_through(_parsed(spark, data_dir))
+    return log_reports.click_through(_messages(spark, data_dir))
 
 
 def sku_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Impressions, product page views, cart adds and favourites of each article."""
-    return log_reports.article_engagement(_parsed(spark, data_dir), read_table(spark, data_dir, "sku_info"))
+    return log_reports.article_engagement(_messages(spark, data_dir), read_table(spark, data_dir, "sku_info"))

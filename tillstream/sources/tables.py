@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.schemas import INPUT_TABLES
+from tillstream.operators.records import on_all_cores
+from tillstream.schemas import INPUT_TABLES, MESSAGE_ID
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -18,3 +19,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]
+
+
+def read_topic(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """An archived topic, split finely enough for all cores to parse its messages."""
+    return on_all_cores(read_table(spark, data_dir, name), MESSAGE_ID)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType, StructType
 
+from tillstream.operators.ranking import first_per_key
 from tillstream.operators.records import one_row
-from tillstream.plans import changes, offsets
+from tillstream.plans import changes, offsets, row_history
 from tillstream.schemas import FILM, INSTANT, LONG, MESSAGE, SAVED_OFFSET, TEXT, record
 from tillstream.session import cached
 from tillstream.sources.append_table import AppendTable
@@ -66,7 +67,7 @@ def start_landing(
 
 def order_state_table(spark: SparkSession, target: str) -> KeyedTable:
     """Every live order as its last change left it."""
-    return KeyedTable(spark, f"{target}/order_state", changes.ORDER_STATE, ["id"], prefer=changes.newest_first())
+    return KeyedTable(spark, f"{target}/order_state", row_history.ORDER_STATE, ["id"], prefer=changes.newest_first())
 
 
 def start_order_state(
@@ -79,10 +80,11 @@ def start_order_state(
     """
     table = order_state_table(spark, target).create()
 
-    def merge(messages: DataFrame, _: str) -> None:
-        table.upsert(changes.latest_orders(changes.changes_of(messages, "order_info")), deleted=F.col("last_op") == "D")
+    def merge(states: DataFrame, _: str) -> None:
+        table.upsert(first_per_key(states, ["id"], changes.newest_first()), deleted=F.col("last_op") == "D")
 
-    return start_job("order-state", open_stream(spark, source, MESSAGE), merge, progress, trigger)
+    stream = row_history.order_states(open_stream(spark, source, MESSAGE))
+    return start_job("order-state", stream, merge, progress, trigger)
 
 
 def start_document_writes(

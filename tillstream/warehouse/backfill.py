@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.calendar import SHOP_ZONE, day_or_today, parse_day
 from tillstream.operators.ranking import first_per_key
 from tillstream.operators.records import conform
-from tillstream.plans import activity, changes, logs, orders
+from tillstream.plans import activity, changes, logs, orders, row_history
 from tillstream.plans.dimensions import Dimensions
 from tillstream.schemas import FLAG, MESSAGE_ID, MESSAGE_POSITION, SET_ASIDE, record, texts
 from tillstream.sources.keyed_table import KeyedTable
@@ -45,7 +45,7 @@ def backfill_wide_orders(
 def validate_logs(messages: DataFrame, target: str) -> KeyedTable:
     """File every message that yields no page view or launch under its reason, with its raw text."""
     table = KeyedTable(messages.sparkSession, f"{target}/log_findings", SET_ASIDE, MESSAGE_ID, partition="reason")
-    table.upsert(logs.set_aside(logs.parse_logs(messages)))
+    table.upsert(logs.set_aside(logs.parse_logs(messages, sections=())))
     return table
 
 
@@ -68,7 +68,7 @@ class TypedDimension:
 
     def merge(self, messages: DataFrame) -> None:
         """Apply change messages. Applying the same or older ones again alters nothing."""
-        states = changes.row_states(changes.changes_of(messages, self.table_name), self.attributes)
+        states = row_history.row_states(messages, self.table_name, self.attributes)
         self._table.upsert(first_per_key(states, ["id"], changes.newest_first()))
 
     def read(self) -> DataFrame:
