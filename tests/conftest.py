@@ -8,6 +8,7 @@ from tests.odd_tables import write_odd_tables
 from tests.support import Tables
 from tillstream.operators import sequences
 from tillstream.session import build_session
+from tillstream.streaming import spread
 
 
 @pytest.fixture(scope="session")
@@ -51,3 +52,4 @@ def odd_shop(small_shop, tmp_path_factory):
 def tiny_pieces(monkeypatch):
     """Have even a test's few rows count as a hot key, so that they are cut into pieces."""
     monkeypatch.setattr(sequences, "MIN_PIECE_ROWS", 1)
+    monkeypatch.setattr(spread, "MIN_SLOT_ROWS", 1)

@@ -18,7 +18,7 @@ from tillstream.queries.shared_sql import VIEWS, shop_time, valid_date
 from tillstream.queries.traffic_sql import VISIT_TABLE
 from tillstream.schemas import ORDER_HEADER, PAGE_VIEW
 from tillstream.sources.tables import read_table
-from tillstream.streaming import boards
+from tillstream.streaming.heavy_devices import heavy_devices, start_heavy_devices
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.warehouse.sketches import ActiveSketches
 
@@ -93,9 +93,9 @@ def test_heavy_devices_among_more_devices_than_counters(spark, tmp_path):
     for batch in range(3):
         mids = [f"once-{batch}-{n}" for n in range(9000)] + ["steady"] * 96 + ["light"] * 45 + [f"burst{batch}"] * 290
         inbox.send(*(view(0, mid, "2024-06-01") for mid in mids))
-        finish(boards.start_heavy_devices(spark, inbox.path, str(tmp_path), f"{tmp_path}/progress", trigger=CATCH_UP))
+        finish(start_heavy_devices(spark, inbox.path, str(tmp_path), f"{tmp_path}/progress", trigger=CATCH_UP))
         sent += mids
-    assert_heavy_devices(rows(boards.heavy_devices(spark, str(tmp_path))), Counter(("2024-06-01", mid) for mid in sent))
+    assert_heavy_devices(rows(heavy_devices(spark, str(tmp_path))), Counter(("2024-06-01", mid) for mid in sent))
 
 
 def test_word_search_finds_phones_and_only_finely_their_cases(spark, large_shop):

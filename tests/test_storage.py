@@ -149,6 +149,17 @@ class TestTopics:
             topics.publish(outgoing(given(*(("key", i, 0) for i in ids)), "news", ["id"], "id", key="day"), batch)
         assert rows(topics.read("news"), "msg_offset", "payload") == [(0, '{"id":1}'), (1, '{"id":2}'), (2, '{"id":3}')]
 
+    def test_publishing_reads_no_earlier_messages(self, spark, given, tmp_path):
+        topics = FolderTopics(spark, str(tmp_path), partitions=1)
+        topics.publish(outgoing(given(("key", 1, 0)), "news", ["id"], "id"), "first")
+        [first] = data_files(tmp_path / "topic=news")
+        intact = first.read_bytes()
+        first.write_text("a file damaged on purpose")
+        topics.publish(outgoing(given(("key", 2, 0)), "news", ["id"], "id"), "second")
+        topics.publish(outgoing(given(), "news", ["id"], "id"), "empty")
+        first.write_bytes(intact)
+        assert rows(topics.read("news"), "msg_offset", "sequence") == [(0, 1), (1, 2)]
+
     def test_messages_are_decoded_by_field_name(self, spark):
         messages = frame(spark, MESSAGE, [message(0, {"id": "5", "order_price": 1.5, "sku_name": 7, "other": 1})])
         lines = decode_messages(messages, ARRIVED_LINE)
@@ -160,6 +171,8 @@ class TestTopics:
         assert (options["kafka.bootstrap.servers"], options["subscribe"]) == ("a:9092,b:9092", "logs")
         assert json.loads(options["startingOffsets"]) == {"logs": {"0": 5, "1": 0}}
         assert kafka.reader_options("kafka://a:9092/logs")["startingOffsets"] == "latest"
+        tuned = kafka.reader_options("kafka://a:9092/logs?startingOffsets=earliest&kafka.security.protocol=SSL")
+        assert tuned.items() >= {("startingOffsets", "earliest"), ("kafka.security.protocol", "SSL")}
         with pytest.raises(ValueError):
             kafka.reader_options("kafka://a:9092")
 

@@ -1,8 +1,11 @@
 """Each job across several batches, with a restart before every batch and a crash after one of them."""
 
 import json
+import logging
+import time
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import Inbox, at, change, data_files, frame, lose_last_commit, message, ms, rows, view
 from tillstream import cli
@@ -20,17 +23,26 @@ from tillstream.schemas import (
 )
 from tillstream.session import configured
 from tillstream.sources.topics import FolderTopics
-from tillstream.streaming import boards, chains, daily_actives, mirrors, order_join
+from tillstream.streaming import chains, daily_actives, order_join
+from tillstream.streaming.document_writes import start_document_writes
+from tillstream.streaming.first_sightings import first_sightings, start_first_sightings
+from tillstream.streaming.hourly_traffic import hourly_traffic_table, start_hourly_traffic
+from tillstream.streaming.join_expiry import start_join_expiry, unpaired_rows
+from tillstream.streaming.landing import LandingTables, start_landing
 from tillstream.streaming.log_split import start_log_split
-from tillstream.streaming.order_intake import IntakeTables
+from tillstream.streaming.monitoring import batches_logged
+from tillstream.streaming.order_state import order_state_table, start_order_state
 from tillstream.streaming.router import start_router
-from tillstream.streaming.runner import CATCH_UP, finish
+from tillstream.streaming.runner import CATCH_UP, every, finish
+from tillstream.streaming.sales_board import sales_board_table, start_sales_board
+from tillstream.streaming.sessions import closed_sessions, start_sessions
+from tillstream.streaming.spread import Spread
 from tillstream.streaming.state import EndOfInput
 from tillstream.warehouse.collection import Collection
 from tillstream.warehouse.routing import RoutingLists
-from tillstream.warehouse.tables import ChangeTables, LogTables, daily_active_table, wide_order_table
+from tillstream.warehouse.tables import ChangeTables, IntakeTables, LogTables, daily_active_table, wide_order_table
 
-AT_ONCE = {"processingTime": "100 milliseconds"}
+AT_ONCE = every(0.1)
 
 
 class Site:
@@ -70,8 +82,8 @@ def forgotten(query) -> int:
     return sum(state.numRowsRemoved for batch in query.recentProgress for state in batch.stateOperators)
 
 
-def entry_log(offset, mid, time):
-    return message(offset, {"common": {"mid": mid}, "page": {"page_id": "home"}, "ts": ms(time)})
+def entry_log(offset, mid, moment):
+    return message(offset, {"common": {"mid": mid}, "page": {"page_id": "home"}, "ts": ms(moment)})
 
 
 def test_log_split(spark, site):
@@ -132,7 +144,7 @@ def test_daily_actives(spark, site):
 
 
 def test_first_sightings(spark, site):
-    inbox, start = site.inbox(PAGE_VIEW), daily_actives.start_first_sightings
+    inbox, start = site.inbox(PAGE_VIEW), start_first_sightings
     inbox.send(view(1, "a", "2024-06-01 00:00", "2024-05-31 00:00"), view(2, "years off", "2031-01-01", "2024-06-01"))
     site.run(start, inbox.path)
     inbox.send(view(3, "fast", "2024-06-03 23:59", "2024-06-02 23:59"))
@@ -142,41 +154,41 @@ def test_first_sightings(spark, site):
     site.run(start, inbox.path)
     inbox.send(*(view(log_id, mid, "2024-06-01 23:59", "2024-06-02 23:59") for log_id, mid in ((4, "a"), (5, "slow"))))
     site.run(start, inbox.path)
-    assert rows(daily_actives.first_sightings(spark, site.target).read(), "log_id") == [(1,), (3,), (5,)]
+    assert rows(first_sightings(spark, site.target).read(), "log_id") == [(1,), (3,), (5,)]
     inbox.send(view(6, "a", "2024-06-05 00:00"))
     assert forgotten(site.settle(start, inbox.path)) == 2
 
 
 def test_hourly_traffic(spark, site):
-    inbox, table = site.inbox(PAGE_VIEW), boards.hourly_traffic_table(spark, site.target)
+    inbox, table = site.inbox(PAGE_VIEW), hourly_traffic_table(spark, site.target)
     first = view(1, "a", "2024-06-01 10:00")
     inbox.send(first, first, view(2, None, "2024-06-01 10:10"), view(3, "a", "2031-01-01", "2024-06-01 10:20"))
-    site.run(boards.start_hourly_traffic, inbox.path)
+    site.run(start_hourly_traffic, inbox.path)
     assert rows(table.read(), "hr", "channel", "views", "devices") == [("10", None, 2, 1)]
     inbox.send(first, *(view(n, mid, "2024-06-01 10:59", "2024-06-02 10:59") for n, mid in ((4, "a"), (5, ""))))
-    site.run(boards.start_hourly_traffic, inbox.path, crash=True)
+    site.run(start_hourly_traffic, inbox.path, crash=True)
     assert rows(table.read(), "hr", "channel", "views", "devices") == [("10", None, 4, 2)]
     inbox.send(view(6, "a", "2024-06-04 00:00"))
-    assert forgotten(site.settle(boards.start_hourly_traffic, inbox.path)) >= 6
+    assert forgotten(site.settle(start_hourly_traffic, inbox.path)) >= 6
 
 
 def test_sessions(spark, site):
-    inbox, closed = site.inbox(PAGE_VIEW), boards.closed_sessions(spark, site.target)
+    inbox, closed = site.inbox(PAGE_VIEW), closed_sessions(spark, site.target)
     inbox.send(view(1, "a", "2024-06-01 10:00"), view(2, "a", "2024-06-01 11:00"))
     inbox.send(view(3, "a", "2024-06-01 11:30:00.001"))
-    site.run(boards.start_sessions, inbox.path)
+    site.run(start_sessions, inbox.path)
     bridge = view(4, "a", "2024-06-01 10:30", "2024-06-02 10:30")
     inbox.send(bridge, bridge, view(5, "b", "2024-06-05 00:00"))
-    site.run(boards.start_sessions, inbox.path, crash=True)
+    site.run(start_sessions, inbox.path, crash=True)
     assert rows(closed.read()) == []
     inbox.send(view(6, "b", "2024-06-05 00:01"))
-    site.run(boards.start_sessions, inbox.path)
+    site.run(start_sessions, inbox.path)
     assert rows(closed.read(), "mid", "end_ts", "views", "bounced") == [
         ("a", ms("2024-06-01 11:00"), 3, False),
         ("a", ms("2024-06-01 11:30:00.001"), 1, True),
     ]
     EndOfInput(spark, site.progress).announce()
-    site.settle(boards.start_sessions, inbox.path)
+    site.settle(start_sessions, inbox.path)
     assert rows(closed.read(), "mid") == [("a",), ("a",), ("b",)]
 
 
@@ -200,19 +212,52 @@ def test_wide_orders(spark, site):
     ]
     headers.send(order_row(3, "2024-06-04 02:00"))
     lines.send(order_row(40, "2024-06-04 02:00", order_id=4))
-    assert forgotten(site.settle(start, *sources)) >= 2 * order_join.SPREAD + 4
+    assert forgotten(site.settle(start, *sources)) >= 2 * order_join.SPREAD.usual + 4
+
+
+def test_the_order_join_keeps_its_first_spread(spark, site):
+    headers, lines = site.inbox(ARRIVED_HEADER, "headers"), site.inbox(ARRIVED_LINE, "lines")
+    start, sources = order_join.start_wide_orders, (headers.path, lines.path)
+    headers.send(order_row(1, "2024-06-01 10:00"), order_row(2, "2024-06-01 10:00"))
+    site.run(start, *sources, spread=Spread(1, hot=((2, 3),)))
+    lines.send(*(order_row(line, "2024-06-01 11:00", order_id=1 + line % 2) for line in range(40)))
+    site.run(start, *sources, spread=Spread(16))
+    assert wide_order_table(spark, site.target).read().count() == 40
+
+
+def test_a_fitted_spread_cuts_only_the_huge_order(spark):
+    third = F.col("id") % 3
+    lines = spark.range(300_000).withColumn("order_id", F.when(third == 0, 2**40).when(third == 1, F.col("id")))
+    spread, order = Spread.fitted(lines, "order_id"), F.col("order_id")
+    assert (spread.usual, [key for key, _ in spread.hot]) == (1, [2**40])
+    slots = lines.groupBy(order, spread.one_slot(order, F.col("id"))).count()
+    assert slots.agg(F.max("count")).first()[0] < 6000
+
+
+def test_the_batch_log_warns_of_rows_that_came_too_late(spark, site, caplog):
+    inbox = site.inbox(PAGE_VIEW)
+    caplog.set_level(logging.INFO, "tillstream")
+    with batches_logged(spark):
+        for log_id, day in enumerate(("2024-06-20", "2024-06-20", "2024-06-01")):
+            inbox.send(view(log_id, "a", day))
+            site.run(start_first_sightings, inbox.path)
+        deadline = time.monotonic() + 30
+        while caplog.text.count("stopped") < 3 and time.monotonic() < deadline:
+            time.sleep(0.1)
+    assert "batch 0: 1 rows" in caplog.text
+    assert "batch 2 dropped 1 rows" in caplog.text
 
 
 def test_join_expiry(spark, site):
     headers, lines = site.inbox(ARRIVED_HEADER, "headers"), site.inbox(ARRIVED_LINE, "lines")
-    start, sources = order_join.start_join_expiry, (headers.path, lines.path)
+    start, sources = start_join_expiry, (headers.path, lines.path)
     headers.send(order_row(1, "2024-06-01 10:00"), order_row(2, "2024-06-01 10:00"), order_row(3, "2024-06-03 10:00"))
     lines.send(order_row(10, "2024-06-01 10:00", order_id=1), order_row(20, "2024-06-03 10:00", order_id=2))
     site.settle(start, *sources)
-    assert rows(order_join.unpaired_rows(spark, site.target), "side", "id") == [("header", 2)]
+    assert rows(unpaired_rows(spark, site.target), "side", "id") == [("header", 2)]
     EndOfInput(spark, site.progress).announce()
     site.settle(start, *sources)
-    assert rows(order_join.unpaired_rows(spark, site.target)) == [
+    assert rows(unpaired_rows(spark, site.target)) == [
         ("header", 2, 2, "expired"),
         ("header", 3, 3, "missing"),
         ("line", 20, 2, "expired"),
@@ -225,10 +270,10 @@ def test_sales_board(spark, site):
     site.inbox(PROVINCE, "base_province.parquet").send((1, "East"))
     first = order_row(1, "2024-06-01 10:00", province_id=1, total_amount=0.1)
     inbox.send(first, order_row(2, "2024-06-01 10:30"), order_row(3, "2024-06-01 10:30", create_time=None))
-    site.run(boards.start_sales_board, inbox.path, **options)
+    site.run(start_sales_board, inbox.path, **options)
     inbox.send(first, {**first, "id": 4, "total_amount": 0.2, "arrived_at": at("2024-09-01")})
-    site.run(boards.start_sales_board, inbox.path, crash=True, **options)
-    board = boards.sales_board_table(spark, site.target).read()
+    site.run(start_sales_board, inbox.path, crash=True, **options)
+    board = sales_board_table(spark, site.target).read()
     assert rows(board, "province_name", "order_count", "amount") == [(None, 1, 0.0), ("East", 2, 0.3)]
 
 
@@ -292,10 +337,10 @@ def test_a_live_chain_stops_all_jobs_when_one_fails(spark, site):
 def test_order_state(spark, site):
     inbox = site.inbox(MESSAGE)
     inbox.send(change(5, "order_info", "delete", id=1), change(6, "order_info", "update", id=2, total_amount="1.50"))
-    site.run(mirrors.start_order_state, inbox.path)
+    site.run(start_order_state, inbox.path)
     inbox.send(change(1, "order_info", "insert", id=1), change(2, "order_info", "insert", id="2"))
-    site.run(mirrors.start_order_state, inbox.path, crash=True)
-    live = mirrors.order_state_table(spark, site.target).read()
+    site.run(start_order_state, inbox.path, crash=True)
+    live = order_state_table(spark, site.target).read()
     assert rows(live, "id", "last_op", "total_amount") == [(2, "U", 1.5)]
 
 
@@ -305,10 +350,10 @@ def test_landing(spark, site):
     saved.send(("x", "t", 1, 0, at("2024-06-02")))
     options = {"saved_offsets": saved.path, "group": "g", "topic": "t"}
     inbox.send(message(1, "read"), message(2, None), message(0, "old", "2024-06-04", partition=1))
-    site.run(mirrors.start_landing, inbox.path, launched_at=at("2024-06-05"), **options)
+    site.run(start_landing, inbox.path, launched_at=at("2024-06-05"), **options)
     inbox.send(message(3, "next"), message(1, "new", "2024-06-05", partition=1))
-    site.run(mirrors.start_landing, inbox.path, crash=True, **options)
-    tables = mirrors.LandingTables(spark, site.target)
+    site.run(start_landing, inbox.path, crash=True, **options)
+    tables = LandingTables(spark, site.target)
     assert rows(tables.messages.read(), "payload") == [(None,), ("new",), ("next",)]
     assert rows(tables.offsets.read().drop("saved_at")) == [("g", "t", 0, 3), ("g", "t", 0, 4), ("g", "t", 1, 2)]
 
@@ -316,8 +361,8 @@ def test_landing(spark, site):
 def test_document_writes(spark, site):
     inbox, films = site.inbox(FILM_REQUEST), Collection(spark, site.target, FILM)
     inbox.send((1, "put", "a", "One", 1.0), (2, "put", "b", "Two", 2.0))
-    site.run(mirrors.start_document_writes, inbox.path)
+    site.run(start_document_writes, inbox.path)
     inbox.send((3, "update", "a", None, 9.0, None, ["score"]), (4, "update", "b"), (5, "delete", "b"))
-    site.run(mirrors.start_document_writes, inbox.path, crash=True)
+    site.run(start_document_writes, inbox.path, crash=True)
     assert rows(films.read(), "id", "name", "score") == [("a", "One", 9.0)]
     assert rows(films.failures.read()) == []

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import shlex
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 
@@ -15,7 +16,9 @@ from tillstream.plans.ranges import Days
 from tillstream.session import build_session
 from tillstream.sources.topics import open_topics
 from tillstream.streaming.chains import run_chain
-from tillstream.streaming.runner import CATCH_UP, LIVE, finish
+from tillstream.streaming.monitoring import batches_logged
+from tillstream.streaming.runner import BATCH_SECONDS, CATCH_UP, every, finish
+from tillstream.streaming.spread import Spread
 
 _GROUPS = {
     "chain": "run all jobs from a raw topic to its serving table",
@@ -25,20 +28,29 @@ _GROUPS = {
     "admin": "look after routing lists, jobs and tables",
     "query": "run a ready-made query on a folder of input tables",
 }
+_STREAMING_GROUPS = ("chain", "stream")
 _OPTION_TYPES = {
     int: {"type": int},
     float: {"type": float},
     datetime: {"type": datetime.fromisoformat},
     datetime | None: {"type": datetime.fromisoformat},
     timedelta: {"type": lambda minutes: timedelta(minutes=float(minutes)), "metavar": "MINUTES"},
+    Spread: {"type": lambda slots: Spread(int(slots)), "metavar": "SLOTS"},
     Days: {"type": int, "nargs": "+"},
     Sequence[str]: {"nargs": "+"},
 }
 
 
+class _Parser(argparse.ArgumentParser):
+    """Reads further options from any ``@file``, which may have quotes and ``#`` comments."""
+
+    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
+        return shlex.split(arg_line, comments=True)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per entry of ``COMMANDS``."""
-    parser = argparse.ArgumentParser(prog="tillstream", description="A real-time warehouse for an online shop.")
+    parser = _Parser("tillstream", description="A real-time warehouse for an online shop.", fromfile_prefix_chars="@")
     groups = parser.add_subparsers(dest="group", required=True)
     for group, purpose in _GROUPS.items():
         commands = groups.add_parser(group, help=purpose).add_subparsers(dest="name", required=True, metavar="COMMAND")
@@ -46,7 +58,8 @@ def build_parser() -> argparse.ArgumentParser:
             about = inspect.getdoc(function)
             command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
             _add_options(command, function)
-            if group in ("chain", "stream"):
+            if group in _STREAMING_GROUPS:
+                command.add_argument("--every", type=float, default=BATCH_SECONDS, help="seconds between batches")
                 command.add_argument("--catch-up", action="store_true", help="stop once the input is worked off")
             else:
                 command.add_argument("--out", help="write the whole result to this new Parquet folder")
@@ -58,7 +71,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     """Run one command."""
     parser = build_parser()
     given = parser.parse_args(argv)
-    logging.basicConfig()
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
     try:
         _run(spark or build_session(), given)
@@ -90,12 +103,15 @@ def _run(spark: SparkSession, given: argparse.Namespace) -> None:
     if "schema" in options:
         options["schema"] = StructType.fromDDL(options["schema"])
 
-    if given.group == "chain":
-        run_chain(function(spark, **options), CATCH_UP if given.catch_up else LIVE)
-    elif given.group == "stream":
-        finish(function(spark, **options, trigger=CATCH_UP if given.catch_up else LIVE))
-    else:
+    if given.group not in _STREAMING_GROUPS:
         _report(function(spark, **options), given.out, given.show)
+        return
+    trigger = CATCH_UP if given.catch_up else every(given.every)
+    with batches_logged(spark):
+        if given.group == "chain":
+            run_chain(function(spark, **options), trigger)
+        else:
+            finish(function(spark, **options, trigger=trigger))
 
 
 def _report(result: DataFrame | Hits | list[str] | None, out: str | None, show: int) -> None:

@@ -9,7 +9,21 @@ from tillstream.operators.search import Hits
 from tillstream.plans.sales import PAGE_SIZE
 from tillstream.queries import activity, changes, documents, insights, logs, orders, sales, topics, trade, traffic
 from tillstream.sources.tables import read_table, read_tables
-from tillstream.streaming import boards, chains, daily_actives, log_split, mirrors, order_intake, order_join, router
+from tillstream.streaming.chains import trade_chain, traffic_chain
+from tillstream.streaming.daily_actives import start_daily_actives
+from tillstream.streaming.document_writes import start_document_writes
+from tillstream.streaming.first_sightings import start_first_sightings
+from tillstream.streaming.heavy_devices import start_heavy_devices
+from tillstream.streaming.hourly_traffic import start_hourly_traffic
+from tillstream.streaming.join_expiry import start_join_expiry
+from tillstream.streaming.landing import start_landing
+from tillstream.streaming.log_split import start_log_split
+from tillstream.streaming.order_intake import start_intake_join, start_order_intake
+from tillstream.streaming.order_join import start_wide_orders
+from tillstream.streaming.order_state import start_order_state
+from tillstream.streaming.router import start_router
+from tillstream.streaming.sales_board import start_sales_board
+from tillstream.streaming.sessions import start_sessions
 from tillstream.streaming.state import EndOfInput
 from tillstream.warehouse import backfill
 from tillstream.warehouse.routing import RoutingLists
@@ -94,23 +108,23 @@ def _ready_made_queries() -> dict[str, Callable]:
 
 
 COMMANDS: dict[str, dict[str, Callable]] = {
-    "chain": {"traffic": chains.traffic_chain, "trade": chains.trade_chain},
+    "chain": {"traffic": traffic_chain, "trade": trade_chain},
     "stream": {
-        "split-logs": log_split.start_log_split,
-        "route-changes": router.start_router,
-        "daily-actives": daily_actives.start_daily_actives,
-        "first-sightings": daily_actives.start_first_sightings,
-        "wide-orders": order_join.start_wide_orders,
-        "join-expiry": order_join.start_join_expiry,
-        "order-intake": order_intake.start_order_intake,
-        "intake-join": order_intake.start_intake_join,
-        "order-state": mirrors.start_order_state,
-        "land": mirrors.start_landing,
-        "document-writes": mirrors.start_document_writes,
-        "hourly-traffic": boards.start_hourly_traffic,
-        "sessions": boards.start_sessions,
-        "sales-board": boards.start_sales_board,
-        "heavy-devices": boards.start_heavy_devices,
+        "split-logs": start_log_split,
+        "route-changes": start_router,
+        "daily-actives": start_daily_actives,
+        "first-sightings": start_first_sightings,
+        "wide-orders": start_wide_orders,
+        "join-expiry": start_join_expiry,
+        "order-intake": start_order_intake,
+        "intake-join": start_intake_join,
+        "order-state": start_order_state,
+        "land": start_landing,
+        "document-writes": start_document_writes,
+        "hourly-traffic": start_hourly_traffic,
+        "sessions": start_sessions,
+        "sales-board": start_sales_board,
+        "heavy-devices": start_heavy_devices,
     },
     "ask": {"activity": ask_activity, "sales": ask_sales, "sales-by-fields": ask_sales_by_fields, "search": ask_search},
     "backfill": {

@@ -131,13 +131,13 @@ def delay_profile(views: DataFrame, headers: DataFrame, lines: DataFrame) -> Dat
 
 
 def timed_orders(headers: DataFrame) -> DataFrame:
-    """Each order with a valid ``create_time`` once, with its day and hour."""
+    """The orders with a valid ``create_time``, with their day and hour."""
     valid = headers.where(text_ms(F.col("create_time")).isNotNull())
-    return header_side(valid).withColumnRenamed("order_id", "id").select(*TIMED_ORDER.names).distinct()
+    return header_side(valid).withColumnRenamed("order_id", "id").select(*TIMED_ORDER.names)
 
 
 def hourly_sales(orders: DataFrame) -> DataFrame:
-    """Orders and revenue per day, hour and province, from :func:`timed_orders`."""
+    """Orders and revenue per day, hour and province, from distinct :func:`timed_orders`."""
     return orders.groupBy("create_date", "create_hour", "province_id").agg(
         F.count("*").alias("order_count"), money_sum("total_amount").alias("amount")
     )

@@ -17,7 +17,8 @@ from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.streams import open_page_views
 from tillstream.sources.tables import read_table, table_path
 from tillstream.streaming.chains import run_chain, traffic_chain
-from tillstream.streaming.daily_actives import first_sightings, start_daily_actives, start_first_sightings
+from tillstream.streaming.daily_actives import start_daily_actives
+from tillstream.streaming.first_sightings import first_sightings, start_first_sightings
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.router import start_router
 from tillstream.streaming.runner import CATCH_UP, finish

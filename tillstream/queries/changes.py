@@ -7,7 +7,7 @@ from tillstream.plans import changes, row_history
 from tillstream.schemas import MESSAGE_ID, MESSAGE_ORDER, ORDER_HEADER, ORDER_LINE
 from tillstream.session import scratch_folder
 from tillstream.sources.tables import read_table, read_topic, table_path
-from tillstream.streaming.mirrors import order_state_table, start_order_state
+from tillstream.streaming.order_state import order_state_table, start_order_state
 from tillstream.streaming.router import start_router
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.warehouse.backfill import TypedDimension

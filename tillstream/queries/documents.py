@@ -11,7 +11,7 @@ from tillstream.queries.defaults import FILM_PHRASE
 from tillstream.schemas import FILM
 from tillstream.session import scratch_folder
 from tillstream.sources.tables import read_table
-from tillstream.streaming.mirrors import start_document_writes
+from tillstream.streaming.document_writes import start_document_writes
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.warehouse.collection import Collection, Updated

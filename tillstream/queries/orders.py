@@ -11,9 +11,11 @@ from tillstream.queries.defaults import AS_OF, SALE_DAY
 from tillstream.session import scratch_folder
 from tillstream.sources.tables import read_table, read_tables, table_path
 from tillstream.streaming.chains import run_chain, trade_chain
-from tillstream.streaming.order_join import start_join_expiry, start_wide_orders, unpaired_rows
+from tillstream.streaming.join_expiry import start_join_expiry, unpaired_rows
+from tillstream.streaming.order_join import start_wide_orders
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import CATCH_UP, finish
+from tillstream.streaming.spread import Spread
 from tillstream.streaming.state import EndOfInput
 from tillstream.warehouse.backfill import backfill_wide_orders
 from tillstream.warehouse.serving import Board
@@ -32,9 +34,10 @@ def _order_replay(folder: str, headers: DataFrame, lines: DataFrame) -> Replay:
 def stream_order_wide(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Run the order join on both feeds in arrival order, and return the wide table that it keeps."""
     target = scratch_folder(spark)
-    replay = _order_replay(target, *_feeds(spark, data_dir))
-    sources, progress = (replay.source("headers"), replay.source("lines")), f"{target}/progress"
-    replay.run(lambda: finish(start_wide_orders(spark, *sources, target, progress, data_dir, as_of, trigger=CATCH_UP)))
+    headers, lines = _feeds(spark, data_dir)
+    replay, spread = _order_replay(target, headers, lines), Spread.fitted(lines, "order_id")
+    locations = replay.source("headers"), replay.source("lines"), target, f"{target}/progress"
+    replay.run(lambda: finish(start_wide_orders(spark, *locations, data_dir, as_of, spread, CATCH_UP)))
     return wide_order_table(spark, target).read()
 
 
@@ -44,8 +47,9 @@ def stream_join_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     headers, lines = _feeds(spark, data_dir)
     replay = _order_replay(target, headers.select("id", "arrived_at"), lines.select("id", "order_id", "arrived_at"))
     sources, progress = (replay.source("headers"), replay.source("lines")), f"{target}/progress"
+    spread = Spread.fitted(lines, "order_id")
     replay.run(
-        lambda: finish(start_join_expiry(spark, *sources, target, progress, trigger=CATCH_UP)),
+        lambda: finish(start_join_expiry(spark, *sources, target, progress, spread, CATCH_UP)),
         at_end=EndOfInput(spark, progress).announce,
     )
     return unpaired_rows(spark, target)

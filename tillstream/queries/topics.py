@@ -9,10 +9,10 @@ from tillstream.operators.records import bind_json
 from tillstream.plans import logs, offsets
 from tillstream.schemas import LONG, MESSAGE_ID, PAGE_EVENT, TEXT, record
 from tillstream.session import materialize, scratch_folder
-from tillstream.sources.tables import read_table, table_path
+from tillstream.sources.tables import read_table, read_topic, table_path
 from tillstream.sources.topics import FolderTopics, outgoing
+from tillstream.streaming.landing import LandingTables, start_landing
 from tillstream.streaming.log_split import log_messages
-from tillstream.streaming.mirrors import LandingTables, start_landing
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import CATCH_UP, finish
 
@@ -53,7 +53,7 @@ def keyed_topic_sink(spark: SparkSession, data_dir: str, topic: str = "page_view
 def topic_sink(spark: SparkSession, data_dir: str, partitions: int = 4) -> DataFrame:
     """Publish the split logs as unkeyed JSON, each record to the topic of its kind, and read them back."""
     topics = FolderTopics(spark, scratch_folder(spark), partitions)
-    topics.publish(log_messages(materialize(logs.parse_logs(read_table(spark, data_dir, "app_log")))), "backfill")
+    topics.publish(log_messages(materialize(logs.parse_logs(read_topic(spark, data_dir, "app_log")))), "backfill")
     messages = topics.read().select("topic", F.col("sequence").alias("source_offset"), "payload")
     decoded = bind_json(messages, "payload", record(mid=TEXT, page_id=TEXT, ts=LONG), ["topic", "source_offset"])
     return decoded.drop("bad_fields")

@@ -10,8 +10,8 @@ from tillstream.plans.trade import DEFAULT_ROWS
 from tillstream.queries.defaults import AS_OF, DASHBOARD_DAYS
 from tillstream.session import scratch_folder
 from tillstream.sources.tables import read_table, read_tables, table_path
-from tillstream.streaming.boards import sales_board_table, start_sales_board
 from tillstream.streaming.runner import CATCH_UP, finish
+from tillstream.streaming.sales_board import sales_board_table, start_sales_board
 
 
 def _orders_holding(spark: SparkSession, data_dir: str, as_of: str | date, days: Days, by: str) -> DataFrame:
@@ -74,4 +74,4 @@ def stream_sales_board(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark)
     source = table_path(data_dir, "order_info")
     finish(start_sales_board(spark, source, target, f"{target}/progress", data_dir, trigger=CATCH_UP))
-    return sales_board_table(spark, target).read()
+    return sales_board_table(spark, target).read().drop("batch")

@@ -9,9 +9,11 @@ from tillstream.plans.ranges import Days, Ranges
 from tillstream.queries.defaults import AS_OF, DASHBOARD_DAYS
 from tillstream.session import scratch_folder
 from tillstream.sources.tables import read_table, table_path
-from tillstream.streaming import boards
+from tillstream.streaming.heavy_devices import heavy_devices, start_heavy_devices
+from tillstream.streaming.hourly_traffic import hourly_traffic_table, start_hourly_traffic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import CATCH_UP, finish
+from tillstream.streaming.sessions import closed_sessions, start_sessions
 from tillstream.streaming.state import EndOfInput
 
 
@@ -82,8 +84,8 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     target = scratch_folder(spark)
     replay = Replay(target, {"views": _views(spark, data_dir).select("log_id", "mid", "channel", "ts", "arrived_at")})
     source, progress = replay.source("views"), f"{target}/progress"
-    replay.run(lambda: finish(boards.start_hourly_traffic(spark, source, target, progress, trigger=CATCH_UP)))
-    return boards.hourly_traffic_table(spark, target).read().drop("batch")
+    replay.run(lambda: finish(start_hourly_traffic(spark, source, target, progress, trigger=CATCH_UP)))
+    return hourly_traffic_table(spark, target).read().drop("batch")
 
 
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,15 +94,15 @@ def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     replay = Replay(target, {"views": _views(spark, data_dir).select("log_id", "mid", "ts", "arrived_at")})
     source, progress = replay.source("views"), f"{target}/progress"
     replay.run(
-        lambda: finish(boards.start_sessions(spark, source, target, progress, trigger=CATCH_UP)),
+        lambda: finish(start_sessions(spark, source, target, progress, trigger=CATCH_UP)),
         at_end=EndOfInput(spark, progress).announce,
     )
-    return boards.closed_sessions(spark, target).read()
+    return closed_sessions(spark, target).read()
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that send at least 1% of a day's messages, found on the stream with bounded memory."""
     target = scratch_folder(spark)
     source = table_path(data_dir, "page_log")
-    finish(boards.start_heavy_devices(spark, source, target, f"{target}/progress", trigger=CATCH_UP))
-    return boards.heavy_devices(spark, target)
+    finish(start_heavy_devices(spark, source, target, f"{target}/progress", trigger=CATCH_UP))
+    return heavy_devices(spark, target)

@@ -75,6 +75,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def computed(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached`, but fill the cache at once.
+
+    Actions that start side by side would otherwise each compute the rows on executors of their own.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings inside a block, and put the caller's back afterwards."""

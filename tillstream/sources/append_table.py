@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.records import select_schema
+from tillstream.operators.records import empty_frame, select_schema
 from tillstream.schemas import without
 from tillstream.sources import folders
 
@@ -44,3 +44,12 @@ class AppendTable:
     def read(self) -> DataFrame:
         """All rows appended so far."""
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows of one batch, without listing the files of the others."""
+        pattern = "/".join([*(f"{column}=*" for column in self.partition_by), f"batch={batch}"])
+        paths = [f"{self.path}/{found}" for found in folders.find(self.spark, self.path, pattern)]
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*paths).select(*self.schema.names)

@@ -1,13 +1,21 @@
 """Folders on whatever file system Spark is configured for, and all-or-nothing writes into them."""
 
+import json
 import uuid
 from collections.abc import Sequence
+from contextlib import closing
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    """Hadoop's file system and path objects; PySpark has no file API of its own."""
+    location = _hadoop_path(spark, path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -28,15 +36,15 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
-def subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible folders directly inside ``path``; none if ``path`` is not there."""
-    files, location = _locate(spark, path)
-    if not files.exists(location):
+def find(spark: SparkSession, root: str, *patterns: str) -> list[str]:
+    """The paths below ``root``, relative to it and sorted, that match one of some equally deep globs."""
+    if not patterns:
         return []
-    entries = files.listStatus(location)
-    inside = (entries[index] for index in range(len(entries)))
-    names = (entry.getPath().getName() for entry in inside if entry.isDirectory())
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    any_pattern = patterns[0] if len(patterns) == 1 else "{" + ",".join(patterns) + "}"
+    files, glob = _locate(spark, f"{root}/{any_pattern}")
+    paths = [entry.getPath().toString() for entry in files.globStatus(glob) or ()]
+    depth = patterns[0].count("/") + 1
+    return sorted("/".join(path.split("/")[-depth:]) for path in paths)
 
 
 def create(spark: SparkSession, path: str) -> None:
@@ -58,7 +66,7 @@ def create_temporary(spark: SparkSession, path: str) -> None:
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a folder a name that is not yet taken."""
     files, location = _locate(spark, source)
-    if not files.rename(location, _locate(spark, target)[1]):
+    if not files.rename(location, _hadoop_path(spark, target)):
         raise OSError(f"could not rename {source} to {target}")
 
 
@@ -68,6 +76,18 @@ def remove_own(spark: SparkSession, path: str) -> None:
     files.delete(location, True)
 
 
+def first_value(spark: SparkSession, path: str, value: object) -> object:
+    """The JSON value in the small file ``path``; if there is none yet, ``value`` is saved there first."""
+    files, location = _locate(spark, path)
+    if not files.exists(location):
+        draft = f"{path}.{uuid.uuid4().hex}"
+        with closing(files.create(_hadoop_path(spark, draft), False)) as stream:
+            stream.write(json.dumps(value).encode())
+        rename(spark, draft, path)
+    with closing(files.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def publish(rows: DataFrame, root: str, partition_by: Sequence[str]) -> list[str]:
     """Write Parquet partition folders under ``root``, each of which appears whole or not at all.
 
@@ -79,26 +99,21 @@ def publish(rows: DataFrame, root: str, partition_by: Sequence[str]) -> list[str
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
     try:
         rows.write.partitionBy(*partition_by).parquet(staging)
-        return _move_missing(spark, staging, root, len(partition_by))
+        partitions = find(spark, staging, "/".join(f"{column}=*" for column in partition_by))
+        return _move_missing(spark, staging, root, partitions)
     finally:
         remove_own(spark, staging)
 
 
-def _move_missing(spark: SparkSession, source: str, target: str, depth: int) -> list[str]:
+def _move_missing(spark: SparkSession, source: str, target: str, partitions: Sequence[str]) -> list[str]:
+    """Move each partition by renaming the highest of its folders that ``target`` lacks."""
     made = []
-    for name in subfolders(spark, source):
-        staged, final = f"{source}/{name}", f"{target}/{name}"
-        if not exists(spark, final):
-            made += [final + leaf for leaf in _leaves(spark, staged, depth - 1)]
-            rename(spark, staged, final)
-        elif depth > 1:
-            made += _move_missing(spark, staged, final, depth - 1)
+    for name, group in groupby(partitions, key=lambda partition: partition.split("/")[0]):
+        below = list(group)
+        if not exists(spark, f"{target}/{name}"):
+            rename(spark, f"{source}/{name}", f"{target}/{name}")
+            made += [f"{target}/{partition}" for partition in below]
+        elif below != [name]:
+            inner = [partition.removeprefix(f"{name}/") for partition in below]
+            made += _move_missing(spark, f"{source}/{name}", f"{target}/{name}", inner)
     return made
-
-
-def _leaves(spark: SparkSession, path: str, depth: int) -> list[str]:
-    """The folders ``depth`` levels down, relative to ``path``."""
-    if not depth:
-        return [""]
-    names = subfolders(spark, path)
-    return [f"/{name}{leaf}" for name in names for leaf in _leaves(spark, f"{path}/{name}", depth - 1)]

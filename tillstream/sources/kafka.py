@@ -1,28 +1,37 @@
-"""Kafka topics as sources and sinks. Running these needs Spark's Kafka connector on the class path."""
+"""Kafka topics as sources and sinks. Running these needs Spark's Kafka connector on the class path.
+
+A location is ``kafka://host:port[,host:port]/topic``, without the topic for a sink. Any option of
+the connector can follow it, as in ``?startingOffsets=earliest&kafka.security.protocol=SSL``.
+"""
 
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass
+from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SCHEME = "kafka://"
+# A task reads at most this many messages, so a topic's few partitions, or one hot one, go to many tasks.
+MESSAGES_PER_TASK = 50_000
 
 
-def split_location(location: str) -> tuple[str, str]:
-    """Brokers and topic of ``kafka://host:port[,host:port]/topic``."""
-    brokers, _, topic = location.removeprefix(SCHEME).partition("/")
-    if not (location.startswith(SCHEME) and brokers and topic):
-        raise ValueError(f"expected {SCHEME}host:port/topic, got {location!r}")
-    return brokers, topic
+def _parse(location: str) -> tuple[str, dict[str, str]]:
+    """The location's topic, and its brokers and options under the connector's names."""
+    parts = urlsplit(location)
+    if not (location.startswith(SCHEME) and parts.netloc):
+        raise ValueError(f"a Kafka location starts with {SCHEME}host:port")
+    return parts.path.strip("/"), {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))}
 
 
 def reader_options(location: str, start: str | Mapping[int, int] = "latest") -> dict[str, str]:
     """Options to subscribe. A new job starts at ``latest``, ``earliest`` or an offset for each partition."""
-    brokers, topic = split_location(location)
+    topic, given = _parse(location)
+    if not topic:
+        raise ValueError(f"a Kafka source names its topic, as in {SCHEME}host:port/topic")
     offsets = start if isinstance(start, str) else json.dumps({topic: dict(start)})
-    return {"kafka.bootstrap.servers": brokers, "subscribe": topic, "startingOffsets": offsets}
+    return {"subscribe": topic, "startingOffsets": offsets, "maxRecordsPerPartition": str(MESSAGES_PER_TASK), **given}
 
 
 def as_messages(records: DataFrame) -> DataFrame:
@@ -44,12 +53,12 @@ def kafka_stream(spark: SparkSession, location: str, start: str | Mapping[int, i
 class KafkaTopics:
     """Publishes to a cluster. Delivery is at least once: a replayed batch is sent again."""
 
-    brokers: str
+    location: str
 
     @property
     def writer_options(self) -> dict[str, str]:
         """Wait for all replicas, and let the brokers discard the producer's own retries."""
-        return {"kafka.bootstrap.servers": self.brokers, "kafka.acks": "all", "kafka.enable.idempotence": "true"}
+        return {"kafka.acks": "all", "kafka.enable.idempotence": "true", **_parse(self.location)[1]}
 
     @staticmethod
     def as_records(messages: DataFrame) -> DataFrame:

@@ -10,7 +10,8 @@ A table has one writer at a time, and any number of readers.
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,9 @@ COMPACT_EVERY = 16
 _FOLDER_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,63}"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
+# Values of the partition column, or None for all of them.
+Partitions = Collection[str | None] | None
+
 
 class _Writes(NamedTuple):
     """The writes numbered ``after + 1`` to ``upto``, whose rows one folder holds."""
@@ -47,6 +51,10 @@ def _current(stored: Iterable[_Writes]) -> list[_Writes]:
     return kept
 
 
+def _folder_name(value: str | None) -> str:
+    return value if re.fullmatch(_FOLDER_NAME, value or "") else _NULL_FOLDER
+
+
 class KeyedTable:
     """A stored table with one row per ``key``.
 
@@ -81,7 +89,7 @@ class KeyedTable:
 
     def create(self) -> "KeyedTable":
         """Make the table, empty, unless it is there."""
-        if not folders.subfolders(self.spark, self._counter):
+        if not folders.find(self.spark, self._counter, "[0-9]*"):
             folders.create(self.spark, f"{self._counter}/0")
         return self
 
@@ -101,7 +109,7 @@ class KeyedTable:
         self._publish(self._stamped(rows, number, None), _Writes(0, number))
         self._compact_if_due(number)
 
-    def read(self, partitions: Iterable[str | None] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions = None) -> DataFrame:
         """The table as it stands now; later writes do not show in the result.
 
         Only the given ``partitions`` are listed and read. One that is not stored is empty, while a
@@ -109,32 +117,31 @@ class KeyedTable:
         """
         return self._read(partitions, lambda rows: rows)
 
-    def matching(self, wanted: DataFrame, on: Sequence[str] | None = None) -> DataFrame:
+    def matching(self, wanted: DataFrame, on: Sequence[str] | None = None, partitions: Partitions = None) -> DataFrame:
         """The stored rows that agree with a row of ``wanted`` on the key; null equals null.
 
-        ``on`` can name other columns that never change for a key. Only the partitions that
-        ``wanted`` falls in are read, and other rows are dropped before winners are picked.
+        ``on`` can name other columns that never change for a key. Only the given ``partitions``
+        are read, by default those that ``wanted`` falls in. Other rows are dropped as they are
+        scanned, so with few wanted rows the table is not shuffled.
         """
         names = list(on or self.key)
-        partitions = None
-        if self.partition in wanted.columns:
+        if partitions is None and self.partition in wanted.columns:
             partitions = [row[0] for row in wanted.select(self.partition).distinct().collect()]
         probes = wanted.select(*(F.col(name).alias(f"_wanted_{name}") for name in names)).distinct()
         agree = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in names]
         return self._read(partitions, lambda rows: rows.join(probes, agree, "left_semi"))
 
-    def compact(self, partitions: Iterable[str | None] | None = None) -> None:
+    def compact(self, partitions: Partitions = None) -> None:
         """Rewrite partitions into one folder each, as is worth doing once a day has closed."""
-        chosen = self._partition_folders(None if partitions is None else set(partitions))
-        self._merge(chosen, _Writes(0, self._next_write()))
+        self._merge(partitions, _Writes(0, self._next_write()))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new read needs. A running job removes only those that it wrote itself."""
-        found = []
-        for folder in self._partition_folders():
-            stored = self._writes_in(folder)
-            found += [f"{folder}/writes={old}" for old in sorted(set(stored) - set(_current(stored)))]
-        return found
+        return [
+            f"{folder}/writes={writes}"
+            for folder, stored in self._listing().items()
+            for writes in sorted(set(stored) - set(_current(stored)))
+        ]
 
     @property
     def _counter(self) -> str:
@@ -142,7 +149,7 @@ class KeyedTable:
 
     def _next_write(self) -> int:
         self.create()
-        last = max(int(name) for name in folders.subfolders(self.spark, self._counter))
+        last = max(map(int, folders.find(self.spark, self._counter, "[0-9]*")))
         folders.rename(self.spark, f"{self._counter}/{last}", f"{self._counter}/{last + 1}")
         return last + 1
 
@@ -160,17 +167,16 @@ class KeyedTable:
         balanced = rows.hint("rebalance", *by).withColumn("writes", F.lit(str(writes)))
         self._made_here.update(folders.publish(balanced, self.path, [*by, "writes"]))
 
-    def _read(self, partitions: Iterable[str | None] | None, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _read(self, partitions: Partitions, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"no keyed table at {self.path}")
-        values = None if partitions is None else set(partitions)
         wanted = F.lit(True)
-        if values is not None:
+        if partitions is not None:
             value = F.col(self.partition)
-            wanted = value.isin(list(values - {None})) | (value.isNull() & F.lit(None in values))
+            wanted = value.isin(list(set(partitions) - {None})) | (value.isNull() & F.lit(None in partitions))
         settled, layered = [], []
-        for folder in self._partition_folders(values):
-            paths = [f"{folder}/writes={writes}" for writes in _current(self._writes_in(folder))]
+        for folder, stored in self._listing(partitions).items():
+            paths = [f"{folder}/writes={writes}" for writes in _current(stored)]
             (settled if len(paths) == 1 else layered).extend(paths)
         # A partition held by a single folder has each key once, and is read without a shuffle.
         rows = narrow(self._scan(settled).where(wanted))
@@ -190,17 +196,18 @@ class KeyedTable:
         key = self.key if self.partition in (None, *self.key) else [*self.key, self.partition]
         return first_per_key(rows, key, [*self.prefer, F.desc("_write")])
 
-    def _partition_folders(self, values: set[str | None] | None = None) -> list[str]:
+    def _listing(self, partitions: Partitions = None) -> dict[str, list[_Writes]]:
+        """The folder of each stored partition, with the writes that lie in it."""
         if not self.partition:
-            return [self.path]
-        if values is None:
-            return [f"{self.path}/{name}" for name in folders.subfolders(self.spark, self.path)]
-        names = {value if re.fullmatch(_FOLDER_NAME, value or "") else _NULL_FOLDER for value in values}
-        return [f"{self.path}/{self.partition}={name}" for name in sorted(names)]
-
-    def _writes_in(self, folder: str) -> list[_Writes]:
-        spans = (name.removeprefix("writes=").split("-") for name in folders.subfolders(self.spark, folder))
-        return [_Writes(int(after), int(upto)) for after, upto in spans]
+            patterns = ["writes=*"]
+        else:
+            names = {"*"} if partitions is None else set(map(_folder_name, partitions))
+            patterns = [f"{self.partition}={name}/writes=*" for name in names]
+        listing = defaultdict(list)
+        for found in folders.find(self.spark, self.path, *patterns):
+            folder, _, span = f"{self.path}/{found}".rpartition("/writes=")
+            listing[folder].append(_Writes(*map(int, span.split("-"))))
+        return listing
 
     def _compact_if_due(self, number: int) -> None:
         """Every 16th write merges the last 16, every 256th the last 256, and so on.
@@ -216,12 +223,12 @@ class KeyedTable:
         for path in self._made_here.intersection(self.superseded_folders()):
             folders.remove_own(self.spark, path)
             self._made_here.remove(path)
-        self._merge(self._partition_folders(), _Writes(number - span, number))
+        self._merge(None, _Writes(number - span, number))
 
-    def _merge(self, partition_folders: Iterable[str], into: _Writes) -> None:
+    def _merge(self, partitions: Partitions, into: _Writes) -> None:
         paths = []
-        for folder in partition_folders:
-            covered = [writes for writes in _current(self._writes_in(folder)) if writes.after >= into.after]
+        for folder, stored in self._listing(partitions).items():
+            covered = [writes for writes in _current(stored) if writes.after >= into.after]
             if len(covered) > 1:
                 paths += [f"{folder}/writes={writes}" for writes in covered]
         if paths:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.records import bind_json
+from tillstream.operators.records import bind_json, conform
 from tillstream.schemas import LONG, MESSAGE, PAGE_VIEW, record
 from tillstream.sources import folders, kafka
 
@@ -13,6 +13,7 @@ Source = str | DataFrame
 # A backlog of files is worked off in batches of at most this size.
 MAX_BATCH_BYTES = 64 * 2**30
 _PARTITION_BITS = 16
+_VIEW_OF_MESSAGE = record(PAGE_VIEW, partition_id=LONG, msg_offset=LONG)
 
 
 def open_stream(
@@ -55,10 +56,15 @@ def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
 
 
 def open_page_views(spark: SparkSession, source: Source, in_order: bool = False) -> DataFrame:
-    """A stream of page views. Those without a ``log_id`` are numbered by their message's offset and partition."""
+    """A stream of page views, from a table of them or from the log splitter's output."""
     if isinstance(source, DataFrame):
         return source
-    views = open_stream(spark, source, record(PAGE_VIEW, partition_id=LONG, msg_offset=LONG), in_order)
+    return as_page_views(open_stream(spark, source, _VIEW_OF_MESSAGE, in_order))
+
+
+def as_page_views(rows: DataFrame) -> DataFrame:
+    """Rows as page views. Those without a ``log_id`` are numbered by their message's offset and partition."""
+    views = conform(rows, _VIEW_OF_MESSAGE)
     position = F.shiftleft("msg_offset", _PARTITION_BITS).bitwiseXOR(F.col("partition_id"))
     identified = views.withColumn("log_id", F.coalesce("log_id", position))
     return identified.fillna(0, ["ts", "during_time"]).select(*PAGE_VIEW.names)

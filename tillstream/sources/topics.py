@@ -12,8 +12,11 @@ from tillstream.operators.sequences import Sequences
 from tillstream.schemas import LONG, MESSAGE, TEXT, record
 from tillstream.sources import kafka
 from tillstream.sources.append_table import AppendTable
+from tillstream.sources.keyed_table import KeyedTable
 
-_STORED = record(MESSAGE, topic=TEXT, partition=LONG, msg_key=TEXT, sequence=LONG)
+_PARTITION = record(topic=TEXT, partition=LONG)
+_STORED = record(MESSAGE, _PARTITION, msg_key=TEXT, sequence=LONG)
+_END = record(_PARTITION, last_offset=LONG)
 
 
 class Topics(Protocol):
@@ -42,7 +45,8 @@ class FolderTopics:
         if partitions < 1:
             raise ValueError(f"a topic needs at least one partition, got {partitions}")
         self.partitions = partitions
-        self._table = AppendTable(spark, root, _STORED, ("topic", "partition")).create()
+        self._table = AppendTable(spark, root, _STORED, tuple(_PARTITION.names)).create()
+        self._ends = KeyedTable(spark, f"{root}/_ends", _END, _PARTITION.names, prefer=[F.desc("last_offset")]).create()
 
     def location(self, topic: str) -> str:
         """The source location of one topic."""
@@ -58,22 +62,24 @@ class FolderTopics:
 
         Equal keys always share a partition, in ``sequence`` order; messages without a key are
         spread evenly. However few partitions a topic has, many tasks number and write each one.
+        A batch that failed must be published again before the next.
         """
         scatter = F.when(F.col("msg_key").isNull(), F.xxhash64("sequence")).otherwise(F.xxhash64("msg_key"))
         placed = messages.withColumn("partition", F.pmod(scatter, self.partitions))
-        where = ["topic", "partition"]
+        where = _PARTITION.names
         counted = Sequences.of(placed, where, ["sequence"]).scan(totals={"nth": F.lit(1)}).rows
-        ends = self._table.read().groupBy(*where).agg(F.max("msg_offset").alias("last_offset"))
         positions = {
             "partition_id": F.col("partition"),
             "msg_offset": F.coalesce("last_offset", F.lit(-1)) + F.col("nth"),
             "arrived_at": F.current_timestamp(),
         }
-        self._table.append(lookup(counted, ends, where).withColumns(positions), batch)
+        self._table.append(lookup(counted, self._ends.read(), where).withColumns(positions), batch)
+        stored = self._table.read_batch(batch)
+        self._ends.upsert(stored.groupBy(*where).agg(F.max("msg_offset").alias("last_offset")))
 
 
 def open_topics(spark: SparkSession, location: str, partitions: int = 4) -> Topics:
     """The topics at ``kafka://host:port`` or in a folder."""
     if location.startswith(kafka.SCHEME):
-        return kafka.KafkaTopics(location.removeprefix(kafka.SCHEME).rstrip("/"))
+        return kafka.KafkaTopics(location)
     return FolderTopics(spark, location, partitions)

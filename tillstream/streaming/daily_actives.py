@@ -1,20 +1,18 @@
-"""The jobs that count each device once per day."""
+"""The job that keeps the daily-active table current."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.calendar import SHOP_ZONE, day_or_today, local_day
+from tillstream.functions.calendar import SHOP_ZONE, day_or_today
 from tillstream.plans import activity
-from tillstream.plans.activity import DEVICE_DAY
 from tillstream.schemas import LONG, PAGE_VIEW, TEXT, record
-from tillstream.session import cached, concurrently
+from tillstream.session import cached, computed, concurrently
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.streams import Source, open_page_views
-from tillstream.streaming.runner import LIVE, Trigger, start_job, start_stateful_job
-from tillstream.streaming.state import first_seen, timely_views
+from tillstream.streaming.runner import LIVE, Trigger, start_job
 from tillstream.warehouse.tables import daily_active_table, read_dimensions
 
 
@@ -50,8 +48,9 @@ def start_daily_actives(
 
     def merge(views: DataFrame, batch: str) -> None:
         with (
+            cached(views),
             cached(activity.first_visits(views, zone)) as visits,
-            cached(activity.new_or_earlier(visits, table.matching(visits))) as winners,
+            computed(activity.new_or_earlier(visits, table.matching(visits))) as winners,
         ):
             # Counts are saved before the table changes, so a replayed batch reports the same.
             concurrently(
@@ -59,33 +58,20 @@ def start_daily_actives(
                 lambda: counts.append(_stage_counts(views, winners.where("unseen"), zone), batch),
                 lambda: set_aside.append(views.where(F.col("mid").isNull()), batch),
             )
-            current = read_dimensions(spark, dimensions)
+            current = read_dimensions(spark, dimensions, needed_by=winners)
             table.upsert(activity.daily_active_rows(winners, current, day_or_today(as_of, zone)))
 
-    return start_job("daily-actives", open_page_views(spark, source), merge, progress, trigger)
+    return start_job("daily-actives", _slimmed(open_page_views(spark, source)), merge, progress, trigger)
+
+
+def _slimmed(views: DataFrame) -> DataFrame:
+    """Blank out the details of views that are only counted, so that a batch is cheap to cache."""
+    is_stored = activity.starts_visit() | F.col("mid").isNull()
+    details = views.drop("mid", "last_page_id", "ts").columns
+    return views.withColumns({name: F.when(is_stored, F.col(name)) for name in details})
 
 
 def _stage_counts(views: DataFrame, new_devices: DataFrame, zone: str) -> DataFrame:
     stages = activity.arrival_counts(views, zone).withColumn("devices", F.lit(0))
     both = stages.unionByName(new_devices.select("dt", F.lit(1).alias("devices")), allowMissingColumns=True)
     return both.groupBy("dt").agg(*(F.sum(name).alias(name) for name in ("received", "entries", "devices")))
-
-
-def first_sightings(spark: SparkSession, target: str) -> AppendTable:
-    """The output of :func:`start_first_sightings`."""
-    return AppendTable(spark, f"{target}/first_sightings", record(dt=TEXT, mid=TEXT, log_id=LONG))
-
-
-def start_first_sightings(
-    spark: SparkSession, source: Source, target: str, progress: str, zone: str = SHOP_ZONE, trigger: Trigger = LIVE
-) -> StreamingQuery:
-    """Append each device once per day, when it is first seen, and never rewrite it.
-
-    Seen devices are kept in expiring state instead of being looked up in the output, which suits
-    very large days. The price is that views whose clock is over a day off are left out.
-    """
-    output = first_sightings(spark, target).create()
-    entries = timely_views(activity.entry_views(open_page_views(spark, source, in_order=True)))
-    dated = entries.withColumn("dt", local_day(F.col("ts"), zone))
-    sightings = first_seen(dated, timedelta(days=1), zone, DEVICE_DAY, F.min("log_id").alias("log_id"))
-    return start_stateful_job("first-sightings", sightings, output.append, progress, trigger, mode="update")

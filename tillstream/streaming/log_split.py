@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.plans import logs
 from tillstream.schemas import MESSAGE, MESSAGE_POSITION
-from tillstream.session import cached, concurrently
+from tillstream.session import computed, concurrently
 from tillstream.sources.streams import Source, open_stream
 from tillstream.sources.topics import Topics, outgoing
 from tillstream.streaming.runner import LIVE, Trigger, start_job
@@ -49,7 +49,7 @@ def start_log_split(
         def write(rows_of: Callable[[DataFrame], DataFrame]) -> None:
             outputs[rows_of].append(rows_of(parsed), batch)
 
-        with cached(parsed):
+        with computed(parsed):
             concurrently(spark, *(partial(write, rows_of) for rows_of in outputs))
             if topics:
                 topics.publish(log_messages(parsed), batch)

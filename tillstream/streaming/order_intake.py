@@ -9,43 +9,20 @@ from pyspark.sql.types import StructType
 
 from tillstream.functions.calendar import day_or_today
 from tillstream.functions.payloads import as_integer
-from tillstream.operators.joins import in_key_range
 from tillstream.operators.ranking import first_per_key
 from tillstream.operators.records import bind_json
-from tillstream.plans.changes import ROUTED
-from tillstream.plans.dimensions import ATTRIBUTES, enrich_as_arrived, wanted_entries
-from tillstream.schemas import (
-    ARRIVED_HEADER,
-    ARRIVED_LINE,
-    LONG,
-    MESSAGE_ORDER,
-    ORDER_HEADER,
-    ORDER_LINE,
-    TEXT,
-    record,
-    without,
-)
-from tillstream.session import cached, concurrently
-from tillstream.sources.append_table import AppendTable
-from tillstream.sources.keyed_table import KeyedTable
+from tillstream.plans.dimensions import enrich_as_arrived, wanted_entries
+from tillstream.schemas import LONG, MESSAGE_ORDER, ORDER_HEADER, ORDER_LINE, TEXT, record
+from tillstream.session import cached, computed, concurrently
 from tillstream.sources.streams import open_stream
 from tillstream.streaming.order_join import SPREAD, start_pairing
 from tillstream.streaming.runner import LIVE, Trigger, start_job
-from tillstream.warehouse.tables import ChangeTables
+from tillstream.streaming.spread import Spread
+from tillstream.warehouse.ledgers import SeenIds
+from tillstream.warehouse.tables import ChangeTables, IntakeTables
 
 _INSERTS = ("DWD_ORDER_INFO_I", "DWD_ORDER_DETAIL_I")
-_FACT = without(ROUTED, "target")
-_TAKEN = record(id=LONG, table_name=TEXT)
-
-
-class IntakeTables:
-    """The outputs of the order intake, and its record of the ids that it has passed on."""
-
-    def __init__(self, spark: SparkSession, target: str):
-        self.headers = AppendTable(spark, f"{target}/order_headers", record(ARRIVED_HEADER, ATTRIBUTES)).create()
-        self.lines = AppendTable(spark, f"{target}/order_lines", ARRIVED_LINE).create()
-        self.without_id = AppendTable(spark, f"{target}/facts_without_id", _FACT).create()
-        self.taken = KeyedTable(spark, f"{target}/orders_taken", _TAKEN, _TAKEN.names).create()
+_ROW_KEY = record(id=LONG, table_name=TEXT)
 
 
 def start_order_intake(
@@ -63,6 +40,9 @@ def start_order_intake(
     dimension history, so it does not matter how far this job lags behind the router.
     """
     router, tables = ChangeTables(spark, routed), IntakeTables(spark, target)
+    for table in (tables.headers, tables.lines, tables.without_id):
+        table.create()
+    taken = SeenIds(spark, f"{target}/orders_taken", _ROW_KEY)
 
     def pass_on_headers(fresh: DataFrame, batch: str) -> None:
         with cached(_decoded(fresh, "order_info", ORDER_HEADER)) as headers:
@@ -70,34 +50,30 @@ def start_order_intake(
             tables.headers.append(enrich_as_arrived(headers, history, day_or_today(as_of)), batch)
 
     def take(facts: DataFrame, batch: str) -> None:
-        with cached(_not_yet_taken(facts.where(F.col("id").isNotNull()), tables.taken)) as fresh:
+        firsts = first_per_key(facts.where(F.col("id").isNotNull()), _ROW_KEY.names, MESSAGE_ORDER)
+        with cached(firsts), computed(taken.unseen(firsts)) as fresh:
             concurrently(
                 spark,
                 lambda: pass_on_headers(fresh, batch),
                 lambda: tables.lines.append(_decoded(fresh, "order_detail", ORDER_LINE), batch),
                 lambda: tables.without_id.append(facts.where(F.col("id").isNull()), batch),
             )
-            # Only now, or a replay after a failure above would take the rows for repeats.
-            tables.taken.upsert(fresh)
+            taken.add(fresh)
 
-    inserts = open_stream(spark, router.fact_source(*_INSERTS), _FACT, in_order=True)
+    inserts = open_stream(spark, router.fact_source(*_INSERTS), tables.without_id.schema, in_order=True)
     return start_job("order-intake", inserts.withColumn("id", as_integer(F.col("row_id"))), take, progress, trigger)
 
 
-def _not_yet_taken(facts: DataFrame, taken: KeyedTable) -> DataFrame:
-    known = in_key_range(taken.read(), facts, "id")
-    return first_per_key(facts, _TAKEN.names, MESSAGE_ORDER).join(known, _TAKEN.names, "left_anti")
-
-
 def _decoded(facts: DataFrame, table_name: str, schema: StructType) -> DataFrame:
     return bind_json(facts.where(F.col("table_name") == table_name), "data", schema, MESSAGE_ORDER)
 
 
 def start_intake_join(
-    spark: SparkSession, intake: str, target: str, progress: str, spread: int = SPREAD, trigger: Trigger = LIVE
+    spark: SparkSession, intake: str, target: str, progress: str, spread: Spread = SPREAD, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Keep the wide order table current from the headers and lines under the intake's target."""
     tables = IntakeTables(spark, intake)
-    headers = open_stream(spark, tables.headers.path, tables.headers.schema, in_order=True)
-    lines = open_stream(spark, tables.lines.path, tables.lines.schema, in_order=True)
+    headers, lines = (
+        open_stream(spark, table.create().path, table.schema, in_order=True) for table in (tables.headers, tables.lines)
+    )
     return start_pairing(headers, lines, lambda enriched: enriched, target, progress, spread, trigger)

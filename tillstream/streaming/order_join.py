@@ -3,35 +3,33 @@
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.calendar import day_or_today
-from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import first_per_key
 from tillstream.plans import orders
-from tillstream.schemas import ARRIVED_HEADER, ARRIVED_LINE, LONG, TEXT, record
-from tillstream.sources.append_table import AppendTable
+from tillstream.schemas import ARRIVED_HEADER, ARRIVED_LINE
 from tillstream.sources.streams import Source, open_stream
 from tillstream.streaming.runner import LIVE, Trigger, start_stateful_job
+from tillstream.streaming.spread import Spread
 from tillstream.streaming.state import DISORDER, EndOfInput, interval
 from tillstream.warehouse.tables import read_dimensions, wide_order_table
 
 # How long a header or a line waits for its partner.
 PATIENCE = timedelta(hours=24)
-# Over how many state partitions the lines of one order are spread. Fixed for the life of a job.
-SPREAD = 4
+# A live job cannot know which order will be huge, so it spreads the lines of each.
+SPREAD = Spread(4)
 
 
 def pair_streams(
-    headers: DataFrame, lines: DataFrame, how: str = "inner", spread: int = SPREAD, end: EndOfInput | None = None
+    headers: DataFrame, lines: DataFrame, spread: Spread, how: str = "inner", end: EndOfInput | None = None
 ) -> DataFrame:
     """Join each line to its header if they arrive within ``PATIENCE``.
 
-    Spark cannot split a hot key of a stream join by itself, so the join is salted: a line goes to
-    one of ``spread`` slots, and a header waits in all of them. Copies of a header are dropped first,
-    as each would pair with all its lines; a copy of a line only gives one pair again.
+    A line goes to one of its order's slots, and the header waits in all of them. Copies of a header
+    are dropped first, as each would pair with all its lines; a copy of a line only gives one pair again.
     """
 
     def watermarked(rows: DataFrame, arrival: str) -> DataFrame:
@@ -47,9 +45,9 @@ def pair_streams(
         F.col("line_slot") == F.col("header_slot"),
         F.col("line_at").between(F.col("header_at") - patience, F.col("header_at") + patience),
     ]
-    return waiting_lines.withColumn("line_slot", F.pmod(F.hash("detail_id"), spread)).join(
-        waiting_headers.withColumn("header_slot", F.explode(F.sequence(F.lit(0), F.lit(spread - 1)))), partners, how
-    )
+    slotted_lines = waiting_lines.withColumn("line_slot", spread.one_slot(F.col("order_id"), F.col("detail_id")))
+    slotted_headers = waiting_headers.withColumn("header_slot", spread.every_slot(F.col("header_id")))
+    return slotted_lines.join(slotted_headers, partners, how)
 
 
 def start_wide_orders(
@@ -60,13 +58,13 @@ def start_wide_orders(
     progress: str,
     dimensions: str | None = None,
     as_of: str | date | None = None,
-    spread: int = SPREAD,
+    spread: Spread = SPREAD,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Keep the wide order table current, with users and provinces as they stand when a pair is made."""
 
     def enrich(pairs: DataFrame) -> DataFrame:
-        return read_dimensions(spark, dimensions).enrich(pairs, day_or_today(as_of))
+        return read_dimensions(spark, dimensions, needed_by=pairs).enrich(pairs, day_or_today(as_of))
 
     streams = open_stream(spark, headers, ARRIVED_HEADER, True), open_stream(spark, lines, ARRIVED_LINE, True)
     return start_pairing(*streams, enrich, target, progress, spread, trigger)
@@ -78,70 +76,15 @@ def start_pairing(
     enrich: Callable[[DataFrame], DataFrame],
     target: str,
     progress: str,
-    spread: int,
+    spread: Spread,
     trigger: Trigger,
 ) -> StreamingQuery:
     """Upsert each batch's pairs into the wide order table, once ``enrich`` has added the attributes."""
-    table = wide_order_table(headers.sparkSession, target).create()
+    spark = headers.sparkSession
+    table = wide_order_table(spark, target).create()
 
     def store(pairs: DataFrame, _: str) -> None:
-        table.upsert(orders.wide_rows(enrich(first_per_key(pairs, ["detail_id"], ["header_at", "line_at"]))))
+        table.upsert(orders.wide_rows(first_per_key(enrich(pairs), ["detail_id"], ["header_at", "line_at"])))
 
-    pairs = pair_streams(orders.header_side(headers), orders.line_side(lines), spread=spread)
+    pairs = pair_streams(orders.header_side(headers), orders.line_side(lines), spread.pinned(spark, progress))
     return start_stateful_job("wide-orders", pairs, store, progress, trigger)
-
-
-def start_join_expiry(
-    spark: SparkSession,
-    headers: Source,
-    lines: Source,
-    target: str,
-    progress: str,
-    spread: int = SPREAD,
-    trigger: Trigger = LIVE,
-) -> StreamingQuery:
-    """Record the headers and lines whose wait ran out; :func:`unpaired_rows` reports them.
-
-    Announce the :class:`EndOfInput` of ``progress`` to run out the waits that are still open.
-    """
-    outcomes = _join_outcomes(spark, target).create()
-
-    def note(joined: DataFrame, batch: str) -> None:
-        has_header, has_line = F.col("header_id").isNotNull(), F.col("detail_id").isNotNull()
-        # All slots of a header expire in the same batch; it is unpaired only if all stayed empty.
-        empty_slots = joined.where(~has_line).groupBy("header_id", "header_at").count()
-        rows = (
-            _outcome(empty_slots.where(F.col("count") == spread), "header", F.col("header_id"), "header_id")
-            .union(_outcome(joined.where(~has_header), "line", F.col("detail_id"), "order_id"))
-            .union(_outcome(joined.where(has_header & has_line), "paired", F.col("order_id"), "order_id").distinct())
-        )
-        outcomes.append(rows, batch)
-
-    joined = pair_streams(
-        open_stream(spark, headers, ARRIVED_HEADER, True).select(F.col("id").alias("order_id"), "arrived_at"),
-        orders.line_side(open_stream(spark, lines, ARRIVED_LINE, True)).select("detail_id", "order_id", "arrived_at"),
-        "full_outer",
-        spread,
-        EndOfInput(spark, progress),
-    )
-    return start_stateful_job("join-expiry", joined, note, progress, trigger)
-
-
-def unpaired_rows(spark: SparkSession, target: str) -> DataFrame:
-    """The rows that found no partner: ``expired`` if one was seen at any other time, else ``missing``."""
-    outcomes = _join_outcomes(spark, target).read()
-    side = F.col("side")
-    seen = outcomes.groupBy("order_id").agg(
-        F.bool_or(side != "line").alias("header_seen"), F.bool_or(side != "header").alias("line_seen")
-    )
-    partner_seen = F.when(side == "line", F.col("header_seen")).otherwise(F.col("line_seen"))
-    unpaired = lookup(outcomes.where(side != "paired").distinct(), seen, "order_id")
-    return unpaired.select(*outcomes.columns, F.when(partner_seen, "expired").otherwise("missing").alias("reason"))
-
-
-def _join_outcomes(spark: SparkSession, target: str) -> AppendTable:
-    return AppendTable(spark, f"{target}/join_outcomes", record(side=TEXT, id=LONG, order_id=LONG))
-
-
-def _outcome(rows: DataFrame, side: str, row_id: Column, order_id: str) -> DataFrame:
-    return rows.select(F.lit(side).alias("side"), row_id.alias("id"), F.col(order_id).alias("order_id"))

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillstream.operators.ranking import first_per_key
 from tillstream.plans import changes
 from tillstream.schemas import MESSAGE
-from tillstream.session import cached, concurrently
+from tillstream.session import computed, concurrently
 from tillstream.sources.streams import Source, open_stream
 from tillstream.sources.topics import Topics, outgoing
 from tillstream.streaming.runner import LIVE, Trigger, start_job
@@ -35,7 +35,7 @@ def start_router(
     lists = RoutingLists(spark, rules)
 
     def route(parsed: DataFrame, batch: str) -> None:
-        with cached(changes.with_routes(parsed, lists.read())) as routed:
+        with computed(changes.with_routes(parsed, lists.read())) as routed:
             entries, facts = changes.dimension_changes(routed), changes.facts(routed)
             concurrently(
                 spark,

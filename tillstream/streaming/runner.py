@@ -12,15 +12,23 @@ from tillstream.sources import folders
 Trigger = Mapping[str, object]
 BatchHandler = Callable[[DataFrame, str], None]
 
-LIVE: Trigger = {"processingTime": "5 seconds"}
+
+def every(seconds: float) -> Trigger:
+    """A trigger that starts a batch at this interval, or as soon as the one before has ended."""
+    return {"processingTime": f"{round(seconds * 1000)} milliseconds"}
+
+
+BATCH_SECONDS = 5
+LIVE = every(BATCH_SECONDS)
 CATCH_UP: Trigger = {"availableNow": True}
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 
 # Defaults for what the session leaves unset. State is kept off the heap, a batch uploads only what
-# it changed, a write does not first look whether its key is new, and a small cached batch is not
-# spread over many tiny partitions.
+# it changed, and a write does not first look whether its key is new. A cached batch lives for
+# seconds, so it is neither compressed nor spread over many tiny partitions.
 _DEFAULTS = {
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",

@@ -1,11 +1,12 @@
 """The layout of the warehouse: what each job stores under its target, and by which key."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.plans import changes, logs
 from tillstream.plans.activity import DAILY_ACTIVE, DEVICE_DAY, VIEW_ORDER
 from tillstream.plans.dimensions import (
+    ATTRIBUTES,
     PROVINCE_FIELDS,
     PROVINCE_TABLE,
     USER_FIELDS,
@@ -14,7 +15,7 @@ from tillstream.plans.dimensions import (
     entries_as_rows,
 )
 from tillstream.plans.orders import WIDE_ORDER
-from tillstream.schemas import MESSAGE_ORDER, SET_ASIDE
+from tillstream.schemas import ARRIVED_HEADER, ARRIVED_LINE, MESSAGE_ORDER, SET_ASIDE, record, without
 from tillstream.sources import folders
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.keyed_table import KeyedTable
@@ -61,18 +62,33 @@ class ChangeTables:
         return f"{self.facts.path}/target={{{','.join(targets)}}}"
 
 
-def read_dimensions(spark: SparkSession, location: str | None) -> Dimensions:
+class IntakeTables:
+    """The outputs of the order intake."""
+
+    def __init__(self, spark: SparkSession, target: str):
+        self.headers = AppendTable(spark, f"{target}/order_headers", record(ARRIVED_HEADER, ATTRIBUTES))
+        self.lines = AppendTable(spark, f"{target}/order_lines", ARRIVED_LINE)
+        self.without_id = AppendTable(spark, f"{target}/facts_without_id", without(changes.ROUTED, "target"))
+
+
+def read_dimensions(spark: SparkSession, location: str | None, needed_by: DataFrame | None = None) -> Dimensions:
     """Users and provinces as they stand now.
 
-    ``location`` is a folder with snapshots of the two tables, or the target of a change router.
-    Without one, facts get null attributes.
+    Args:
+        location: a folder with snapshots of the two tables, or the target of a change router.
+            Without one, facts get null attributes.
+        needed_by: a cached micro-batch. Users that it does not name are dropped as they are
+            scanned, so that a small batch neither shuffles nor decodes all users.
     """
     if location is None:
         return Dimensions()
+    ids = None if needed_by is None else needed_by.select(F.col("user_id").cast("string").alias("row_id"))
     if folders.exists(spark, table_path(location, USER_TABLE)):
-        return Dimensions(*read_tables(spark, location, USER_TABLE, PROVINCE_TABLE))
-    store = ChangeTables(spark, location).dimensions
-    return Dimensions(
-        entries_as_rows(store.read([USER_TABLE.upper()]), USER_FIELDS),
-        entries_as_rows(store.read([PROVINCE_TABLE.upper()]), PROVINCE_FIELDS),
-    )
+        users, provinces = read_tables(spark, location, USER_TABLE, PROVINCE_TABLE)
+        if ids is not None:
+            users = users.join(ids.distinct(), F.col("id").cast("string") == F.col("row_id"), "left_semi")
+        return Dimensions(users, provinces)
+    store, user_partition = ChangeTables(spark, location).dimensions, [USER_TABLE.upper()]
+    users = store.read(user_partition) if ids is None else store.matching(ids, ["row_id"], user_partition)
+    provinces = store.read([PROVINCE_TABLE.upper()])
+    return Dimensions(entries_as_rows(users, USER_FIELDS), entries_as_rows(provinces, PROVINCE_FIELDS))
