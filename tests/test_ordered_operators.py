@@ -49,6 +49,23 @@ def test_a_key_with_a_third_of_the_rows_is_cut_even_if_they_share_one_time(spark
     assert cold_pieces == 5000
 
 
+@pytest.mark.parametrize("hot_key", [False, True])
+def test_a_few_copies_are_dropped_without_a_shuffle_of_their_own(spark, hot_key):
+    given = spark.range(300_000).select((F.col("id") % 290_000).alias("ts"))
+    keyed = given.withColumn("key", F.when(F.lit(hot_key) & (F.col("ts") % 3 == 0), -1).otherwise(F.col("ts") % 5000))
+    scanned = Sequences.of(materialize(keyed), ["key"], ["ts"], copies=True).scan(totals={"nth": F.lit(1)}).rows
+    assert scanned.count() == 290_000
+    assert plan_of(scanned).split("BroadcastExchange")[0].count("Exchange") == 1
+
+
+def test_a_flood_of_copies_is_merged_before_any_shuffle(spark):
+    ts = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
+    pieces = Sequences.of(spark.range(300_000).select(ts.alias("key"), ts.alias("ts")), ["key"], ["ts"], True).pieces
+    plan = plan_of(pieces)
+    assert "HashAggregate" in plan[plan.rindex("Exchange") :]
+    assert pieces.count() == 200_001
+
+
 @pytest.mark.usefixtures("tiny_pieces")
 def test_as_of_join_matches_brute_force(spark):
     chance = random.Random(2)

@@ -74,8 +74,7 @@ def as_of_join(
     marks = _with_keys(events, key).select(*key, *time, F.struct(*carried).alias("_event"))
     # Events have a null tie-break, which sorts them before the probes of the same moment.
     timeline = probes.withColumn("_probe", F.xxhash64(*probes.columns)).unionByName(marks, allowMissingColumns=True)
-    in_order = Sequences.of(timeline.distinct() if copies else timeline, key, [*time, "_probe"], sample_from=timeline)
-    scanned = in_order.scan(latest={name: F.col("_event")}).rows
+    scanned = Sequences.of(timeline, key, [*time, "_probe"], copies).scan(latest={name: F.col("_event")}).rows
     return scanned.where(F.col("_probe").isNotNull()).select(*probes.columns, name)
 
 

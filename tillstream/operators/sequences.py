@@ -30,13 +30,23 @@ class Sequences:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: Sequence[str], order: Sequence[str], sample_from: DataFrame | None = None
+        cls,
+        rows: DataFrame,
+        key: Sequence[str],
+        order: Sequence[str],
+        copies: bool = False,
+        sample_from: DataFrame | None = None,
     ) -> "Sequences":
         """Cut the hot keys of ``rows`` into pieces; an empty ``key`` makes all rows one hot key.
 
         A key is hot if it has over a quarter of a task's share of the rows, and at least
-        ``MIN_PIECE_ROWS``. ``sample_from`` can name a cheaper frame with the same spread of keys,
-        such as ``rows`` before deduplication. Only its key and order columns are read.
+        ``MIN_PIECE_ROWS``.
+
+        Args:
+            copies: rows may be repeated whole, and each counts once. Copies are dropped after the
+                shuffle that the scan needs anyway, unless one row has enough to fill a piece.
+            sample_from: a cheaper frame with the same spread of keys. Only its key and order
+                columns are read.
         """
         key_hash = _key_hash(key)
         point = F.struct(key_hash.alias("_hash"), *order)
@@ -48,7 +58,11 @@ class Sequences:
             kind = ArrayType(points.schema["point"].dataType)
             bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(text for _, text in cuts)}]"), kind))
             piece = F.when(key_hash.isin(*hot_hashes), _bisect(bounds, len(cuts), point)).otherwise(0)
-        return cls(rows.withColumn("_piece", piece), tuple(key), tuple(order), hot_hashes)
+        pieces = rows.withColumn("_piece", piece)
+        flooded = len(set(cuts)) < len(cuts)
+        if copies and key and not flooded:
+            pieces = pieces.repartition(*key, "_piece") if cuts else pieces.repartition(*key)
+        return cls(pieces.distinct() if copies else pieces, tuple(key), tuple(order), hot_hashes)
 
     @property
     def rows(self) -> DataFrame:

@@ -56,7 +56,7 @@ def browsing_rank(views: DataFrame, iterations: int = 20, max_gap_ms: int = 30 *
     """PageRank of articles, along the moves of a device from one product page to the next."""
     opened = views.where((F.col("page_id") == PRODUCT_PAGE) & F.col("mid").isNotNull() & F.col("page_item").isNotNull())
     opened = opened.select("mid", *VIEW_ORDER, F.col("page_item").alias("target"))
-    in_order = Sequences.of(opened.distinct(), ["mid"], VIEW_ORDER, sample_from=opened)
+    in_order = Sequences.of(opened, ["mid"], VIEW_ORDER, copies=True)
     steps = in_order.scan(previous={"before": F.struct("target", "ts")}).rows
     is_move = (F.col("before.target") != F.col("target")) & (F.try_subtract("ts", "before.ts") <= max_gap_ms)
     source = F.when(is_move, F.col("before.target")).alias("source")

@@ -26,8 +26,8 @@ def _timelines(views: DataFrame, columns: Sequence[str], since_ms: int | None) -
         recent = located.where(F.col("ts") >= since_ms)
         earlier = located.where(F.col("ts") < since_ms)
         stand_ins = earlier.select("mid", F.lit(since_ms - 1).alias("ts"), F.lit(True).alias("is_entry"))
-        rows = recent.unionByName(stand_ins, allowMissingColumns=True)
-    return Sequences.of(rows.distinct(), ["mid"], VIEW_ORDER, sample_from=recent)
+        rows = recent.unionByName(stand_ins.distinct(), allowMissingColumns=True)
+    return Sequences.of(rows, ["mid"], VIEW_ORDER, copies=True, sample_from=recent)
 
 
 def summarize_visits(
