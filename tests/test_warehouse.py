@@ -2,11 +2,13 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tests.support import change, data_files, frame, plan_of, rows, view
+from tests.support import Inbox, change, data_files, frame, plan_of, rows, view
 from tillstream import cli
-from tillstream.commands import COMMANDS
+from tillstream.commands.registry import COMMANDS
 from tillstream.plans.dimensions import Dimensions
+from tillstream.plans.documents import request_schema
 from tillstream.plans.ranges import Ranges
 from tillstream.queries import documents, trade, traffic
 from tillstream.schemas import FILM, FILM_REQUEST, MESSAGE, ORDER_HEADER, ORDER_LINE, PAGE_VIEW, USER
@@ -176,6 +178,34 @@ class TestCommandLine:
         cli.main(["query", "top_brands", *options], spark)
         assert rows(spark.read.parquet(f"{tmp_path}/out"), "days", "place") == [(7, 1), (7, 2), (30, 1), (30, 2)]
 
+    def test_options_can_come_from_a_file(self, spark, board, tmp_path, capsys):
+        settings = tmp_path / "sales.args"
+        settings.write_text(f'--target {board.target}  # the warehouse\n--day {DAY}\n--phrase "pro no20"\n')
+        cli.main(["ask", "sales", f"@{settings}", "--grouping", "gender"], spark)
+        printed = capsys.readouterr().out
+        assert "女" in printed and "男" not in printed
+
+    def test_a_collection_of_any_schema_is_changed_and_searched(self, spark, tmp_path, capsys):
+        book = "id string, title string, pages long"
+        books = Inbox(tmp_path / "books", StructType.fromDDL(book))
+        books.send(("a", "Deep Sea", 300), ("b", "draft", 200), ("c", "Sea Shanty", 20))
+        requests = Inbox(tmp_path / "requests", request_schema(books.schema))
+        requests.send((1, "post", None, "Sea Salt", 100), (2, "delete", "a"), (3, "update", "a"))
+
+        def run(command, *options):
+            cli.main(["documents", command, "--target", f"{tmp_path}/shelf", "--schema", book, *options], spark)
+            return capsys.readouterr().out
+
+        with pytest.raises(SystemExit, match="2"):
+            run("get", "--ids", "a")
+        run("load", "--documents", books.path)
+        for _ in range(2):
+            assert run("write", "--requests", requests.path, "--batch", "monday").count("not_found") == 1
+        assert run("replace", "--field", "title", "--term", "draft", "--value", "Open Sea") == "updated: 1\n"
+        assert "Open Sea" in run("get", "--ids", "a", "b")
+        found = run("search", "--field", "title", "--phrase", "sea", "--where", "pages >= 100", "--sort-by", "pages")
+        assert "total: 2" in found and found.index("Open <em>Sea</em>") < found.index("<em>Sea</em> Salt")
+
     def test_fixed_routing_lists_are_copied_before_they_are_edited(self, spark, small_shop, tmp_path, capsys):
         fixed = f"{small_shop.path}/route_rules.parquet"
         with pytest.raises(SystemExit, match="2"):

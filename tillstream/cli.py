@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillstream.commands import COMMANDS
+from tillstream.commands.registry import COMMANDS
 from tillstream.operators.search import Hits
 from tillstream.plans.ranges import Days
 from tillstream.session import build_session
@@ -24,12 +24,14 @@ _GROUPS = {
     "chain": "run all jobs from a raw topic to its serving table",
     "stream": "run one streaming job",
     "ask": "answer a dashboard request from the stored tables",
+    "documents": "change and search a document collection",
     "backfill": "rebuild a stored table from history",
     "admin": "look after routing lists, jobs and tables",
-    "query": "run a ready-made query on a folder of input tables",
+    "query": "run a ready-made query on a folder of input tables, or a report on a warehouse",
 }
 _STREAMING_GROUPS = ("chain", "stream")
 _OPTION_TYPES = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     datetime: {"type": datetime.fromisoformat},

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import text
-from tillstream.operators.ranking import descending
+from tillstream.operators.ranking import descending, page_of
 from tillstream.operators.records import evaluated_once
 
 # BM25's usual term saturation and length normalisation (Robertson and Zaragoza, 2009).
@@ -25,6 +25,42 @@ class Hits:
     total: int
 
 
+def search(
+    documents: DataFrame,
+    key: str,
+    column: str,
+    phrase: str,
+    match_all: bool = False,
+    where: Column | None = None,
+    sort_by: str | None = None,
+    skip: int = 0,
+    size: int = 10,
+) -> Hits:
+    """One page of the documents whose text ``column`` holds any token of a phrase, or all of them.
+
+    Each row gets its ``hit_rank``, the ``total`` of all hits, and the marked text as ``highlight``.
+
+    Args:
+        key: a unique column, which breaks ties.
+        where: a further condition, such as a range or an exact term; only such documents are searched.
+        sort_by: a numeric column, highest first and nulls last. Without one, hits get a
+            ``relevance`` and are sorted by that.
+    """
+    terms = text.query_terms(documents.sparkSession, phrase)
+    searched = documents if where is None else documents.where(where)
+    if sort_by is None:
+        hits, order = scored_hits(searched, column, terms, match_all), by_relevance(key)
+    else:
+        matches = _matches(searched, column, terms, match_all)
+        hits, order = Hits(matches, matches.count()), [*descending(F.col(sort_by)), F.col(key)]
+    added = {"highlight": text.highlight(F.col(column), terms), "total": F.lit(hits.total).cast("long")}
+    return Hits(page_of(hits.rows, order, skip, size).withColumns(added), hits.total)
+
+
+def _matches(documents: DataFrame, column: str, terms: Sequence[str], match_all: bool) -> DataFrame:
+    return documents.where((text.holds_all if match_all else text.holds_any)(F.col(column), terms))
+
+
 def scored_hits(documents: DataFrame, column: str, terms: Sequence[str], match_all: bool) -> Hits:
     """The documents that hold all or any of the terms, with their BM25 score as ``relevance``.
 
@@ -44,7 +80,7 @@ def scored_hits(documents: DataFrame, column: str, terms: Sequence[str], match_a
         occurrences = length - F.size(F.array_remove("_tokens", term))
         return rarity * (K1 + 1) * occurrences / (occurrences + K1 * (1 - B + B * length / (mean_length or 1.0)))
 
-    matches = documents.where((text.holds_all if match_all else text.holds_any)(F.col(column), terms))
+    matches = _matches(documents, column, terms, match_all)
     relevance = sum(map(weight, terms, holding), F.lit(0.0))
     scored = evaluated_once(matches, "_tokens", text.tokens(F.col(column))).withColumn("relevance", relevance)
     return Hits(scored.drop("_tokens"), total)

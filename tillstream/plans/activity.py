@@ -37,6 +37,9 @@ def entry_views(views: DataFrame) -> DataFrame:
 def on_days(views: DataFrame, first: date, last: date, zone: str = SHOP_ZONE) -> DataFrame:
     """The views from the start of ``first`` to the end of ``last``."""
     after_last = last + timedelta(days=1)
+    if "dt" in views.columns:
+        # This skips the folders of other days. The margin allows for views that were filed in another zone.
+        views = views.where(F.col("dt").between(str(first - timedelta(days=1)), str(after_last)))
     return views.where((F.col("ts") >= day_start_ms(first, zone)) & (F.col("ts") < day_start_ms(after_last, zone)))
 
 

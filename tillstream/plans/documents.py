@@ -7,11 +7,12 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from tillstream.functions import text
 from tillstream.operators.joins import as_of_join, lookup
 from tillstream.operators.ranking import descending, numbered, page_of
-from tillstream.operators.search import Hits, by_relevance, mean_per_term, scored_hits
+from tillstream.operators.search import Hits, by_relevance, mean_per_term, scored_hits, search
 from tillstream.schemas import LONG, TEXT, record
 from tillstream.session import materialize
 
@@ -19,6 +20,11 @@ KEYED_WRITES = ("put", "update", "delete")
 FAILURE = record(seq=LONG, op=TEXT, id=TEXT, reason=TEXT)
 
 
+def request_schema(document: StructType) -> StructType:
+    """The schema of the requests against documents of the given schema."""
+    return record(record(seq=LONG, op=TEXT), document, set_fields=ArrayType(TEXT))
+
+
 def net_effect(requests: DataFrame, stored: DataFrame) -> DataFrame:
     """What applying keyed writes one after another does to each id that they name.
 
@@ -77,10 +83,9 @@ def with_new_ids(requests: DataFrame, batch: str) -> DataFrame:
     return requests.withColumn("id", F.concat(F.lit(f"{batch}-"), F.col("seq").cast("string")))
 
 
-def fetch(requests: DataFrame, documents: DataFrame) -> DataFrame:
-    """Answer each request with the document of its ``id``, and whether one was ``found``."""
-    answered = lookup(requests.select("seq", "id"), documents.withColumn("found", F.lit(True)), "id")
-    return answered.fillna({"found": False}).select("seq", "id", "found", *documents.drop("id").columns)
+def fetch(wanted: DataFrame, documents: DataFrame) -> DataFrame:
+    """Add to each wanted row whether a document of its ``id`` was ``found``, and the document's fields."""
+    return lookup(wanted, documents.select(F.lit(True).alias("found"), "*"), "id").fillna({"found": False})
 
 
 def reassigned(
@@ -113,13 +118,9 @@ def reassigned(
 
 def search_films(films: DataFrame, phrase: str, min_score: float, skip: int, size: int) -> Hits:
     """One page of the films with at least that score and any word of the phrase, best score first."""
-    terms = text.query_terms(films.sparkSession, phrase)
-    is_hit = (F.col("score") >= min_score) & text.holds_any(F.col("name"), terms)
-    hits = films.where(is_hit).select("id", "name", "score")
-    page = page_of(hits, [*descending(F.col("score")), F.col("id")], skip, size)
-    total = hits.count()
-    marked = text.highlight(F.col("name"), terms).alias("highlight")
-    return Hits(page.select("hit_rank", "id", "name", "score", marked, F.lit(total).cast("long").alias("total")), total)
+    shown, well_rated = films.select("id", "name", "score"), F.col("score") >= min_score
+    page = search(shown, "id", "name", phrase, where=well_rated, sort_by="score", skip=skip, size=size)
+    return Hits(page.rows.select("hit_rank", *shown.columns, "highlight", "total"), page.total)
 
 
 def rank_films(films: DataFrame, phrase: str) -> DataFrame:

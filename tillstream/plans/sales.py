@@ -9,9 +9,9 @@ from tillstream.functions import labels, text
 from tillstream.functions.money import cents, from_cents, money_sum
 from tillstream.operators.containment import containment_join
 from tillstream.operators.joins import lookup
-from tillstream.operators.ranking import descending, numbered, page_of, top_per_key
+from tillstream.operators.ranking import descending, numbered, top_per_key
 from tillstream.operators.records import values_frame
-from tillstream.operators.search import Hits, by_relevance, scored_hits
+from tillstream.operators.search import Hits, search
 from tillstream.operators.segmentation import segment
 from tillstream.session import materialize
 
@@ -80,12 +80,10 @@ def detail_page(wide: DataFrame, phrase: str, page_no: int = 1, page_size: int =
     """One page of the matching lines, most relevant first and highlighted."""
     if page_no < 1 or page_size < 1:
         raise ValueError(f"page number and size start at 1, got page {page_no} of size {page_size}")
-    terms = text.query_terms(wide.sparkSession, phrase)
-    hits = scored_hits(wide.select("detail_id", *DETAIL_COLUMNS), "sku_name", terms, match_all=True)
-    page = page_of(hits.rows, by_relevance("detail_id"), (page_no - 1) * page_size, page_size)
-    marked = text.highlight(F.col("sku_name"), terms)
-    shown = page.withColumns({"sku_name": marked, "total": F.lit(hits.total).cast("long")})
-    return Hits(shown.select("hit_rank", "detail_id", "total", "relevance", *DETAIL_COLUMNS), hits.total)
+    lines, skip = wide.select("detail_id", *DETAIL_COLUMNS), (page_no - 1) * page_size
+    page = search(lines, "detail_id", "sku_name", phrase, match_all=True, skip=skip, size=page_size)
+    shown = page.rows.withColumn("sku_name", F.col("highlight"))
+    return Hits(shown.select("hit_rank", "detail_id", "total", "relevance", *DETAIL_COLUMNS), page.total)
 
 
 def all_pages(lines: DataFrame, phrase: str, page_size: int = PAGE_SIZE) -> DataFrame:

@@ -15,7 +15,7 @@ from tillstream.schemas import INT, LONG, TEXT, record
 from tillstream.session import scratch_folder
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.streams import open_page_views
-from tillstream.sources.tables import read_table, table_path
+from tillstream.sources.tables import table_path
 from tillstream.streaming.chains import run_chain, traffic_chain
 from tillstream.streaming.daily_actives import start_daily_actives
 from tillstream.streaming.first_sightings import first_sightings, start_first_sightings
@@ -23,13 +23,14 @@ from tillstream.streaming.replay import Replay
 from tillstream.streaming.router import start_router
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.warehouse.backfill import backfill_daily_actives
+from tillstream.warehouse.inputs import read_input
 from tillstream.warehouse.serving import Board
 from tillstream.warehouse.sketches import ActiveSketches
 from tillstream.warehouse.tables import daily_active_table, read_dimensions
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_log")
+    return read_input(spark, data_dir, "page_log")
 
 
 def stream_dau(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
@@ -48,7 +49,7 @@ def dau_backfill(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF)
 
 def session_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every view with which a known device starts a visit, once."""
-    return activity.entry_views(_views(spark, data_dir)).drop("last_page_id", "arrived_at").distinct()
+    return activity.entry_views(_views(spark, data_dir)).drop("last_page_id", "arrived_at", "dt").distinct()
 
 
 def scan_field(spark: SparkSession, data_dir: str, day: str | date = SALE_DAY, field: str = "mid") -> DataFrame:

@@ -88,7 +88,7 @@ def expression_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def get_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to every get request, including those that find nothing."""
-    wanted = _requests(spark, data_dir).where(F.col("op") == "get")
+    wanted = _requests(spark, data_dir).where(F.col("op") == "get").select("seq", "id")
     return with_actor_names(documents.fetch(wanted, _films(spark, data_dir)))
 
 

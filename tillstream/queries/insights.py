@@ -12,36 +12,36 @@ from tillstream.models.segments import segment_buyers
 from tillstream.plans import relations
 from tillstream.queries.defaults import AS_OF
 from tillstream.session import materialize
-from tillstream.sources.tables import read_table, read_tables
+from tillstream.warehouse.inputs import read_input, read_inputs
 
 _log = logging.getLogger(__name__)
 
 
 def bought_together(spark: SparkSession, data_dir: str, partners: int = 5) -> DataFrame:
     """For each article, the articles most often bought in the same order."""
-    return relations.bought_together(read_table(spark, data_dir, "order_detail"), partners)
+    return relations.bought_together(read_input(spark, data_dir, "order_detail"), partners)
 
 
 def identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices grouped by shared logins, so that activity can be counted by person."""
-    return relations.device_groups(read_table(spark, data_dir, "page_log"))
+    return relations.device_groups(read_input(spark, data_dir, "page_log"))
 
 
 def product_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Articles ranked by where browsing from one product page to the next tends to lead."""
-    return relations.browsing_rank(read_table(spark, data_dir, "page_log"))
+    return relations.browsing_rank(read_input(spark, data_dir, "page_log"))
 
 
 def purchase_propensity(spark: SparkSession, data_dir: str, cutoff: str | date = "2024-06-12") -> DataFrame:
     """Each visit from ``cutoff`` on, with its chance of reaching payment as learned from earlier visits."""
-    scored = propensity.score_visits(read_table(spark, data_dir, "page_log"), day_start_ms(parse_day(cutoff)))
+    scored = propensity.score_visits(read_input(spark, data_dir, "page_log"), day_start_ms(parse_day(cutoff)))
     _log.info("purchase propensity on later visits: %s", propensity.quality(scored))
     return scored
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str | date = "2024-06-17") -> DataFrame:
     """Ten new articles for everyone who bought before ``cutoff``, judged against what they bought next."""
-    model = Recommender(first_purchases(*read_tables(spark, data_dir, "order_info", "order_detail")), parse_day(cutoff))
+    model = Recommender(first_purchases(*read_inputs(spark, data_dir, "order_info", "order_detail")), parse_day(cutoff))
     recommended = materialize(model.recommend())
     _log.info("recommendations on later purchases: %s", model.evaluate(recommended))
     return recommended
@@ -49,4 +49,4 @@ def product_recommendations(spark: SparkSession, data_dir: str, cutoff: str | da
 
 def buyer_segments(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Buyers in five segments by how recently, how often and how much they order."""
-    return segment_buyers(read_table(spark, data_dir, "order_info"), parse_day(as_of))
+    return segment_buyers(read_input(spark, data_dir, "order_info"), parse_day(as_of))

@@ -9,7 +9,7 @@ from tillstream.plans import orders
 from tillstream.plans.dimensions import missing_keys
 from tillstream.queries.defaults import AS_OF, SALE_DAY
 from tillstream.session import scratch_folder
-from tillstream.sources.tables import read_table, read_tables, table_path
+from tillstream.sources.tables import table_path
 from tillstream.streaming.chains import run_chain, trade_chain
 from tillstream.streaming.join_expiry import start_join_expiry, unpaired_rows
 from tillstream.streaming.order_join import start_wide_orders
@@ -18,12 +18,13 @@ from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.streaming.spread import Spread
 from tillstream.streaming.state import EndOfInput
 from tillstream.warehouse.backfill import backfill_wide_orders
+from tillstream.warehouse.inputs import read_input, read_inputs
 from tillstream.warehouse.serving import Board
 from tillstream.warehouse.tables import read_dimensions, wide_order_table
 
 
 def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    return read_tables(spark, data_dir, "order_info", "order_detail")
+    return read_inputs(spark, data_dir, "order_info", "order_detail")
 
 
 def _order_replay(folder: str, headers: DataFrame, lines: DataFrame) -> Replay:
@@ -58,7 +59,7 @@ def stream_join_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_changes_to_order_wide(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Run the trade chain on the raw change topic, and return the main columns of its wide table."""
     target = scratch_folder(spark)
-    replay = Replay(target, {"changes": read_table(spark, data_dir, "db_changes")})
+    replay = Replay(target, {"changes": read_input(spark, data_dir, "db_changes")})
     rules = table_path(data_dir, "route_rules")
     chain = trade_chain(spark, replay.source("changes"), rules, target, f"{target}/progress", as_of)
     replay.run(lambda: run_chain(chain, CATCH_UP))
@@ -95,7 +96,7 @@ def dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     dimensions = read_dimensions(spark, data_dir)
 
     def gaps(table: str, row_id: str) -> DataFrame:
-        missing = missing_keys(read_table(spark, data_dir, table), row_id, dimensions)
+        missing = missing_keys(read_input(spark, data_dir, table), row_id, dimensions)
         return missing.select(F.lit(table).alias("fact_table"), "*")
 
     return gaps("page_log", "log_id").union(gaps("order_info", "id"))
@@ -103,9 +104,9 @@ def dimension_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late views come and how long lines wait for headers, to size the streams' state."""
-    return orders.delay_profile(read_table(spark, data_dir, "page_log"), *_feeds(spark, data_dir))
+    return orders.delay_profile(read_input(spark, data_dir, "page_log"), *_feeds(spark, data_dir))
 
 
 def order_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the channel of the buyer's latest visit in the seven days before it."""
-    return orders.attribute_to_visits(*read_tables(spark, data_dir, "order_info", "page_log"))
+    return orders.attribute_to_visits(*read_inputs(spark, data_dir, "order_info", "page_log"))

@@ -12,15 +12,15 @@ from tillstream.plans import orders, sales
 from tillstream.plans.dimensions import Dimensions
 from tillstream.queries.defaults import AS_OF, CATEGORY_PHRASE, ITEM_PHRASE, SALE_DAY
 from tillstream.session import materialize, scratch_folder
-from tillstream.sources.tables import read_table, read_tables
 from tillstream.warehouse.backfill import backfill_wide_orders
+from tillstream.warehouse.inputs import read_input, read_inputs
 from tillstream.warehouse.serving import Board
 
 
 def _board(spark: SparkSession, data_dir: str, day: str | date, *dimension_tables: str) -> Board:
     """A board over a wide order table that has just been built for the day."""
     target = scratch_folder(spark)
-    headers, lines, *dimensions = read_tables(spark, data_dir, "order_info", "order_detail", *dimension_tables)
+    headers, lines, *dimensions = read_inputs(spark, data_dir, "order_info", "order_detail", *dimension_tables)
     backfill_wide_orders(headers, lines, target, Dimensions(*dimensions), AS_OF, day)
     return Board(spark, target)
 
@@ -50,7 +50,7 @@ def sales_by_field(
 
     This reads the feeds, because the wide table stores a missing id as 0, which would count as a value.
     """
-    headers, lines = read_tables(spark, data_dir, "order_info", "order_detail")
+    headers, lines = read_inputs(spark, data_dir, "order_info", "order_detail")
     headers, lines = orders.of_day(headers, sales.matching(lines, phrase), parse_day(day))
     return sales.by_fields(orders.order_lines(headers, lines), fields)
 
@@ -69,21 +69,21 @@ def detail_by_item(
 
 def item_hits_export(spark: SparkSession, data_dir: str, phrase: str = ITEM_PHRASE) -> DataFrame:
     """Every page of an order line search over all days, sorted by price and highlighted."""
-    return sales.all_pages(read_table(spark, data_dir, "order_detail"), phrase)
+    return sales.all_pages(read_input(spark, data_dir, "order_detail"), phrase)
 
 
 def term_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vocabulary of all sold titles: each token's lines and occurrences."""
-    lines = read_table(spark, data_dir, "order_detail").select("id", "sku_name").distinct()
+    lines = read_input(spark, data_dir, "order_detail").select("id", "sku_name").distinct()
     return term_counts(lines, "sku_name").withColumnRenamed("row_count", "line_count")
 
 
 def search_phrase_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every phrase that shoppers searched, with the lines and revenue that it matches."""
-    return sales.demand_against_sales(*read_tables(spark, data_dir, "page_log", "order_detail"))
+    return sales.demand_against_sales(*read_inputs(spark, data_dir, "page_log", "order_detail"))
 
 
 def dictionary_word_search(spark: SparkSession, data_dir: str, phrase: str = "岚舟手机") -> DataFrame:
     """Search order lines by whole Chinese words, coarse and fine, with a dictionary learned from the titles."""
-    lines = read_table(spark, data_dir, "order_detail")
+    lines = read_input(spark, data_dir, "order_detail")
     return sales.word_search(lines, phrase, materialize(learn_dictionary(lines, "sku_name")))

@@ -9,13 +9,14 @@ from tillstream.plans.ranges import Days, Ranges
 from tillstream.plans.trade import DEFAULT_ROWS
 from tillstream.queries.defaults import AS_OF, DASHBOARD_DAYS
 from tillstream.session import scratch_folder
-from tillstream.sources.tables import read_table, read_tables, table_path
+from tillstream.sources.tables import table_path
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.streaming.sales_board import sales_board_table, start_sales_board
+from tillstream.warehouse.inputs import read_input, read_inputs
 
 
 def _orders_holding(spark: SparkSession, data_dir: str, as_of: str | date, days: Days, by: str) -> DataFrame:
-    tables = read_tables(spark, data_dir, "order_info", "order_detail", "sku_info")
+    tables = read_inputs(spark, data_dir, "order_info", "order_detail", "sku_info")
     return trade.orders_holding(*tables, Ranges.before(as_of, days), by)
 
 
@@ -23,28 +24,28 @@ def order_totals(
     spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
 ) -> DataFrame:
     """Orders, gross value and buyers in each period."""
-    return trade.order_totals(read_table(spark, data_dir, "order_info"), Ranges.before(as_of, days))
+    return trade.order_totals(read_input(spark, data_dir, "order_info"), Ranges.before(as_of, days))
 
 
 def paying_users(
     spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
 ) -> DataFrame:
     """Users with and without an order in each period."""
-    return trade.paying_users(*read_tables(spark, data_dir, "user_info", "order_info"), Ranges.before(as_of, days))
+    return trade.paying_users(*read_inputs(spark, data_dir, "user_info", "order_info"), Ranges.before(as_of, days))
 
 
 def user_totals(
     spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
 ) -> DataFrame:
     """All and new registered users, all and new buyers, and spend per buyer in each period."""
-    return trade.user_totals(*read_tables(spark, data_dir, "user_info", "order_info"), Ranges.before(as_of, days))
+    return trade.user_totals(*read_inputs(spark, data_dir, "user_info", "order_info"), Ranges.before(as_of, days))
 
 
 def orders_by_province(
     spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
 ) -> DataFrame:
     """Orders per province in each period."""
-    headers, provinces = read_tables(spark, data_dir, "order_info", "base_province")
+    headers, provinces = read_inputs(spark, data_dir, "order_info", "base_province")
     return trade.orders_per_province(headers, provinces, Ranges.before(as_of, days))
 
 

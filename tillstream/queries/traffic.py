@@ -8,17 +8,18 @@ from tillstream.plans import traffic, visits
 from tillstream.plans.ranges import Days, Ranges
 from tillstream.queries.defaults import AS_OF, DASHBOARD_DAYS
 from tillstream.session import scratch_folder
-from tillstream.sources.tables import read_table, table_path
+from tillstream.sources.tables import table_path
 from tillstream.streaming.heavy_devices import heavy_devices, start_heavy_devices
 from tillstream.streaming.hourly_traffic import hourly_traffic_table, start_hourly_traffic
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.streaming.sessions import closed_sessions, start_sessions
 from tillstream.streaming.state import EndOfInput
+from tillstream.warehouse.inputs import read_input
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "page_log")
+    return read_input(spark, data_dir, "page_log")
 
 
 def visit_totals(

@@ -1,5 +1,6 @@
 """An append-only Parquet table that takes each named batch exactly once."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +35,8 @@ class AppendTable:
 
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows`` under the name ``batch``. Appending the same batch again adds nothing."""
+        if not re.fullmatch("[A-Za-z0-9_-]+", batch):
+            raise ValueError(f"a batch name consists of letters, digits, - and _, got {batch!r}")
         named = select_schema(rows, without(self.schema, "batch")).withColumn("batch", F.lit(batch))
         folders.publish(named, self.path, [*self.partition_by, "batch"])
 
@@ -42,7 +45,9 @@ class AppendTable:
         folders.create(self.spark, f"{self.path}/batch={batch}")
 
     def read(self) -> DataFrame:
-        """All rows appended so far."""
+        """All rows appended so far; a table that is not there raises."""
+        if not folders.exists(self.spark, self.path):
+            raise FileNotFoundError(f"no table at {self.path}")
         return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
 
     def read_batch(self, batch: str) -> DataFrame:

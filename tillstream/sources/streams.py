@@ -1,5 +1,7 @@
 """Opening a source location as a stream with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,9 +64,9 @@ def open_page_views(spark: SparkSession, source: Source, in_order: bool = False)
     return as_page_views(open_stream(spark, source, _VIEW_OF_MESSAGE, in_order))
 
 
-def as_page_views(rows: DataFrame) -> DataFrame:
+def as_page_views(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Rows as page views. Those without a ``log_id`` are numbered by their message's offset and partition."""
-    views = conform(rows, _VIEW_OF_MESSAGE)
+    views = conform(rows, record(_VIEW_OF_MESSAGE, rows.select(*keep).schema))
     position = F.shiftleft("msg_offset", _PARTITION_BITS).bitwiseXOR(F.col("partition_id"))
-    identified = views.withColumn("log_id", F.coalesce("log_id", position))
-    return identified.fillna(0, ["ts", "during_time"]).select(*PAGE_VIEW.names)
+    filled = {name: F.coalesce(name, F.lit(0)) for name in ("ts", "during_time")}
+    return views.withColumns({"log_id": F.coalesce("log_id", position), **filled}).select(*PAGE_VIEW.names, *keep)

@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import StructType
 
-from tillstream.schemas import FILM, LONG, TEXT, record
+from tillstream.plans.documents import request_schema
+from tillstream.schemas import FILM
 from tillstream.session import cached
 from tillstream.sources.streams import Source, open_stream
 from tillstream.streaming.runner import LIVE, Trigger, start_job
@@ -15,11 +16,11 @@ def start_document_writes(
     spark: SparkSession, source: Source, target: str, progress: str, schema: StructType = FILM, trigger: Trigger = LIVE
 ) -> StreamingQuery:
     """Keep the collection at ``target`` current under puts, updates and deletes that come in ``seq`` order."""
-    collection = Collection(spark, target, schema)
+    collection = Collection(spark, target, schema).create()
 
     def write(requests: DataFrame, batch: str) -> None:
         with cached(requests):
             collection.apply(requests, batch=batch)
 
-    request = record(record(seq=LONG, op=TEXT), schema, set_fields=ArrayType(TEXT))
-    return start_job("document-writes", open_stream(spark, source, request, in_order=True), write, progress, trigger)
+    stream = open_stream(spark, source, request_schema(schema), in_order=True)
+    return start_job("document-writes", stream, write, progress, trigger)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.calendar import SHOP_ZONE, local_day
 from tillstream.plans import logs
 from tillstream.schemas import MESSAGE, MESSAGE_POSITION
 from tillstream.session import computed, concurrently
@@ -29,6 +30,7 @@ def start_log_split(
     target: str,
     progress: str,
     topics: Topics | None = None,
+    zone: str = SHOP_ZONE,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Split raw logs into page, display, action, start and error tables, and set bad messages aside.
@@ -44,10 +46,12 @@ def start_log_split(
         logs.errors: tables.errors.create(),
         logs.rejects: tables.rejects.create(),
     }
+    day = local_day(F.col("ts"), zone)
 
     def split(parsed: DataFrame, batch: str) -> None:
         def write(rows_of: Callable[[DataFrame], DataFrame]) -> None:
-            outputs[rows_of].append(rows_of(parsed), batch)
+            table, rows = outputs[rows_of], rows_of(parsed)
+            table.append(rows.withColumn("dt", day) if table.partition_by else rows, batch)
 
         with computed(parsed):
             concurrently(spark, *(partial(write, rows_of) for rows_of in outputs))

@@ -17,9 +17,16 @@ from tillstream.warehouse.tables import daily_active_table, wide_order_table
 
 
 def backfill_daily_actives(
-    views: DataFrame, target: str, dimensions: Dimensions, as_of: str | date | None = None, zone: str = SHOP_ZONE
+    views: DataFrame,
+    target: str,
+    dimensions: Dimensions,
+    as_of: str | date | None = None,
+    day: str | date | None = None,
+    zone: str = SHOP_ZONE,
 ) -> KeyedTable:
-    """Replace the days that ``views`` cover in the daily-active table; pass whole days."""
+    """Replace one ``day`` of the daily-active table, or all days that ``views`` cover; pass whole days."""
+    if day is not None:
+        views = activity.on_days(views, parse_day(day), parse_day(day), zone)
     table = daily_active_table(views.sparkSession, target)
     visits = activity.first_visits(views, zone)
     table.replace_partitions(activity.daily_active_rows(visits, dimensions, day_or_today(as_of, zone)))

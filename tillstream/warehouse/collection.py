@@ -30,22 +30,31 @@ class Collection:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.path = path
-        self._table = KeyedTable(spark, f"{path}/documents", schema, ["id"]).create()
-        self.failures = AppendTable(spark, f"{path}/failures", documents.FAILURE).create()
+        self._table = KeyedTable(spark, f"{path}/documents", schema, ["id"])
+        self.failures = AppendTable(spark, f"{path}/failures", documents.FAILURE)
+
+    def create(self) -> "Collection":
+        """Make the collection, empty, unless it is there. Reading one that is not there raises."""
+        self._table.create()
+        self.failures.create()
+        return self
 
     def load(self, rows: DataFrame) -> "Collection":
         """Store documents with unique ids, replacing any that have the same."""
         self._table.upsert(rows)
-        return self
+        return self.create()
 
     def read(self) -> DataFrame:
         """All documents as they stand now."""
         return self._table.read()
 
+    def by_id(self, wanted: DataFrame) -> DataFrame:
+        """Each wanted row with the document of its ``id``, and whether one was ``found``."""
+        return documents.fetch(wanted, self._table.matching(wanted))
+
     def get(self, requests: DataFrame) -> DataFrame:
         """Answer every ``get`` request with its document, and whether it was ``found``."""
-        wanted = requests.where(F.col("op") == "get")
-        return documents.fetch(wanted, self._table.matching(wanted))
+        return self.by_id(requests.where(F.col("op") == "get").select("seq", "id"))
 
     def apply(
         self, requests: DataFrame, ops: Sequence[str] = documents.KEYED_WRITES, batch: str | None = None
@@ -58,6 +67,7 @@ class Collection:
         """
         if not ops or set(ops) - set(documents.KEYED_WRITES):
             raise ValueError(f"the keyed writes are {documents.KEYED_WRITES}, got {ops}")
+        self.create()
         writes = requests.where(F.col("op").isin(*ops))
         stored = self._table.matching(writes)
         effects = documents.net_effect(writes, stored)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstream.plans import changes, logs
 from tillstream.plans.activity import DAILY_ACTIVE, DEVICE_DAY, VIEW_ORDER
@@ -15,7 +16,7 @@ from tillstream.plans.dimensions import (
     entries_as_rows,
 )
 from tillstream.plans.orders import WIDE_ORDER
-from tillstream.schemas import ARRIVED_HEADER, ARRIVED_LINE, MESSAGE_ORDER, SET_ASIDE, record, without
+from tillstream.schemas import ARRIVED_HEADER, ARRIVED_LINE, MESSAGE_ORDER, SET_ASIDE, TEXT, record, without
 from tillstream.sources import folders
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.keyed_table import KeyedTable
@@ -34,13 +35,16 @@ def wide_order_table(spark: SparkSession, target: str) -> KeyedTable:
 
 
 class LogTables:
-    """The outputs of the log splitter."""
+    """The outputs of the log splitter. Events lie in a folder per ``dt``, the day of their ``ts``."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.pages = AppendTable(spark, f"{target}/pages", logs.PAGES)
-        self.displays = AppendTable(spark, f"{target}/displays", logs.DISPLAYS)
-        self.actions = AppendTable(spark, f"{target}/actions", logs.ACTIONS)
-        self.starts = AppendTable(spark, f"{target}/starts", logs.STARTS)
+        def by_day(name: str, schema: StructType) -> AppendTable:
+            return AppendTable(spark, f"{target}/{name}", record(schema, dt=TEXT), ("dt",))
+
+        self.pages = by_day("pages", logs.PAGES)
+        self.displays = by_day("displays", logs.DISPLAYS)
+        self.actions = by_day("actions", logs.ACTIONS)
+        self.starts = by_day("starts", logs.STARTS)
         self.errors = AppendTable(spark, f"{target}/errors", SET_ASIDE)
         self.rejects = AppendTable(spark, f"{target}/rejected_logs", SET_ASIDE)
 
