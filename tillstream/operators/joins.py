@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.sequences import Sequences
+from tillstream.session import materialize
 
 PAIRS_PER_BLOCK = 1_000_000
 
@@ -49,7 +50,7 @@ def blocked_join(left: DataFrame, right: DataFrame, key: str, pairs_per_block: i
     sides = left.select(key, F.lit(True).alias("_left")).unionByName(right.select(key, F.lit(False).alias("_left")))
     lefts, rights = F.count_if("_left"), F.count_if(~F.col("_left"))
     blocks = F.least(lefts, F.ceil(lefts.cast("double") * rights / pairs_per_block))
-    heavy = sides.groupBy(key).agg(blocks.alias("_blocks")).where(F.col("_blocks") > 1)
+    heavy = materialize(sides.groupBy(key).agg(blocks.alias("_blocks")).where(F.col("_blocks") > 1))
 
     count = F.coalesce("_blocks", F.lit(1))
     dealt = lookup(left, heavy, key).withColumn("_block", F.pmod(F.xxhash64(*left.columns), count))

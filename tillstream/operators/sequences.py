@@ -15,7 +15,7 @@ from pyspark.sql.types import ArrayType
 
 MAX_CUTS = 16_384
 MIN_PIECE_ROWS = 20_000
-_CUTS_PER_TASK = 4
+_CUTS_PER_TASK = 8
 _SAMPLES_PER_CUT = 32
 
 
@@ -39,7 +39,7 @@ class Sequences:
     ) -> "Sequences":
         """Cut the hot keys of ``rows`` into pieces; an empty ``key`` makes all rows one hot key.
 
-        A key is hot if it has over a quarter of a task's share of the rows, and at least
+        A key is hot if it has over an eighth of a task's share of the rows, and at least
         ``MIN_PIECE_ROWS``.
 
         Args:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import lookup
+from tillstream.session import materialize
 
 _POSITION = ["topic", "group_id", "partition_id"]
 
@@ -45,7 +46,8 @@ def consumer_lag(topics: Mapping[str, DataFrame], saved: DataFrame) -> DataFrame
         DataFrame.union,
         (rows.select(F.lit(name).alias("topic"), "partition_id", "msg_offset") for name, rows in topics.items()),
     )
-    offsets = current_offsets(saved)
+    # Once stored, the offsets are known to be few, and Spark joins them without shuffling the messages.
+    offsets = materialize(current_offsets(saved))
     marks = offsets.groupBy(*where).agg(F.collect_set("next_offset").alias("marks"))
     stretch = F.size(F.filter("marks", lambda mark: mark <= F.col("msg_offset")))
     stretches = (
@@ -53,7 +55,7 @@ def consumer_lag(topics: Mapping[str, DataFrame], saved: DataFrame) -> DataFrame
         .groupBy(*where, stretch.alias("stretch"))
         .agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last"), F.count("*").alias("held"))
     )
-    readers = stretches.join(saved.select("topic", "group_id").distinct(), "topic").join(offsets, _POSITION, "left")
+    readers = stretches.join(offsets.select("topic", "group_id").distinct(), "topic").join(offsets, _POSITION, "left")
     is_read = F.col("first") < F.col("next_offset")
     return readers.groupBy(*_POSITION).agg(
         F.min("first").alias("from_offset"),

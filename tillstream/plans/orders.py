@@ -67,11 +67,10 @@ def wide_orders(headers: DataFrame, lines: DataFrame, dimensions: Dimensions, as
 
 
 def of_day(headers: DataFrame, lines: DataFrame, day: date) -> tuple[DataFrame, DataFrame]:
-    """The headers dated ``day``, and their lines."""
+    """The headers dated ``day``, and the lines that can belong to them."""
     written = F.col("create_time")
     headers = headers.where(written.startswith(str(day)) & (text_day(written) == str(day)))
-    ids = headers.select(F.col("id").alias("order_id"))
-    return headers, lookup(in_key_range(lines, ids, "order_id"), ids.distinct(), "order_id", "left_semi")
+    return headers, in_key_range(lines, headers.select(F.col("id").alias("order_id")), "order_id")
 
 
 def pair_all(headers: DataFrame, lines: DataFrame) -> DataFrame:

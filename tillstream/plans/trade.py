@@ -75,9 +75,10 @@ def orders_holding(headers: DataFrame, lines: DataFrame, articles: DataFrame, ra
     described = articles.select(F.col("id").alias("sku_id"), F.col(by).alias("label")).where(F.col("label").isNotNull())
     orders = ranges.orders(headers).select(F.col("id").alias("order_id"), "age")
     near = in_key_range(lines, orders, "order_id").select("order_id", "sku_id")
-    sold = lookup(near, orders.distinct(), "order_id", "inner")
-    held = lookup(sold, described, "sku_id", "inner").select("order_id", "age", "label").distinct()
-    return ranges.fan_out(held).groupBy("days", "label").agg(F.count("*").alias("order_count"))
+    # A huge order shrinks to its distinct labels before it meets its header.
+    held = lookup(near, described, "sku_id", "inner").select("order_id", "label").distinct()
+    sold = lookup(held, orders.distinct(), "order_id", "inner")
+    return ranges.fan_out(sold).groupBy("days", "label").agg(F.count("*").alias("order_count"))
 
 
 def best_sellers(counts: DataFrame, name: str, rows: int = DEFAULT_ROWS) -> DataFrame:
