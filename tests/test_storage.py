@@ -91,8 +91,17 @@ class TestKeyedTable:
         table.replace_partitions(given(("mon", 3, 2)))
         assert rows(table.read()) == [("mon", 3, 2), ("tue", 1, 1)]
 
+    def test_a_slow_read_outlasts_compactions(self, table, given, monkeypatch):
+        monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+        table.upsert(given(("mon", 1, 0)))
+        begun = table.read()
+        for value in range(1, 6):
+            table.upsert(given(("mon", 1, value)))
+        assert (rows(begun), rows(table.read())) == ([("mon", 1, 0)], [("mon", 1, 5)])
+
     def test_compaction_keeps_the_content_and_spares_earlier_runs(self, spark, given, tmp_path, monkeypatch):
         monkeypatch.setattr(keyed_table, "COMPACT_EVERY", 2)
+        monkeypatch.setattr(keyed_table, "READ_GRACE_SECONDS", 0)
 
         def open_table():
             return KeyedTable(spark, str(tmp_path), ROW, ["id"], partition="day", prefer=[F.desc("value")])

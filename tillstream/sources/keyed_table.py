@@ -10,6 +10,7 @@ A table has one writer at a time, and any number of readers.
 """
 
 import re
+import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import NamedTuple
@@ -24,6 +25,8 @@ from tillstream.schemas import FLAG, LONG, TEXT, record
 from tillstream.sources import folders
 
 COMPACT_EVERY = 16
+# How long compacted folders stay, for reads that are under way.
+READ_GRACE_SECONDS = 30 * 60
 
 _FOLDER_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,63}"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -82,6 +85,7 @@ class KeyedTable:
         self.prefer = list(prefer)
         self._stored_schema = record(schema, _write=LONG, _deleted=FLAG, _odd_partition=TEXT)
         self._made_here: set[str] = set()
+        self._superseded_at: dict[str, float] = {}
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -213,17 +217,22 @@ class KeyedTable:
         """Every 16th write merges the last 16, every 256th the last 256, and so on.
 
         Both the folders per partition and the rewrites per row grow only with the logarithm of the
-        number of writes. Merged folders stay until the next compaction, for reads under way.
+        number of writes.
         """
         span = 1
         while number % (span * COMPACT_EVERY) == 0:
             span *= COMPACT_EVERY
-        if span == 1:
-            return
+        if span > 1:
+            self._merge(None, _Writes(number - span, number))
+            self._remove_own_superseded()
+
+    def _remove_own_superseded(self) -> None:
+        now = time.monotonic()
         for path in self._made_here.intersection(self.superseded_folders()):
-            folders.remove_own(self.spark, path)
-            self._made_here.remove(path)
-        self._merge(None, _Writes(number - span, number))
+            if now - self._superseded_at.setdefault(path, now) >= READ_GRACE_SECONDS:
+                folders.remove_own(self.spark, path)
+                self._made_here.remove(path)
+                del self._superseded_at[path]
 
     def _merge(self, partitions: Partitions, into: _Writes) -> None:
         paths = []
