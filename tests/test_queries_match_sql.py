@@ -40,6 +40,7 @@ STATED_IN_SQL = {
     logs.sku_engagement: logs_sql.ARTICLE_ENGAGEMENT,
     changes.stream_cdc_route: changes_sql.ROUTED_CHANGES,
     changes.cdc_operation_counts: changes_sql.ROUTING_AUDIT,
+    changes.cdc_field_profile: changes_sql.FIELD_PROFILE,
     changes.decode_order_records: changes_sql.INSERTED_HEADERS,
     changes.decode_line_records: changes_sql.INSERTED_LINES,
     changes.dimension_upsert: changes_sql.MERGED_USERS,
@@ -67,6 +68,7 @@ STATED_IN_SQL = {
     orders.stream_order_wide: orders_sql.WIDE_ORDERS_PAIRED_IN_TIME,
     orders.stream_join_expiry: orders_sql.UNPAIRED_ROWS,
     orders.raw_changes_to_order_wide: orders_sql.WIDE_ORDERS_FROM_CHANGES,
+    orders.raw_changes_backfill: orders_sql.ALL_WIDE_ORDERS_FROM_CHANGES,
     orders.order_wide_backfill: orders_sql.WIDE_ORDERS,
     orders.scan_day: orders_sql.WIDE_ORDERS_OF_THE_DAY,
     orders.order_full_outer: orders_sql.ALL_HEADERS_AND_LINES,

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillstream.sources.tables import read_topic
 from tillstream.warehouse import backfill
 from tillstream.warehouse.inputs import read_input, read_inputs
 from tillstream.warehouse.tables import read_dimensions
@@ -18,11 +19,17 @@ def daily_actives(
 def wide_orders(
     spark: SparkSession, data_dir: str, target: str, as_of: str | None = None, day: str | None = None
 ) -> None:
-    """Rebuild one day of the wide order table, or all days, from the order history."""
+    """Rebuild one day of the wide order table, or all days, with users and provinces as they stand now."""
     headers, lines = read_inputs(spark, data_dir, "order_info", "order_detail")
     backfill.backfill_wide_orders(headers, lines, target, read_dimensions(spark, data_dir), as_of, day)
 
 
+def wide_orders_from_changes(spark: SparkSession, data_dir: str, target: str, as_of: str | None = None) -> None:
+    """Rebuild the wide order table from archived changes, with attributes as they stood at each order."""
+    messages, rules = read_topic(spark, data_dir, "db_changes"), read_input(spark, data_dir, "route_rules")
+    backfill.backfill_wide_orders_from_changes(messages, rules, target, as_of)
+
+
 def log_findings(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
     """File the log messages that yield no event by reason, and count them."""
-    return backfill.validate_logs(read_input(spark, data_dir, "app_log"), target).read().groupBy("reason").count()
+    return backfill.validate_logs(read_topic(spark, data_dir, "app_log"), target).read().groupBy("reason").count()

@@ -17,6 +17,8 @@ from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType,
 from tillstream.schemas import FLAG, TEXT, record, texts
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
+# The variant types that are not numbers, and their JSON kinds.
+_KINDS = {"VOID": "null", "STRING": "text", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
 
 # A line of text that is a fraction as from_json spells it, or nested JSON that may hold one.
 _RESPELLED = r'\n(?:-?\d++\.\d++(?:E-?\d++)?\n|"-?Infinity"|[\[{])'
@@ -63,6 +65,16 @@ def member_json(payload: Column, name: str) -> Column:
     return _apply_once(exact, F.from_json(payload, texts(name))[name])
 
 
+def member_kinds(json_object: Column) -> Column:
+    """A map from each member of an object to its kind: null, text, number, boolean, object or array."""
+
+    def kind(_: Column, value: Column) -> Column:
+        names = F.create_map(*(F.lit(part) for pair in _KINDS.items() for part in pair))
+        return F.coalesce(names[F.substring_index(F.schema_of_variant(value), "<", 1)], F.lit("number"))
+
+    return F.transform_values(F.try_parse_json(json_object).try_cast("map<string,variant>"), kind)
+
+
 def as_integer(text: Column) -> Column:
     """The 64-bit integer that the text spells, else null."""
     return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast("long"))

@@ -127,3 +127,15 @@ def routing_audit(changes: DataFrame, rules: DataFrame) -> DataFrame:
         messages(F.col("to_dims")).alias("to_dims"),
         messages(~F.col("to_facts") & ~F.col("to_dims")).alias("dropped"),
     )
+
+
+def field_profile(changes: DataFrame) -> DataFrame:
+    """Per table, field and kind of JSON value: how many changes carry it, and since and until when.
+
+    Records are bound by field name, so a new, renamed or retyped column fails nothing. It shows here.
+    """
+    kinds = F.explode_outer(payloads.member_kinds(F.col("data"))).alias("field", "kind")
+    fields = changes.where("has_row").select("table_name", F.unix_millis("arrived_at").alias("at"), kinds)
+    return fields.dropna(subset="field").groupBy("table_name", "field", "kind").agg(
+        F.count("*").alias("changes"), F.min("at").alias("first_seen_ms"), F.max("at").alias("last_seen_ms")
+    )

@@ -11,9 +11,8 @@ from tillstream.functions import labels
 from tillstream.functions.calendar import age_years
 from tillstream.operators.joins import as_of_join, lookup
 from tillstream.operators.records import bind_json, with_json_object
-from tillstream.schemas import INT, MESSAGE_ID, MESSAGE_ORDER, TEXT, record, texts
+from tillstream.schemas import INT, MESSAGE_ID, MESSAGE_ORDER, PROVINCE_TABLE, TEXT, USER_TABLE, record, texts
 
-USER_TABLE, PROVINCE_TABLE = "user_info", "base_province"
 USER_FIELDS = texts("gender", "birthday")
 PROVINCE_FIELDS = texts("name", "area_code", "iso_3166_2", "iso_code")
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from tillstream.operators.sequences import Sequences
 from tillstream.plans.changes import changes_of
-from tillstream.schemas import DOUBLE, LONG, MESSAGE_ORDER, MESSAGE_POSITION, TEXT, record, texts
+from tillstream.schemas import DOUBLE, HEADER_TABLE, LONG, MESSAGE_ORDER, MESSAGE_POSITION, TEXT, record, texts
 from tillstream.session import materialize
 
-ORDER_TABLE = "order_info"
 _ORDER_FIELDS = record(id=LONG, order_status=TEXT, create_time=TEXT, operate_time=TEXT, total_amount=DOUBLE)
 ORDER_STATE = record(_ORDER_FIELDS, MESSAGE_POSITION, last_op=TEXT)
 
@@ -23,7 +22,7 @@ def row_states(messages: DataFrame, table: str, attributes: Sequence[str]) -> Da
 
 def order_states(messages: DataFrame) -> DataFrame:
     """What each change makes of an order with an integer id; a delete has ``last_op`` D."""
-    identified = changes_of(messages, ORDER_TABLE, _ORDER_FIELDS).dropna(subset="id")
+    identified = changes_of(messages, HEADER_TABLE, _ORDER_FIELDS).dropna(subset="id")
     return identified.withColumnRenamed("op", "last_op").fillna(0, ["total_amount"]).select(*ORDER_STATE.names)
 
 
@@ -38,7 +37,7 @@ def versions(messages: DataFrame, table: str, attributes: Sequence[str]) -> Data
 
 def status_moves(messages: DataFrame) -> DataFrame:
     """How often orders move from one status to another, and how long they had the first."""
-    states = row_states(messages, ORDER_TABLE, ["order_status"])
+    states = row_states(messages, HEADER_TABLE, ["order_status"])
     known = states.where(~F.col("is_deleted") & F.col("order_status").isNotNull())
     reached = F.struct(F.col("order_status").alias("status"), F.unix_micros("arrived_at").alias("at"))
     moves = _turning_points(known, ["order_status"]).scan(previous={"left": reached}).rows

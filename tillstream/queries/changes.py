@@ -35,6 +35,11 @@ def cdc_operation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.routing_audit(parsed, read_table(spark, data_dir, "route_rules"))
 
 
+def cdc_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot schema drift: each table's fields, the kinds of value in them, and when each was first and last seen."""
+    return changes.field_profile(changes.parse_changes(_messages(spark, data_dir)))
+
+
 def decode_order_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted order headers as typed records, with the number of fields that could not be read."""
     return changes.inserted_rows(_messages(spark, data_dir), "order_info", ORDER_HEADER)

@@ -102,3 +102,13 @@ steps AS (
 SELECT from_status, to_status, count(*) AS moves, avg(took) AS mean_seconds, max(took) AS max_seconds
 FROM steps WHERE to_status IS NOT NULL GROUP BY ALL
 """
+
+FIELD_PROFILE = f"""
+WITH {CHANGES}
+SELECT table_name, member.key AS field,
+    CASE WHEN member.type IN ('NULL', 'BOOLEAN', 'OBJECT', 'ARRAY') THEN lower(member.type)
+        WHEN member.type = 'VARCHAR' THEN 'text' ELSE 'number' END AS kind,
+    count(*) AS changes, min(epoch_us(arrived_at) // 1000) AS first_seen_ms,
+    max(epoch_us(arrived_at) // 1000) AS last_seen_ms
+FROM changes, json_each(data) AS member GROUP BY ALL
+"""

@@ -9,7 +9,7 @@ from tillstream.plans import orders
 from tillstream.plans.dimensions import missing_keys
 from tillstream.queries.defaults import AS_OF, SALE_DAY
 from tillstream.session import scratch_folder
-from tillstream.sources.tables import table_path
+from tillstream.sources.tables import read_topic, table_path
 from tillstream.streaming.chains import run_chain, trade_chain
 from tillstream.streaming.join_expiry import start_join_expiry, unpaired_rows
 from tillstream.streaming.order_join import start_wide_orders
@@ -17,11 +17,14 @@ from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.streaming.spread import Spread
 from tillstream.streaming.state import EndOfInput
-from tillstream.warehouse.backfill import backfill_wide_orders
+from tillstream.warehouse.backfill import backfill_wide_orders, backfill_wide_orders_from_changes
 from tillstream.warehouse.inputs import read_input, read_inputs
 from tillstream.warehouse.serving import Board
 from tillstream.warehouse.tables import read_dimensions, wide_order_table
 
+_LINE_SUMMARY = ("detail_id", "order_id", "sku_name", "split_total_amount")
+_HEADER_SUMMARY = ("order_status", "create_date", "user_gender", "province_name")
+
 
 def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_inputs(spark, data_dir, "order_info", "order_detail")
@@ -63,9 +66,14 @@ def raw_changes_to_order_wide(spark: SparkSession, data_dir: str, as_of: str | d
     rules = table_path(data_dir, "route_rules")
     chain = trade_chain(spark, replay.source("changes"), rules, target, f"{target}/progress", as_of)
     replay.run(lambda: run_chain(chain, CATCH_UP))
-    line = ["detail_id", "order_id", "sku_name", "split_total_amount"]
-    header = ["order_status", "create_date", "user_gender", "province_name"]
-    return wide_order_table(spark, target).read().select(*line, *header)
+    return wide_order_table(spark, target).read().select(*_LINE_SUMMARY, *_HEADER_SUMMARY)
+
+
+def raw_changes_backfill(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
+    """Rebuild the trade chain's wide table in one batch, with the lines too late for its stream join."""
+    messages, rules = read_topic(spark, data_dir, "db_changes"), read_input(spark, data_dir, "route_rules")
+    table = backfill_wide_orders_from_changes(messages, rules, scratch_folder(spark), as_of)
+    return table.read().select(*_LINE_SUMMARY, *_HEADER_SUMMARY)
 
 
 def order_wide_backfill(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:

@@ -17,7 +17,7 @@ SELECT 'line', id, order_id, if(id IN (SELECT detail_id FROM wide), 'expired', '
 FROM lines WHERE id NOT IN (SELECT detail_id FROM paired)
 """
 
-WIDE_ORDERS_FROM_CHANGES = f"""
+ALL_WIDE_ORDERS_FROM_CHANGES = f"""
 WITH {CHANGES},
 routed AS (SELECT * FROM changes JOIN route_rules USING (table_name)),
 inserts AS (
@@ -34,6 +34,9 @@ SELECT l.id AS detail_id, h.id AS order_id, l.data->>'sku_name' AS sku_name,
         AND d.row_id = {integer("h.data->>'province_id'")}::VARCHAR ORDER BY d.turn DESC LIMIT 1) AS province_name
 FROM inserts l JOIN inserts h ON {integer("l.data->>'order_id'")} = h.id
 WHERE l.table_name = 'order_detail' AND h.table_name = 'order_info'
+"""
+
+WIDE_ORDERS_FROM_CHANGES = f"""{ALL_WIDE_ORDERS_FROM_CHANGES}
     AND abs(epoch_us(l.arrived_at) - epoch_us(h.arrived_at)) <= 86400000000
 """
 

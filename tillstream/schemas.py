@@ -93,17 +93,21 @@ ARTICLE = record(id=LONG, sku_name=TEXT, price=DOUBLE, spu_name=TEXT, tm_name=TE
 FILM = record(id=TEXT, name=TEXT, score=DOUBLE, actor_list=ArrayType(texts("name")))
 FILM_REQUEST = record(record(seq=LONG, op=TEXT), FILM, set_fields=ArrayType(TEXT))
 
+# The shop database's tables that the warehouse depends on.
+HEADER_TABLE, LINE_TABLE = "order_info", "order_detail"
+USER_TABLE, PROVINCE_TABLE, ARTICLE_TABLE = "user_info", "base_province", "sku_info"
+
 INPUT_TABLES = {
     "app_log": MESSAGE,
     "db_changes": MESSAGE,
     "route_rules": ROUTE_RULE,
     "saved_offsets": SAVED_OFFSET,
     "page_log": PAGE_VIEW,
-    "order_info": ARRIVED_HEADER,
-    "order_detail": ARRIVED_LINE,
-    "user_info": USER,
-    "base_province": PROVINCE,
-    "sku_info": ARTICLE,
+    HEADER_TABLE: ARRIVED_HEADER,
+    LINE_TABLE: ARRIVED_LINE,
+    USER_TABLE: USER,
+    PROVINCE_TABLE: PROVINCE,
+    ARTICLE_TABLE: ARTICLE,
     "films": FILM,
     "film_requests": FILM_REQUEST,
 }

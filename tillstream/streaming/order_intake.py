@@ -5,14 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tillstream.functions.calendar import day_or_today
-from tillstream.functions.payloads import as_integer
-from tillstream.operators.ranking import first_per_key
-from tillstream.operators.records import bind_json
+from tillstream.plans import order_inserts
 from tillstream.plans.dimensions import enrich_as_arrived, wanted_entries
-from tillstream.schemas import LONG, MESSAGE_ORDER, ORDER_HEADER, ORDER_LINE, TEXT, record
 from tillstream.session import cached, computed, concurrently
 from tillstream.sources.streams import open_stream
 from tillstream.streaming.order_join import SPREAD, start_pairing
@@ -22,7 +18,6 @@ from tillstream.warehouse.ledgers import SeenIds
 from tillstream.warehouse.tables import ChangeTables, IntakeTables
 
 _INSERTS = ("DWD_ORDER_INFO_I", "DWD_ORDER_DETAIL_I")
-_ROW_KEY = record(id=LONG, table_name=TEXT)
 
 
 def start_order_intake(
@@ -42,30 +37,28 @@ def start_order_intake(
     router, tables = ChangeTables(spark, routed), IntakeTables(spark, target)
     for table in (tables.headers, tables.lines, tables.without_id):
         table.create()
-    taken = SeenIds(spark, f"{target}/orders_taken", _ROW_KEY)
+    taken = SeenIds(spark, f"{target}/orders_taken", order_inserts.ROW_KEY)
 
     def pass_on_headers(fresh: DataFrame, batch: str) -> None:
-        with cached(_decoded(fresh, "order_info", ORDER_HEADER)) as headers:
-            history = router.dimension_history.matching(wanted_entries(headers), on=["target"])
+        with (
+            computed(order_inserts.headers(fresh)) as headers,
+            cached(router.dimension_history.matching(wanted_entries(headers), on=["target"])) as history,
+        ):
             tables.headers.append(enrich_as_arrived(headers, history, day_or_today(as_of)), batch)
 
     def take(facts: DataFrame, batch: str) -> None:
-        firsts = first_per_key(facts.where(F.col("id").isNotNull()), _ROW_KEY.names, MESSAGE_ORDER)
+        firsts = order_inserts.first_inserts(facts)
         with cached(firsts), computed(taken.unseen(firsts)) as fresh:
             concurrently(
                 spark,
                 lambda: pass_on_headers(fresh, batch),
-                lambda: tables.lines.append(_decoded(fresh, "order_detail", ORDER_LINE), batch),
+                lambda: tables.lines.append(order_inserts.lines(fresh), batch),
                 lambda: tables.without_id.append(facts.where(F.col("id").isNull()), batch),
             )
             taken.add(fresh)
 
     inserts = open_stream(spark, router.fact_source(*_INSERTS), tables.without_id.schema, in_order=True)
-    return start_job("order-intake", inserts.withColumn("id", as_integer(F.col("row_id"))), take, progress, trigger)
-
-
-def _decoded(facts: DataFrame, table_name: str, schema: StructType) -> DataFrame:
-    return bind_json(facts.where(F.col("table_name") == table_name), "data", schema, MESSAGE_ORDER)
+    return start_job("order-intake", order_inserts.with_ids(inserts), take, progress, trigger)
 
 
 def start_intake_join(

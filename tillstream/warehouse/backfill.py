@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillstream.functions.calendar import SHOP_ZONE, day_or_today, parse_day
 from tillstream.operators.ranking import first_per_key
 from tillstream.operators.records import conform
-from tillstream.plans import activity, changes, logs, orders, row_history
+from tillstream.plans import activity, changes, logs, order_inserts, orders, row_history
 from tillstream.plans.dimensions import Dimensions
 from tillstream.schemas import FLAG, MESSAGE_ID, MESSAGE_POSITION, SET_ASIDE, record, texts
 from tillstream.sources.keyed_table import KeyedTable
@@ -49,6 +49,15 @@ def backfill_wide_orders(
     return table
 
 
+def backfill_wide_orders_from_changes(
+    messages: DataFrame, rules: DataFrame, target: str, as_of: str | date | None = None
+) -> KeyedTable:
+    """Replace all days of the wide order table that a whole archive of raw changes covers."""
+    table = wide_order_table(messages.sparkSession, target)
+    table.replace_partitions(order_inserts.wide_orders(messages, rules, day_or_today(as_of)))
+    return table
+
+
 def validate_logs(messages: DataFrame, target: str) -> KeyedTable:
     """File every message that yields no page view or launch under its reason, with its raw text."""
     table = KeyedTable(messages.sparkSession, f"{target}/log_findings", SET_ASIDE, MESSAGE_ID, partition="reason")

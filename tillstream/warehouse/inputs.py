@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.payloads import as_integer
-from tillstream.plans.dimensions import PROVINCE_TABLE, USER_TABLE, entries_as_rows
-from tillstream.schemas import INPUT_TABLES, without
+from tillstream.plans.dimensions import entries_as_rows
+from tillstream.schemas import (
+    ARTICLE_TABLE,
+    HEADER_TABLE,
+    INPUT_TABLES,
+    LINE_TABLE,
+    PROVINCE_TABLE,
+    USER_TABLE,
+    without,
+)
 from tillstream.sources import folders
 from tillstream.sources.streams import as_page_views
 from tillstream.sources.tables import read_table, table_path
 from tillstream.warehouse.tables import ChangeTables, IntakeTables, LogTables
 
-_DIMENSIONS = (USER_TABLE, PROVINCE_TABLE, "sku_info")
-
 
 def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` at ``location``, or else the same rows as the jobs store them there."""
@@ -24,11 +30,11 @@ def read_input(spark: SparkSession, location: str, name: str) -> DataFrame:
         return read_table(spark, location, name)
     if name == "page_log":
         return as_page_views(LogTables(spark, location).pages.read(), keep=["dt"])
-    if name == "order_info":
+    if name == HEADER_TABLE:
         return IntakeTables(spark, location).headers.read().select(*INPUT_TABLES[name].names)
-    if name == "order_detail":
+    if name == LINE_TABLE:
         return IntakeTables(spark, location).lines.read()
-    if name in _DIMENSIONS:
+    if name in (USER_TABLE, PROVINCE_TABLE, ARTICLE_TABLE):
         return _snapshot(ChangeTables(spark, location), name)
     raise FileNotFoundError(f"no table at {table_path(location, name)}")
 

@@ -6,17 +6,19 @@ from pyspark.sql.types import StructType
 
 from tillstream.plans import changes, logs
 from tillstream.plans.activity import DAILY_ACTIVE, DEVICE_DAY, VIEW_ORDER
-from tillstream.plans.dimensions import (
-    ATTRIBUTES,
-    PROVINCE_FIELDS,
+from tillstream.plans.dimensions import ATTRIBUTES, PROVINCE_FIELDS, USER_FIELDS, Dimensions, entries_as_rows
+from tillstream.plans.orders import WIDE_ORDER
+from tillstream.schemas import (
+    ARRIVED_HEADER,
+    ARRIVED_LINE,
+    MESSAGE_ORDER,
     PROVINCE_TABLE,
-    USER_FIELDS,
+    SET_ASIDE,
+    TEXT,
     USER_TABLE,
-    Dimensions,
-    entries_as_rows,
+    record,
+    without,
 )
-from tillstream.plans.orders import WIDE_ORDER
-from tillstream.schemas import ARRIVED_HEADER, ARRIVED_LINE, MESSAGE_ORDER, SET_ASIDE, TEXT, record, without
 from tillstream.sources import folders
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.keyed_table import KeyedTable
