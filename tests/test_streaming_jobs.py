@@ -3,6 +3,7 @@
 import json
 import logging
 import time
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,6 +33,7 @@ from tillstream.streaming.landing import LandingTables, start_landing
 from tillstream.streaming.log_split import start_log_split
 from tillstream.streaming.monitoring import batches_logged
 from tillstream.streaming.order_state import order_state_table, start_order_state
+from tillstream.streaming.replay import Replay
 from tillstream.streaming.router import start_router
 from tillstream.streaming.runner import CATCH_UP, every, finish
 from tillstream.streaming.sales_board import sales_board_table, start_sales_board
@@ -215,6 +217,18 @@ def test_wide_orders(spark, site):
     assert forgotten(site.settle(start, *sources)) >= 2 * order_join.SPREAD.usual + 4
 
 
+def test_enriching_a_batch_does_not_run_the_join_again(spark, site):
+    headers, lines = site.inbox(ARRIVED_HEADER, "headers"), site.inbox(ARRIVED_LINE, "lines")
+    site.inbox(USER, "user_info.parquet").send((7, "F"), (8, "M"))
+    site.inbox(PROVINCE, "base_province.parquet")
+    headers.send(order_row(1, "2024-06-01 10:00", user_id=7))
+    lines.send(order_row(10, "2024-06-01 10:00", order_id=1))
+    query = site.run(order_join.start_wide_orders, headers.path, lines.path, dimensions=str(site.folder))
+    assert rows(wide_order_table(spark, site.target).read(), "detail_id", "user_gender") == [(10, "F")]
+    [join] = (state for state in query.lastProgress.stateOperators if state.operatorName == "symmetricHashJoin")
+    assert join.numRowsUpdated == order_join.SPREAD.usual + 1
+
+
 def test_the_order_join_keeps_its_first_spread(spark, site):
     headers, lines = site.inbox(ARRIVED_HEADER, "headers"), site.inbox(ARRIVED_LINE, "lines")
     start, sources = order_join.start_wide_orders, (headers.path, lines.path)
@@ -264,6 +278,17 @@ def test_join_expiry(spark, site):
     ]
 
 
+@pytest.mark.parametrize(("archived", "deliveries"), [(0, 2), (1000, 1), (1000, 10)])
+def test_a_replay_delivers_every_row_in_order_and_in_even_parts(spark, tmp_path, archived, deliveries):
+    archive = spark.range(archived).select(F.pow("id", 4).cast("long").alias("seq"))
+    replay, seen = Replay(str(tmp_path), {"feed": archive}, F.col("seq"), deliveries), [[]]
+    replay.run(lambda: seen.append(rows(spark.read.schema(archive.schema).parquet(replay.source("feed")), "seq")))
+    everything = rows(archive)
+    assert seen[-1] == everything
+    assert all(so_far == everything[: len(so_far)] for so_far in seen)
+    assert all(len(after) - len(before) <= 1.25 * archived / deliveries for before, after in pairwise(seen))
+
+
 def test_sales_board(spark, site):
     inbox, options = site.inbox(ARRIVED_HEADER), {"dimensions": str(site.folder)}
     site.inbox(USER, "user_info.parquet")

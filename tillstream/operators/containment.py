@@ -1,6 +1,6 @@
 """Matching many all-words queries against many texts at once: a set containment join."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import blocked_join, lookup
@@ -14,33 +14,37 @@ def containment_join(queries: DataFrame, texts: DataFrame, depth: int = 3) -> Da
     Both columns are arrays without repeats, and ``queries`` has a unique ``query_id``. A query
     without terms matches nothing.
 
-    Each query is filed under the path of its ``depth`` rarest terms. A text walks only the paths
-    that some query has, one token at a time, so it meets just the queries whose rarest terms it
-    holds; any further terms are checked on those pairs. The work follows the number of matches,
-    not the number of queries times the number of texts.
+    Each query is filed under a path: its ``depth`` rarest terms, in alphabetical order. A text
+    walks only the paths that some query has, one token at a time, so it meets just the queries
+    whose rarest terms it holds; any further terms are checked on those pairs. The work follows the
+    number of matches, not the number of queries times the number of texts.
     """
-    texts = materialize(texts)
+    texts = materialize(texts.withColumn("_text", F.monotonically_increasing_id()))
     filed = materialize(queries.join(_rarest_terms(queries, texts, depth), "query_id"))
-    walking = texts.withColumn("_path", F.lit(0).cast("long"))
     path = F.lit(0).cast("long")
+    walking = texts.withColumns({"_path": path, "_step": F.lit("")})
     for level in range(depth):
-        # A query with fewer terms pads its path with nulls, and a text may always take that step.
         path = F.xxhash64(path, F.get("_rarest", level))
-        steps = walking.withColumn("_step", F.explode(F.array_append("tokens", F.lit(None).cast("string"))))
-        taken = steps.withColumn("_path", F.xxhash64("_path", "_step")).drop("_step")
-        walking = lookup(taken, filed.select(path.alias("_path")).distinct(), "_path", "left_semi")
-    pairs = blocked_join(materialize(walking), filed.withColumn("_path", path).drop("_rarest"), "_path")
-    return pairs.where(_holds_all(F.col("tokens"), F.col("terms"))).drop("_path")
+        taken = lookup(_next_steps(walking), filed.select(path.alias("_path")).distinct(), "_path", "left_semi")
+        walking = lookup(taken, texts, "_text", "inner")
+    arrived = materialize(walking.drop("_step"))
+    pairs = blocked_join(arrived, filed.withColumn("_path", path).drop("_rarest"), "_path")
+    return pairs.where(F.size(F.array_except("terms", "tokens")) == 0).drop("_path", "_text")
 
 
-def _holds_all(tokens: Column, terms: Column) -> Column:
-    return F.size(F.array_except(terms, tokens)) == 0
+def _next_steps(walking: DataFrame) -> DataFrame:
+    """Each way to go on: by a later token, or by the null with which a short query pads its path.
+
+    Most steps lead nowhere, so they carry only their text's number through the shuffle.
+    """
+    later = F.filter("tokens", lambda token: token > F.col("_step"))
+    steps = walking.withColumn("_step", F.explode(F.array_append(later, F.lit(None).cast("string"))))
+    return steps.select("_text", "_step", F.xxhash64("_path", "_step").alias("_path"))
 
 
 def _rarest_terms(queries: DataFrame, texts: DataFrame, depth: int) -> DataFrame:
     frequencies = texts.select(F.explode("tokens").alias("term")).groupBy("term").count()
     terms = lookup(queries.select("query_id", F.explode("terms").alias("term")), frequencies, "term")
-    # A term that no text holds has a null count and sorts first, which ends the query's path at once.
+    # A term that no text holds has a null count and sorts first, so no text gets through to that query.
     rarest = top_per_key(terms, ["query_id"], ["count", "term"], depth)
-    in_order = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
-    return rarest.groupBy("query_id").agg(in_order.alias("_rarest"))
+    return rarest.groupBy("query_id").agg(F.sort_array(F.collect_list("term")).alias("_rarest"))

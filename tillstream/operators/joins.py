@@ -73,8 +73,9 @@ def as_of_join(
     """
     carried = [column for column in events.columns if column not in (*key, *time)]
     marks = _with_keys(events, key).select(*key, *time, F.struct(*carried).alias("_event"))
-    # Events have a null tie-break, which sorts them before the probes of the same moment.
-    timeline = probes.withColumn("_probe", F.xxhash64(*probes.columns)).unionByName(marks, allowMissingColumns=True)
+    # Probes of one moment are ordered by all their values. Events have null there, and so come first.
+    others = F.struct(F.lit(0), *probes.drop(*key, *time).columns)
+    timeline = probes.withColumn("_probe", others).unionByName(marks, allowMissingColumns=True)
     scanned = Sequences.of(timeline, key, [*time, "_probe"], copies).scan(latest={name: F.col("_event")}).rows
     return scanned.where(F.col("_probe").isNotNull()).select(*probes.columns, name)
 

@@ -4,15 +4,25 @@ A window partitioned by device sends all views of a placeholder device id to one
 sample finds the keys that are that large and picks cut points inside them, so each piece is
 windowed by a task of its own. What a piece needs from those before it is one row per piece.
 Ordinary keys are not cut, and the result never depends on where the cuts fall.
+
+For example, to number the seven rows of one hot key::
+
+    piece                       0        1     2
+    count within the piece      1 2 3    1 2   1 2     a window per piece
+    carried in from before      0        3     5       a window over one row per piece
+    result                      1 2 3    4 5   6 7
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tillstream.operators.buckets import with_bucket
+
 MAX_CUTS = 16_384
 MIN_PIECE_ROWS = 20_000
 _CUTS_PER_TASK = 8
@@ -27,6 +37,7 @@ class Sequences:
     key: tuple[str, ...]
     order: tuple[str, ...]
     hot_hashes: tuple[int, ...]
+    has_copies: bool = False
 
     @classmethod
     def of(
@@ -44,7 +55,7 @@ class Sequences:
 
         Args:
             copies: rows may be repeated whole, and each counts once. Copies are dropped after the
-                shuffle that the scan needs anyway, unless one row has enough to fill a piece.
+                sort that the scan needs anyway, unless one row has enough to fill a piece.
             sample_from: a cheaper frame with the same spread of keys. Only its key and order
                 columns are read.
         """
@@ -53,21 +64,18 @@ class Sequences:
         points = (rows if sample_from is None else sample_from).select(point.alias("point"))
         cuts = _cut_points(points, MIN_PIECE_ROWS if key else 1)
         hot_hashes = tuple(sorted({hot for hot, _ in cuts}))
-        piece = F.lit(0)
-        if cuts:
-            kind = ArrayType(points.schema["point"].dataType)
-            bounds = F.sort_array(F.from_json(F.lit(f"[{','.join(text for _, text in cuts)}]"), kind))
-            piece = F.when(key_hash.isin(*hot_hashes), _bisect(bounds, len(cuts), point)).otherwise(0)
-        pieces = rows.withColumn("_piece", piece)
+        listed = F.lit(f"[{','.join(text for _, text in cuts)}]")
+        bounds = F.sort_array(F.from_json(listed, ArrayType(points.schema["point"].dataType)))
         flooded = len(set(cuts)) < len(cuts)
-        if copies and key and not flooded:
-            pieces = pieces.repartition(*key, "_piece") if cuts else pieces.repartition(*key)
-        return cls(pieces.distinct() if copies else pieces, tuple(key), tuple(order), hot_hashes)
+        if copies and flooded:
+            rows, copies = rows.distinct(), False
+        pieces = with_bucket(rows, "_piece", F.when(key_hash.isin(list(hot_hashes)), point), bounds, len(cuts))
+        return cls(pieces, tuple(key), tuple(order), hot_hashes, copies)
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with every column added so far."""
-        return self.pieces.drop("_piece")
+        return self._without_copies().drop("_piece")
 
     def where(self, condition: Column) -> "Sequences":
         """Drop rows, so that the next scan sees only those that remain."""
@@ -94,20 +102,32 @@ class Sequences:
             *(_Latest(name, value) for name, value in (latest or {}).items()),
             *(_Total(name, value) for name, value in (totals or {}).items()),
         ]
-        within = Window.partitionBy(*self.key, "_piece").orderBy(*self.order)
-        rows = self.pieces.withColumns({m.name: m.within_piece(within) for m in measures})
+        distinct = self._without_copies()
+        rows = distinct.withColumns({m.name: m.within_piece(self._within_piece) for m in measures})
         carried = dict.fromkeys((m.name for m in measures), F.lit(None))
         if self.hot_hashes:
             same_piece = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (*self.key, "_piece")]
-            # One row per piece of a hot key, so at most 2 * MAX_CUTS rows.
-            rows = rows.join(F.broadcast(self._carried(measures)), same_piece, "left")
+            # Copies matter only to totals. There is one row per piece of a hot key, so at most 2 * MAX_CUTS.
+            per_piece = self._carried(distinct if totals else self.pieces, measures)
+            rows = rows.join(F.broadcast(per_piece), same_piece, "left")
             carried = {name: F.col(f"_carried.{name}") for name in carried}
         rows = rows.withColumns({m.name: m.combine(F.col(m.name), carried[m.name]) for m in measures})
-        return replace(self, pieces=rows.drop("_carried"))
+        return replace(self, pieces=rows.drop("_carried"), has_copies=False)
+
+    @property
+    def _within_piece(self) -> WindowSpec:
+        return Window.partitionBy(*self.key, "_piece").orderBy(*self.order)
+
+    def _without_copies(self) -> DataFrame:
+        if not self.has_copies:
+            return self.pieces
+        position = F.struct(*self.order)
+        marked = self.pieces.withColumn("_copy", F.lag(position).over(self._within_piece).eqNullSafe(position))
+        return marked.where(~F.col("_copy")).drop("_copy")
 
-    def _carried(self, measures: Sequence["_Neighbour | _Latest | _Total"]) -> DataFrame:
+    def _carried(self, pieces: DataFrame, measures: Sequence["_Measure"]) -> DataFrame:
         """For each piece of a hot key, what the key's other pieces contribute."""
-        hot = self.pieces.where(_key_hash(self.key).isin(*self.hot_hashes))
+        hot = pieces.where(_key_hash(self.key).isin(*self.hot_hashes))
         position = F.struct(*self.order)
         summaries = hot.groupBy(*self.key, "_piece").agg(
             F.min(_key_hash(self.key)).alias("_hash"), *(m.of_piece(position).alias(m.name) for m in measures)
@@ -134,31 +154,43 @@ def _cut_points(points: DataFrame, min_piece_rows: int) -> list[tuple[int, str]]
     return cuts.select("point._hash", F.to_json("point")).take(MAX_CUTS)
 
 
-def _bisect(bounds: Column, count: int, point: Column) -> Column:
-    """How many of the ``count`` sorted bounds lie at or before the point, by binary search."""
-    steps = [1 << bit for bit in reversed(range(count.bit_length()))]
-    return F.aggregate(
-        F.lit(steps),
-        F.lit(0),
-        lambda passed, step: F.when(F.get(bounds, passed + step - 1) <= point, passed + step).otherwise(passed),
-    )
+@dataclass(frozen=True)
+class _Measure(ABC):
+    """A running column called ``name``, computed from ``value`` in a way that can be cut into pieces."""
+
+    name: str
+    value: Column
+
+    @abstractmethod
+    def within_piece(self, window: WindowSpec) -> Column:
+        """A row's result if its piece were the whole key."""
+
+    @abstractmethod
+    def of_piece(self, position: Column) -> Column:
+        """Aggregate: all that other pieces need to know about a piece."""
+
+    @abstractmethod
+    def across_pieces(self, summary: Column, window: WindowSpec) -> Column:
+        """What a piece is handed, from the summaries of the key's other pieces."""
+
+    @abstractmethod
+    def combine(self, own: Column, carried: Column) -> Column:
+        """A row's final result."""
 
 
 @dataclass(frozen=True)
-class _Neighbour:
+class _Neighbour(_Measure):
     """A value from the adjacent row. It travels in a struct, to tell a null value from no row."""
 
-    name: str
-    value: Column
     offset: int
 
-    def within_piece(self, window) -> Column:
+    def within_piece(self, window: WindowSpec) -> Column:
         return F.lead(self._boxed(), self.offset).over(window)
 
     def of_piece(self, position: Column) -> Column:
         return (F.max_by if self.offset < 0 else F.min_by)(self._boxed(), position)
 
-    def across_pieces(self, summary: Column, window) -> Column:
+    def across_pieces(self, summary: Column, window: WindowSpec) -> Column:
         return F.lead(summary, self.offset).over(window)
 
     def combine(self, own: Column, carried: Column) -> Column:
@@ -168,40 +200,32 @@ class _Neighbour:
         return F.struct(self.value.alias("value"))
 
 
-@dataclass(frozen=True)
-class _Latest:
+class _Latest(_Measure):
     """The last value that is not null."""
 
-    name: str
-    value: Column
-
-    def within_piece(self, window) -> Column:
+    def within_piece(self, window: WindowSpec) -> Column:
         return F.last(self.value, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
     def of_piece(self, position: Column) -> Column:
         return F.max_by(self.value, F.when(self.value.isNotNull(), position))
 
-    def across_pieces(self, summary: Column, window) -> Column:
+    def across_pieces(self, summary: Column, window: WindowSpec) -> Column:
         return F.last(summary, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def combine(self, own: Column, carried: Column) -> Column:
         return F.coalesce(own, carried)
 
 
-@dataclass(frozen=True)
-class _Total:
+class _Total(_Measure):
     """A running sum."""
 
-    name: str
-    value: Column
-
-    def within_piece(self, window) -> Column:
+    def within_piece(self, window: WindowSpec) -> Column:
         return F.sum(self.value).over(window.rowsBetween(Window.unboundedPreceding, 0))
 
     def of_piece(self, position: Column) -> Column:
         return F.sum(self.value)
 
-    def across_pieces(self, summary: Column, window) -> Column:
+    def across_pieces(self, summary: Column, window: WindowSpec) -> Column:
         return F.sum(summary).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
     def combine(self, own: Column, carried: Column) -> Column:

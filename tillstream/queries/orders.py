@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.plans import orders
+from tillstream.plans.changes import changes_of
 from tillstream.plans.dimensions import missing_keys
 from tillstream.queries.defaults import AS_OF, SALE_DAY
+from tillstream.schemas import LINE_TABLE, LONG, record
 from tillstream.session import scratch_folder
 from tillstream.sources.tables import read_topic, table_path
 from tillstream.streaming.chains import run_chain, trade_chain
@@ -62,9 +64,10 @@ def stream_join_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_changes_to_order_wide(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Run the trade chain on the raw change topic, and return the main columns of its wide table."""
     target = scratch_folder(spark)
-    replay = Replay(target, {"changes": read_input(spark, data_dir, "db_changes")})
-    rules = table_path(data_dir, "route_rules")
-    chain = trade_chain(spark, replay.source("changes"), rules, target, f"{target}/progress", as_of)
+    messages, rules = read_input(spark, data_dir, "db_changes"), table_path(data_dir, "route_rules")
+    replay = Replay(target, {"changes": messages})
+    spread = Spread.fitted(changes_of(messages, LINE_TABLE, record(order_id=LONG), ["I"]), "order_id")
+    chain = trade_chain(spark, replay.source("changes"), rules, target, f"{target}/progress", as_of, spread)
     replay.run(lambda: run_chain(chain, CATCH_UP))
     return wide_order_table(spark, target).read().select(*_LINE_SUMMARY, *_HEADER_SUMMARY)
 

@@ -15,8 +15,10 @@ from tillstream.sources.streams import Source
 from tillstream.streaming.daily_actives import start_daily_actives
 from tillstream.streaming.log_split import start_log_split
 from tillstream.streaming.order_intake import start_intake_join, start_order_intake
+from tillstream.streaming.order_join import SPREAD
 from tillstream.streaming.router import start_router
 from tillstream.streaming.runner import CATCH_UP, LIVE, Trigger, finish
+from tillstream.streaming.spread import Spread
 from tillstream.warehouse.tables import LogTables
 
 Chain = Mapping[str, Callable[..., StreamingQuery]]
@@ -39,13 +41,19 @@ def traffic_chain(
 
 
 def trade_chain(
-    spark: SparkSession, source: Source, rules: str, target: str, progress: str, as_of: str | date | None = None
+    spark: SparkSession,
+    source: Source,
+    rules: str,
+    target: str,
+    progress: str,
+    as_of: str | date | None = None,
+    spread: Spread = SPREAD,
 ) -> Chain:
     """Raw database changes, to facts and dimensions, to clean order streams, to the wide order table."""
     return {
         "route": partial(start_router, spark, source, rules, target, f"{progress}/route"),
         "intake": partial(start_order_intake, spark, target, target, f"{progress}/intake", as_of),
-        "join": partial(start_intake_join, spark, target, target, f"{progress}/join"),
+        "join": partial(start_intake_join, spark, target, target, f"{progress}/join", spread),
     }
 
 

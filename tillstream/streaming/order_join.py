@@ -47,7 +47,8 @@ def pair_streams(
     ]
     slotted_lines = waiting_lines.withColumn("line_slot", spread.one_slot(F.col("order_id"), F.col("detail_id")))
     slotted_headers = waiting_headers.withColumn("header_slot", spread.every_slot(F.col("header_id")))
-    return slotted_lines.join(slotted_headers, partners, how)
+    # With the slots left in, Spark would miss a cached batch that a plan reads twice, and join it again.
+    return slotted_lines.join(slotted_headers, partners, how).drop("line_slot", "header_slot")
 
 
 def start_wide_orders(

@@ -12,6 +12,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstream.operators.buckets import with_bucket
 from tillstream.session import concurrently, configured
 from tillstream.sources import folders
 from tillstream.streaming.runner import STATE_STORE
@@ -19,6 +20,8 @@ from tillstream.streaming.runner import STATE_STORE
 ROWS_PER_DELIVERY = 500_000_000
 # The state of an archive this small fits any heap, where it is faster than in RocksDB.
 SMALL_ARCHIVE_ROWS = 300_000
+# With more deliveries than this, rows are gathered first, or each task would write a small file to each.
+_FILES_PER_TASK = 8
 
 
 class Replay:
@@ -73,17 +76,19 @@ class Replay:
         return f"{self.folder}/staged/{feed}"
 
     def _stage(self) -> tuple[int, int]:
-        """Write the feeds cut into equal spans of the clock, and return the number of spans and of rows."""
+        """Write the feeds cut into deliveries of about equal size; return the number of deliveries and of rows."""
         clocks = reduce(DataFrame.union, (rows.select(self.clock.alias("clock")) for rows in self.feeds.values()))
-        first, last, total = clocks.agg(F.min("clock"), F.max("clock"), F.count("*")).first()
+        total = clocks.count()
         count = self.deliveries or max(2, math.ceil(total / ROWS_PER_DELIVERY))
-        span = (last - first + 1) / count if total else 1.0
-        delivery = F.least(F.floor((self.clock.cast("double") - float(first or 0)) / span), F.lit(count - 1))
+        starts = clocks.approxQuantile("clock", [number / count for number in range(count)], 0.1 / count)[1:]
 
         def stage(feed: str) -> None:
             folders.create(self.spark, self.source(feed))
             rows = self.feeds[feed].distinct() if self.merge_copies else self.feeds[feed]
-            rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self._staged(feed))
+            dealt = with_bucket(rows, "delivery", self.clock.cast("double"), F.lit(starts), len(starts))
+            if count > _FILES_PER_TASK:
+                dealt = dealt.hint("rebalance", "delivery")
+            dealt.write.partitionBy("delivery").parquet(self._staged(feed))
 
         concurrently(self.spark, *(partial(stage, feed) for feed in self.feeds))
         return count, total

@@ -1,5 +1,6 @@
 """Salting for a one-to-many stream join, whose hot keys Spark cannot split by itself."""
 
+import math
 from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,12 +32,14 @@ class Spread:
 
     @classmethod
     def fitted(cls, archive: DataFrame, key: str) -> "Spread":
-        """For rows that can be counted beforehand: only hot keys are cut, each according to its size."""
-        all_slots = _SLOTS_PER_TASK * int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slot_rows = max(archive.count() / all_slots, MIN_SLOT_ROWS)
-        sizes = archive.dropna(subset=key).groupBy(key).agg(F.ceil(F.count("*") / slot_rows).alias("slots"))
-        # Fewer than all_slots keys can fill more than one slot.
-        return cls(1, tuple(map(tuple, sizes.where(F.col("slots") > 1).collect())))
+        """For rows that can be counted beforehand: only hot keys are cut, each according to its size.
+
+        Only the largest keys are listed, eight per task. Any other has under an eighth of a task's share.
+        """
+        most = _SLOTS_PER_TASK * int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sizes = archive.dropna(subset=key).groupBy(key).count().where(F.col("count") > MIN_SLOT_ROWS)
+        largest = sizes.orderBy(F.desc("count"), key).take(most)
+        return cls(1, tuple((value, min(math.ceil(rows / MIN_SLOT_ROWS), most)) for value, rows in largest))
 
     def pinned(self, spark: SparkSession, progress: str) -> "Spread":
         """The spread with which the job at ``progress`` first started; under another, waiting rows would miss."""
