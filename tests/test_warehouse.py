@@ -12,9 +12,11 @@ from tillstream.plans.documents import request_schema
 from tillstream.plans.ranges import Ranges
 from tillstream.queries import documents, trade, traffic
 from tillstream.schemas import FILM, FILM_REQUEST, MESSAGE, ORDER_HEADER, ORDER_LINE, PAGE_VIEW, USER
+from tillstream.session import computed, configured
 from tillstream.warehouse.backfill import TypedDimension, backfill_daily_actives, backfill_wide_orders
 from tillstream.warehouse.collection import Collection
 from tillstream.warehouse.serving import Board
+from tillstream.warehouse.tables import read_dimensions
 
 DAY = "2024-06-18"
 
@@ -95,6 +97,15 @@ def test_dashboard_periods_reach_the_scan(spark, small_shop):
     assert rows(trade.order_totals(spark, small_shop.path, "2020-01-01", 3)) == [(3, 0, 0.0, 0)]
 
 
+def test_a_small_batch_does_not_shuffle_a_large_user_table(spark, large_shop):
+    batch = frame(spark, PAGE_VIEW, [view(1, "a", DAY, user_id="1"), view(2, "b", DAY, user_id="01")])
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}), computed(batch):
+        users = read_dimensions(spark, large_shop.path, needed_by=batch).users
+        plan = plan_of(users)
+        assert "Exchange" not in plan[: plan.index("FileScan")]
+        assert rows(users, "id") == [(1,)]
+
+
 def test_older_changes_and_the_snapshot_never_undo_newer_ones(spark, tmp_path):
     users = TypedDimension(spark, str(tmp_path), "user_info", ["gender"])
     older, newer = change(1, "user_info", "update", id="7", gender="M"), change(2, "user_info", "delete", id=7)

@@ -43,7 +43,12 @@ def first_purchases(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 class Recommender:
-    """An item-to-item model, learned from the :func:`first_purchases` made before ``cutoff``."""
+    """An item-to-item model, learned from the :func:`first_purchases` made before ``cutoff``.
+
+    An article scores by how closely it is related to those that the buyer owns, plus a little for
+    its place among the best sellers. Every unrelated article competes by that place alone, so it
+    is enough to offer each buyer the top of the charts, and the result is the model's exact best.
+    """
 
     def __init__(self, purchases: DataFrame, cutoff: date):
         purchases = materialize(purchases)

@@ -41,22 +41,31 @@ class _LargeBaskets:
     Items that lie in exactly the same large baskets are one *kind*, and only kinds are compared.
     A kind's own largest basket is not expanded even into kinds: whether a partner is in it is
     looked up, and of the partners that share nothing else, only the lowest few can win.
+
+    So two baskets of a million items each give at most three kinds: the items in the first basket
+    only, those in the second only, and those in both.
+
+    Attributes:
+        profiles: each ``item`` with its ``kind`` and its ``largest`` basket.
+        overlaps: for two kinds, the baskets they share, leaving out the first kind's largest.
     """
 
     def __init__(self, members: DataFrame, k: int):
         self.members = members
         # One more than asked for, since an item may find itself among them.
         self.keep = k + 1
+        # A 128-bit hash of the set of baskets, built without gathering the set.
         fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(f"half{half}") for half in (1, 2)))
         largest = F.max(F.struct("size", "basket"))["basket"]
         self.profiles = materialize(members.groupBy("item").agg(fingerprint.alias("kind"), largest.alias("largest")))
-        self.kinds = lookup(members, self.profiles, "item").select("basket", "kind", "largest").distinct()
-        lesser = self.kinds.where(F.col("basket") != F.col("largest"))
-        met = blocked_join(lesser, self.kinds.select("basket", F.col("kind").alias("partner_kind")), "basket")
+        kinds = lookup(members, self.profiles, "item").select("basket", "kind", "largest").distinct()
+        lesser = kinds.where(F.col("basket") != F.col("largest"))
+        met = blocked_join(lesser, kinds.select("basket", F.col("kind").alias("partner_kind")), "basket")
         self.overlaps = materialize(met.groupBy("kind", "partner_kind", "largest").agg(F.count("*").alias("together")))
 
     def best_partners(self) -> DataFrame:
         """Each item's leading partners by large baskets alone."""
+        # Partners of one kind tie, so only its lowest are candidates; likewise in the largest basket.
         lowest_of_kind = top_per_key(self._partner_kinds(), ["partner_kind"], ["partner"], self.keep)
         near = lookup(self.overlaps, lowest_of_kind, "partner_kind", "inner")
         lowest_of_basket = top_per_key(self._partner_baskets(), ["largest"], ["partner"], self.keep)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.sequences import Sequences
-from tillstream.session import materialize
+from tillstream.session import materialize, task_count
 
 PAIRS_PER_BLOCK = 1_000_000
 
@@ -56,7 +56,7 @@ def blocked_join(left: DataFrame, right: DataFrame, key: str, pairs_per_block: i
     dealt = lookup(left, heavy, key).withColumn("_block", F.pmod(F.xxhash64(*left.columns), count))
     copied = lookup(right, heavy, key).withColumn("_block", F.explode(F.sequence(F.lit(0).cast("long"), count - 1)))
     # A fixed task count keeps the blocks apart: merging them by input size would undo the salting.
-    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = task_count(left.sparkSession)
     dealt, copied = (side.drop("_blocks").repartition(tasks, key, "_block") for side in (dealt, copied))
     return dealt.join(copied, [key, "_block"]).drop("_block")
 

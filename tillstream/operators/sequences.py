@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillstream.operators.buckets import with_bucket
+from tillstream.session import task_count
 
 MAX_CUTS = 16_384
 MIN_PIECE_ROWS = 20_000
@@ -143,8 +144,7 @@ def _key_hash(key: Sequence[str]) -> Column:
 
 def _cut_points(points: DataFrame, min_piece_rows: int) -> list[tuple[int, str]]:
     """Every 32nd sampled point of each key, as the key's hash and JSON; at most ``MAX_CUTS`` in all."""
-    spark, total = points.sparkSession, points.count()
-    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    total, tasks = points.count(), task_count(points.sparkSession)
     piece_rows = max(total / min(tasks * _CUTS_PER_TASK, MAX_CUTS // 2), min_piece_rows, _SAMPLES_PER_CUT)
     if total < piece_rows:
         return []

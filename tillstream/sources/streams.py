@@ -8,12 +8,13 @@ from pyspark.sql.types import StructType
 
 from tillstream.operators.records import bind_json, conform
 from tillstream.schemas import LONG, MESSAGE, PAGE_VIEW, record
+from tillstream.session import task_count
 from tillstream.sources import folders, kafka
 
 Source = str | DataFrame
 
-# A backlog of files is worked off in batches of at most this size.
-MAX_BATCH_BYTES = 64 * 2**30
+# A backlog of files is worked off in batches that give each task about this much to read.
+BATCH_BYTES_PER_TASK = 256 * 2**20
 _PARTITION_BITS = 16
 _VIEW_OF_MESSAGE = record(PAGE_VIEW, partition_id=LONG, msg_offset=LONG)
 
@@ -41,7 +42,7 @@ def open_stream(
 def _file_stream(spark: SparkSession, path: str, schema: StructType, in_order: bool) -> DataFrame:
     reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if not in_order:
-        reader = reader.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
     if folders.is_file(spark, path):
         # The file source takes folders and patterns only; braces make the name a pattern.
         folder, slash, name = path.rpartition("/")

@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.operators.joins import lookup
 from tillstream.plans import orders
-from tillstream.schemas import ARRIVED_HEADER, ARRIVED_LINE, LONG, TEXT, record
+from tillstream.schemas import LONG, TEXT, record
 from tillstream.sources.append_table import AppendTable
-from tillstream.sources.streams import Source, open_stream
-from tillstream.streaming.order_join import SPREAD, pair_streams
+from tillstream.sources.streams import Source
+from tillstream.streaming.order_join import SPREAD, open_feeds, pair_streams
 from tillstream.streaming.runner import LIVE, Trigger, start_stateful_job
 from tillstream.streaming.spread import Spread
 from tillstream.streaming.state import EndOfInput
@@ -34,13 +34,10 @@ def start_join_expiry(
     def note(joined: DataFrame, batch: str) -> None:
         outcomes.append(_outcomes(joined, spread), batch)
 
-    joined = pair_streams(
-        open_stream(spark, headers, ARRIVED_HEADER, True).select(F.col("id").alias("order_id"), "arrived_at"),
-        orders.line_side(open_stream(spark, lines, ARRIVED_LINE, True)).select("detail_id", "order_id", "arrived_at"),
-        spread,
-        "full_outer",
-        EndOfInput(spark, progress),
-    )
+    header_feed, line_feed = open_feeds(spark, headers, lines)
+    header_ids = orders.header_side(header_feed).select("order_id", "arrived_at")
+    line_ids = orders.line_side(line_feed).select("detail_id", "order_id", "arrived_at")
+    joined = pair_streams(header_ids, line_ids, spread, "full_outer", EndOfInput(spark, progress))
     return start_stateful_job("join-expiry", joined, note, progress, trigger)
 
 

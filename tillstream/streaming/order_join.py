@@ -23,6 +23,14 @@ PATIENCE = timedelta(hours=24)
 SPREAD = Spread(4)
 
 
+def open_feeds(spark: SparkSession, headers: Source, lines: Source) -> tuple[DataFrame, DataFrame]:
+    """The streams of order headers and of order lines."""
+    return (
+        open_stream(spark, headers, ARRIVED_HEADER, in_order=True),
+        open_stream(spark, lines, ARRIVED_LINE, in_order=True),
+    )
+
+
 def pair_streams(
     headers: DataFrame, lines: DataFrame, spread: Spread, how: str = "inner", end: EndOfInput | None = None
 ) -> DataFrame:
@@ -67,8 +75,7 @@ def start_wide_orders(
     def enrich(pairs: DataFrame) -> DataFrame:
         return read_dimensions(spark, dimensions, needed_by=pairs).enrich(pairs, day_or_today(as_of))
 
-    streams = open_stream(spark, headers, ARRIVED_HEADER, True), open_stream(spark, lines, ARRIVED_LINE, True)
-    return start_pairing(*streams, enrich, target, progress, spread, trigger)
+    return start_pairing(*open_feeds(spark, headers, lines), enrich, target, progress, spread, trigger)
 
 
 def start_pairing(

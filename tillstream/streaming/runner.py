@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.session import cached, configured
+from tillstream.session import cached, configured, on_one_machine
 from tillstream.sources import folders
 
 Trigger = Mapping[str, object]
@@ -107,8 +107,8 @@ def finish(query: StreamingQuery) -> None:
 
 def _state_partitions(spark: SparkSession) -> int:
     """Each shuffle partition is a state store of its own, so one machine gets no more than it has cores."""
-    context, configured_count = spark.sparkContext, int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return min(configured_count, context.defaultParallelism) if context.master.startswith("local") else configured_count
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return min(partitions, spark.sparkContext.defaultParallelism) if on_one_machine(spark) else partitions
 
 
 def _unset_defaults(spark: SparkSession, progress: str) -> dict[str, str]:

@@ -6,6 +6,7 @@ from dataclasses import astuple, dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.session import task_count
 from tillstream.sources import folders
 
 MIN_SLOT_ROWS = 5_000
@@ -36,7 +37,7 @@ class Spread:
 
         Only the largest keys are listed, eight per task. Any other has under an eighth of a task's share.
         """
-        most = _SLOTS_PER_TASK * int(archive.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        most = _SLOTS_PER_TASK * task_count(archive.sparkSession)
         sizes = archive.dropna(subset=key).groupBy(key).count().where(F.col("count") > MIN_SLOT_ROWS)
         largest = sizes.orderBy(F.desc("count"), key).take(most)
         return cls(1, tuple((value, min(math.ceil(rows / MIN_SLOT_ROWS), most)) for value, rows in largest))
