@@ -2,7 +2,6 @@
 
 import json
 import logging
-import time
 from itertools import pairwise
 
 import pytest
@@ -255,9 +254,7 @@ def test_the_batch_log_warns_of_rows_that_came_too_late(spark, site, caplog):
         for log_id, day in enumerate(("2024-06-20", "2024-06-20", "2024-06-01")):
             inbox.send(view(log_id, "a", day))
             site.run(start_first_sightings, inbox.path)
-        deadline = time.monotonic() + 30
-        while caplog.text.count("stopped") < 3 and time.monotonic() < deadline:
-            time.sleep(0.1)
+    assert caplog.text.count("stopped") == 3
     assert "batch 0: 1 rows" in caplog.text
     assert "batch 2 dropped 1 rows" in caplog.text
 

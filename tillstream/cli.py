@@ -5,6 +5,7 @@ import inspect
 import logging
 import shlex
 from collections.abc import Callable, Sequence
+from contextlib import nullcontext
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,13 +71,14 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    """Run one command."""
+    """Run one command, in the given session or in one of its own."""
     parser = build_parser()
     given = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillstream").setLevel(logging.INFO)
     try:
-        _run(spark or build_session(), given)
+        with nullcontext(spark) if spark else build_session() as session:
+            _run(session, given)
     except (ValueError, FileNotFoundError) as refusal:
         parser.exit(2, f"tillstream: {refusal}\n")
 

@@ -85,18 +85,15 @@ def day_against_day_before(actives: DataFrame, day: date) -> DataFrame:
     )
 
 
-def arrival_counts(views: DataFrame, zone: str = SHOP_ZONE, *more: Column) -> DataFrame:
-    """Per day, the views received and those among them that start a visit, repeats included."""
+def stage_counts(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
+    """Per day, the rows before the entry filter and after it, repeats included, and after deduplication."""
     return views.groupBy(local_day(F.col("ts"), zone).alias("dt")).agg(
-        F.count("*").alias("received"), F.count_if(starts_visit()).alias("entries"), *more
+        F.count("*").alias("received"),
+        F.count_if(starts_visit()).alias("entries"),
+        F.count_distinct(F.when(starts_visit(), F.col("mid"))).alias("devices"),
     )
 
 
-def stage_counts(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
-    """Per day, the rows before the entry filter, after it, and after deduplication."""
-    return arrival_counts(views, zone, F.count_distinct(F.when(starts_visit(), F.col("mid"))).alias("devices"))
-
-
 def breakdown(actives: DataFrame) -> DataFrame:
     """Each day's active devices by channel, app version, province and gender, in one pass."""
     labelled = actives.select(

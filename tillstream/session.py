@@ -31,7 +31,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
         "spark.sql.artifact.isolation.enabled": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
-    return builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**defaults, **(settings or {})}).getOrCreate()
+    if on_one_machine(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def on_one_machine(spark: SparkSession) -> bool:

@@ -122,7 +122,7 @@ class KeyedTable:
         return self._read(partitions, lambda rows: rows)
 
     def matching(self, wanted: DataFrame, on: Sequence[str] | None = None, partitions: Partitions = None) -> DataFrame:
-        """The stored rows that agree with a row of ``wanted`` on the key; null equals null.
+        """The stored rows that agree on the key with ``wanted``, which holds each key once; null equals null.
 
         ``on`` can name other columns that never change for a key. Only the given ``partitions``
         are read, by default those that ``wanted`` falls in. Other rows are dropped as they are
@@ -131,7 +131,7 @@ class KeyedTable:
         names = list(on or self.key)
         if partitions is None and self.partition in wanted.columns:
             partitions = [row[0] for row in wanted.select(self.partition).distinct().collect()]
-        probes = wanted.select(*(F.col(name).alias(f"_wanted_{name}") for name in names)).distinct()
+        probes = wanted.select(*(F.col(name).alias(f"_wanted_{name}") for name in names))
         agree = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in names]
         return self._read(partitions, lambda rows: rows.join(probes, agree, "left_semi"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstream.functions.calendar import SHOP_ZONE, day_or_today
+from tillstream.functions.calendar import SHOP_ZONE, day_or_today, local_day
 from tillstream.plans import activity
 from tillstream.schemas import LONG, PAGE_VIEW, TEXT, record
 from tillstream.session import cached, computed, concurrently
@@ -55,7 +55,7 @@ def start_daily_actives(
             # Counts are saved before the table changes, so a replayed batch reports the same.
             concurrently(
                 spark,
-                lambda: counts.append(_stage_counts(views, winners.where("unseen"), zone), batch),
+                lambda: counts.append(_stage_counts(views, winners, zone), batch),
                 lambda: set_aside.append(views.where(F.col("mid").isNull()), batch),
             )
             current = read_dimensions(spark, dimensions, needed_by=winners)
@@ -71,7 +71,11 @@ def _slimmed(views: DataFrame) -> DataFrame:
     return views.withColumns({name: F.when(is_stored, F.col(name)) for name in details})
 
 
-def _stage_counts(views: DataFrame, new_devices: DataFrame, zone: str) -> DataFrame:
-    stages = activity.arrival_counts(views, zone).withColumn("devices", F.lit(0))
-    both = stages.unionByName(new_devices.select("dt", F.lit(1).alias("devices")), allowMissingColumns=True)
-    return both.groupBy("dt").agg(*(F.sum(name).alias(name) for name in ("received", "entries", "devices")))
+def _stage_counts(views: DataFrame, winners: DataFrame, zone: str) -> DataFrame:
+    arrivals = views.select(local_day(F.col("ts"), zone).alias("dt"), activity.starts_visit().alias("is_entry"))
+    both = arrivals.unionByName(winners.select("dt", "unseen"), allowMissingColumns=True)
+    return both.groupBy("dt").agg(
+        F.count("is_entry").alias("received"),
+        F.count_if("is_entry").alias("entries"),
+        F.count_if("unseen").alias("devices"),
+    )

@@ -1,6 +1,7 @@
 """One log line per micro-batch, and a warning whenever a job loses late rows."""
 
 import logging
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -14,6 +15,9 @@ from pyspark.sql.streaming.listener import (
 
 _log = logging.getLogger(__name__)
 
+# Spark hands events over in the background, so the last ones are waited for, up to this long.
+_LAST_EVENTS_SECONDS = 10
+
 
 @contextmanager
 def batches_logged(spark: SparkSession) -> Iterator[None]:
@@ -23,12 +27,19 @@ def batches_logged(spark: SparkSession) -> Iterator[None]:
     try:
         yield
     finally:
+        deadline = time.monotonic() + _LAST_EVENTS_SECONDS
+        while listener.running and time.monotonic() < deadline:
+            time.sleep(0.05)
         spark.streams.removeListener(listener)
 
 
 class _BatchLog(StreamingQueryListener):
+    def __init__(self):
+        self.running = {}
+
     def onQueryStarted(self, event: QueryStartedEvent) -> None:
-        _log.info("%s started as %s", event.name, event.id)
+        self.running[event.runId] = event.name
+        _log.info("%s started", event.name)
 
     def onQueryProgress(self, event: QueryProgressEvent) -> None:
         batch = event.progress
@@ -45,7 +56,9 @@ class _BatchLog(StreamingQueryListener):
             _log.warning("%s batch %d dropped %d rows that came too late", batch.name, batch.batchId, dropped)
 
     def onQueryTerminated(self, event: QueryTerminatedEvent) -> None:
+        name = self.running.get(event.runId, event.id)
         if event.exception:
-            _log.error("%s failed: %s", event.id, event.exception)
+            _log.error("%s failed: %s", name, event.exception)
         else:
-            _log.info("%s stopped", event.id)
+            _log.info("%s stopped", name)
+        self.running.pop(event.runId, None)

@@ -40,10 +40,9 @@ def start_order_intake(
     taken = SeenIds(spark, f"{target}/orders_taken", order_inserts.ROW_KEY)
 
     def pass_on_headers(fresh: DataFrame, batch: str) -> None:
-        with (
-            computed(order_inserts.headers(fresh)) as headers,
-            cached(router.dimension_history.matching(wanted_entries(headers), on=["target"])) as history,
-        ):
+        headers = order_inserts.headers(fresh)
+        entries = wanted_entries(headers).select("target").distinct()
+        with computed(headers), cached(router.dimension_history.matching(entries, on=["target"])) as history:
             tables.headers.append(enrich_as_arrived(headers, history, day_or_today(as_of)), batch)
 
     def take(facts: DataFrame, batch: str) -> None:

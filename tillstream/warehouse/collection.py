@@ -50,7 +50,7 @@ class Collection:
 
     def by_id(self, wanted: DataFrame) -> DataFrame:
         """Each wanted row with the document of its ``id``, and whether one was ``found``."""
-        return documents.fetch(wanted, self._table.matching(wanted))
+        return documents.fetch(wanted, self._named_by(wanted))
 
     def get(self, requests: DataFrame) -> DataFrame:
         """Answer every ``get`` request with its document, and whether it was ``found``."""
@@ -69,7 +69,7 @@ class Collection:
             raise ValueError(f"the keyed writes are {documents.KEYED_WRITES}, got {ops}")
         self.create()
         writes = requests.where(F.col("op").isin(*ops))
-        stored = self._table.matching(writes)
+        stored = self._named_by(writes)
         effects = documents.net_effect(writes, stored)
         failed = documents.writes_without_id(writes)
         if "update" in ops:
@@ -107,3 +107,6 @@ class Collection:
     def replace_term(self, field: str, term: object, value: object) -> Updated:
         """Set ``field`` to ``value`` on every document in which it wholly and exactly equals ``term``."""
         return self.update_where(F.col(field) == F.lit(term), {field: F.lit(value)})
+
+    def _named_by(self, requests: DataFrame) -> DataFrame:
+        return self._table.matching(requests.select("id").distinct())

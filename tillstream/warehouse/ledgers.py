@@ -18,7 +18,7 @@ class SeenIds:
         self._table = KeyedTable(spark, path, key, key.names).create()
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key was never added. Ids rise with time, so mostly recent files are read."""
+        """Of rows with distinct keys, those never added. Ids rise with time, so mostly recent files are read."""
         seen = in_key_range(self._table.matching(rows), rows, "id")
         return rows.join(seen, self._table.key, "left_anti")
 

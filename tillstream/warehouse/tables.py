@@ -88,11 +88,11 @@ def read_dimensions(spark: SparkSession, location: str | None, needed_by: DataFr
     """
     if location is None:
         return Dimensions()
-    ids = None if needed_by is None else needed_by.select(F.col("user_id").cast("string").alias("row_id"))
+    ids = None if needed_by is None else needed_by.select(F.col("user_id").cast("string").alias("row_id")).distinct()
     if folders.exists(spark, table_path(location, USER_TABLE)):
         users, provinces = read_tables(spark, location, USER_TABLE, PROVINCE_TABLE)
         if ids is not None:
-            users = users.join(ids.distinct(), F.col("id").cast("string") == F.col("row_id"), "left_semi")
+            users = users.join(ids, F.col("id").cast("string") == F.col("row_id"), "left_semi")
         return Dimensions(users, provinces)
     store, user_partition = ChangeTables(spark, location).dimensions, [USER_TABLE.upper()]
     users = store.read(user_partition) if ids is None else store.matching(ids, ["row_id"], user_partition)
