@@ -46,7 +46,7 @@ def failing_stream(spark, odd_shop, tmp_path):
 
 def test_the_log_splitter_keeps_nothing_that_a_failed_task_wrote(spark, odd_shop, failing_stream, tmp_path):
     finish(start_log_split(spark, failing_stream("app_log"), str(tmp_path), f"{tmp_path}/progress", trigger=CATCH_UP))
-    stored = LogTables(spark, str(tmp_path)).displays.read().drop("arrived_at", "dt")
+    stored = LogTables(spark, str(tmp_path)).displays.read().drop("arrived_at")
     assert_matches_sql(stored, odd_shop.database, STATED_IN_SQL[logs.log_displays])
 
 

@@ -1,18 +1,27 @@
 """Running values, as-of joins, ranks and pages, against brute force and with a hot key."""
 
 import random
+from bisect import bisect_right
 from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, plan_of, rows
+from tillstream.operators.buckets import with_bucket
 from tillstream.operators.joins import as_of_join, blocked_join, in_key_range, lookup
 from tillstream.operators.ranking import descending, numbered, page_of, top_per_key
 from tillstream.operators.sequences import Sequences
 from tillstream.session import configured, materialize
 
 
+@pytest.mark.parametrize("bounds", [[], [5], [2, 2, 7], [1, 3, 5, 7], list(range(0, 22, 2))])
+def test_buckets_match_a_plain_binary_search(spark, bounds):
+    points = frame(spark, "point int", [(None,), *((point,) for point in range(-1, 23))])
+    expected = [(None, 0), *((point, bisect_right(bounds, point)) for point in range(-1, 23))]
+    assert rows(with_bucket(points, "bucket", F.col("point"), bounds)) == expected
+
+
 @pytest.mark.usefixtures("tiny_pieces")
 def test_running_values_match_brute_force(spark):
     chance = random.Random(1)

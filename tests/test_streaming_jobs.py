@@ -22,6 +22,7 @@ from tillstream.schemas import (
     USER,
 )
 from tillstream.session import configured
+from tillstream.sources import folders
 from tillstream.sources.topics import FolderTopics
 from tillstream.streaming import chains, daily_actives, order_join
 from tillstream.streaming.document_writes import start_document_writes
@@ -276,12 +277,13 @@ def test_join_expiry(spark, site):
 
 
 @pytest.mark.parametrize(("archived", "deliveries"), [(0, 2), (1000, 1), (1000, 10)])
-def test_a_replay_delivers_every_row_in_order_and_in_even_parts(spark, tmp_path, archived, deliveries):
+def test_a_replay_delivers_every_row_in_order_and_in_even_parts(spark, archived, deliveries):
     archive = spark.range(archived).select(F.pow("id", 4).cast("long").alias("seq"))
-    replay, seen = Replay(str(tmp_path), {"feed": archive}, F.col("seq"), deliveries), [[]]
+    replay, seen = Replay({"feed": archive}, F.col("seq"), deliveries), [[]]
     replay.run(lambda: seen.append(rows(spark.read.schema(archive.schema).parquet(replay.source("feed")), "seq")))
     everything = rows(archive)
     assert seen[-1] == everything
+    assert not folders.exists(spark, replay.source("feed"))
     assert all(so_far == everything[: len(so_far)] for so_far in seen)
     assert all(len(after) - len(before) <= 1.25 * archived / deliveries for before, after in pairwise(seen))
 

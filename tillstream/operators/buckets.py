@@ -1,16 +1,21 @@
-"""Dealing rows into ranges between sorted bounds."""
+"""Dealing rows into the ranges between sorted bounds."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_bucket(rows: DataFrame, name: str, point: Column, bounds: Column, bound_count: int) -> DataFrame:
-    """Add how many of the sorted, constant ``bounds`` lie at or before each row's point; 0 for a null point.
+def with_bucket(
+    rows: DataFrame, name: str, point: Column, bounds: list, as_array: Callable[[list], Column] = F.lit
+) -> DataFrame:
+    """Add how many of the sorted ``bounds`` lie at or before each row's point; 0 for a null point.
 
-    This is a binary search with one projection per step, which keeps it in generated code.
+    This is a binary search with one projection per step, which keeps it in generated code. Each
+    step finds one more bit of the count. ``as_array`` turns some of the bounds into a constant array.
     """
-    rows, passed = rows.withColumns({"_point": point, name: F.lit(0)}), F.col(name)
-    for bit in reversed(range(bound_count.bit_length())):
-        further = passed + 2**bit
-        rows = rows.withColumn(name, F.when(F.get(bounds, further - 1) <= F.col("_point"), further).otherwise(passed))
+    rows, so_far = rows.withColumns({"_point": point, name: F.lit(0)}), F.col(name)
+    for bit in reversed(range(len(bounds).bit_length())):
+        pivots = as_array(bounds[2**bit - 1 :: 2 ** (bit + 1)])
+        rows = rows.withColumn(name, 2 * so_far + F.when(F.get(pivots, so_far) <= F.col("_point"), 1).otherwise(0))
     return rows.drop("_point")

@@ -65,12 +65,15 @@ class Sequences:
         points = (rows if sample_from is None else sample_from).select(point.alias("point"))
         cuts = _cut_points(points, MIN_PIECE_ROWS if key else 1)
         hot_hashes = tuple(sorted({hot for hot, _ in cuts}))
-        listed = F.lit(f"[{','.join(text for _, text in cuts)}]")
-        bounds = F.sort_array(F.from_json(listed, ArrayType(points.schema["point"].dataType)))
         flooded = len(set(cuts)) < len(cuts)
         if copies and flooded:
             rows, copies = rows.distinct(), False
-        pieces = with_bucket(rows, "_piece", F.when(key_hash.isin(list(hot_hashes)), point), bounds, len(cuts))
+
+        def as_points(texts: list[str]) -> Column:
+            return F.from_json(F.lit(f"[{','.join(texts)}]"), ArrayType(points.schema["point"].dataType))
+
+        hot_point = F.when(key_hash.isin(list(hot_hashes)), point)
+        pieces = with_bucket(rows, "_piece", hot_point, [text for _, text in cuts], as_points)
         return cls(pieces, tuple(key), tuple(order), hot_hashes, copies)
 
     @property
@@ -143,7 +146,7 @@ def _key_hash(key: Sequence[str]) -> Column:
 
 
 def _cut_points(points: DataFrame, min_piece_rows: int) -> list[tuple[int, str]]:
-    """Every 32nd sampled point of each key, as the key's hash and JSON; at most ``MAX_CUTS`` in all."""
+    """Every 32nd sampled point of each key, in order, as the key's hash and JSON; at most ``MAX_CUTS``."""
     total, tasks = points.count(), task_count(points.sparkSession)
     piece_rows = max(total / min(tasks * _CUTS_PER_TASK, MAX_CUTS // 2), min_piece_rows, _SAMPLES_PER_CUT)
     if total < piece_rows:
@@ -151,7 +154,7 @@ def _cut_points(points: DataFrame, min_piece_rows: int) -> list[tuple[int, str]]
     sample = points.sample(_SAMPLES_PER_CUT / piece_rows, seed=0)
     nth = F.row_number().over(Window.partitionBy("point._hash").orderBy("point"))
     cuts = sample.withColumn("nth", nth).where(F.col("nth") % _SAMPLES_PER_CUT == 0)
-    return cuts.select("point._hash", F.to_json("point")).take(MAX_CUTS)
+    return cuts.orderBy("point").select("point._hash", F.to_json("point")).take(MAX_CUTS)
 
 
 @dataclass(frozen=True)

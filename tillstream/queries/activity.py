@@ -104,7 +104,7 @@ def stream_state_rebuild(
 def stream_daily_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device once per day, as an append-only stream with expiring state passes it on."""
     target = scratch_folder(spark)
-    replay = Replay(target, {"views": _views(spark, data_dir)})
+    replay = Replay({"views": _views(spark, data_dir).select("log_id", "mid", "last_page_id", "ts", "arrived_at")})
     source, progress = replay.source("views"), f"{target}/progress"
     replay.run(lambda: finish(start_first_sightings(spark, source, target, progress, trigger=CATCH_UP)))
     return first_sightings(spark, target).read()

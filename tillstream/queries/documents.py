@@ -95,7 +95,7 @@ def get_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_document_writes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collection after the stream of puts, updates and deletes has been applied in order."""
     films = _stored_films(spark, data_dir)
-    replay = Replay(films.path, {"requests": _requests(spark, data_dir)}, clock=F.col("seq"))
+    replay = Replay({"requests": _requests(spark, data_dir)}, clock=F.col("seq"))
     source, progress = replay.source("requests"), f"{films.path}/progress"
     replay.run(lambda: finish(start_document_writes(spark, source, films.path, progress, trigger=CATCH_UP)))
     return with_actor_names(films.read())

@@ -32,16 +32,16 @@ def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_inputs(spark, data_dir, "order_info", "order_detail")
 
 
-def _order_replay(folder: str, headers: DataFrame, lines: DataFrame) -> Replay:
+def _order_replay(headers: DataFrame, lines: DataFrame) -> Replay:
     """A delivery is far larger than a live batch, so floods of copies are merged before they reach state."""
-    return Replay(folder, {"headers": headers, "lines": lines}, merge_copies=True)
+    return Replay({"headers": headers, "lines": lines}, merge_copies=True)
 
 
 def stream_order_wide(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Run the order join on both feeds in arrival order, and return the wide table that it keeps."""
     target = scratch_folder(spark)
     headers, lines = _feeds(spark, data_dir)
-    replay, spread = _order_replay(target, headers, lines), Spread.fitted(lines, "order_id")
+    replay, spread = _order_replay(headers, lines), Spread.fitted(lines, "order_id")
     locations = replay.source("headers"), replay.source("lines"), target, f"{target}/progress"
     replay.run(lambda: finish(start_wide_orders(spark, *locations, data_dir, as_of, spread, CATCH_UP)))
     return wide_order_table(spark, target).read()
@@ -51,7 +51,7 @@ def stream_join_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and lines that waited 24 hours in the stream join without finding a partner."""
     target = scratch_folder(spark)
     headers, lines = _feeds(spark, data_dir)
-    replay = _order_replay(target, headers.select("id", "arrived_at"), lines.select("id", "order_id", "arrived_at"))
+    replay = _order_replay(headers.select("id", "arrived_at"), lines.select("id", "order_id", "arrived_at"))
     sources, progress = (replay.source("headers"), replay.source("lines")), f"{target}/progress"
     spread = Spread.fitted(lines, "order_id")
     replay.run(
@@ -65,7 +65,7 @@ def raw_changes_to_order_wide(spark: SparkSession, data_dir: str, as_of: str | d
     """Run the trade chain on the raw change topic, and return the main columns of its wide table."""
     target = scratch_folder(spark)
     messages, rules = read_input(spark, data_dir, "db_changes"), table_path(data_dir, "route_rules")
-    replay = Replay(target, {"changes": messages})
+    replay = Replay({"changes": messages})
     spread = Spread.fitted(changes_of(messages, LINE_TABLE, record(order_id=LONG), ["I"]), "order_id")
     chain = trade_chain(spark, replay.source("changes"), rules, target, f"{target}/progress", as_of, spread)
     replay.run(lambda: run_chain(chain, CATCH_UP))

@@ -28,7 +28,7 @@ def stream_resume(
 ) -> DataFrame:
     """Take over a consumer group and land what it had not read, stopping and restarting on the way."""
     target = scratch_folder(spark)
-    replay = Replay(target, {topic: read_table(spark, data_dir, topic)})
+    replay = Replay({topic: read_table(spark, data_dir, topic)})
     locations = replay.source(topic), target, f"{target}/progress", table_path(data_dir, "saved_offsets")
     replay.run(lambda: finish(start_landing(spark, *locations, group, topic, launched_at, trigger=CATCH_UP)))
     return LandingTables(spark, target).messages.read().drop("arrived_at")

@@ -83,7 +83,7 @@ def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly views and visitors per channel, as the live job has them once all views have arrived."""
     target = scratch_folder(spark)
-    replay = Replay(target, {"views": _views(spark, data_dir).select("log_id", "mid", "channel", "ts", "arrived_at")})
+    replay = Replay({"views": _views(spark, data_dir).select("log_id", "mid", "channel", "ts", "arrived_at")})
     source, progress = replay.source("views"), f"{target}/progress"
     replay.run(lambda: finish(start_hourly_traffic(spark, source, target, progress, trigger=CATCH_UP)))
     return hourly_traffic_table(spark, target).read().drop("batch")
@@ -92,7 +92,7 @@ def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sessions that the live job closes after 30 minutes of silence, with bounces flagged."""
     target = scratch_folder(spark)
-    replay = Replay(target, {"views": _views(spark, data_dir).select("log_id", "mid", "ts", "arrived_at")})
+    replay = Replay({"views": _views(spark, data_dir).select("log_id", "mid", "ts", "arrived_at")})
     source, progress = replay.source("views"), f"{target}/progress"
     replay.run(
         lambda: finish(start_sessions(spark, source, target, progress, trigger=CATCH_UP)),

@@ -37,21 +37,23 @@ def start_log_split(
 
     Each batch is parsed once. With ``topics``, the five kinds are also published as JSON messages.
     """
+
+    def dated_pages(parsed: DataFrame) -> DataFrame:
+        return logs.pages(parsed).withColumn("dt", local_day(F.col("ts"), zone))
+
     tables = LogTables(spark, target)
     outputs = {
-        logs.pages: tables.pages.create(),
+        dated_pages: tables.pages.create(),
         logs.displays: tables.displays.create(),
         logs.actions: tables.actions.create(),
         logs.starts: tables.starts.create(),
         logs.errors: tables.errors.create(),
         logs.rejects: tables.rejects.create(),
     }
-    day = local_day(F.col("ts"), zone)
 
     def split(parsed: DataFrame, batch: str) -> None:
         def write(rows_of: Callable[[DataFrame], DataFrame]) -> None:
-            table, rows = outputs[rows_of], rows_of(parsed)
-            table.append(rows.withColumn("dt", day) if table.partition_by else rows, batch)
+            outputs[rows_of].append(rows_of(parsed), batch)
 
         with computed(parsed):
             concurrently(spark, *(partial(write, rows_of) for rows_of in outputs))

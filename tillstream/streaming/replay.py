@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.buckets import with_bucket
-from tillstream.session import concurrently, configured
+from tillstream.session import concurrently, configured, scratch_folder
 from tillstream.sources import folders
 from tillstream.streaming.runner import STATE_STORE
 
@@ -25,7 +25,7 @@ _FILES_PER_TASK = 8
 
 
 class Replay:
-    """Archived ``feeds``, to be delivered in step into folders under ``folder``.
+    """Archived ``feeds``, to be delivered in step through a scratch folder. A replay runs once.
 
     Args:
         clock: an integer column that orders the rows of all feeds; by default the arrival time.
@@ -35,35 +35,32 @@ class Replay:
 
     def __init__(
         self,
-        folder: str,
         feeds: Mapping[str, DataFrame],
         clock: Column | None = None,
         deliveries: int | None = None,
         merge_copies: bool = False,
     ):
-        self.folder = folder
         self.feeds = dict(feeds)
         self.clock = F.unix_micros("arrived_at") if clock is None else clock
         self.deliveries = deliveries
         self.merge_copies = merge_copies
         self.spark = next(iter(self.feeds.values())).sparkSession
+        self._folder = scratch_folder(self.spark)
 
     def source(self, feed: str) -> str:
         """The location from which a job reads one feed."""
-        return f"{self.folder}/delivered/{feed}"
+        return f"{self._folder}/delivered/{feed}"
 
     def run(self, catch_up: Callable[[], None], at_end: Callable[[], None] | None = None) -> None:
         """Make each delivery and have ``catch_up`` run the job, from its saved progress, until idle.
 
-        ``at_end`` is called once the last rows are delivered, before the job's last run.
+        ``at_end`` is called once the last rows are delivered, before the job's last run. The
+        replay's copy of the archive is removed afterwards.
         """
         count, rows = self._stage()
         settings = {STATE_STORE: self.spark.conf.get(STATE_STORE)} if rows <= SMALL_ARCHIVE_ROWS else {}
         for number in range(count):
-            for feed in self.feeds:
-                staged = f"{self._staged(feed)}/delivery={number}"
-                if folders.exists(self.spark, staged):
-                    folders.rename(self.spark, staged, f"{self.source(feed)}/delivery={number}")
+            self._deliver(number)
             ending = at_end is not None and number == count - 1
             if ending:
                 at_end()
@@ -71,9 +68,16 @@ class Replay:
             settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(ending).lower()
             with configured(self.spark, settings):
                 catch_up()
+        folders.remove_own(self.spark, self._folder)
+
+    def _deliver(self, number: int) -> None:
+        for feed in self.feeds:
+            staged = f"{self._staged(feed)}/delivery={number}"
+            if folders.exists(self.spark, staged):
+                folders.rename(self.spark, staged, f"{self.source(feed)}/delivery={number}")
 
     def _staged(self, feed: str) -> str:
-        return f"{self.folder}/staged/{feed}"
+        return f"{self._folder}/staged/{feed}"
 
     def _stage(self) -> tuple[int, int]:
         """Write the feeds cut into deliveries of about equal size; return the number of deliveries and of rows."""
@@ -85,7 +89,7 @@ class Replay:
         def stage(feed: str) -> None:
             folders.create(self.spark, self.source(feed))
             rows = self.feeds[feed].distinct() if self.merge_copies else self.feeds[feed]
-            dealt = with_bucket(rows, "delivery", self.clock.cast("double"), F.lit(starts), len(starts))
+            dealt = with_bucket(rows, "delivery", self.clock.cast("double"), starts)
             if count > _FILES_PER_TASK:
                 dealt = dealt.hint("rebalance", "delivery")
             dealt.write.partitionBy("delivery").parquet(self._staged(feed))

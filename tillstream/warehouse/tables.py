@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tillstream.plans import changes, logs
 from tillstream.plans.activity import DAILY_ACTIVE, DEVICE_DAY, VIEW_ORDER
@@ -37,16 +36,13 @@ def wide_order_table(spark: SparkSession, target: str) -> KeyedTable:
 
 
 class LogTables:
-    """The outputs of the log splitter. Events lie in a folder per ``dt``, the day of their ``ts``."""
+    """The outputs of the log splitter. Views are read by period, so they lie in a folder per day, ``dt``."""
 
     def __init__(self, spark: SparkSession, target: str):
-        def by_day(name: str, schema: StructType) -> AppendTable:
-            return AppendTable(spark, f"{target}/{name}", record(schema, dt=TEXT), ("dt",))
-
-        self.pages = by_day("pages", logs.PAGES)
-        self.displays = by_day("displays", logs.DISPLAYS)
-        self.actions = by_day("actions", logs.ACTIONS)
-        self.starts = by_day("starts", logs.STARTS)
+        self.pages = AppendTable(spark, f"{target}/pages", record(logs.PAGES, dt=TEXT), ("dt",))
+        self.displays = AppendTable(spark, f"{target}/displays", logs.DISPLAYS)
+        self.actions = AppendTable(spark, f"{target}/actions", logs.ACTIONS)
+        self.starts = AppendTable(spark, f"{target}/starts", logs.STARTS)
         self.errors = AppendTable(spark, f"{target}/errors", SET_ASIDE)
         self.rejects = AppendTable(spark, f"{target}/rejected_logs", SET_ASIDE)
 
