@@ -1,5 +1,7 @@
 """Connected components and PageRank on DataFrames of edges."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,20 +13,25 @@ _ENDS = ("source", "target")
 _ITERATIONS_PER_TABLE = 5
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None, finish_at: int = 0
+) -> DataFrame:
     """Label each ``node`` of the undirected (``source``, ``target``) edges with its ``component``.
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020): each node takes the name of the
     lowest-hashed among itself and its neighbours, and the renamed graph is contracted again. The
     graph shrinks by a constant factor each time, so even a long chain needs only logarithmically
     many passes, and no node's neighbours are ever gathered in one place.
+
+    If ``finish`` is given, it labels the contracted graph once at most ``finish_at`` edges are left,
+    which saves the last, nearly idle passes.
     """
     renamings = []
     edges = materialize(edges.select(*_ENDS).distinct())
-    while not renamings or not edges.isEmpty():
+    while not renamings or edges.count() > (finish_at if finish else 0):
         renamings.append(_lowest_neighbours(edges, seed=len(renamings)))
         edges = materialize(_contracted(edges, renamings[-1]))
-    labels = renamings.pop()
+    labels = finish(edges) if finish else renamings.pop()
     for renaming in reversed(renamings):
         later = labels.select(F.col("node").alias("component"), F.col("component").alias("final"))
         followed = lookup(renaming, later, "component")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstream.sources import folders
 
 T = TypeVar("T")
+Store = Callable[[DataFrame], DataFrame]
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -39,7 +40,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def on_one_machine(spark: SparkSession) -> bool:
     """Whether the session runs locally instead of on a cluster."""
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def task_count(spark: SparkSession) -> int:
@@ -72,10 +73,23 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a cache or an RDD checkpoint, the table also tells the planner its true size, and later
     steps read only the columns that they need.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    return _stored(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like :func:`materialize`, whose tables are removed when the block ends."""
+    folder = scratch_folder(spark)
+    try:
+        yield lambda rows: _stored(rows, folder)
+    finally:
+        folders.remove_own(spark, folder)
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/{uuid.uuid4().hex}"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -36,6 +36,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, with the scheme and authority that Spark would assume for it."""
+    files, location = _locate(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 def find(spark: SparkSession, root: str, *patterns: str) -> list[str]:
     """The paths below ``root``, relative to it and sorted, that match one of some equally deep globs."""
     if not patterns:
