@@ -90,6 +90,12 @@ def first_value(spark: SparkSession, path: str, value: object) -> object:
         with closing(files.create(_hadoop_path(spark, draft), False)) as stream:
             stream.write(json.dumps(value).encode())
         rename(spark, draft, path)
+    return saved_value(spark, path)
+
+
+def saved_value(spark: SparkSession, path: str) -> object:
+    """The JSON value in the small file ``path``."""
+    files, location = _locate(spark, path)
     with closing(files.open(location)) as stream:
         return json.loads(stream.readAllBytes())
 
