@@ -1,22 +1,21 @@
-"""The corpus tables: one Parquet file or folder each, named ``<table>.parquet``."""
+"""The corpus tables: one Parquet file or folder each, named ``<table>.parquet``.
+
+=============  ===================================================
+``documents``  ``doc_id``, ``text``, ``source`` and any others
+``labels``     ``doc_id``, and ``quality`` and ``toxic`` as 0 or 1
+``benchmark``  ``item_id``, ``text``
+``pages``      ``page_id``, ``url``, ``html``
+=============  ===================================================
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.operators.records import on_all_cores
 from tillstream.sources.tables import table_path
 
-SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-}
-
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables, with the column types that its files have."""
-    if name not in SCHEMAS:
-        raise ValueError(f"unknown corpus table {name!r}; expected one of {sorted(SCHEMAS)}")
+    """One of the corpus tables, with all the columns that its files have."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
