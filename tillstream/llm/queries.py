@@ -1,16 +1,31 @@
 """Ready-made queries that apply each operator, with production settings, to a whole corpus."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.llm.corpus import read_documents
-from tillstream.llm.exact_dedup import exact_copies
+from tillstream.llm.corpus import read_corpus, read_documents
+from tillstream.llm.decontamination import find_contamination
+from tillstream.llm.exact_dedup import WHITESPACE, exact_copies
+from tillstream.llm.expressions import text_or_empty
+from tillstream.llm.jaccard_join import JaccardJoin
+from tillstream.llm.labelled import in_fold
+from tillstream.llm.mixing import Mix, Mixer, cyclic_weights
 from tillstream.llm.pii_formats import FORMATS
 from tillstream.llm.pseudonyms import pseudonymize
+from tillstream.llm.quality import QualityModel
 from tillstream.llm.secret_ledger import SecretLedger
 from tillstream.llm.secret_rules import BASE_RULES
+from tillstream.llm.substring_dedup import remove_repeats
+from tillstream.llm.toxicity import ToxicityModel
 from tillstream.session import scratch_folder
 
+DECISION_THRESHOLD = 0.7
+# The labels that are held out of each fit, as the number of folds and the fold.
+QUALITY_HOLDOUT = (4, 2)
+TOXICITY_HOLDOUT = (3, 1)
+SOURCE_WEIGHTS = (3, 1, 2)
 PSEUDONYM_KEY_SETTING = "spark.tillstream.pseudonyms.secret"
 # Anyone can undo pseudonyms under this key: it is for trying things out.
 PUBLIC_PSEUDONYM_KEY = "public-example-key"
@@ -26,6 +41,61 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), key).select("doc_id", "text", *counts)
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of five-word shingles, and its group under a similarity of 0.8 or more."""
+    return JaccardJoin().groups(read_documents(spark, data_dir))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document the :func:`planned_mix` takes, beside its source's target."""
+    return planned_mix(read_documents(spark, data_dir)).report()
+
+
+def planned_mix(docs: DataFrame) -> Mix:
+    """One and a half times the corpus, with no word more than twice and the sources weighed 3, 1, 2 in turn."""
+    return Mixer(share=1.5, max_epochs=2).plan(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of the held-out ones."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(*QUALITY_HOLDOUT)
+    model = QualityModel.fit(docs, read_corpus(spark, data_dir, "labels").where(~held_out))
+    return _decisions(model.score(docs), held_out, "bad_lines")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, by the :func:`toxicity_model`."""
+    docs = read_documents(spark, data_dir)
+    scored = toxicity_model(docs, read_corpus(spark, data_dir, "labels")).score(docs)
+    return _decisions(scored.withColumn("spans", _span_texts("spans")), in_fold(*TOXICITY_HOLDOUT), "spans")
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A tagger fitted on the labels that are not held out."""
+    return ToxicityModel.fit(docs, labels.where(~in_fold(*TOXICITY_HOLDOUT)))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's words that lie in a ten-word window of the benchmark, and the items that they are from."""
+    found = find_contamination(read_documents(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to fifty-word repeats of earlier ones, and a digest of the rest."""
+    cut = remove_repeats(read_documents(spark, data_dir).select("doc_id", "text"))
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), WHITESPACE[1:], text_or_empty())
+    kept = F.trim(F.regexp_replace(spaced, "  +", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
 def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Each document's secrets as ``kind:start:end``, with counts and a digest for the base rules.
 
@@ -52,5 +122,15 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def _decisions(scored: DataFrame, held_out: Column, evidence: str) -> DataFrame:
+    predicted = (F.col("score") >= DECISION_THRESHOLD).cast("int").alias("predicted")
+    listed = F.array_join(F.col(evidence).cast("array<string>"), ",").alias(evidence)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, listed)
+
+
+def _span_texts(spans: str) -> Column:
+    return F.transform(spans, lambda span: F.concat_ws(":", span["start"], span["end"]))
+
+
 def _count(kinds: Column, kind: str) -> Column:
     return F.size(F.filter(kinds, lambda one: one == kind)).cast("long").alias(f"n_{kind}")
