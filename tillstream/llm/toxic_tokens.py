@@ -153,7 +153,7 @@ def _holders(candidates: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Itera
         places = places_in(known, tokens.features)[tokens.types[new]]
         owners, places = tokens.words.owners[new][np.nonzero(places >= 0)[0]], places[places >= 0]
         documents += np.bincount(places[_first_in_text(owners, places)], minlength=len(candidates))
-    yield pa.record_batch({"place": np.flatnonzero(documents), "documents": documents[documents > 0]})
+    yield pa.record_batch({"feature": candidates[documents > 0], "documents": documents[documents > 0]})
 
 
 def _snippets(cues: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
