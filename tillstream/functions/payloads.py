@@ -8,13 +8,14 @@ long ones are rounded). So there is a quick reading, a test of whether it can be
 careful reading for the few payloads that fail the test.
 """
 
+import secrets
 from collections.abc import Callable, Collection, Iterator
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, FractionalType, IntegralType, StructType
 
-from tillstream.schemas import FLAG, TEXT, record, texts
+from tillstream.schemas import TEXT, record, texts
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
 # The variant types that are not numbers, and their JSON kinds.
@@ -27,6 +28,8 @@ _UP_TO_FRAGILE_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+"|(?!-0)-?\d{1,18}+
 _JSON_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+)(?!\s*+:)"
 # Unicode noncharacters, which are reserved for use inside a program, tag numbers to be unquoted again.
 _NUMBER_TAG = chr(0xFDD0) + chr(0xFDD1)
+# Opens and closes the wrapper around a payload. It is drawn anew by each process, so no sender can forge it.
+_SEAL = f"s{secrets.token_hex(8)}"
 
 
 def quick_reading(payload: Column, layout: StructType) -> Column:
@@ -39,7 +42,7 @@ def in_doubt(quick: Column, payload: Column, layout: StructType, numbers: Collec
 
     The members named in ``numbers`` will be converted by the caller, so their spelling is no matter.
     """
-    lines = F.concat_ws("\n", F.lit(""), *_text_leaves(F.get(quick["values"], 0), layout, numbers), F.lit(""))
+    lines = F.concat_ws("\n", F.lit(""), *_text_leaves(F.get(quick[_SEAL], 0), layout, numbers), F.lit(""))
     lost_minus = lines.contains("\n0\n") & payload.contains("-0")
     return lines.rlike(_RESPELLED) | lost_minus | quick["refused"].isNotNull()
 
@@ -81,8 +84,9 @@ def as_integer(text: Column) -> Column:
 
 
 def as_number(text: Column) -> Column:
-    """The decimal number that the text spells, else null; ``NaN`` and ``Infinity`` are words."""
-    return F.when(text.rlike(r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z"), text.try_cast("double"))
+    """The finite decimal number that the text spells, else null; ``NaN`` and ``Infinity`` are words."""
+    number = text.try_cast("double")
+    return F.when(text.rlike(r"\A-?\d+(\.\d+)?([eE][+-]?\d+)?\z") & (F.abs(number) < float("inf")), number)
 
 
 def as_type(text: Column, kind: DataType) -> Column:
@@ -101,15 +105,17 @@ def encode(*columns: str | Column) -> Column:
 
 def _wrapped(payload: Column) -> Column:
     """Both parsers ignore whatever follows the first value; inside a wrapper they have to read on."""
-    return F.concat(F.lit('{"values":['), payload, F.lit('],"complete":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), payload, F.lit(f',{{"_seal":"{_SEAL}"}}]}}'))
 
 
 def _wrapper(layout: StructType) -> StructType:
-    return record(values=ArrayType(layout), complete=FLAG)
+    return record(**{_SEAL: ArrayType(record(layout, _seal=TEXT))})
 
 
 def _only_value(wrapper: Column) -> Column:
-    return F.when(wrapper["complete"] & (F.size(wrapper["values"]) == 1), wrapper["values"][0])
+    """The first value, if the seal is the next one in the same array; the payload was then exactly one value."""
+    values = wrapper[_SEAL]
+    return F.when(F.get(values, 1)["_seal"] == _SEAL, values[0].dropFields("_seal"))
 
 
 def _numbers_quoted(payload: Column, tag: str = "") -> Column:

@@ -12,9 +12,10 @@ def integer(text: str) -> str:
 
 
 def number(text: str) -> str:
-    """The number that a text spells, else null."""
+    """The finite number that a text spells, else null."""
     pattern = r"-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
-    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS DOUBLE) END)"
+    value = f"TRY_CAST({text} AS DOUBLE)"
+    return f"(CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END)"
 
 
 def valid_date(text: str) -> str:
