@@ -1,27 +1,20 @@
-"""Which articles a buyer is likely to buy next, from what others bought around the same articles."""
+"""Which articles a buyer is likely to buy next, from what buyers with like purchases bought."""
 
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import leading_date
-from tillstream.operators.cooccurrence import pair_counts
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import numbered, top_per_key
-from tillstream.operators.sequences import Sequences
 from tillstream.session import concurrently, materialize
 
-# Articles are related if one buyer got them within the same run of this many first purchases.
-RUN_LENGTH = 8
-# The model keeps this many related articles per article.
-NEIGHBOURS = 20
-# Added to an article's evidence, so that a single coincidence counts for little.
-_SHRINKAGE = 20
-# What the best seller scores without any evidence; the n-th best gets 1/n of it.
-_BEST_SELLER_SCORE = 0.01
-
+# Few purchases per buyer call for high confidence in each, and for strong regularisation.
+_FACTORS = {"rank": 32, "alpha": 20.0, "regParam": 1.0, "maxIter": 6, "implicitPrefs": True, "seed": 0}
 _PURCHASE = ["user_id", "sku_id"]
 
 
@@ -43,62 +36,55 @@ def first_purchases(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 class Recommender:
-    """An item-to-item model, learned from the :func:`first_purchases` made before ``cutoff``.
+    """A factor model of every one of the :func:`first_purchases` made before ``cutoff``.
 
-    An article scores by how closely it is related to those that the buyer owns, plus a little for
-    its place among the best sellers. Every unrelated article competes by that place alone, so it
-    is enough to offer each buyer the top of the charts, and the result is the model's exact best.
+    It is fitted by implicit alternating least squares (Hu, Koren and Volinsky, 2008), which lists
+    no pairs of articles: its work is linear in the purchases, however many one buyer has.
     """
 
     def __init__(self, purchases: DataFrame, cutoff: date):
         purchases = materialize(purchases)
-        known = purchases.where(F.col("day") < F.lit(cutoff))
+        self._history = purchases.where(F.col("day") < F.lit(cutoff))
         self._held_out = purchases.where(F.col("day") >= F.lit(cutoff))
 
-        def history() -> DataFrame:
-            return materialize(Sequences.of(known, ["user_id"], ["day", "sku_id"]).scan(totals={"nth": F.lit(1)}).rows)
-
-        def charts() -> DataFrame:
-            buyers = known.groupBy("sku_id").count()
-            return materialize(numbered(buyers, [-F.col("count"), F.col("sku_id")], "rank").drop("count"))
+        def ranked(party: str, rank: str) -> DataFrame:
+            counted = materialize(self._history.groupBy(party).count())
+            return materialize(numbered(counted, [-F.col("count"), F.col(party)], rank).withColumn(rank, -F.col(rank)))
 
-        self._history, self._charts = concurrently(purchases.sparkSession, history, charts)
+        # The model needs small integer ids, and gives ties to the highest. So they are the ranks, negated.
+        self._buyers, self._charts = concurrently(
+            purchases.sparkSession, lambda: ranked("user_id", "user"), lambda: ranked("sku_id", "item").drop("count")
+        )
 
     def recommend(self, count: int = 10) -> DataFrame:
-        """For every known buyer, ``count`` articles new to them; fewer only if fewer exist."""
-        owned = self._history.select("user_id", F.col("sku_id").alias("item"))
-        related = lookup(owned, self._neighbours(), "item", "inner")
-        evidence = related.select("user_id", F.col("partner").alias("sku_id"), "score")
-        return self._best_new(evidence.unionByName(self._chart_toppers(count)), count)
+        """For every known buyer, the model's best ``count`` articles new to them; fewer only if fewer exist."""
+        # Each buyer is offered enough to make up for all that they own, in a few classes of that number.
+        buyers = self._buyers.withColumn("spare", F.pow(16, F.length(F.hex("count"))).cast("int"))
+        spares = [spare for (spare,) in buyers.select("spare").distinct().collect()]
+        if not spares:
+            return self.best_sellers(count)
+        bought = lookup(lookup(self._history, buyers, "user_id"), self._charts, "sku_id")
+        blocks = bought.sparkSession.sparkContext.defaultParallelism
+        model = ALS(**_FACTORS, numUserBlocks=blocks, numItemBlocks=blocks).fit(bought.withColumn("rating", F.lit(1.0)))
+
+        lists = (model.recommendForUserSubset(buyers.where(F.col("spare") == spare), count + spare) for spare in spares)
+        offered = reduce(DataFrame.union, lists).join(buyers, "user").select("user_id", F.inline("recommendations"))
+        return self._best_new(offered.withColumn("score", F.col("rating").cast("double")), count)
 
     def best_sellers(self, count: int = 10) -> DataFrame:
         """The baseline: for every known buyer, the most bought articles that are new to them."""
-        return self._best_new(self._chart_toppers(count), count)
+        offered = self._buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank"))
+        return self._best_new(offered.withColumns({"item": -F.col("rank"), "score": 1 / F.col("rank")}), count)
 
     def evaluate(self, recommended: DataFrame, count: int = 10) -> HitReport:
         """Score recommendations and the baseline against the purchases from the cutoff on."""
-        later = lookup(self._held_out, self._history.where(F.col("nth") == 1).select("user_id"), "user_id", "left_semi")
+        later = lookup(self._held_out, self._buyers, "user_id", "left_semi")
         for name, suggested in (("model", recommended), ("baseline", self.best_sellers(count))):
             later = later.join(suggested.select(*_PURCHASE, F.lit(True).alias(name)), _PURCHASE, "left")
         users = later.groupBy("user_id").agg(F.max("model").alias("model"), F.max("baseline").alias("baseline"))
         return HitReport(*users.agg(F.count("*"), F.count("model"), F.count("baseline")).first())
 
-    def _neighbours(self) -> DataFrame:
-        run = F.struct("user_id", F.floor((F.col("nth") - 1) / RUN_LENGTH))
-        pairs = pair_counts(self._history.select(run.alias("basket"), F.col("sku_id").alias("item")))
-        evidence = pairs.groupBy("item").agg(F.sum("together").alias("evidence"))
-        closest = top_per_key(pairs, ["item"], [F.desc("together"), "partner"], NEIGHBOURS).join(evidence, "item")
-        return closest.select("item", "partner", (F.col("together") / (F.col("evidence") + _SHRINKAGE)).alias("score"))
-
-    def _chart_toppers(self, count: int) -> DataFrame:
-        """The top ``count`` sellers for each buyer, and one more for every article that they own."""
-        deepest = F.col("nth") + count
-        ranks = F.when(F.col("nth") == 1, F.sequence(F.col("nth"), deepest)).otherwise(F.array(deepest))
-        offered = lookup(self._history.select("user_id", F.explode(ranks).alias("rank")), self._charts, "rank", "inner")
-        return offered.select("user_id", "sku_id", (_BEST_SELLER_SCORE / F.col("rank")).alias("score"))
-
-    def _best_new(self, evidence: DataFrame, count: int) -> DataFrame:
-        scores = evidence.groupBy(*_PURCHASE).agg(F.round(F.sum("score"), 12).alias("score"))
-        new = scores.join(self._history, _PURCHASE, "left_anti")
+    def _best_new(self, offered: DataFrame, count: int) -> DataFrame:
+        new = lookup(offered, self._charts, "item", "inner").join(self._history, _PURCHASE, "left_anti")
         best = top_per_key(new, ["user_id"], [F.desc("score"), "sku_id"], count)
         return best.select("user_id", "place", "sku_id", "score")
