@@ -58,8 +58,12 @@ def emphasised(text: Column) -> Column:
 
 
 def highlight(text: Column, terms: Sequence[str]) -> Column:
-    """The whole text in its own case, with each token that is a term wrapped in ``<em></em>``."""
-    pieces = F.regexp_extract_all(text, F.lit(f"{_TOKEN}|{SEPARATOR}"), 0)
+    """The whole text in its own case, with each token that is a term wrapped in ``<em></em>``.
+
+    A term of several Han characters is marked as one word, the longest first.
+    """
+    words = (rf"(?={HAN})\Q{term}\E" for term in sorted(terms, key=len, reverse=True) if len(term) > 1)
+    pieces = F.regexp_extract_all(text, F.lit("|".join([*words, _TOKEN, SEPARATOR])), 0)
     marked = F.transform(
         pieces, lambda piece: F.when(F.lower(piece).isin(list(terms)), emphasised(piece)).otherwise(piece)
     )

@@ -1,25 +1,36 @@
 """Cutting Han text into dictionary words, by joining its substrings with a table of words."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.text import HAN, NON_HAN_WORD
 from tillstream.operators.joins import lookup
-
-MAX_WORD_LENGTH = 8
+from tillstream.session import materialize
 
 
-def learn_dictionary(texts: DataFrame, column: str, min_variety: int = 2, longest: int = MAX_WORD_LENGTH) -> DataFrame:
+def learn_dictionary(texts: DataFrame, column: str, min_variety: int = 2) -> DataFrame:
     """The ``word`` table that the texts themselves suggest, by accessor variety (Feng et al., 2004).
 
     A word is met in varied company on both sides, while a fragment of one keeps the same neighbour.
     Each distinct neighbouring character counts once, and so does each text in which a Han run ends there.
+    Words can be any length: each pass doubles it, at the places whose longest candidate still repeats.
     """
     runs = texts.select(column).distinct().select(
         F.explode(F.array_distinct(F.regexp_extract_all(column, F.lit(f"{HAN}{{2,}}"), 0))).alias("run")
     )
     spelled = runs.groupBy("run").count().select("count", F.regexp_extract_all("run", F.lit(HAN), 0).alias("letters"))
-    found = _substrings(spelled, longest).where(F.col("length") > 1)
+    places, lengths, passes = _places(spelled), range(2, 9), []
+    while not passes or not places.isEmpty():
+        passes.append(_substrings(places, lengths))
+        longest = _substrings(places, lengths[-1:])
+        repeated = longest.groupBy("word").sum("count").where(F.col("sum(count)") >= min_variety)
+        places = materialize(lookup(longest, repeated, "word", "left_semi").select(*places.columns))
+        lengths = range(lengths.stop, 2 * lengths.stop)
+
+    found = reduce(DataFrame.union, passes)
     before, after = F.get("letters", F.col("start") - 1), F.get("letters", F.col("start") + F.col("length"))
     company = found.select("word", "count", F.posexplode(F.array(before, after)).alias("side", "neighbour"))
     at_edge = F.sum(F.when(F.col("neighbour").isNull(), F.col("count")).otherwise(0))
@@ -27,21 +38,24 @@ def learn_dictionary(texts: DataFrame, column: str, min_variety: int = 2, longes
     return sides.groupBy("word").agg(F.min("variety").alias("variety")).where(F.col("variety") >= min_variety)
 
 
-def segment(texts: DataFrame, column: str, dictionary: DataFrame, longest: int = MAX_WORD_LENGTH) -> DataFrame:
+def segment(texts: DataFrame, column: str, dictionary: DataFrame) -> DataFrame:
     """Each distinct text that has any word, with its words as the arrays ``coarse`` and ``fine``.
 
     Coarse reads from the left and always takes the longest dictionary word, or else one character.
     Fine adds every other dictionary word in the text, such as the parts of a compound. Runs of
-    other letters and digits are words in both, in lower case.
+    other letters and digits are words in both, in lower case. Entries of the dictionary may be
+    padded or repeated, and every length that it has is tried.
     """
+    listed = dictionary.select(F.regexp_extract("word", rf"(?U)\A\s*({HAN}+)\s*\z", 1).alias("word"))
+    lengths = sorted({1, *listed.agg(F.collect_set(F.length("word"))).first()[0]} - {0})
     identified = texts.select(column).distinct().withColumn("_text", F.unhex(F.sha2(column, 256)))
     runs = F.posexplode(F.regexp_extract_all(column, F.lit(f"{HAN}+|{NON_HAN_WORD}"), 0)).alias("run", "written")
     letters = F.regexp_extract_all("written", F.lit(f"{HAN}|{NON_HAN_WORD}"), 0).alias("letters")
     spelled = identified.select("_text", runs).select("_text", "run", letters)
-    candidates = _substrings(spelled, longest).drop("letters")
-    known = lookup(candidates, dictionary.select("word", F.lit(True).alias("listed")).distinct(), "word")
+    candidates = _substrings(_places(spelled), lengths).drop("letters")
+    known = lookup(candidates, listed.withColumn("listed", F.lit(True)).distinct(), "word")
     span = F.struct("run", "start", (-F.col("length")).alias("shortness"), "word", "listed")
-    # The list belongs to a single text, and is at most `longest` times as long as that text.
+    # The list belongs to a single text, and has at most one span for each of its letters and each length.
     spans = known.where(F.col("listed") | (F.col("length") == 1)).groupBy("_text").agg(
         F.sort_array(F.collect_list(span)).alias("spans")
     )
@@ -51,12 +65,14 @@ def segment(texts: DataFrame, column: str, dictionary: DataFrame, longest: int =
     return identified.join(words, "_text").drop("_text")
 
 
-def _substrings(spelled: DataFrame, longest: int) -> DataFrame:
-    """Every ``word`` of up to ``longest`` of the ``letters``, with its ``start`` from 0 and ``length``."""
-    count = F.size("letters")
-    placed = spelled.withColumn("start", F.explode(F.sequence(F.lit(0), count - 1)))
-    lengths = F.sequence(F.lit(1), F.least(F.lit(longest), count - F.col("start")))
-    sized = placed.withColumn("length", F.explode(lengths))
+def _places(spelled: DataFrame) -> DataFrame:
+    return spelled.withColumn("start", F.explode(F.sequence(F.lit(0), F.size("letters") - 1)))
+
+
+def _substrings(places: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The ``word`` of each ``length`` that the ``letters`` have room for from their ``start``."""
+    fitting = F.filter(F.lit(list(lengths)), lambda length: F.col("start") + length <= F.size("letters"))
+    sized = places.withColumn("length", F.explode(fitting))
     return sized.withColumn("word", F.lower(F.array_join(F.slice("letters", F.col("start") + 1, F.col("length")), "")))
 
 
