@@ -34,6 +34,11 @@ def day_or_today(day: str | date | None, zone: str = SHOP_ZONE) -> date:
     return datetime.now(ZoneInfo(zone)).date() if day is None else parse_day(day)
 
 
+def day_at(ms: int, zone: str = SHOP_ZONE) -> date:
+    """The day that holds an instant, given in epoch milliseconds."""
+    return datetime.fromtimestamp(ms // SECOND_MS, ZoneInfo(zone)).date()
+
+
 def day_start_ms(day: date, zone: str = SHOP_ZONE) -> int:
     """Epoch milliseconds of a day's midnight. Comparing ``ts`` with it reaches the Parquet scan."""
     return int(datetime.combine(day, time.min, ZoneInfo(zone)).timestamp()) * SECOND_MS

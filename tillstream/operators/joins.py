@@ -6,15 +6,21 @@ shuffles it otherwise.
 
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
+from itertools import batched
+from operator import and_, or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillstream.operators.sequences import Sequences
 from tillstream.session import materialize, task_count
 
 PAIRS_PER_BLOCK = 1_000_000
+# Up to so many keys are named to a scan, in lists that Parquet can test page by page if they are
+# no longer than ``spark.sql.parquet.pushdown.inFilterThreshold``.
+NAMED_KEYS, KEYS_PER_LIST = 1024, 128
+_KEY_RANGES, _RANGE_BITS = 64, 24
 
 
 def lookup(facts: DataFrame, entries: DataFrame, key: str | Sequence[str], how: str = "left") -> DataFrame:
@@ -41,6 +47,27 @@ def in_key_range(facts: DataFrame, entries: DataFrame, key: str) -> DataFrame:
     return facts.where(F.col(key).between(lowest, highest))
 
 
+def may_have_key(wanted: DataFrame, key: str) -> Column:
+    """A test that holds for every row whose integer or text ``key`` is among the ``wanted``, null included.
+
+    It is made of constants, so a scan of files that are sorted by the key skips most of their pages.
+    A few keys are named. Many are described by ranges, one for each stretch of integers that has any.
+    """
+    column, is_integer = F.col(key), isinstance(wanted.schema[key].dataType, IntegralType)
+    keys = wanted.select(key).dropna()
+    spelled = column.cast("string") if is_integer else F.concat(F.lit("string(X'"), F.hex(column), F.lit("')"))
+    named = [row[0] for row in keys.select(spelled).distinct().take(NAMED_KEYS + 1)]
+    if len(named) <= NAMED_KEYS:
+        # As SQL text a list costs one call to the JVM, where ``isin`` would make several for each key.
+        tests = [F.expr(f"`{key}` IN ({','.join(some)})") for some in batched(named, KEYS_PER_LIST)]
+    else:
+        extent = F.min(key), F.max(key)
+        ranges = keys.groupBy(F.shiftright(key, _RANGE_BITS)).agg(*extent).take(_KEY_RANGES + 1) if is_integer else []
+        ranges = ranges if 0 < len(ranges) <= _KEY_RANGES else keys.agg(*extent).collect()
+        tests = [column.between(*row[-2:]) for row in ranges]
+    return reduce(or_, tests, column.isNull())
+
+
 def blocked_join(left: DataFrame, right: DataFrame, key: str, pairs_per_block: int = PAIRS_PER_BLOCK) -> DataFrame:
     """Inner join for keys with many rows on both sides, salted by the size of each key's output.
 

@@ -14,7 +14,7 @@ For example, to number the seven rows of one hot key::
 """
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tillstream.operators.buckets import with_bucket
-from tillstream.session import task_count
+from tillstream.session import materialize, task_count
 
 MAX_CUTS = 16_384
 MIN_PIECE_ROWS = 20_000
@@ -39,6 +39,7 @@ class Sequences:
     order: tuple[str, ...]
     hot_hashes: tuple[int, ...]
     has_copies: bool = False
+    hot_pieces: DataFrame | None = None
 
     @classmethod
     def of(
@@ -79,11 +80,19 @@ class Sequences:
     @property
     def rows(self) -> DataFrame:
         """The rows, with every column added so far."""
-        return self._without_copies().drop("_piece")
+        return self._without_copies(self.pieces).drop("_piece")
 
     def where(self, condition: Column) -> "Sequences":
         """Drop rows, so that the next scan sees only those that remain."""
-        return replace(self, pieces=self.pieces.where(condition))
+        return self._mapped(lambda pieces: pieces.where(condition))
+
+    def with_hot_keys_stored(self) -> "Sequences":
+        """Store the hot keys' rows, if there are any, before several scans in a row.
+
+        What each scan carries between pieces then comes from that table. Otherwise every scan
+        doubles how often the input is read.
+        """
+        return replace(self, hot_pieces=materialize(self.pieces.where(self._is_hot))) if self.hot_hashes else self
 
     def scan(
         self,
@@ -106,32 +115,46 @@ class Sequences:
             *(_Latest(name, value) for name, value in (latest or {}).items()),
             *(_Total(name, value) for name, value in (totals or {}).items()),
         ]
-        distinct = self._without_copies()
-        rows = distinct.withColumns({m.name: m.within_piece(self._within_piece) for m in measures})
-        carried = dict.fromkeys((m.name for m in measures), F.lit(None))
+        per_piece = None
         if self.hot_hashes:
-            same_piece = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (*self.key, "_piece")]
+            source = self.pieces if self.hot_pieces is None else self.hot_pieces
             # Copies matter only to totals. There is one row per piece of a hot key, so at most 2 * MAX_CUTS.
-            per_piece = self._carried(distinct if totals else self.pieces, measures)
-            rows = rows.join(F.broadcast(per_piece), same_piece, "left")
-            carried = {name: F.col(f"_carried.{name}") for name in carried}
-        rows = rows.withColumns({m.name: m.combine(F.col(m.name), carried[m.name]) for m in measures})
-        return replace(self, pieces=rows.drop("_carried"), has_copies=False)
+            per_piece = F.broadcast(self._carried(self._without_copies(source) if totals else source, measures))
+
+        def extended(pieces: DataFrame) -> DataFrame:
+            own = {m.name: m.within_piece(self._within_piece) for m in measures}
+            rows, carried = self._without_copies(pieces).withColumns(own), dict.fromkeys(own, F.lit(None))
+            if per_piece is not None:
+                same_piece = [F.col(name).eqNullSafe(F.col(f"_carried.{name}")) for name in (*self.key, "_piece")]
+                rows = rows.join(per_piece, same_piece, "left")
+                carried = {name: F.col(f"_carried.{name}") for name in own}
+            combined = {m.name: m.combine(F.col(m.name), carried[m.name]) for m in measures}
+            return rows.withColumns(combined).drop("_carried")
+
+        return replace(self._mapped(extended), has_copies=False)
+
+    def _mapped(self, change: Callable[[DataFrame], DataFrame]) -> "Sequences":
+        hot_pieces = None if self.hot_pieces is None else change(self.hot_pieces)
+        return replace(self, pieces=change(self.pieces), hot_pieces=hot_pieces)
+
+    @property
+    def _is_hot(self) -> Column:
+        return _key_hash(self.key).isin(*self.hot_hashes)
 
     @property
     def _within_piece(self) -> WindowSpec:
         return Window.partitionBy(*self.key, "_piece").orderBy(*self.order)
 
-    def _without_copies(self) -> DataFrame:
+    def _without_copies(self, pieces: DataFrame) -> DataFrame:
         if not self.has_copies:
-            return self.pieces
+            return pieces
         position = F.struct(*self.order)
-        marked = self.pieces.withColumn("_copy", F.lag(position).over(self._within_piece).eqNullSafe(position))
+        marked = pieces.withColumn("_copy", F.lag(position).over(self._within_piece).eqNullSafe(position))
         return marked.where(~F.col("_copy")).drop("_copy")
 
     def _carried(self, pieces: DataFrame, measures: Sequence["_Measure"]) -> DataFrame:
         """For each piece of a hot key, what the key's other pieces contribute."""
-        hot = pieces.where(_key_hash(self.key).isin(*self.hot_hashes))
+        hot = pieces.where(self._is_hot)
         position = F.struct(*self.order)
         summaries = hot.groupBy(*self.key, "_piece").agg(
             F.min(_key_hash(self.key)).alias("_hash"), *(m.of_piece(position).alias(m.name) for m in measures)

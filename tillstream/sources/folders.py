@@ -2,15 +2,24 @@
 
 import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import closing
-from itertools import groupby
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Up to so many calls to the file system are made one by one; more go side by side, or give way to one listing.
+_FEW_CALLS = 16
+
+
+@cache
+def _path_class(jvm):
+    return getattr(jvm, "org.apache.hadoop.fs.Path")
+
 
 def _hadoop_path(spark: SparkSession, path: str):
-    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return _path_class(spark._jvm)(path)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -36,6 +45,12 @@ def is_local(spark: SparkSession, path: str) -> bool:
     return _locate(spark, path)[0].getUri().getScheme() == "file"
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in and below whatever matches a path or glob."""
+    files, glob = _locate(spark, pattern)
+    return sum(files.getContentSummary(entry.getPath()).getLength() for entry in files.globStatus(glob) or ())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as a full URI, with the scheme and authority that Spark would assume for it."""
     files, location = _locate(spark, path)
@@ -76,6 +91,12 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
+def rename_all(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """:func:`rename` some files or folders, side by side if they are many."""
+    with ThreadPoolExecutor(_FEW_CALLS) as pool:
+        list((pool.map if len(targets) > _FEW_CALLS else map)(partial(rename, spark), targets, targets.values()))
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a folder that the caller itself made earlier in this run."""
     files, location = _locate(spark, path)
@@ -93,14 +114,14 @@ def first_value(spark: SparkSession, path: str, value: object) -> object:
     return saved_value(spark, path)
 
 
-def saved_value(spark: SparkSession, path: str) -> object:
-    """The JSON value in the small file ``path``."""
+def saved_value(spark: SparkSession, path: str, line: int = 0) -> object:
+    """The JSON value on a line of the small file ``path``."""
     files, location = _locate(spark, path)
     with closing(files.open(location)) as stream:
-        return json.loads(stream.readAllBytes())
+        return json.loads(stream.readAllBytes().splitlines()[line])
 
 
-def publish(rows: DataFrame, root: str, partition_by: Sequence[str]) -> list[str]:
+def publish(rows: DataFrame, root: str, partition_by: Sequence[str], **options: object) -> list[str]:
     """Write Parquet partition folders under ``root``, each of which appears whole or not at all.
 
     Rows are written to a hidden folder first and then renamed into place. A partition that is
@@ -110,22 +131,29 @@ def publish(rows: DataFrame, root: str, partition_by: Sequence[str]) -> list[str
     spark = rows.sparkSession
     staging = f"{root}/_staging-{uuid.uuid4().hex}"
     try:
-        rows.write.partitionBy(*partition_by).parquet(staging)
+        rows.write.options(**options).partitionBy(*partition_by).parquet(staging)
         partitions = find(spark, staging, "/".join(f"{column}=*" for column in partition_by))
-        return _move_missing(spark, staging, root, partitions)
+        return move_missing(spark, staging, root, partitions)
     finally:
         remove_own(spark, staging)
 
 
-def _move_missing(spark: SparkSession, source: str, target: str, partitions: Sequence[str]) -> list[str]:
-    """Move each partition by renaming the highest of its folders that ``target`` lacks."""
-    made = []
-    for name, group in groupby(partitions, key=lambda partition: partition.split("/")[0]):
-        below = list(group)
-        if not exists(spark, f"{target}/{name}"):
-            rename(spark, f"{source}/{name}", f"{target}/{name}")
-            made += [f"{target}/{partition}" for partition in below]
-        elif below != [name]:
-            inner = [partition.removeprefix(f"{name}/") for partition in below]
-            made += _move_missing(spark, f"{source}/{name}", f"{target}/{name}", inner)
+def move_missing(spark: SparkSession, source: str, target: str, partitions: Sequence[str]) -> list[str]:
+    """Move each of some equally deep partitions by renaming the highest of its folders that ``target`` lacks."""
+    pending, made, depth = [partition.split("/") for partition in partitions], [], 1
+    while pending and depth <= len(pending[0]):
+        heads = {"/".join(parts[:depth]) for parts in pending}
+        absent = heads - _present(spark, target, heads)
+        rename_all(spark, {f"{source}/{head}": f"{target}/{head}" for head in sorted(absent)})
+        made += [f"{target}/{'/'.join(parts)}" for parts in pending if "/".join(parts[:depth]) in absent]
+        pending = [parts for parts in pending if "/".join(parts[:depth]) not in absent]
+        depth += 1
     return made
+
+
+def _present(spark: SparkSession, root: str, paths: set[str]) -> set[str]:
+    """Those of some equally deep relative paths that are there."""
+    if len(paths) <= _FEW_CALLS:
+        return {path for path in paths if exists(spark, f"{root}/{path}")}
+    levels = (set(names) for names in zip(*(path.split("/") for path in paths)))
+    return paths & set(find(spark, root, "/".join(names.pop() if len(names) == 1 else "*" for names in levels)))

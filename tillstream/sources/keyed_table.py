@@ -13,20 +13,27 @@ import re
 import time
 from collections import defaultdict
 from collections.abc import Callable, Collection, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import cache
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstream.operators.joins import may_have_key
 from tillstream.operators.ranking import first_per_key
 from tillstream.operators.records import empty_frame, select_schema
 from tillstream.schemas import FLAG, LONG, TEXT, record
 from tillstream.sources import folders
 
 COMPACT_EVERY = 16
+# A merge of so many writes or more would hold up its batch, and runs beside the later ones.
+LARGE_MERGE = 256
 # How long compacted folders stay, for reads that are under way.
 READ_GRACE_SECONDS = 30 * 60
+# A lookup in a sorted table reads a Parquet page of so many rows for each key and file.
+ROWS_PER_PAGE = 1000
 
 _FOLDER_NAME = "[A-Za-z0-9][A-Za-z0-9_-]{0,63}"
 _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -66,6 +73,8 @@ class KeyedTable:
             within a partition.
         prefer: sort order among the rows written for one key; the first one wins. Ties go to the
             later write. With an order taken from the data, replaying old rows changes nothing.
+        sorted_by: the integer or text column by which rows are looked up. Files are kept in its
+            order, so that :meth:`matching` reads little more than it finds.
     """
 
     def __init__(
@@ -76,6 +85,7 @@ class KeyedTable:
         key: Sequence[str],
         partition: str | None = None,
         prefer: Sequence[Column] = (),
+        sorted_by: str | None = None,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
@@ -83,9 +93,12 @@ class KeyedTable:
         self.key = list(key)
         self.partition = partition
         self.prefer = list(prefer)
+        self.sorted_by = sorted_by
         self._stored_schema = record(schema, _write=LONG, _deleted=FLAG, _odd_partition=TEXT)
         self._made_here: set[str] = set()
         self._superseded_at: dict[str, float] = {}
+        self._merger = ThreadPoolExecutor(1)
+        self._merges: list[Future] = []
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -119,7 +132,7 @@ class KeyedTable:
         Only the given ``partitions`` are listed and read. One that is not stored is empty, while a
         table that is not there raises.
         """
-        return self._read(partitions, lambda rows: rows)
+        return self._read(partitions)
 
     def matching(self, wanted: DataFrame, on: Sequence[str] | None = None, partitions: Partitions = None) -> DataFrame:
         """The stored rows that agree on the key with ``wanted``, which holds each key once; null equals null.
@@ -133,12 +146,18 @@ class KeyedTable:
             partitions = [row[0] for row in wanted.select(self.partition).distinct().collect()]
         probes = wanted.select(*(F.col(name).alias(f"_wanted_{name}") for name in names))
         agree = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in names]
-        return self._read(partitions, lambda rows: rows.join(probes, agree, "left_semi"))
+        possible = cache(lambda: may_have_key(wanted, self.sorted_by) if self.sorted_by in names else F.lit(True))
+        return self._read(partitions, lambda rows: rows.where(possible()).join(probes, agree, "left_semi"))
 
     def compact(self, partitions: Partitions = None) -> None:
         """Rewrite partitions into one folder each, as is worth doing once a day has closed."""
         self._merge(partitions, _Writes(0, self._next_write()))
 
+    def await_merges(self) -> None:
+        """Wait for the large merges that writes have started in the background, and raise if one failed."""
+        while self._merges:
+            self._merges.pop(0).result()
+
     def superseded_folders(self) -> list[str]:
         """Folders that no new read needs. A running job removes only those that it wrote itself."""
         return [
@@ -161,17 +180,22 @@ class KeyedTable:
         marks = {"_write": F.lit(number), "_deleted": F.lit(False) if deleted is None else deleted}
         return select_schema(rows.withColumns(marks), record(self.schema, _write=LONG, _deleted=FLAG))
 
-    def _publish(self, rows: DataFrame, writes: _Writes) -> None:
+    def _publish(self, rows: DataFrame, writes: _Writes, disjoint_files: bool = False) -> None:
         by = [self.partition] if self.partition else []
         if self.partition:
             # A value that cannot name a folder, such as empty text, is kept in a column instead.
             value = F.col(self.partition)
             fits = value.rlike(rf"\A{_FOLDER_NAME}\z")
             rows = rows.withColumns({"_odd_partition": F.when(~fits, value), self.partition: F.when(fits, value)})
-        balanced = rows.hint("rebalance", *by).withColumn("writes", F.lit(str(writes)))
-        self._made_here.update(folders.publish(balanced, self.path, [*by, "writes"]))
-
-    def _read(self, partitions: Partitions, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        order = [*by, self.sorted_by] if self.sorted_by else []
+        dealt = rows.repartitionByRange(*order) if order and disjoint_files else rows.hint("rebalance", *by)
+        dealt, options = dealt.withColumn("writes", F.lit(str(writes))), {}
+        if order:
+            dealt = dealt.sortWithinPartitions(*by, "writes", self.sorted_by)
+            options = {"parquet.page.row.count.limit": ROWS_PER_PAGE}
+        self._made_here.update(folders.publish(dealt, self.path, [*by, "writes"], **options))
+
+    def _read(self, partitions: Partitions, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
         if not self.exists():
             raise FileNotFoundError(f"no keyed table at {self.path}")
         wanted = F.lit(True)
@@ -183,7 +207,7 @@ class KeyedTable:
             paths = [f"{folder}/writes={writes}" for writes in _current(stored)]
             (settled if len(paths) == 1 else layered).extend(paths)
         # A partition held by a single folder has each key once, and is read without a shuffle.
-        rows = narrow(self._scan(settled).where(wanted))
+        rows = narrow(self._scan(settled).where(wanted)) if settled else self._scan([])
         if layered:
             rows = rows.unionByName(self._winners(narrow(self._scan(layered).where(wanted))))
         return rows.where(~F.col("_deleted")).select(*self.schema.names)
@@ -219,10 +243,14 @@ class KeyedTable:
         Both the folders per partition and the rewrites per row grow only with the logarithm of the
         number of writes.
         """
+        while self._merges and self._merges[0].done():
+            self._merges.pop(0).result()
         span = 1
         while number % (span * COMPACT_EVERY) == 0:
             span *= COMPACT_EVERY
-        if span > 1:
+        if span >= LARGE_MERGE:
+            self._merges.append(self._merger.submit(self._merge, None, _Writes(number - span, number)))
+        elif span > 1:
             self._merge(None, _Writes(number - span, number))
             self._remove_own_superseded()
 
@@ -237,8 +265,9 @@ class KeyedTable:
     def _merge(self, partitions: Partitions, into: _Writes) -> None:
         paths = []
         for folder, stored in self._listing(partitions).items():
-            covered = [writes for writes in _current(stored) if writes.after >= into.after]
+            covered = [writes for writes in _current(stored) if into.after <= writes.after < writes.upto <= into.upto]
             if len(covered) > 1:
                 paths += [f"{folder}/writes={writes}" for writes in covered]
         if paths:
-            self._publish(self._winners(self._scan(paths)), into)
+            # In a large folder each key should lie in one file, which is worth sampling the rows for.
+            self._publish(self._winners(self._scan(paths)), into, into.upto - into.after >= LARGE_MERGE)

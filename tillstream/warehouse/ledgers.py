@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillstream.operators.joins import in_key_range
 from tillstream.sources.keyed_table import KeyedTable
 
 
@@ -15,12 +14,15 @@ class SeenIds:
     """
 
     def __init__(self, spark: SparkSession, path: str, key: StructType):
-        self._table = KeyedTable(spark, path, key, key.names).create()
+        self._table = KeyedTable(spark, path, key, key.names, sorted_by="id").create()
+
+    def seen(self, rows: DataFrame) -> DataFrame:
+        """The keys of ``rows`` that were added before. Only the stored pages around their ids are read."""
+        return self._table.matching(rows)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
-        """Of rows with distinct keys, those never added. Ids rise with time, so mostly recent files are read."""
-        seen = in_key_range(self._table.matching(rows), rows, "id")
-        return rows.join(seen, self._table.key, "left_anti")
+        """Of rows with distinct keys, those never added."""
+        return rows.join(self.seen(rows), self._table.key, "left_anti")
 
     def add(self, rows: DataFrame) -> None:
         """Record the rows' keys. Make this a batch's last write, or a replay would skip its rows."""
