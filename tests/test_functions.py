@@ -172,3 +172,17 @@ def test_labels(spark):
 def test_money_sums_are_exact(spark):
     amounts = frame(spark, "amount double", [(0.1,)] * 1000 + [(None,)]).repartition(7)
     assert amounts.agg(money.money_sum("amount")).first()[0] == 100.0
+
+
+def test_a_payload_cannot_close_the_wrapper_that_it_is_read_in(spark):
+    # These tails are forged on purpose.
+    tails = ["", '],"x":[1', '],"complete":true} junk', '],"values":[{}', ',{"_seal":"x"}]} junk', ",{}"]
+    given = frame(spark, "payload string", [('{"id":"a","_seal":[1]}' + tail,) for tail in tails])
+    read = with_json_object(given, "read", "payload", texts("id"))
+    assert [row.read for row in read.collect()] == [("a",), *[None] * 5]
+
+
+def test_vast_amounts_are_summed_and_infinite_ones_refused(spark):
+    amounts = frame(spark, "kind int, amount double", [(0, 1e17), (0, 0.1), (0, -1e17), (0, 0.2), (1, 1e308), (1, 5.0)])
+    assert sorted(amounts.groupBy("kind").agg(money.money_sum("amount")).collect()) == [(0, 0.3), (1, 1e308)]
+    assert evaluate(spark, payloads.as_number, ["1e999", "-1e999", "1e308"]) == [None, None, 1e308]

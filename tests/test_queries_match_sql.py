@@ -1,6 +1,7 @@
 """Every query with a fixed result returns what its plain SQL statement returns in DuckDB."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support import assert_matches_sql, plan_of
 from tillstream.queries import (
@@ -119,10 +120,30 @@ STATED_IN_SQL = {
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that is written meanwhile, which is where jobs and backfills do their work."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def recorded(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    return plans
+
+
 @pytest.mark.parametrize("query", STATED_IN_SQL, ids=lambda query: query.__name__)
 @pytest.mark.usefixtures("tiny_pieces")
-def test_result_and_plan(spark, odd_shop, query):
+def test_result_and_plan(spark, odd_shop, written_plans, query):
     result = query(spark, odd_shop.path)
     assert_matches_sql(result, odd_shop.database, STATED_IN_SQL[query])
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    plans = [*written_plans, plan_of(result)]
+    assert not [step for step in UNSCALABLE_STEPS for plan in plans if step in plan]
+
+
+@pytest.mark.usefixtures("tiny_pieces")
+def test_every_published_fact_is_accounted_for(spark, odd_shop):
+    account = orders.fact_topic_handoff(spark, odd_shop.path)
+    assert_matches_sql(account.drop("topic_partition", "topic_offset"), odd_shop.database, orders_sql.PUBLISHED_FACT_OUTCOMES)
+    assert account.select("topic", "topic_partition", "topic_offset").dropna().distinct().count() == account.count()

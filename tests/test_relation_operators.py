@@ -121,3 +121,11 @@ def test_word_search_tells_words_from_compounds_and_from_loose_characters(spark)
     assert word_search(lines, "…", dictionary).isEmpty()
     with pytest.raises(ValueError):
         word_search(lines, "手机", dictionary, ["medium"])
+
+
+def test_a_long_word_is_learned_and_matches_only_itself(spark):
+    word = "全自动滚筒洗烘一体机"
+    lines = frame(spark, "id long, sku_name string", [(1, f"新{word}好"), (2, word[::-1]), (3, f"{word} X")])
+    assert rows(learn_dictionary(lines, "sku_name"), "word") == [(word,)]
+    found = word_search(lines, word, frame(spark, "word string", [(f" {word}\u3000",), ("",)]), ["coarse"])
+    assert rows(found, "detail_id", "highlight") == [(1, f"新<em>{word}</em>好"), (3, f"<em>{word}</em> X")]

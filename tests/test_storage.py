@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from tests.support import at, data_files, frame, message, plan_of, rows
 from tillstream.queries.topics import keyed_topic_sink
 from tillstream.schemas import ARRIVED_LINE, INT, MESSAGE, PAGE_EVENT, TEXT, record
-from tillstream.session import configured, materialize, shared_folder
+from tillstream.session import configured, materialize, workspace, shared_folder
 from tillstream.sources import folders, kafka, keyed_table
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.streams import decode_messages
-from tillstream.sources.topics import FolderTopics, open_topics, outgoing
+from tillstream.sources.topics import FolderTopics, open_topics, outgoing, relayed
 
 ROW = record(day=TEXT, id=INT, value=INT)
 
@@ -193,6 +193,20 @@ class TestTopics:
         records = sink.as_records(outgoing(given(("key", 2, None), ("key", 1, None)), "news", ["id"], "id", key="day"))
         assert [tuple(row) for row in records.collect()] == [("news", "key", '{"id":1}'), ("news", "key", '{"id":2}')]
 
+    def test_a_relayed_message_keeps_its_origin_in_kafka_headers(self, spark):
+        incoming = frame(spark, MESSAGE, [(3, 9, at("2024-06-01 10:00:00.000123"), "{}")])
+        sent = kafka.KafkaTopics.as_records(relayed(incoming, F.lit("news"), F.col("payload"), F.lit(1)), "first")
+        fetched = sent.withColumns({"partition": F.lit(0), "offset": F.lit(0), "timestamp": F.current_timestamp()})
+        origin = kafka.as_messages(fetched).select("origin.*")
+        assert sent.first().key is None and rows(origin) == rows(incoming, *origin.columns)
+
+
+def test_a_workspace_removes_its_own_tables(spark):
+    with workspace(spark) as store:
+        [path] = store(spark.range(0, 3, 1, 1)).inputFiles()
+        assert folders.exists(spark, path)
+    assert not folders.exists(spark, path)
+
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark, tmp_path):
     with configured(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import os
 from itertools import pairwise
 
 import pytest
@@ -9,6 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import Inbox, at, change, data_files, frame, lose_last_commit, message, ms, rows, view
 from tillstream import cli
+from tillstream.plans.offsets import group_offsets
+from tillstream.plans.order_inserts import account_for
 from tillstream.schemas import (
     ARRIVED_HEADER,
     ARRIVED_LINE,
@@ -22,7 +25,7 @@ from tillstream.schemas import (
     USER,
 )
 from tillstream.session import configured
-from tillstream.sources import folders
+from tillstream.sources import folders, kafka, streams
 from tillstream.sources.topics import FolderTopics
 from tillstream.streaming import chains, daily_actives, order_join
 from tillstream.streaming.document_writes import start_document_writes
@@ -390,3 +393,108 @@ def test_document_writes(spark, site):
     site.run(start_document_writes, inbox.path, crash=True)
     assert rows(films.read(), "id", "name", "score") == [("a", "One", 9.0)]
     assert rows(films.failures.read()) == []
+
+
+def test_a_session_is_written_once_arrivals_are_26_hours_past_it(spark, site):
+    inbox, closed = site.inbox(PAGE_VIEW), closed_sessions(spark, site.target)
+    inbox.send(view(1, "a", "2024-06-01 10:00"), view(2, "fast", "2024-06-03 10:00", "2024-06-02 10:00"))
+    site.settle(start_sessions, inbox.path)
+    assert rows(closed.read()) == []
+    inbox.send(view(3, "slow", "2024-06-01 13:00", "2024-06-02 12:00"))
+    site.settle(start_sessions, inbox.path)
+    assert rows(closed.read(), "mid") == [("a",)]
+
+
+def test_a_flood_of_header_copies_and_a_huge_order(spark, site):
+    headers, lines = site.inbox(ARRIVED_HEADER, "headers"), site.inbox(ARRIVED_LINE, "lines")
+    for _ in range(4):
+        headers.send(*[order_row(1, "2024-06-01 10:00")] * 5_000)
+    lines.send(*(order_row(line, "2024-06-01 10:00", order_id=1) for line in range(20_000)))
+    query = site.run(order_join.start_wide_orders, headers.path, lines.path)
+    assert wide_order_table(spark, site.target).read().count() == 20_000
+    # Each file's copies shrink to one before any meet, and the join then holds one header for each slot.
+    held = sorted(state.numRowsUpdated for state in query.lastProgress.stateOperators)
+    assert held[0] == 1 < held[1] <= 4 and held[2] == 20_000 + order_join.SPREAD.usual
+
+
+def test_order_rows_that_come_too_late_are_stored(spark, site):
+    headers, lines = site.inbox(ARRIVED_HEADER, "headers"), site.inbox(ARRIVED_LINE, "lines")
+    for number, arrived in enumerate(("2024-06-05 10:00", "2024-06-05 10:00", "2024-06-05 09:00")):
+        headers.send(order_row(number, arrived))
+        lines.send(order_row(10 + number, arrived, order_id=number), order_row(20, "2024-06-05 09:01", order_id=0))
+        site.run(order_join.start_wide_orders, headers.path, lines.path, crash=number == 2)
+    assert rows(wide_order_table(spark, site.target).read(), "detail_id") == [(10,), (11,), (20,)]
+    late = rows(order_join.late_rows(spark, site.target).read(), "side", "id", "row")
+    assert [row[:2] for row in late] == [("header", 2), ("line", 12)] and json.loads(late[1][2])["order_id"] == 2
+
+
+@pytest.mark.parametrize(("days", "batches"), [((1, 4, 7, 10), 4), ((10, 7, 4, 1), 1)])
+def test_a_backlog_is_cut_into_batches_unless_that_would_lose_rows(spark, site, monkeypatch, days, batches):
+    monkeypatch.setattr(streams, "BATCH_BYTES_PER_TASK", 1)
+    inbox = site.inbox(PAGE_VIEW)
+    for day in days:
+        inbox.send(view(day, "a", f"2024-06-{day:02d} 10:00"))
+        os.utime(inbox.folder / f"{inbox.files}.parquet", (inbox.files, inbox.files))
+    assert len(site.run(start_first_sightings, inbox.path).recentProgress) == batches
+    assert rows(first_sightings(spark, site.target).read(), "log_id") == [(1,), (4,), (7,), (10,)]
+
+
+def test_the_sales_board_goes_on_after_a_vast_amount(spark, site):
+    inbox = site.inbox(ARRIVED_HEADER)
+    site.inbox(USER, "user_info.parquet")
+    site.inbox(PROVINCE, "base_province.parquet")
+    for order_id in (1, 2):
+        inbox.send(order_row(order_id, "2024-06-01 10:00", total_amount=1e17))
+        site.run(start_sales_board, inbox.path, dimensions=str(site.folder))
+    assert rows(sales_board_table(spark, site.target).read(), "order_count", "amount") == [(2, 2e17)]
+
+
+@pytest.mark.parametrize("router_ahead", [True, False])
+def test_a_visit_gets_the_user_as_of_its_arrival(spark, site, router_ahead):
+    views, changes, rules = site.inbox(PAGE_VIEW), site.inbox(MESSAGE, "changes"), site.inbox(ROUTE_RULE, "rules")
+    rules.send(("user_info", "dim"))
+    for offset, (day, gender) in enumerate((("2024-05-20", "F"), ("2024-06-10", "M"))):
+        changes.send(change(offset, "user_info", "update", f"{day} 09:00", id=7, gender=gender))
+        finish(start_router(spark, changes.path, rules.path, site.target, f"{site.folder}/route", trigger=CATCH_UP))
+        views.send(view(offset, "a", f"{day} 09:00", user_id="7"))
+        if offset or not router_ahead:
+            site.run(daily_actives.start_daily_actives, views.path, dimensions=site.target)
+    actives = daily_active_table(spark, site.target).read()
+    assert rows(actives, "dt", "user_gender") == [("2024-05-20", "F"), ("2024-06-10", "M")]
+
+
+def test_landing_from_kafka_seeks_to_the_saved_offsets(spark, site, monkeypatch):
+    def subscribe(spark, options):
+        raise ConnectionError(options)
+
+    monkeypatch.setattr(kafka, "subscribe", subscribe)
+    saved = site.inbox(SAVED_OFFSET, "saved")
+    saved.send(("g", "t", 1, 42, at("2024-06-01")))
+    with pytest.raises(ConnectionError) as refused:
+        site.run(start_landing, "kafka://broker:9092/t", saved_offsets=saved.path, group="g", topic="t", partitions=3)
+    options = refused.value.args[0]
+    assert json.loads(options["startingOffsets"]) == {"t": {"0": -2, "1": 42, "2": -2}}
+    assert int(options["maxOffsetsPerTrigger"]) > 0
+
+
+def test_the_order_job_resumes_from_its_saved_topic_offsets_alone(spark, site):
+    inbox, rules, topics = site.inbox(MESSAGE), site.inbox(ROUTE_RULE, "rules"), FolderTopics(spark, f"{site.folder}/t", 1)
+    rules.send(("order_info", "fact"), ("order_detail", "fact"))
+    chain = chains.trade_chain(spark, inbox.path, rules.path, site.target, site.progress, topics=topics)
+    anew = chains.trade_chain(spark, inbox.path, rules.path, site.target, f"{site.folder}/anew", topics=topics)
+    inbox.send(change(0, "order_info", "insert", id=1), change(1, "order_info", "insert", id="one"))
+    chains.run_chain(chain, CATCH_UP)
+    inbox.send(
+        change(2, "order_info", "bootstrap-insert", id="1"),
+        change(3, "order_info", "update", id=1),
+        change(4, "order_detail", "insert", id=10, order_id=1),
+        change(5, "order_detail", "insert", "2024-06-02 12:01", id=11, order_id=1),
+    )
+    chains.run_chain({**chain, "intake": anew["intake"]}, CATCH_UP)
+
+    account = account_for(topics.read(), wide_order_table(spark, site.target).read())
+    outcomes = [outcome for _, outcome in rows(account, "msg_offset", "outcome")]
+    assert outcomes == ["joined", "rejected", "repeat", "unread", "joined", "unpaired"]
+    tables = IntakeTables(spark, site.target)
+    assert [json.loads(data) for (data,) in rows(tables.without_id.read(), "data")] == [{"id": "one"}]
+    assert group_offsets(tables.offsets.read(), "order_intake", "DWD_ORDER_INFO_I") == {0: 3}

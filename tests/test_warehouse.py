@@ -56,6 +56,19 @@ class TestBoard:
         assert all(f"create_date={DAY}" in path for path in answer.inputFiles())
         assert rows(board.sales_by_fields(DAY, "pro", "create_hour")) == [("create_hour", "23", 1, 4, 4.0)]
 
+    def test_a_missing_id_is_no_term_but_a_real_zero_is(self, spark, tmp_path):
+        headers = [{"id": 1, "create_time": f"{DAY} 10:00:00"}, {"id": 2, "user_id": 0, "create_time": f"{DAY} 10:00:00"}]
+        lines = [{"id": n, "order_id": n, "sku_name": "pro", "split_total_amount": 1.0} for n in (1, 2)]
+        backfill_wide_orders(frame(spark, ORDER_HEADER, headers), frame(spark, ORDER_LINE, lines), str(tmp_path), Dimensions())
+        board = Board(spark, str(tmp_path))
+        assert rows(board.order_lines(DAY), "user_id", "sku_id") == [(0, 0), (0, 0)]
+        assert rows(board.sales_by_fields(DAY, "pro", "user_id", "sku_id")) == [("user_id", "0", 1, 1, 1.0)]
+
+    def test_a_search_by_words_is_paged_and_highlighted(self, spark, board):
+        page = board.search_words(DAY, "手机 pro", frame(spark, "word string", [("手机",)]), page_no=2, page_size=3)
+        assert page.total == 4
+        assert rows(page.rows, "hit_rank", "sku_name") == [(4, "<em>Pro</em><em>手机</em> no19")]
+
     def test_pages_divide_the_hits_and_always_know_the_total(self, board):
         pages = [board.search(DAY, "手机", page_no, page_size=3) for page_no in (1, 2, 3)]
         ranks = [rows(page.rows, "hit_rank", "detail_id") for page in pages]

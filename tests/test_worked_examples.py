@@ -1,11 +1,25 @@
 """The reports' rules, each on a few rows whose result was worked out by hand."""
 
+import math
 from datetime import date
 
+import pytest
+
 from tests.support import at, change, frame, message, ms, rows, view
+from tillstream.operators.search import search
 from tillstream.plans import activity, changes, log_reports, offsets, orders, row_history, trade, traffic, visits
 from tillstream.plans.ranges import Ranges
-from tillstream.schemas import ARTICLE, MESSAGE, ORDER_HEADER, ORDER_LINE, PAGE_VIEW, SAVED_OFFSET
+from tillstream.schemas import (
+    ARRIVED_HEADER,
+    ARRIVED_LINE,
+    ARTICLE,
+    MESSAGE,
+    ORDER_HEADER,
+    ORDER_LINE,
+    PAGE_VIEW,
+    SAVED_OFFSET,
+    USER,
+)
 
 YESTERDAY = Ranges.before("2024-06-19", 1)
 
@@ -108,3 +122,96 @@ def test_lag_counts_messages_from_the_latest_saved_offset_even_after_a_rewind(sp
     saved = frame(spark, SAVED_OFFSET, [("g", "t", 0, 10, at("2024-06-01")), ("g", "t", 0, 4, at("2024-06-02"))])
     lag = offsets.consumer_lag({"t": topic}, saved)
     assert rows(lag, "partition_id", "until_offset", "next_offset", "unread") == [(0, 10, 4, 2), (1, 1, None, 1)]
+
+
+def logged(spark, *payloads):
+    return frame(spark, MESSAGE, [message(offset, payload) for offset, payload in enumerate(payloads)])
+
+
+def test_relevance_is_bm25(spark):
+    titles = frame(spark, "id int, name string", [(1, "Red red sea"), (2, "sea"), (3, "blue sky"), (4, None)])
+    # Three titles have words, two on average. One holds "red" and two hold "sea".
+    red, sea = math.log(1 + 2.5 / 1.5), math.log(1 + 1.5 / 2.5)
+    expected = [red * 4.4 / (2 + 1.65) + sea * 2.2 / (1 + 1.65), sea * 2.2 / (1 + 0.75)]
+    found = rows(search(titles, "id", "name", "red sea").rows, "id", "relevance")
+    assert [relevance for _, relevance in found] == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_visit_is_new_or_returning_by_its_first_view(spark):
+    given = [
+        view(1, "a", "2024-06-18 09:00", is_new="1", during_time=10),
+        view(2, "a", "2024-06-18 09:01", is_new="0", last_page_id="home", during_time=30),
+        view(3, "a", "2024-06-18 10:00", is_new="1", during_time=20),
+        view(4, "b", "2024-06-18 10:00", during_time=7),
+    ]
+    report = traffic.new_against_returning(frame(spark, PAGE_VIEW, given), YESTERDAY)
+    assert rows(report) == [(1, "new", 3, 1, 50.0, 30.0, 1.5), (1, "old", 1, 1, 100.0, 7.0, 1.0)]
+
+
+def test_funnel_stages_count_logged_in_users_independently(spark):
+    seen = [("1", "home"), ("1", "home"), ("2", "home"), (None, "home"), ("", "cart"), ("3", "payment")]
+    views = [view(n, "a", "2024-06-18 09:00", user_id=user, page_id=page) for n, (user, page) in enumerate(seen)]
+    funnel = traffic.funnel(frame(spark, PAGE_VIEW, views), YESTERDAY)
+    assert rows(funnel, "stage", "users", "pct_of_first") == [(1, 2, 100), (2, 0, 0), (3, 0, 0), (4, 0, 0), (5, 1, 50)]
+
+
+def test_only_registered_users_with_an_order_in_the_period_are_paying(spark):
+    placed = [(1, "2024-06-18 00:00:00"), (1, "2024-06-18 23:59:59"), (2, "2024-06-19 00:00:00"), (9, "2024-06-18")]
+    headers = frame(spark, ORDER_HEADER, [{"user_id": user, "create_time": time} for user, time in placed])
+    users = frame(spark, USER, [(1,), (2,), (3,)])
+    assert rows(trade.paying_users(users, headers, YESTERDAY)) == [(1, False, 2), (1, True, 1)]
+
+
+def test_error_rates_count_a_resent_payload_once(spark):
+    failed, fine = {"common": {"mid": "a", "vc": "2"}, "err": {}}, {"common": {"mid": "b", "vc": "2"}, "err": "text"}
+    report = log_reports.error_rates(logged(spark, failed, failed, fine, {"err": {}}, "plain text"))
+    assert rows(report) == [(None, None, 1, 1, 100.0, 0), ("2", None, 2, 1, 50.0, 1)]
+
+
+def test_an_unreadable_loading_time_counts_as_zero(spark):
+    starts = [{"loading_time": "300", "open_ad_skip_ms": 5}, {"loading_time": "slow", "open_ad_skip_ms": 0}]
+    launches = ({"common": {"mid": "a"}, "start": {"open_ad_id": 7, **start}} for start in starts)
+    assert rows(log_reports.launch_adverts(logged(spark, *launches))) == [("7", None, 2, 1, 1, 150.0)]
+
+
+def test_engagement_counts_each_element_of_a_page_record(spark):
+    article = {"item": "5", "item_type": "sku_id"}
+    actions = [{**article, "action_id": "cart_add"}, {"item": "6", "item_type": "sku_id", "action_id": "share"}]
+    paged = {"common": {}, "page": {**article, "page_id": "good_detail"}, "displays": [article] * 2, "actions": actions}
+    messages = logged(spark, paged, paged, {"common": {}, "displays": [article]})
+    report = log_reports.article_engagement(messages, frame(spark, ARTICLE, [{"id": 5, "tm_name": "Boil"}]))
+    assert rows(report) == [("5", "Boil", 2, 1, 1, 0)]
+
+
+def test_pairing_and_delays_of_the_two_feeds(spark):
+    headers = frame(spark, ARRIVED_HEADER, [{"id": n, "arrived_at": at("2024-06-02")} for n in (1, 1, 2)])
+    placed = [(10, 1, "2024-06-01"), (11, 1, "2024-06-03 00:00:00.001"), (12, None, "2024-06-02")]
+    lines = frame(spark, ARRIVED_LINE, [{"id": n, "order_id": order, "arrived_at": at(t)} for n, order, t in placed])
+    assert rows(orders.pair_all(headers, lines), "order_id", "detail_id", "match_status") == [
+        (None, 12, "line_only"),
+        (1, 10, "matched"),
+        (1, 11, "matched"),
+        (2, None, "header_only"),
+    ]
+    views = frame(spark, PAGE_VIEW, [view(1, "a", "2024-06-01", "2024-06-01 00:00:05"), view(2, "a", "2031-01-01", "2024-06-01")])
+    assert rows(orders.delay_profile(views, headers, lines)) == [
+        ("join_wait", "24h", 1, 50.0),
+        ("join_wait", "later", 1, 50.0),
+        ("view_delay", "5s", 1, 50.0),
+        ("view_delay", "early", 1, 50.0),
+    ]
+
+
+def test_an_order_too_large_to_check_is_listed(spark):
+    headers = frame(spark, ORDER_HEADER, [{"id": 1, "total_amount": 1e17}, {"id": 2, "total_amount": 1.0}])
+    lines = frame(spark, ORDER_LINE, [{"id": n, "order_id": n, "split_total_amount": a} for n, a in ((1, 1e17), (2, 1e99))])
+    assert rows(orders.amount_mismatches(headers, lines)) == [(2, 1, 100, None, None)]
+
+
+def test_a_status_lasts_from_the_change_that_first_set_it(spark):
+    states = [("12:00", "new"), ("12:01", "new"), ("12:02", None), ("12:03", "paid"), ("12:04", "new")]
+    sent = [change(n, "order_info", "update", f"2024-06-01 {t}", id=1, order_status=s) for n, (t, s) in enumerate(states)]
+    assert rows(row_history.status_moves(frame(spark, MESSAGE, sent))) == [
+        ("new", "paid", 1, 180.0, 180.0),
+        ("paid", "new", 1, 60.0, 60.0),
+    ]

@@ -29,3 +29,18 @@ def search(
 ) -> Hits:
     """One page of a day's matching order lines, and their total."""
     return Board(spark, target).search(day, phrase, page_no, page_size)
+
+
+def search_words(
+    spark: SparkSession,
+    target: str,
+    day: str,
+    phrase: str,
+    dictionary: str,
+    segmentation: str = "fine",
+    page_no: int = 1,
+    page_size: int = PAGE_SIZE,
+) -> Hits:
+    """One page of a day's order lines that hold the phrase's whole words, by a Parquet table of words."""
+    words = spark.read.parquet(dictionary)
+    return Board(spark, target).search_words(day, phrase, words, segmentation, page_no, page_size)

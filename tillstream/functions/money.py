@@ -5,15 +5,14 @@ from pyspark.sql import functions as F
 
 
 def cents(amount: str) -> Column:
-    """An amount column in whole cents; null counts as 0."""
-    return F.round(F.coalesce(F.col(amount), F.lit(0.0)) * 100).cast("long")
-
-
-def from_cents(total: Column) -> Column:
-    """Cents as an amount; null, as from a sum over no rows, counts as 0."""
-    return F.coalesce(total, F.lit(0)) / 100
+    """An amount column in whole cents, with room for any sum; null counts as 0, and over 24 digits gives null."""
+    return F.round(F.coalesce(F.col(amount), F.lit(0.0)) * 100).try_cast("decimal(24, 0)")
 
 
 def money_sum(amount: str) -> Column:
-    """Aggregate: the exact sum of an amount column."""
-    return from_cents(F.sum(cents(amount)))
+    """Aggregate: the exact sum of an amount column, or 0 without rows.
+
+    An amount too large for :func:`cents` has no cents to lose, and is added as it is.
+    """
+    exact, vast = F.sum(cents(amount)).cast("double") / 100, F.sum(F.when(cents(amount).isNull(), F.col(amount)))
+    return F.coalesce(exact, F.lit(0.0)) + F.coalesce(vast, F.lit(0.0))

@@ -9,7 +9,6 @@ from tillstream.functions.calendar import SHOP_ZONE, day_start_ms, hour_label, l
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import first_per_key
 from tillstream.operators.records import select_schema
-from tillstream.plans.dimensions import Dimensions
 from tillstream.schemas import DEVICE, INT, LONG, TEXT, record, texts
 
 DAILY_ACTIVE = record(
@@ -56,10 +55,9 @@ def new_or_earlier(visits: DataFrame, stored: DataFrame) -> DataFrame:
     return compared.where(F.col("unseen") | (F.struct(*VIEW_ORDER) < F.col("_stored"))).drop("_stored")
 
 
-def daily_active_rows(visits: DataFrame, dimensions: Dimensions, as_of: date) -> DataFrame:
-    """First visits as rows of the daily-active table."""
-    enriched = dimensions.enrich(visits, as_of).withColumnRenamed("province_3166_2_code", "province_3166_2")
-    return select_schema(enriched, DAILY_ACTIVE)
+def as_daily_actives(enriched: DataFrame) -> DataFrame:
+    """First visits with their users' and provinces' attributes as rows of the daily-active table."""
+    return select_schema(enriched.withColumnRenamed("province_3166_2_code", "province_3166_2"), DAILY_ACTIVE)
 
 
 def devices_by_hour(actives: DataFrame) -> DataFrame:

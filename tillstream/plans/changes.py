@@ -42,10 +42,9 @@ def parse_changes(messages: DataFrame) -> DataFrame:
     """Add what each message's envelope says: its ``table_name``, ``change_type``, ``op`` and ``row_id``.
 
     ``readable`` tells whether it is a JSON object at all, and ``has_row`` whether it is a change: a
-    known type with a data object. A change's ``data`` stays JSON text, with numbers exactly as
-    written, because each table has its own fields.
+    known type with a data object.
     """
-    change, payload = F.col("_change"), F.col("payload")
+    change = F.col("_change")
     op = _operation(change["type"])
     has_row = change["data"].isNotNull() & op.isNotNull()
     envelope = {
@@ -55,7 +54,6 @@ def parse_changes(messages: DataFrame) -> DataFrame:
         "op": op,
         "has_row": has_row,
         "row_id": change["data"]["id"],
-        "data": F.when(has_row, payloads.member_json(payload, "data")),
     }
     parsed = with_json_object(messages, "_change", "payload", _envelope(texts("id")))
     return parsed.withColumns(envelope).drop("_change")
@@ -91,6 +89,25 @@ def with_routes(changes: DataFrame, rules: DataFrame) -> DataFrame:
     return lookup(changes, lists, "table_name").withColumns(goes)
 
 
+def route(changes: DataFrame, rules: DataFrame) -> DataFrame:
+    """The changes :func:`with_routes` that go anywhere, each with its ``data``, and the unreadable messages.
+
+    ``data`` stays JSON text, with numbers exactly as written, because each table has its own fields.
+    It is extracted only now, and ``payload`` is kept only for the :func:`unroutable`.
+    """
+    goes = F.col("to_facts") | F.col("to_dims")
+    routed = with_routes(changes, rules).where(goes | ~F.col("readable")).withColumn("data", F.when(goes, _row_text()))
+    return routed.withColumn("payload", F.when(_fault().isNotNull(), F.col("payload")))
+
+
+def _row_text() -> Column:
+    return payloads.member_json(F.col("payload"), "data")
+
+
+def _fault() -> Column:
+    return F.when(~F.col("readable"), "unreadable").when(F.col("to_dims") & F.col("row_id").isNull(), "no_id")
+
+
 def facts(routed: DataFrame) -> DataFrame:
     """Every fact change, with the output that it belongs in as ``target``."""
     target = labels.fact_target(F.col("table_name"), F.col("op"))
@@ -110,8 +127,7 @@ def dimension_changes(routed: DataFrame) -> DataFrame:
 
 def unroutable(routed: DataFrame) -> DataFrame:
     """Messages that someone should look at: unreadable ones, and dimension changes without an id."""
-    reason = F.when(~F.col("readable"), "unreadable").when(F.col("to_dims") & F.col("row_id").isNull(), "no_id")
-    return routed.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(*SET_ASIDE.names)
+    return routed.withColumn("reason", _fault()).where(F.col("reason").isNotNull()).select(*SET_ASIDE.names)
 
 
 def routing_audit(changes: DataFrame, rules: DataFrame) -> DataFrame:
@@ -134,7 +150,7 @@ def field_profile(changes: DataFrame) -> DataFrame:
 
     Records are bound by field name, so a new, renamed or retyped column fails nothing. It shows here.
     """
-    kinds = F.explode_outer(payloads.member_kinds(F.col("data"))).alias("field", "kind")
+    kinds = F.explode_outer(payloads.member_kinds(_row_text())).alias("field", "kind")
     fields = changes.where("has_row").select("table_name", F.unix_millis("arrived_at").alias("at"), kinds)
     return fields.dropna(subset="field").groupBy("table_name", "field", "kind").agg(
         F.count("*").alias("changes"), F.min("at").alias("first_seen_ms"), F.max("at").alias("last_seen_ms")

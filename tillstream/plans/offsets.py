@@ -17,22 +17,17 @@ def current_offsets(saved: DataFrame) -> DataFrame:
     return saved.groupBy(*_POSITION).agg(F.max(F.struct("saved_at", "next_offset"))["next_offset"].alias("next_offset"))
 
 
-def group_offsets(saved: DataFrame, group: str, topic: str) -> DataFrame:
-    """``partition_id`` and ``next_offset`` for one group on one topic."""
+def group_offsets(saved: DataFrame, group: str, topic: str) -> dict[int, int]:
+    """The next offset of one group in each partition of one topic."""
     own = saved.where((F.col("group_id") == group) & (F.col("topic") == topic))
-    return current_offsets(own).select("partition_id", "next_offset")
+    return dict(current_offsets(own).select("partition_id", "next_offset").collect())
 
 
-def unread(messages: DataFrame, offsets: DataFrame, otherwise: Column) -> DataFrame:
-    """Messages from each partition's offset on; ``otherwise`` decides where a partition has none."""
-    placed = lookup(messages, offsets, "partition_id")
-    return placed.where(F.coalesce(F.col("msg_offset") >= F.col("next_offset"), otherwise)).select(*messages.columns)
-
-
-def offsets_after(messages: DataFrame, group: str, topic: str) -> DataFrame:
+def offsets_after(messages: DataFrame, group: str, topic: str | Column) -> DataFrame:
     """The progress records that a group saves once it has handled ``messages``."""
-    ends = messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("next_offset"))
-    return ends.withColumns({"group_id": F.lit(group), "topic": F.lit(topic), "saved_at": F.current_timestamp()})
+    read = messages.groupBy(F.lit(topic).alias("topic"), "partition_id")
+    ends = read.agg((F.max("msg_offset") + 1).alias("next_offset"))
+    return ends.withColumns({"group_id": F.lit(group), "saved_at": F.current_timestamp()})
 
 
 def consumer_lag(topics: Mapping[str, DataFrame], saved: DataFrame) -> DataFrame:

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tillstream.functions.payloads import as_integer
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import first_per_key
-from tillstream.operators.records import bind_json
+from tillstream.operators.records import bind_json, with_json_object
 from tillstream.plans import changes, orders
 from tillstream.plans.dimensions import ATTRIBUTES, enrich_as_arrived
 from tillstream.schemas import (
     HEADER_TABLE,
     LINE_TABLE,
     LONG,
+    MESSAGE_ID,
     MESSAGE_ORDER,
     ORDER_HEADER,
     ORDER_LINE,
@@ -22,10 +23,58 @@ from tillstream.schemas import (
     TEXT,
     USER_TABLE,
     record,
+    texts,
 )
 from tillstream.session import materialize
 
 ROW_KEY = record(id=LONG, table_name=TEXT)
+# The outputs of the router that hold order inserts, and their tables.
+INSERT_TOPICS = {"DWD_ORDER_INFO_I": HEADER_TABLE, "DWD_ORDER_DETAIL_I": LINE_TABLE}
+
+
+def published_facts(messages: DataFrame) -> DataFrame:
+    """Messages of any ``topic`` of the router as facts again, each at the position of its origin.
+
+    ``relay`` is the message's own place, and ``table_name`` is null unless it is an order insert.
+    """
+    table = F.coalesce(*(F.when(F.col("topic") == topic, name) for topic, name in INSERT_TOPICS.items()))
+    return with_json_object(messages, "_row", "payload", texts("id")).select(
+        "origin.*",
+        table.alias("table_name"),
+        F.right("topic", F.lit(1)).alias("op"),
+        F.col("_row.id").alias("row_id"),
+        F.col("payload").alias("data"),
+        F.struct("topic", *MESSAGE_ID).alias("relay"),
+    )
+
+
+def account_for(messages: DataFrame, wide: DataFrame) -> DataFrame:
+    """What became of every published fact, given the ``wide`` rows that the order join stored.
+
+    The ``outcome`` is ``unread`` in other topics, ``rejected`` without an integer id, ``repeat``
+    after the first message with an id, and else ``joined`` in ``wide_rows`` pairs or ``unpaired``.
+    """
+    facts = materialize(with_ids(published_facts(messages)).drop("data"))
+    position = F.struct(*MESSAGE_ORDER)
+    firsts = facts.groupBy(*ROW_KEY.names).agg(F.min(position).alias("first"))
+    sides = F.create_map(F.lit(HEADER_TABLE), "order_id", F.lit(LINE_TABLE), "detail_id")
+    pairs = wide.select(F.explode(sides).alias("table_name", "id")).groupBy(*ROW_KEY.names).count()
+    outcome = (
+        F.when(F.col("table_name").isNull(), "unread")
+        .when(F.col("id").isNull(), "rejected")
+        .when(position > F.col("first"), "repeat")
+        .when(F.col("count") > 0, "joined")
+        .otherwise("unpaired")
+    )
+    return lookup(facts, firsts.join(pairs, ROW_KEY.names, "left"), ROW_KEY.names).select(
+        *MESSAGE_ID,
+        "relay.topic",
+        F.col("relay.partition_id").alias("topic_partition"),
+        F.col("relay.msg_offset").alias("topic_offset"),
+        "row_id",
+        outcome.alias("outcome"),
+        F.when(outcome == "joined", F.col("count")).otherwise(0).alias("wide_rows"),
+    )
 
 
 def with_ids(facts: DataFrame) -> DataFrame:
@@ -56,7 +105,7 @@ def wide_orders(messages: DataFrame, rules: DataFrame, as_of: date) -> DataFrame
     table = F.col("table_name")
     is_insert = F.col("to_facts") & (F.col("op") == "I") & table.isin(HEADER_TABLE, LINE_TABLE)
     is_entry = F.col("to_dims") & F.lower(table).isin(USER_TABLE, PROVINCE_TABLE)
-    routed = changes.with_routes(changes.parse_changes(messages), rules)
+    routed = changes.route(changes.parse_changes(messages), rules)
     needed = materialize(routed.where(is_insert | is_entry).drop("payload"))
 
     inserts = first_inserts(with_ids(needed.where(is_insert)))

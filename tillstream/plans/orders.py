@@ -5,6 +5,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillstream.functions.calendar import (
     DAY_MS,
@@ -18,7 +19,7 @@ from tillstream.functions.calendar import (
 )
 from tillstream.functions.money import cents, money_sum
 from tillstream.operators.joins import as_of_join, in_key_range, lookup
-from tillstream.operators.records import select_schema, zero_missing_numbers
+from tillstream.operators.records import select_schema
 from tillstream.plans.activity import starts_visit
 from tillstream.plans.dimensions import ATTRIBUTES, Dimensions
 from tillstream.schemas import DOUBLE, LONG, ORDER_HEADER, ORDER_LINE, TEXT, record, texts, without
@@ -30,8 +31,10 @@ WIDE_ORDER = record(
     texts("create_date", "create_hour"),
     ATTRIBUTES,
 )
+STORED_WIDE_ORDER = record(WIDE_ORDER, missing=ArrayType(TEXT))
 TIMED_ORDER = record(id=LONG, create_date=TEXT, create_hour=TEXT, province_id=LONG, total_amount=DOUBLE)
 
+_COPIED_NUMBERS = [field.name for field in WIDE_ORDER if field.dataType in (LONG, DOUBLE)]
 # Delay buckets, each with the longest delay that it takes.
 _DELAY_BUCKETS = {"5s": 5 * SECOND_MS, "1m": MINUTE_MS, "1h": HOUR_MS, "24h": DAY_MS}
 
@@ -49,8 +52,15 @@ def line_side(lines: DataFrame) -> DataFrame:
 
 
 def wide_rows(pairs: DataFrame) -> DataFrame:
-    """Enriched pairs as wide rows. Missing numbers become 0 only now, so they never match a key."""
-    return zero_missing_numbers(select_schema(pairs, WIDE_ORDER), WIDE_ORDER, but=ATTRIBUTES.names)
+    """Enriched pairs as stored wide rows. Null numbers become 0 only now, and ``missing`` names them."""
+    missing = F.array_compact(F.array(*(F.when(F.col(name).isNull(), name) for name in _COPIED_NUMBERS)))
+    return select_schema(pairs, WIDE_ORDER).withColumn("missing", missing).fillna(0, _COPIED_NUMBERS)
+
+
+def with_nulls_restored(stored: DataFrame) -> DataFrame:
+    """Stored wide rows with null again for each number that was missing, so that it is not taken for 0."""
+    known = {name: F.when(~F.array_contains("missing", name), F.col(name)) for name in _COPIED_NUMBERS}
+    return stored.withColumns(known).drop("missing")
 
 
 def order_lines(
@@ -90,21 +100,27 @@ def pair_all(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def amount_mismatches(headers: DataFrame, lines: DataFrame) -> DataFrame:
-    """Orders without lines, or whose total is not their lines plus the freight that was charged."""
+    """Orders without lines, or whose total is not their lines plus the freight that was charged.
+
+    A figure too large for a 64-bit count of cents is null, and an order that cannot be checked is listed.
+    """
     orders = headers.select(
         F.col("id").alias("order_id"),
         cents("total_amount").alias("header_cents"),
         (cents("feight_fee") - cents("feight_fee_reduce")).alias("freight_cents"),
     ).distinct()
     items = lines.select("id", "order_id", cents("split_total_amount").alias("cents")).distinct()
-    sums = items.groupBy("order_id").agg(F.count("*").alias("line_count"), F.sum("cents").alias("line_cents"))
-    expected = F.col("line_cents") + F.col("freight_cents")
+    line_cents = F.when(F.count("cents") == F.count("*"), F.sum("cents"))
+    sums = items.groupBy("order_id").agg(F.count("*").alias("line_count"), line_cents.alias("line_cents"))
+    no_lines = F.col("line_count") == 0
+    expected = F.when(no_lines, 0).otherwise(F.col("line_cents")) + F.col("freight_cents")
+    header, gap = F.col("header_cents"), F.col("header_cents") - expected
+    figures = {"header_cents": header, "expected_cents": expected, "gap_cents": gap}
     return (
         orders.join(sums, "order_id", "left")
-        .fillna(0, ["line_count", "line_cents"])
-        .withColumns({"expected_cents": expected, "gap_cents": F.col("header_cents") - expected})
-        .where((F.col("gap_cents") != 0) | (F.col("line_count") == 0))
-        .select("order_id", "line_count", "header_cents", "expected_cents", "gap_cents")
+        .fillna(0, ["line_count"])
+        .where(~gap.eqNullSafe(0) | no_lines)
+        .select("order_id", "line_count", *(value.try_cast("long").alias(name) for name, value in figures.items()))
     )
 
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions import labels, text
-from tillstream.functions.money import cents, from_cents, money_sum
+from tillstream.functions.money import money_sum
 from tillstream.operators.containment import containment_join
 from tillstream.operators.joins import lookup
-from tillstream.operators.ranking import descending, numbered, top_per_key
+from tillstream.operators.ranking import descending, numbered, page_of, top_per_key
 from tillstream.operators.records import values_frame
 from tillstream.operators.search import Hits, search
 from tillstream.operators.segmentation import segment
@@ -78,9 +78,7 @@ def by_fields(wide: DataFrame, fields: Sequence[str], groups: int = MAX_GROUPS)
 
 def detail_page(wide: DataFrame, phrase: str, page_no: int = 1, page_size: int = PAGE_SIZE) -> Hits:
     """One page of the matching lines, most relevant first and highlighted."""
-    if page_no < 1 or page_size < 1:
-        raise ValueError(f"page number and size start at 1, got page {page_no} of size {page_size}")
-    lines, skip = wide.select("detail_id", *DETAIL_COLUMNS), (page_no - 1) * page_size
+    lines, skip = wide.select("detail_id", *DETAIL_COLUMNS), _rows_before(page_no, page_size)
     page = search(lines, "detail_id", "sku_name", phrase, match_all=True, skip=skip, size=page_size)
     shown = page.rows.withColumn("sku_name", F.col("highlight"))
     return Hits(shown.select("hit_rank", "detail_id", "total", "relevance", *DETAIL_COLUMNS), page.total)
@@ -113,15 +111,15 @@ def demand_against_sales(views: DataFrame, lines: DataFrame) -> DataFrame:
     worded = counted.withColumn("terms", F.sort_array(F.array_distinct(text.tokens(F.col("phrase")))))
     phrases = materialize(worded.withColumn("query_id", F.unhex(F.sha2(F.array_join("terms", " "), 256))))
 
-    sold = lines.select("id", "sku_name", cents("split_total_amount").alias("cents"))
-    titles = sold.distinct().groupBy("sku_name").agg(F.count("*").alias("lines"), F.sum("cents").alias("cents"))
+    sold = lines.select("id", "sku_name", F.col("split_total_amount").alias("amount")).distinct()
+    revenue = money_sum("amount").alias("amount")
+    titles = sold.groupBy("sku_name").agg(F.count("*").alias("lines"), revenue)
     matches = containment_join(
         phrases.select("query_id", "terms").distinct(),
-        titles.select(F.array_distinct(text.tokens(F.col("sku_name"))).alias("tokens"), "lines", "cents"),
+        titles.select(F.array_distinct(text.tokens(F.col("sku_name"))).alias("tokens"), "lines", "amount"),
     )
-    sales = matches.groupBy("query_id").agg(F.sum("lines").alias("line_count"), F.sum("cents").alias("cents"))
-    reported = lookup(phrases, sales, "query_id").fillna(0, ["line_count"])
-    return reported.select("phrase", "searches", "line_count", from_cents(F.col("cents")).alias("amount"))
+    sales = matches.groupBy("query_id").agg(F.sum("lines").alias("line_count"), revenue)
+    return lookup(phrases, sales, "query_id").select("phrase", "searches", "line_count", "amount").fillna(0)
 
 
 def word_search(
@@ -131,14 +129,35 @@ def word_search(
 
     Matching single characters finds 手机 (phone) in any title with 手表 (watch) and 相机 (camera).
     ``coarse`` finds only the word itself, and ``fine`` also compounds such as 手机壳 (phone case).
-    ``words`` shows how the title was cut.
+    ``words`` shows how the title was cut, and ``highlight`` marks those of the phrase.
     """
     if not modes or set(modes) - set(SEGMENTATIONS):
         raise ValueError(f"the segmentation is one of {SEGMENTATIONS}, got {modes}")
     asked = segment(values_frame(lines.sparkSession, "phrase", [phrase]), "phrase", dictionary).select("coarse").first()
-    wanted = F.lit(asked.coarse if asked else None).cast("array<string>")
+    terms = asked.coarse if asked else []
+    wanted = F.lit(terms or None).cast("array<string>")
     # A title that holds the words also holds their characters, which is far cheaper to test.
     plausible = matching(lines, phrase).select(F.col("id").alias("detail_id"), "sku_name").distinct()
     titles = segment(plausible, "sku_name", dictionary).unpivot("sku_name", list(modes), "segmentation", "words")
     found = titles.where(F.size(F.array_except(wanted, "words")) == 0).withColumn("words", F.array_join("words", " "))
-    return lookup(plausible, found, "sku_name", "inner").select("segmentation", "detail_id", "sku_name", "words")
+    marked = found.withColumn("highlight", text.highlight(F.col("sku_name"), terms))
+    hits = lookup(plausible, marked, "sku_name", "inner")
+    return hits.select("segmentation", "detail_id", "sku_name", "words", "highlight")
+
+
+def word_page(
+    wide: DataFrame, phrase: str, dictionary: DataFrame, segmentation: str, page_no: int, page_size: int
+) -> Hits:
+    """One page of the lines that a :func:`word_search` finds, newest first and highlighted."""
+    skip = _rows_before(page_no, page_size)
+    found = word_search(wide.withColumnRenamed("detail_id", "id"), phrase, dictionary, [segmentation])
+    hits = materialize(found.select("detail_id", "highlight"))
+    page = page_of(hits, descending(F.col("detail_id")), skip, page_size).join(wide, "detail_id")
+    shown = page.withColumn("sku_name", F.col("highlight")).select("hit_rank", "detail_id", *DETAIL_COLUMNS)
+    return Hits(shown.orderBy("hit_rank"), hits.count())
+
+
+def _rows_before(page_no: int, page_size: int) -> int:
+    if page_no < 1 or page_size < 1:
+        raise ValueError(f"page number and size start at 1, got page {page_no} of size {page_size}")
+    return (page_no - 1) * page_size

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.plans.ranges import Ranges
-from tillstream.plans.visits import page_moves, summarize_visits
+from tillstream.plans.visits import FirstViews, Since, page_moves, summarize_visits
 
 # The pages of the purchase funnel, in order.
 FUNNEL = ("home", "good_detail", "cart", "trade", "payment")
@@ -60,9 +60,9 @@ def views_per_channel(views: DataFrame, ranges: Ranges) -> DataFrame:
     return per_period.groupBy("days", "channel").agg(F.sum("pv_count").alias("pv_count"))
 
 
-def bounces_per_channel(views: DataFrame, ranges: Ranges) -> DataFrame:
+def bounces_per_channel(views: DataFrame, ranges: Ranges, first_views: FirstViews | None = None) -> DataFrame:
     """Per period and entry channel, the share of visits with a single view."""
-    visits = summarize_visits(views, ["channel"], since_ms=ranges.start_ms)
+    visits = summarize_visits(views, ["channel"], since=Since(ranges.start_ms, first_views))
     per_period = ranges.fan_out(visits.withColumn("age", ranges.age_at(F.col("first.ts"))))
     return per_period.groupBy("days", "first.channel").agg(
         F.count("*").alias("sessions"),
@@ -71,10 +71,10 @@ def bounces_per_channel(views: DataFrame, ranges: Ranges) -> DataFrame:
     )
 
 
-def new_against_returning(views: DataFrame, ranges: Ranges) -> DataFrame:
+def new_against_returning(views: DataFrame, ranges: Ranges, first_views: FirstViews | None = None) -> DataFrame:
     """Per period, how the visits of new and of returning devices differ."""
     duration = F.sum("during_time").alias("duration_ms")
-    visits = summarize_visits(views, ["is_new", "during_time"], [duration], ranges.start_ms)
+    visits = summarize_visits(views, ["is_new", "during_time"], [duration], Since(ranges.start_ms, first_views))
     visitor = F.when(F.col("first.is_new") == "1", "new").otherwise("old").alias("visitor")
     per_period = ranges.fan_out(visits.withColumn("age", ranges.age_at(F.col("first.ts"))))
     return per_period.groupBy("days", visitor).agg(
@@ -86,9 +86,9 @@ def new_against_returning(views: DataFrame, ranges: Ranges) -> DataFrame:
     )
 
 
-def page_flows(views: DataFrame, ranges: Ranges) -> DataFrame:
+def page_flows(views: DataFrame, ranges: Ranges, first_views: FirstViews | None = None) -> DataFrame:
     """Per period, how many visits go from one page to another at each step."""
-    moves = page_moves(views, ranges.start_ms).withColumn("age", ranges.age_at(F.col("start_ts")))
+    moves = page_moves(views, Since(ranges.start_ms, first_views)).withColumn("age", ranges.age_at(F.col("start_ts")))
     return ranges.fan_out(moves).groupBy("days", "step", "source_page", "target_page").agg(F.count("*").alias("moves"))
 
 

@@ -3,35 +3,62 @@
 Neither silence nor midnight ends a visit, and a device's very first view always starts one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.functions.calendar import SHOP_ZONE, local_day
+from tillstream.functions.calendar import SHOP_ZONE, day_at, local_day
 from tillstream.operators.sequences import Sequences
 from tillstream.plans.activity import VIEW_ORDER, starts_visit
+from tillstream.session import materialize
 
+# Looks up the ``ts`` of the earliest view of each ``mid`` in a table of devices.
+FirstViews = Callable[[DataFrame], DataFrame]
 
-def _timelines(views: DataFrame, columns: Sequence[str], since_ms: int | None) -> Sequences:
+
+@dataclass(frozen=True)
+class Since:
+    """The visits that start at ``ms`` or later. With ``first_views``, no earlier view is read to find them."""
+
+    ms: int
+    first_views: FirstViews | None = None
+
+    def earlier_devices(self, views: DataFrame, recent: DataFrame) -> DataFrame:
+        """Devices with an earlier view: at least all whose first ``recent`` view may continue a visit."""
+        if self.first_views is None:
+            return views.where(F.col("mid").isNotNull() & (F.col("ts") < self.ms)).select("mid").distinct()
+        firsts = recent.groupBy("mid").agg(F.min_by("is_entry", F.struct(*VIEW_ORDER)).alias("is_entry"))
+        doubtful = materialize(firsts.where(~F.col("is_entry")).select("mid"))
+        return materialize(self.first_views(doubtful).where(F.col("ts") < self.ms).select("mid"))
+
+    def recent(self, views: DataFrame) -> DataFrame:
+        """The views from then on."""
+        if "dt" in views.columns:
+            # This skips the folders of older days. The margin allows for views that were filed in another zone.
+            views = views.where(F.col("dt") >= str(day_at(self.ms) - timedelta(days=1)))
+        return views.where(F.col("ts") >= self.ms)
+
+
+def _timelines(views: DataFrame, columns: Sequence[str], since: Since | None) -> Sequences:
     """Each device's distinct views in order, flagged by ``is_entry``.
 
-    With ``since_ms``, all of a device's earlier views shrink to one stand-in entry just before that
+    With ``since``, all of a device's earlier views shrink to one stand-in entry just before that
     time. Later views that continue an old visit then attach to the stand-in, as they should.
     """
     wanted = dict.fromkeys(["mid", *VIEW_ORDER, *columns])
-    located = views.where(F.col("mid").isNotNull()).select(*wanted, starts_visit().alias("is_entry"))
-    recent = rows = located
-    if since_ms is not None:
-        recent = located.where(F.col("ts") >= since_ms)
-        earlier = located.where(F.col("ts") < since_ms)
-        stand_ins = earlier.select("mid", F.lit(since_ms - 1).alias("ts"), F.lit(True).alias("is_entry"))
-        rows = recent.unionByName(stand_ins.distinct(), allowMissingColumns=True)
+    located = (since.recent(views) if since else views).where(F.col("mid").isNotNull())
+    recent = rows = located.select(*wanted, starts_visit().alias("is_entry"))
+    if since:
+        stand_in = {"ts": F.lit(since.ms - 1), "is_entry": F.lit(True)}
+        rows = recent.unionByName(since.earlier_devices(views, recent).withColumns(stand_in), allowMissingColumns=True)
     return Sequences.of(rows, ["mid"], VIEW_ORDER, copies=True, sample_from=recent)
 
 
 def summarize_visits(
-    views: DataFrame, columns: Sequence[str], measures: Sequence[Column] = (), since_ms: int | None = None
+    views: DataFrame, columns: Sequence[str], measures: Sequence[Column] = (), since: Since | None = None
 ) -> DataFrame:
     """One row per visit: ``mid``, its ``first`` view as a struct, its number of ``views``, and ``measures``.
 
@@ -39,13 +66,13 @@ def summarize_visits(
         columns: the view columns that ``first`` holds, beside ``ts`` and ``log_id``, and that the
             measures may use.
         measures: aggregates over a visit's views.
-        since_ms: return only the visits that start at or after this time.
+        since: return only the visits that start then or later.
     """
     entry = F.when(F.col("is_entry"), F.col("log_id"))
-    assigned = _timelines(views, columns, since_ms).scan(latest={"entry": entry}).rows
+    assigned = _timelines(views, columns, since).scan(latest={"entry": entry}).rows
     first = F.min(F.struct(*VIEW_ORDER, *columns)).alias("first")
     visits = assigned.groupBy("entry", "mid").agg(first, F.count("*").alias("views"), *measures).drop("entry")
-    return visits if since_ms is None else visits.where(F.col("first.ts") >= since_ms)
+    return visits if since is None else visits.where(F.col("first.ts") >= since.ms)
 
 
 def visit_table(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
@@ -67,11 +94,10 @@ def visit_table(views: DataFrame, zone: str = SHOP_ZONE) -> DataFrame:
     )
 
 
-def page_moves(views: DataFrame, since_ms: int | None = None) -> DataFrame:
+def page_moves(views: DataFrame, since: Since | None = None) -> DataFrame:
     """Each two neighbouring views of a visit: the visit's ``start_ts``, the ``step`` and both pages."""
-    counted = _timelines(views, ["page_id"], since_ms).scan(
-        totals={"nth": F.lit(1)}, previous={"source_page": F.col("page_id")}
-    )
+    timelines = _timelines(views, ["page_id"], since).with_hot_keys_stored()
+    counted = timelines.scan(totals={"nth": F.lit(1)}, previous={"source_page": F.col("page_id")})
     opens_visit = F.col("is_entry") | (F.col("nth") == 1)
     placed = counted.scan(latest={"start": F.when(opens_visit, F.struct("nth", "ts"))}).rows
     moves = placed.where(~opens_visit).select(
@@ -80,4 +106,4 @@ def page_moves(views: DataFrame, since_ms: int | None = None) -> DataFrame:
         "source_page",
         F.col("page_id").alias("target_page"),
     )
-    return moves if since_ms is None else moves.where(F.col("start_ts") >= since_ms)
+    return moves if since is None else moves.where(F.col("start_ts") >= since.ms)

@@ -80,7 +80,7 @@ def raw_log_to_dau(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_topics_to_dau(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
-    """The daily-active table from both raw topics: visits from the log, users and provinces from the changes."""
+    """The daily-active table from both raw topics: visits, with users and provinces as of their arrival."""
     target = scratch_folder(spark)
     logs, changes, rules = (table_path(data_dir, name) for name in ("app_log", "db_changes", "route_rules"))
     finish(start_router(spark, changes, rules, target, f"{target}/progress/route", trigger=CATCH_UP))

@@ -18,18 +18,20 @@ DEVICES_OF_THE_DAY = f"WITH {VIEWS} SELECT mid FROM firsts WHERE dt = '2024-06-1
 DAILY_ACTIVES_FROM_RAW_TOPICS = f"""
 WITH {CHANGES},
 dims AS (
-    SELECT upper(table_name) AS dim, row_id, data FROM changes JOIN route_rules USING (table_name)
-    WHERE list_name = 'dim' QUALIFY row_number() OVER (PARTITION BY dim, row_id ORDER BY turn DESC) = 1
+    SELECT upper(table_name) AS dim, row_id, data, arrived_at AS since FROM changes JOIN route_rules USING (table_name)
+    WHERE list_name = 'dim' QUALIFY row_number() OVER (PARTITION BY dim, row_id, since ORDER BY turn DESC) = 1
 ),
 firsts AS (
-    SELECT *, {shop_time("ts")} AS dt FROM ({PAGE_VIEWS}) WHERE last_page_id IS NULL AND mid IS NOT NULL
+    SELECT v.*, {shop_time("ts")} AS dt, m.arrived_at AS seen
+    FROM ({PAGE_VIEWS}) v JOIN app_log m USING (partition_id, msg_offset)
+    WHERE last_page_id IS NULL AND mid IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY dt, mid ORDER BY ts, msg_offset, partition_id) = 1
 )
 SELECT dt, mid, {shop_time("ts", "%H")} AS hr, ts, user_id, u.data->>'gender' AS user_gender,
     {age("u.data->>'birthday'")} AS user_age, province_id, p.data->>'name' AS province_name
 FROM firsts
-LEFT JOIN dims u ON u.dim = 'USER_INFO' AND u.row_id = user_id
-LEFT JOIN dims p ON p.dim = 'BASE_PROVINCE' AND p.row_id = province_id
+ASOF LEFT JOIN (FROM dims WHERE dim = 'USER_INFO') u ON u.row_id = user_id AND u.since <= seen
+ASOF LEFT JOIN (FROM dims WHERE dim = 'BASE_PROVINCE') p ON p.row_id = province_id AND p.since <= seen
 """
 
 ACTIVES_AGAINST_DAY_BEFORE = f"""

@@ -5,19 +5,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstream.plans import orders
-from tillstream.plans.changes import changes_of
+from tillstream.plans import order_inserts, orders
 from tillstream.plans.dimensions import missing_keys
 from tillstream.queries.defaults import AS_OF, SALE_DAY
-from tillstream.schemas import LINE_TABLE, LONG, record
 from tillstream.session import scratch_folder
 from tillstream.sources.tables import read_topic, table_path
+from tillstream.sources.topics import FolderTopics, Topics
 from tillstream.streaming.chains import run_chain, trade_chain
 from tillstream.streaming.join_expiry import start_join_expiry, unpaired_rows
 from tillstream.streaming.order_join import start_wide_orders
 from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import CATCH_UP, finish
-from tillstream.streaming.spread import Spread
 from tillstream.streaming.state import EndOfInput
 from tillstream.warehouse.backfill import backfill_wide_orders, backfill_wide_orders_from_changes
 from tillstream.warehouse.inputs import read_input, read_inputs
@@ -32,30 +30,24 @@ def _feeds(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return read_inputs(spark, data_dir, "order_info", "order_detail")
 
 
-def _order_replay(headers: DataFrame, lines: DataFrame) -> Replay:
-    """A delivery is far larger than a live batch, so floods of copies are merged before they reach state."""
-    return Replay({"headers": headers, "lines": lines}, merge_copies=True)
-
-
 def stream_order_wide(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Run the order join on both feeds in arrival order, and return the wide table that it keeps."""
     target = scratch_folder(spark)
     headers, lines = _feeds(spark, data_dir)
-    replay, spread = _order_replay(headers, lines), Spread.fitted(lines, "order_id")
+    replay = Replay({"headers": headers, "lines": lines})
     locations = replay.source("headers"), replay.source("lines"), target, f"{target}/progress"
-    replay.run(lambda: finish(start_wide_orders(spark, *locations, data_dir, as_of, spread, CATCH_UP)))
-    return wide_order_table(spark, target).read()
+    replay.run(lambda: finish(start_wide_orders(spark, *locations, data_dir, as_of, trigger=CATCH_UP)))
+    return wide_order_table(spark, target).read().drop("missing")
 
 
 def stream_join_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headers and lines that waited 24 hours in the stream join without finding a partner."""
     target = scratch_folder(spark)
     headers, lines = _feeds(spark, data_dir)
-    replay = _order_replay(headers.select("id", "arrived_at"), lines.select("id", "order_id", "arrived_at"))
+    replay = Replay({"headers": headers, "lines": lines})
     sources, progress = (replay.source("headers"), replay.source("lines")), f"{target}/progress"
-    spread = Spread.fitted(lines, "order_id")
     replay.run(
-        lambda: finish(start_join_expiry(spark, *sources, target, progress, spread, CATCH_UP)),
+        lambda: finish(start_join_expiry(spark, *sources, target, progress, trigger=CATCH_UP)),
         at_end=EndOfInput(spark, progress).announce,
     )
     return unpaired_rows(spark, target)
@@ -64,14 +56,26 @@ def stream_join_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
 def raw_changes_to_order_wide(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Run the trade chain on the raw change topic, and return the main columns of its wide table."""
     target = scratch_folder(spark)
-    messages, rules = read_input(spark, data_dir, "db_changes"), table_path(data_dir, "route_rules")
-    replay = Replay({"changes": messages})
-    spread = Spread.fitted(changes_of(messages, LINE_TABLE, record(order_id=LONG), ["I"]), "order_id")
-    chain = trade_chain(spark, replay.source("changes"), rules, target, f"{target}/progress", as_of, spread)
-    replay.run(lambda: run_chain(chain, CATCH_UP))
+    _replay_trade_chain(spark, data_dir, target, as_of)
     return wide_order_table(spark, target).read().select(*_LINE_SUMMARY, *_HEADER_SUMMARY)
 
 
+def fact_topic_handoff(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
+    """Run the trade chain through one topic per table and operation, and account for every published message."""
+    target = scratch_folder(spark)
+    topics = FolderTopics(spark, f"{target}/topics")
+    _replay_trade_chain(spark, data_dir, target, as_of, topics)
+    return order_inserts.account_for(topics.read(), wide_order_table(spark, target).read())
+
+
+def _replay_trade_chain(
+    spark: SparkSession, data_dir: str, target: str, as_of: str | date, topics: Topics | None = None
+) -> None:
+    replay, rules = Replay({"changes": read_input(spark, data_dir, "db_changes")}), table_path(data_dir, "route_rules")
+    chain = trade_chain(spark, replay.source("changes"), rules, target, f"{target}/progress", as_of, topics=topics)
+    replay.run(lambda: run_chain(chain, CATCH_UP))
+
+
 def raw_changes_backfill(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Rebuild the trade chain's wide table in one batch, with the lines too late for its stream join."""
     messages, rules = read_topic(spark, data_dir, "db_changes"), read_input(spark, data_dir, "route_rules")
@@ -82,7 +86,8 @@ def raw_changes_backfill(spark: SparkSession, data_dir: str, as_of: str | date =
 def order_wide_backfill(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF) -> DataFrame:
     """Rebuild the wide order table for all history, with the lines too late for the stream join."""
     dimensions = read_dimensions(spark, data_dir)
-    return backfill_wide_orders(*_feeds(spark, data_dir), scratch_folder(spark), dimensions, as_of).read()
+    table = backfill_wide_orders(*_feeds(spark, data_dir), scratch_folder(spark), dimensions, as_of)
+    return table.read().drop("missing")
 
 
 def scan_day(spark: SparkSession, data_dir: str, day: str | date = SALE_DAY) -> DataFrame:

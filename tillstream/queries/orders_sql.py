@@ -94,3 +94,23 @@ FROM placed o LEFT JOIN (FROM page_views WHERE last_page_id IS NULL) v
 WHERE placed_ms IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY ts DESC, log_id DESC) = 1
 """
+
+PUBLISHED_FACT_OUTCOMES = f"""
+WITH {CHANGES},
+published AS (
+    SELECT *, 'DWD_' || upper(table_name) || '_' || op AS topic, {integer("row_id")} AS id,
+        row_number() OVER (PARTITION BY topic, id ORDER BY turn) AS nth
+    FROM changes JOIN route_rules USING (table_name) WHERE list_name = 'fact'
+),
+firsts AS (FROM published WHERE id IS NOT NULL AND nth = 1),
+pairs AS (
+    SELECT unnest([h.turn, l.turn]) AS turn FROM firsts h JOIN firsts l ON h.id = {integer("(l.data->>'order_id')")}
+    WHERE h.topic = 'DWD_ORDER_INFO_I' AND l.topic = 'DWD_ORDER_DETAIL_I'
+        AND abs(epoch_us(h.arrived_at) - epoch_us(l.arrived_at)) <= 86400000000
+)
+SELECT partition_id, msg_offset, topic, row_id,
+    CASE WHEN topic NOT IN ('DWD_ORDER_INFO_I', 'DWD_ORDER_DETAIL_I') THEN 'unread' WHEN id IS NULL THEN 'rejected'
+        WHEN nth > 1 THEN 'repeat' WHEN made > 0 THEN 'joined' ELSE 'unpaired' END AS outcome,
+    coalesce(made, 0) AS wide_rows
+FROM published LEFT JOIN (SELECT turn, count(*) AS made FROM pairs GROUP BY turn) USING (turn)
+"""

@@ -5,13 +5,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillstream.functions.calendar import parse_day
 from tillstream.operators.search import term_counts
 from tillstream.operators.segmentation import learn_dictionary
-from tillstream.plans import orders, sales
+from tillstream.plans import sales
 from tillstream.plans.dimensions import Dimensions
 from tillstream.queries.defaults import AS_OF, CATEGORY_PHRASE, ITEM_PHRASE, SALE_DAY
 from tillstream.session import materialize, scratch_folder
+from tillstream.sources import folders
+from tillstream.sources.tables import table_path
 from tillstream.warehouse.backfill import backfill_wide_orders
 from tillstream.warehouse.inputs import read_input, read_inputs
 from tillstream.warehouse.serving import Board
@@ -46,13 +47,8 @@ def sales_by_field(
     phrase: str = CATEGORY_PHRASE,
     fields: Sequence[str] = ("sku_id", "user_id", "province_id"),
 ) -> DataFrame:
-    """A day's revenue from matching lines by each of some fields, for the 100 values with most lines.
-
-    This reads the feeds, because the wide table stores a missing id as 0, which would count as a value.
-    """
-    headers, lines = read_inputs(spark, data_dir, "order_info", "order_detail")
-    headers, lines = orders.of_day(headers, sales.matching(lines, phrase), parse_day(day))
-    return sales.by_fields(orders.order_lines(headers, lines), fields)
+    """A day's revenue from matching lines by each of some fields, for the 100 values with most lines."""
+    return _board(spark, data_dir, day, "user_info", "base_province").sales_by_fields(day, phrase, *fields)
 
 
 def detail_by_item(
@@ -83,7 +79,15 @@ def search_phrase_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.demand_against_sales(*read_inputs(spark, data_dir, "page_log", "order_detail"))
 
 
-def dictionary_word_search(spark: SparkSession, data_dir: str, phrase: str = "岚舟手机") -> DataFrame:
-    """Search order lines by whole Chinese words, coarse and fine, with a dictionary learned from the titles."""
-    lines = read_input(spark, data_dir, "order_detail")
+def dictionary_word_search(
+    spark: SparkSession, data_dir: str, phrase: str = "岚舟手机", dictionary: str | None = None
+) -> DataFrame:
+    """Search order lines by whole Chinese words, coarse and fine.
+
+    ``dictionary`` is a Parquet table of ``word``. By default it is the input table ``word_list``,
+    and without that one the words are learned from the titles.
+    """
+    lines, listed = read_input(spark, data_dir, "order_detail"), table_path(data_dir, "word_list")
+    if dictionary or folders.exists(spark, listed):
+        return sales.word_search(lines, phrase, spark.read.parquet(dictionary or listed))
     return sales.word_search(lines, phrase, materialize(learn_dictionary(lines, "sku_name")))

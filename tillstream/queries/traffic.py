@@ -15,7 +15,7 @@ from tillstream.streaming.replay import Replay
 from tillstream.streaming.runner import CATCH_UP, finish
 from tillstream.streaming.sessions import closed_sessions, start_sessions
 from tillstream.streaming.state import EndOfInput
-from tillstream.warehouse.inputs import read_input
+from tillstream.warehouse.inputs import read_input, stored_first_views
 
 
 def _views(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +43,8 @@ def new_vs_returning(
     spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
 ) -> DataFrame:
     """Views, visitors, bounce rate, visit length and depth, for new and for returning visitors."""
-    return traffic.new_against_returning(_views(spark, data_dir), Ranges.before(as_of, days))
+    first_views = stored_first_views(spark, data_dir)
+    return traffic.new_against_returning(_views(spark, data_dir), Ranges.before(as_of, days), first_views)
 
 
 def channel_pv(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS) -> DataFrame:
@@ -55,12 +56,14 @@ def channel_bounce(
     spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS
 ) -> DataFrame:
     """The share of one-page visits per entry channel in each period."""
-    return traffic.bounces_per_channel(_views(spark, data_dir), Ranges.before(as_of, days))
+    first_views = stored_first_views(spark, data_dir)
+    return traffic.bounces_per_channel(_views(spark, data_dir), Ranges.before(as_of, days), first_views)
 
 
 def page_paths(spark: SparkSession, data_dir: str, as_of: str | date = AS_OF, days: Days = DASHBOARD_DAYS) -> DataFrame:
     """How many visits go from page to page at each step, in each period."""
-    return traffic.page_flows(_views(spark, data_dir), Ranges.before(as_of, days))
+    first_views = stored_first_views(spark, data_dir)
+    return traffic.page_flows(_views(spark, data_dir), Ranges.before(as_of, days), first_views)
 
 
 def conversion_funnel(

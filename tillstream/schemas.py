@@ -41,6 +41,9 @@ MESSAGE_ID = ("partition_id", "msg_offset")
 MESSAGE_ORDER = ("arrived_at", *MESSAGE_ID)
 MESSAGE_POSITION = record(partition_id=LONG, msg_offset=LONG, arrived_at=INSTANT)
 MESSAGE = record(MESSAGE_POSITION, payload=TEXT)
+# A message that passes on part of another one, whose position is its origin.
+ORIGIN = StructType([MESSAGE_POSITION[name] for name in MESSAGE_ORDER])
+RELAYED_MESSAGE = record(MESSAGE, origin=ORIGIN)
 SET_ASIDE = record(MESSAGE, reason=TEXT)
 
 ROUTE_RULE = texts("table_name", "list_name")

@@ -11,6 +11,9 @@ from tillstream.operators.records import empty_frame, select_schema
 from tillstream.schemas import without
 from tillstream.sources import folders
 
+# A partition column that needs no values: it is the day with which the batch's name starts.
+BATCH_DATE = "batch_date"
+
 
 @dataclass(frozen=True)
 class AppendTable:
@@ -38,6 +41,8 @@ class AppendTable:
         if not re.fullmatch("[A-Za-z0-9_-]+", batch):
             raise ValueError(f"a batch name consists of letters, digits, - and _, got {batch!r}")
         named = select_schema(rows, without(self.schema, "batch")).withColumn("batch", F.lit(batch))
+        if BATCH_DATE in self.partition_by:
+            named = named.withColumn(BATCH_DATE, F.lit(batch[:10]).try_cast("date"))
         folders.publish(named, self.path, [*self.partition_by, "batch"])
 
     def seal(self, batch: str) -> None:

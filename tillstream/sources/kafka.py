@@ -12,9 +12,17 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstream.schemas import ORIGIN
+from tillstream.session import task_count
+
 SCHEME = "kafka://"
 # A task reads at most this many messages, so a topic's few partitions, or one hot one, go to many tasks.
 MESSAGES_PER_TASK = 50_000
+# A backlog is worked off in batches of so many tasks' worth for each task that the cluster runs.
+_WAVES_PER_BATCH = 4
+# The connector's offset for the start of a partition.
+_EARLIEST = -2
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
 def _parse(location: str) -> tuple[str, dict[str, str]]:
@@ -25,35 +33,64 @@ def _parse(location: str) -> tuple[str, dict[str, str]]:
     return parts.path.strip("/"), {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))}
 
 
-def reader_options(location: str, start: str | Mapping[int, int] = "latest") -> dict[str, str]:
+def reader_options(location: str, start: str | Mapping[int, int] = "latest", tasks: int = 1) -> dict[str, str]:
     """Options to subscribe. A new job starts at ``latest``, ``earliest`` or an offset for each partition."""
     topic, given = _parse(location)
     if not topic:
         raise ValueError(f"a Kafka source names its topic, as in {SCHEME}host:port/topic")
-    offsets = start if isinstance(start, str) else json.dumps({topic: dict(start)})
-    return {"subscribe": topic, "startingOffsets": offsets, "maxRecordsPerPartition": str(MESSAGES_PER_TASK), **given}
+    return {
+        "subscribe": topic,
+        "startingOffsets": start if isinstance(start, str) else json.dumps({topic: dict(start)}),
+        "includeHeaders": "true",
+        "maxRecordsPerPartition": str(MESSAGES_PER_TASK),
+        "maxOffsetsPerTrigger": str(MESSAGES_PER_TASK * _WAVES_PER_BATCH * tasks),
+        **given,
+    }
+
+
+def resumed_at(offsets: Mapping[int, int], partitions: int) -> str | dict[int, int]:
+    """Where to start from saved offsets. The connector wants all partitions named, so others start earliest."""
+    if not offsets:
+        return "earliest"
+    return {partition: offsets.get(partition, _EARLIEST) for partition in range(max(partitions, max(offsets) + 1))}
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """The connector's rows under the warehouse's message columns."""
-    return records.select(
+    """The connector's rows under the warehouse's message columns, with any ``origin`` from their headers."""
+    columns = [
         F.col("partition").cast("long").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
         F.col("timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("payload"),
-    )
+    ]
+    if "headers" in records.columns:
+        header = F.get(F.filter("headers", lambda header: header["key"] == "origin"), 0)
+        columns.append(F.from_json(header["value"].cast("string"), ORIGIN, _EXACT_TIMES).alias("origin"))
+    return records.select(*columns)
+
+
+def subscribe(spark: SparkSession, options: Mapping[str, str]) -> DataFrame:
+    """The connector's stream of records."""
+    return spark.readStream.format("kafka").options(**options).load()
 
 
 def kafka_stream(spark: SparkSession, location: str, start: str | Mapping[int, int] = "latest") -> DataFrame:
     """A topic as a stream of messages."""
-    return as_messages(spark.readStream.format("kafka").options(**reader_options(location, start)).load())
+    return as_messages(subscribe(spark, reader_options(location, start, task_count(spark))))
 
 
 @dataclass(frozen=True)
 class KafkaTopics:
     """Publishes to a cluster. Delivery is at least once: a replayed batch is sent again."""
 
+    spark: SparkSession
     location: str
+    partitions: int
+
+    def stream(self, topic: str, offsets: Mapping[int, int]) -> DataFrame:
+        """A topic's messages with their origins, for a new job from each partition's offset on."""
+        address = urlsplit(self.location)._replace(path=f"/{topic}").geturl()
+        return kafka_stream(self.spark, address, resumed_at(offsets, self.partitions))
 
     @property
     def writer_options(self) -> dict[str, str]:
@@ -61,17 +98,19 @@ class KafkaTopics:
         return {"kafka.acks": "all", "kafka.enable.idempotence": "true", **_parse(self.location)[1]}
 
     @staticmethod
-    def as_records(messages: DataFrame) -> DataFrame:
-        """Outgoing messages as the connector's rows.
+    def as_records(messages: DataFrame, batch: str | None = None) -> DataFrame:
+        """Outgoing messages as the connector's rows; with a ``batch``, its name and their origins go in headers.
 
         Kafka keeps a key's order only if one producer sends all of it, so keys are not split here.
         """
         sender = F.coalesce(F.col("msg_key"), F.xxhash64("sequence", "payload").cast("string"))
-        in_order = messages.repartition("topic", sender).sortWithinPartitions("sequence")
-        return in_order.select("topic", F.col("msg_key").alias("key"), F.col("payload").alias("value"))
+        in_order = messages.repartition("topic", sender).sortWithinPartitions("origin", "sequence")
+        columns = [F.col("topic"), F.col("msg_key").alias("key"), F.col("payload").alias("value")]
+        if batch:
+            headers = F.create_map(F.lit("batch"), F.lit(batch), F.lit("origin"), F.to_json("origin", _EXACT_TIMES))
+            columns.append(F.map_entries(headers.cast("map<string, binary>")).alias("headers"))
+        return in_order.select(*columns)
 
     def publish(self, messages: DataFrame, batch: str) -> None:
-        """Send each message to its own topic, with the batch's name in a header."""
-        header = F.struct(F.lit("batch").alias("key"), F.lit(batch).cast("binary").alias("value"))
-        records = self.as_records(messages).withColumn("headers", F.array(header))
-        records.write.format("kafka").options(**self.writer_options).save()
+        """Send each message to its own topic."""
+        self.as_records(messages, batch).write.format("kafka").options(**self.writer_options).save()

@@ -1,13 +1,14 @@
 """Opening a source location as a stream with a declared schema."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstream.operators.records import bind_json, conform
-from tillstream.schemas import LONG, MESSAGE, PAGE_VIEW, record
+from tillstream.schemas import INSTANT, LONG, MESSAGE, PAGE_VIEW, record
 from tillstream.session import task_count
 from tillstream.sources import folders, kafka
 
@@ -15,34 +16,53 @@ Source = str | DataFrame
 
 # A backlog of files is worked off in batches that give each task about this much to read.
 BATCH_BYTES_PER_TASK = 256 * 2**20
+# How far rows may be out of arrival order, as when the partitions of a topic are read unevenly.
+DISORDER = timedelta(hours=1)
+# Starts the name of a file that only holds rows of earlier files again, and which streams therefore skip.
+MERGED_MARK = "@"
+_NEW_FILES = {"recursiveFileLookup": True, "pathGlobFilter": f"[!{MERGED_MARK}]*"}
 _PARTITION_BITS = 16
 _VIEW_OF_MESSAGE = record(PAGE_VIEW, partition_id=LONG, msg_offset=LONG)
 
 
-def open_stream(
-    spark: SparkSession, source: Source, schema: StructType, in_order: bool = False, start: str = "latest"
-) -> DataFrame:
+def open_stream(spark: SparkSession, source: Source, schema: StructType, in_order: bool = False) -> DataFrame:
     """Read a source as a stream of ``schema``.
 
     A source is a topic of JSON messages (``kafka://host:port/name`` or ``<folder>/topic=name``), any
     other Parquet folder or file, or a stream that is already open.
 
-    Jobs whose state expires pass ``in_order``: all files that are there then go into one batch, so
-    that no file overtakes another with earlier rows. ``start`` is where a new job begins in Kafka.
+    A backlog is worked off in batches of bounded size, oldest files first. Jobs whose state expires
+    pass ``in_order``. If their files did not come in the order of their rows, as in an archive, all
+    go into one batch instead, so that no row overtakes an earlier one.
     """
     if isinstance(source, DataFrame):
         return source
     if source.startswith(kafka.SCHEME):
-        return decode_messages(kafka.kafka_stream(spark, source, start), schema)
+        return decode_messages(kafka.kafka_stream(spark, source), schema)
     if source.rstrip("/").rpartition("/")[2].startswith("topic="):
         return decode_messages(_file_stream(spark, source, MESSAGE, in_order), schema)
     return _file_stream(spark, source, schema, in_order)
 
 
+def resume_topic(
+    spark: SparkSession, source: Source, offsets: Mapping[int, int], partitions: int = 1, schema: StructType = MESSAGE
+) -> DataFrame:
+    """A topic's messages from each partition's offset on, or from its start where it has none.
+
+    Kafka seeks to the offsets, and must be told the number of ``partitions`` if the last has none.
+    In files, the offsets are pushed into the scan, which skips what lies wholly before them.
+    """
+    if isinstance(source, str) and source.startswith(kafka.SCHEME):
+        return kafka.kafka_stream(spark, source, kafka.resumed_at(offsets, partitions)).select(*schema.names)
+    messages = source if isinstance(source, DataFrame) else _file_stream(spark, source, schema, in_order=True)
+    unread = [f"(partition_id != {partition:d} OR msg_offset >= {offset:d})" for partition, offset in offsets.items()]
+    return messages.where(" AND ".join(unread) or "true")
+
+
 def _file_stream(spark: SparkSession, path: str, schema: StructType, in_order: bool) -> DataFrame:
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if not in_order:
-        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark))
+    reader, limit = spark.readStream.schema(schema).options(**_NEW_FILES), BATCH_BYTES_PER_TASK * task_count(spark)
+    if not in_order or folders.size(spark, path) <= limit or _came_in_order(spark, path):
+        reader = reader.option("maxBytesPerTrigger", limit)
     if folders.is_file(spark, path):
         # The file source takes folders and patterns only; braces make the name a pattern.
         folder, slash, name = path.rpartition("/")
@@ -50,6 +70,16 @@ def _file_stream(spark: SparkSession, path: str, schema: StructType, in_order: b
     return reader.parquet(path)
 
 
+def _came_in_order(spark: SparkSession, path: str) -> bool:
+    """Whether no file has a row that arrived ``DISORDER`` or more before one in a file written no later."""
+    rows = spark.read.schema(record(arrived_at=INSTANT)).options(**_NEW_FILES).parquet(path)
+    files = rows.groupBy("_metadata.file_path", "_metadata.file_modification_time").agg(
+        F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
+    )
+    earlier = Window.orderBy("file_modification_time", F.desc("last")).rowsBetween(Window.unboundedPreceding, -1)
+    return files.withColumn("newest", F.max("last").over(earlier)).where(F.col("first") + DISORDER <= F.col("newest")).isEmpty()
+
+
 def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:
     """Messages as records: the message's own columns stay, and the others are read from its JSON."""
     fields = StructType([field for field in schema if field.name not in MESSAGE.names])

@@ -1,6 +1,6 @@
 """Publishing rows as JSON messages, to Kafka or to topics kept in folders."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from tillstream.functions import payloads
 from tillstream.operators.joins import lookup
 from tillstream.operators.sequences import Sequences
-from tillstream.schemas import LONG, MESSAGE, TEXT, record
-from tillstream.sources import kafka
+from tillstream.schemas import LONG, ORIGIN, RELAYED_MESSAGE, TEXT, record
+from tillstream.sources import folders, kafka
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.keyed_table import KeyedTable
+from tillstream.sources.streams import resume_topic
 
 _PARTITION = record(topic=TEXT, partition=LONG)
-_STORED = record(MESSAGE, _PARTITION, msg_key=TEXT, sequence=LONG)
+_STORED = record(RELAYED_MESSAGE, _PARTITION, msg_key=TEXT, sequence=LONG)
 _END = record(_PARTITION, last_offset=LONG)
 
 
@@ -25,6 +26,9 @@ class Topics(Protocol):
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Send one named batch of messages."""
 
+    def stream(self, topic: str, offsets: Mapping[int, int]) -> DataFrame:
+        """A topic's messages with their origins, from each partition's offset on."""
+
 
 def outgoing(
     rows: DataFrame, topic: str | Column, body: Sequence[str] | Column, sequence: str, key: str | None = None
@@ -35,6 +39,24 @@ def outgoing(
         (F.col(key) if key else F.lit(None)).cast("string").alias("msg_key"),
         (body if isinstance(body, Column) else payloads.encode(*body)).alias("payload"),
         F.col(sequence).alias("sequence"),
+        F.lit(None).cast(ORIGIN).alias("origin"),
+        F.xxhash64(sequence).alias("lot"),
+    )
+
+
+def relayed(rows: DataFrame, topic: Column, body: Column, subject: Column) -> DataFrame:
+    """Parts of incoming messages as unkeyed ones, which keep the order and arrival time of their origins.
+
+    In folders, those about one ``subject`` share a partition, so a reader never sees them out of order.
+    """
+    origin = F.struct(*ORIGIN.names)
+    return rows.select(
+        topic.alias("topic"),
+        F.lit(None).cast("string").alias("msg_key"),
+        body.alias("payload"),
+        F.col("msg_offset").alias("sequence"),
+        origin.alias("origin"),
+        F.when(subject.isNull(), F.xxhash64(origin)).otherwise(F.xxhash64(subject)).alias("lot"),
     )
 
 
@@ -57,6 +79,11 @@ class FolderTopics:
         messages = self._table.read().drop("partition")
         return messages if topic is None else messages.where(F.col("topic") == topic)
 
+    def stream(self, topic: str, offsets: Mapping[int, int]) -> DataFrame:
+        """A topic's messages with their origins, from each partition's offset on."""
+        folders.create(self._table.spark, self.location(topic))
+        return resume_topic(self._table.spark, self.location(topic), offsets, schema=RELAYED_MESSAGE)
+
     def publish(self, messages: DataFrame, batch: str) -> None:
         """Append messages at the next offsets. Publishing the same batch again adds nothing.
 
@@ -64,14 +91,14 @@ class FolderTopics:
         spread evenly. However few partitions a topic has, many tasks number and write each one.
         A batch that failed must be published again before the next.
         """
-        scatter = F.when(F.col("msg_key").isNull(), F.xxhash64("sequence")).otherwise(F.xxhash64("msg_key"))
+        scatter = F.when(F.col("msg_key").isNull(), F.col("lot")).otherwise(F.xxhash64("msg_key"))
         placed = messages.withColumn("partition", F.pmod(scatter, self.partitions))
         where = _PARTITION.names
-        counted = Sequences.of(placed, where, ["sequence"]).scan(totals={"nth": F.lit(1)}).rows
+        counted = Sequences.of(placed, where, ["origin", "sequence"]).scan(totals={"nth": F.lit(1)}).rows
         positions = {
             "partition_id": F.col("partition"),
             "msg_offset": F.coalesce("last_offset", F.lit(-1)) + F.col("nth"),
-            "arrived_at": F.current_timestamp(),
+            "arrived_at": F.coalesce("origin.arrived_at", F.current_timestamp()),
         }
         self._table.append(lookup(counted, self._ends.read(), where).withColumns(positions), batch)
         stored = self._table.read_batch(batch)
@@ -81,5 +108,5 @@ class FolderTopics:
 def open_topics(spark: SparkSession, location: str, partitions: int = 4) -> Topics:
     """The topics at ``kafka://host:port`` or in a folder."""
     if location.startswith(kafka.SCHEME):
-        return kafka.KafkaTopics(location)
+        return kafka.KafkaTopics(spark, location, partitions)
     return FolderTopics(spark, location, partitions)

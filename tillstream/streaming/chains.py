@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.sources.streams import Source
+from tillstream.sources.topics import Topics
 from tillstream.streaming.daily_actives import start_daily_actives
 from tillstream.streaming.log_split import start_log_split
 from tillstream.streaming.order_intake import start_intake_join, start_order_intake
@@ -48,11 +49,15 @@ def trade_chain(
     progress: str,
     as_of: str | date | None = None,
     spread: Spread = SPREAD,
+    topics: Topics | None = None,
 ) -> Chain:
-    """Raw database changes, to facts and dimensions, to clean order streams, to the wide order table."""
+    """Raw database changes, to facts and dimensions, to clean order streams, to the wide order table.
+
+    With ``topics``, facts are published there, one topic per table and operation, and orders are read back from them.
+    """
     return {
-        "route": partial(start_router, spark, source, rules, target, f"{progress}/route"),
-        "intake": partial(start_order_intake, spark, target, target, f"{progress}/intake", as_of),
+        "route": partial(start_router, spark, source, rules, target, f"{progress}/route", topics),
+        "intake": partial(start_order_intake, spark, target, target, f"{progress}/intake", as_of, topics),
         "join": partial(start_intake_join, spark, target, target, f"{progress}/join", spread),
     }
 

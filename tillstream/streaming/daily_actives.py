@@ -8,17 +8,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.calendar import SHOP_ZONE, day_or_today, local_day
 from tillstream.plans import activity
+from tillstream.plans.dimensions import enrich_as_arrived
 from tillstream.schemas import LONG, PAGE_VIEW, TEXT, record
 from tillstream.session import cached, computed, concurrently
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.streams import Source, open_page_views
 from tillstream.streaming.runner import LIVE, Trigger, start_job
-from tillstream.warehouse.tables import daily_active_table, read_dimensions
+from tillstream.warehouse.tables import ChangeTables, daily_active_table, daily_log, holds_snapshots, read_dimensions
 
 
 def views_without_device(spark: SparkSession, target: str) -> AppendTable:
     """The views that the daily-active job set aside."""
-    return AppendTable(spark, f"{target}/views_without_device", PAGE_VIEW)
+    return daily_log(spark, f"{target}/views_without_device", PAGE_VIEW)
 
 
 def batch_counts(spark: SparkSession, target: str) -> AppendTable:
@@ -42,6 +43,9 @@ def start_daily_actives(
     The stored table is the job's only state. So a view counts on its own day however late it
     comes, and the job can start again from nothing but that table. Ages are those on ``as_of``,
     by default the day on which the batch runs.
+
+    ``dimensions`` is a folder of snapshots, read anew for each batch, or a change router's target.
+    Its history gives each visit the attributes of its arrival, however far ahead the router is.
     """
     table = daily_active_table(spark, target).create()
     set_aside, counts = views_without_device(spark, target).create(), batch_counts(spark, target).create()
@@ -58,10 +62,21 @@ def start_daily_actives(
                 lambda: counts.append(_stage_counts(views, winners, zone), batch),
                 lambda: set_aside.append(views.where(F.col("mid").isNull()), batch),
             )
-            current = read_dimensions(spark, dimensions, needed_by=winners)
-            table.upsert(activity.daily_active_rows(winners, current, day_or_today(as_of, zone)))
+            table.upsert(activity.as_daily_actives(_enriched(winners, dimensions, day_or_today(as_of, zone))))
+
+    # Wrong clocks can scatter even a small batch over many days, whose folders are then written side by side.
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+    views = _slimmed(open_page_views(spark, source))
+    return start_job("daily-actives", views, merge, progress, trigger, settings=settings)
+
 
-    return start_job("daily-actives", _slimmed(open_page_views(spark, source)), merge, progress, trigger)
+def _enriched(visits: DataFrame, dimensions: str | None, as_of: date) -> DataFrame:
+    spark = visits.sparkSession
+    if dimensions is None or holds_snapshots(spark, dimensions):
+        return read_dimensions(spark, dimensions, needed_by=visits).enrich(visits, as_of)
+    # A visit comes after every change that arrived in the same instant.
+    placed = visits.withColumns({"partition_id": F.lit(2**63 - 1), "msg_offset": F.col("log_id")})
+    return enrich_as_arrived(placed, ChangeTables(spark, dimensions).history_for(placed), as_of)
 
 
 def _slimmed(views: DataFrame) -> DataFrame:

@@ -41,6 +41,6 @@ def start_hourly_traffic(
     as_device = F.struct(F.lit(None).cast("long").alias("log_id"), "mid")
     views = timely_views(open_page_views(spark, source, in_order=True))
     dated = views.withColumns({"dt": local_day(F.col("ts"), zone), "hr": local_hour(F.col("ts"), zone)})
-    marks = dated.select("ts", *_CELL, F.inline(F.array(as_view, as_device)))
+    marks = dated.select("ts", "arrived_at", *_CELL, F.inline(F.array(as_view, as_device)))
     news = first_seen(marks, timedelta(hours=1), zone, [*_CELL, "log_id", "mid"])
     return start_stateful_job("hourly-traffic", news, add, progress, trigger, mode="update")

@@ -9,8 +9,8 @@ from tillstream.plans import orders
 from tillstream.schemas import LONG, TEXT, record
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.streams import Source
-from tillstream.streaming.order_join import SPREAD, open_feeds, pair_streams
-from tillstream.streaming.runner import LIVE, Trigger, start_stateful_job
+from tillstream.streaming.order_join import SPREAD, open_feeds, pair_streams, start_join_job
+from tillstream.streaming.runner import LIVE, Trigger
 from tillstream.streaming.spread import Spread
 from tillstream.streaming.state import EndOfInput
 
@@ -38,7 +38,7 @@ def start_join_expiry(
     header_ids = orders.header_side(header_feed).select("order_id", "arrived_at")
     line_ids = orders.line_side(line_feed).select("detail_id", "order_id", "arrived_at")
     joined = pair_streams(header_ids, line_ids, spread, "full_outer", EndOfInput(spark, progress))
-    return start_stateful_job("join-expiry", joined, note, progress, trigger)
+    return start_join_job("join-expiry", joined, header_feed, line_feed, note, target, progress, trigger)
 
 
 def unpaired_rows(spark: SparkSession, target: str) -> DataFrame:

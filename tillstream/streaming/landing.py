@@ -7,22 +7,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.plans import offsets
-from tillstream.schemas import LONG, MESSAGE, SAVED_OFFSET, record
+from tillstream.schemas import MESSAGE, SAVED_OFFSET
 from tillstream.sources import folders
-from tillstream.sources.append_table import AppendTable
-from tillstream.sources.streams import Source, open_stream
+from tillstream.sources.streams import Source, resume_topic
 from tillstream.streaming.runner import LIVE, Trigger, start_job
-
-_FIRST_LAUNCH = "first-launch"
+from tillstream.warehouse.tables import daily_log
 
 
 class LandingTables:
-    """What the landing job stores: the messages, its group's progress, and where it first started."""
+    """What the landing job stores: the messages and its group's progress."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.messages = AppendTable(spark, f"{target}/landed", MESSAGE).create()
-        self.offsets = AppendTable(spark, f"{target}/saved_offsets", SAVED_OFFSET).create()
-        self.inherited = AppendTable(spark, f"{target}/inherited_offsets", record(partition_id=LONG, next_offset=LONG))
+        self.messages = daily_log(spark, f"{target}/landed", MESSAGE).create()
+        self.offsets = daily_log(spark, f"{target}/saved_offsets", SAVED_OFFSET).create()
 
 
 def start_landing(
@@ -34,6 +31,7 @@ def start_landing(
     group: str,
     topic: str,
     launched_at: datetime | None = None,
+    partitions: int = 1,
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Take over a consumer group, and land every message that it had not read, exactly once.
@@ -41,18 +39,19 @@ def start_landing(
     A partition starts at the group's latest offset in ``saved_offsets``, or without one at the
     messages that arrive from ``launched_at`` on, by default now. Both are fixed at the first
     launch. After each batch the group's next offsets are saved, for other consumers and for lag reports.
+    For a Kafka topic whose last partitions have no saved offset, give the number of ``partitions``.
     """
-    tables = LandingTables(spark, target)
-    if not tables.inherited.holds(_FIRST_LAUNCH):
-        saved = spark.read.schema(SAVED_OFFSET).parquet(saved_offsets)
-        tables.inherited.append(offsets.group_offsets(saved, group, topic), _FIRST_LAUNCH)
-        tables.inherited.seal(_FIRST_LAUNCH)
-    launch = folders.first_value(spark, f"{target}/launched_at.json", (launched_at or datetime.now(UTC)).isoformat())
-    since_launch = F.col("arrived_at") >= datetime.fromisoformat(launch)
+    tables, takeover = LandingTables(spark, target), f"{target}/takeover.json"
+    if not folders.exists(spark, takeover):
+        saved = offsets.group_offsets(spark.read.schema(SAVED_OFFSET).parquet(saved_offsets), group, topic)
+        folders.first_value(spark, takeover, [list(saved.items()), (launched_at or datetime.now(UTC)).isoformat()])
+    pairs, launch = folders.saved_value(spark, takeover)
+    inherited = dict(pairs)
+    wanted = F.col("partition_id").isin(list(inherited)) | (F.col("arrived_at") >= datetime.fromisoformat(launch))
 
     def land(messages: DataFrame, batch: str) -> None:
-        tables.messages.append(offsets.unread(messages, tables.inherited.read(), otherwise=since_launch), batch)
+        tables.messages.append(messages, batch)
         tables.offsets.append(offsets.offsets_after(tables.messages.read_batch(batch), group, topic), batch)
 
-    stream = open_stream(spark, source, MESSAGE, in_order=True, start="earliest")
+    stream = resume_topic(spark, source, inherited, partitions).where(wanted)
     return start_job("landing", stream, land, progress, trigger)

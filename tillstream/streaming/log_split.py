@@ -50,13 +50,17 @@ def start_log_split(
         logs.errors: tables.errors.create(),
         logs.rejects: tables.rejects.create(),
     }
+    tables.first_views.create()
+
+    def note_first_views(parsed: DataFrame) -> None:
+        tables.first_views.upsert(logs.pages(parsed).dropna(subset="mid").groupBy("mid").agg(F.min("ts").alias("ts")))
 
     def split(parsed: DataFrame, batch: str) -> None:
         def write(rows_of: Callable[[DataFrame], DataFrame]) -> None:
             outputs[rows_of].append(rows_of(parsed), batch)
 
         with computed(parsed):
-            concurrently(spark, *(partial(write, rows_of) for rows_of in outputs))
+            concurrently(spark, partial(note_first_views, parsed), *(partial(write, rows_of) for rows_of in outputs))
             if topics:
                 topics.publish(log_messages(parsed), batch)
 

@@ -1,24 +1,25 @@
 """From the router's raw order inserts to clean streams of headers and lines."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.calendar import day_or_today
-from tillstream.plans import order_inserts
-from tillstream.plans.dimensions import enrich_as_arrived, wanted_entries
+from tillstream.plans import offsets, order_inserts
+from tillstream.plans.dimensions import enrich_as_arrived
+from tillstream.plans.order_inserts import INSERT_TOPICS
 from tillstream.session import cached, computed, concurrently
 from tillstream.sources.streams import open_stream
+from tillstream.sources.topics import Topics
 from tillstream.streaming.order_join import SPREAD, start_pairing
 from tillstream.streaming.runner import LIVE, Trigger, start_job
 from tillstream.streaming.spread import Spread
 from tillstream.warehouse.ledgers import SeenIds
 from tillstream.warehouse.tables import ChangeTables, IntakeTables
 
-_INSERTS = ("DWD_ORDER_INFO_I", "DWD_ORDER_DETAIL_I")
-
 
 def start_order_intake(
     spark: SparkSession,
@@ -26,6 +27,8 @@ def start_order_intake(
     target: str,
     progress: str,
     as_of: str | date | None = None,
+    topics: Topics | None = None,
+    group: str = "order_intake",
     trigger: Trigger = LIVE,
 ) -> StreamingQuery:
     """Decode the order inserts under the router's target ``routed``, and pass on the first of each id.
@@ -33,16 +36,18 @@ def start_order_intake(
     An insert can come again at any later time, as in a new snapshot, so seen ids are kept in a
     table. Headers get the user and province as they stood when the header arrived, taken from the
     dimension history, so it does not matter how far this job lags behind the router.
+
+    With ``topics``, the inserts come from the router's two insert topics instead. Each partition's
+    next offset is then saved under ``group`` after every batch, and the job starts from there.
     """
     router, tables = ChangeTables(spark, routed), IntakeTables(spark, target)
-    for table in (tables.headers, tables.lines, tables.without_id):
+    for table in (tables.headers, tables.lines, tables.without_id, tables.offsets):
         table.create()
     taken = SeenIds(spark, f"{target}/orders_taken", order_inserts.ROW_KEY)
 
     def pass_on_headers(fresh: DataFrame, batch: str) -> None:
         headers = order_inserts.headers(fresh)
-        entries = wanted_entries(headers).select("target").distinct()
-        with computed(headers), cached(router.dimension_history.matching(entries, on=["target"])) as history:
+        with computed(headers), cached(router.history_for(headers)) as history:
             tables.headers.append(enrich_as_arrived(headers, history, day_or_today(as_of)), batch)
 
     def take(facts: DataFrame, batch: str) -> None:
@@ -55,8 +60,17 @@ def start_order_intake(
                 lambda: tables.without_id.append(facts.where(F.col("id").isNull()), batch),
             )
             taken.add(fresh)
+        if topics:
+            tables.offsets.append(offsets.offsets_after(facts.select("relay.*"), group, F.col("topic")), batch)
+
+    def unread(topic: str) -> DataFrame:
+        messages = topics.stream(topic, offsets.group_offsets(tables.offsets.read(), group, topic))
+        return messages.withColumn("topic", F.lit(topic))
 
-    inserts = open_stream(spark, router.fact_source(*_INSERTS), tables.without_id.schema, in_order=True)
+    if topics:
+        inserts = order_inserts.published_facts(reduce(DataFrame.union, map(unread, INSERT_TOPICS)))
+    else:
+        inserts = open_stream(spark, router.fact_source(*INSERT_TOPICS), tables.without_id.schema, in_order=True)
     return start_job("order-intake", order_inserts.with_ids(inserts), take, progress, trigger)
 
 

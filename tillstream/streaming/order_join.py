@@ -3,19 +3,20 @@
 from collections.abc import Callable
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstream.functions.calendar import day_or_today
 from tillstream.operators.ranking import first_per_key
 from tillstream.plans import orders
-from tillstream.schemas import ARRIVED_HEADER, ARRIVED_LINE
-from tillstream.sources.streams import Source, open_stream
-from tillstream.streaming.runner import LIVE, Trigger, start_stateful_job
+from tillstream.schemas import ARRIVED_HEADER, ARRIVED_LINE, INSTANT, LONG, TEXT, record
+from tillstream.sources.append_table import AppendTable
+from tillstream.sources.streams import DISORDER, Source, open_stream
+from tillstream.streaming.runner import LIVE, BatchHandler, Trigger, start_stateful_job, too_late_until
 from tillstream.streaming.spread import Spread
-from tillstream.streaming.state import DISORDER, EndOfInput, interval
-from tillstream.warehouse.tables import read_dimensions, wide_order_table
+from tillstream.streaming.state import EndOfInput, interval
+from tillstream.warehouse.tables import daily_log, read_dimensions, wide_order_table
 
 # How long a header or a line waits for its partner.
 PATIENCE = timedelta(hours=24)
@@ -38,14 +39,16 @@ def pair_streams(
 
     A line goes to one of its order's slots, and the header waits in all of them. Copies of a header
     are dropped first, as each would pair with all its lines; a copy of a line only gives one pair again.
+    That takes two steps, within each input split and then across them, so a flood of copies never meets in one task.
     """
 
     def watermarked(rows: DataFrame, arrival: str) -> DataFrame:
         rows = rows.withColumnRenamed("arrived_at", arrival)
         return end.watermark(rows, arrival, DISORDER) if end else rows.withWatermark(arrival, interval(DISORDER))
 
-    named_headers = headers.withColumnRenamed("order_id", "header_id")
-    waiting_headers = watermarked(named_headers, "header_at").dropDuplicatesWithinWatermark(["header_id"])
+    named_headers = headers.withColumnRenamed("order_id", "header_id").withColumn("split", F.spark_partition_id())
+    thinned = watermarked(named_headers, "header_at").dropDuplicatesWithinWatermark(["header_id", "split"])
+    waiting_headers = thinned.drop("split").dropDuplicatesWithinWatermark(["header_id"])
     waiting_lines = watermarked(lines, "line_at")
     patience = F.expr(f"INTERVAL {interval(PATIENCE)}")
     partners = [
@@ -95,4 +98,46 @@ def start_pairing(
         table.upsert(orders.wide_rows(first_per_key(enrich(pairs), ["detail_id"], ["header_at", "line_at"])))
 
     pairs = pair_streams(orders.header_side(headers), orders.line_side(lines), spread.pinned(spark, progress))
-    return start_stateful_job("wide-orders", pairs, store, progress, trigger)
+    return start_join_job("wide-orders", pairs, headers, lines, store, target, progress, trigger)
+
+
+def late_rows(spark: SparkSession, target: str) -> AppendTable:
+    """The rows that came too far out of arrival order for a join to look at, each whole as JSON."""
+    return daily_log(spark, f"{target}/late_order_rows", record(side=TEXT, id=LONG, arrived_at=INSTANT, row=TEXT))
+
+
+def start_join_job(
+    name: str,
+    joined: DataFrame,
+    headers: DataFrame,
+    lines: DataFrame,
+    handle: BatchHandler,
+    target: str,
+    progress: str,
+    trigger: Trigger,
+) -> StreamingQuery:
+    """Have ``handle`` take each batch of a join of two feeds, and store the :func:`late_rows` that it dropped.
+
+    Spark only counts such rows, so the feeds also bypass the join, and are held against its watermark.
+    """
+    spark, feeds = joined.sparkSession, {"header": headers, "line": lines}
+    late = late_rows(spark, target).create()
+    arrival = F.coalesce("header.arrived_at", "line.arrived_at")
+    described = {
+        "side": F.when(F.col("header").isNull(), "line").otherwise("header"),
+        "id": F.coalesce("header.id", "line.id"),
+        "arrived_at": arrival,
+        "row": F.coalesce(F.to_json("header"), F.to_json("line")),
+    }
+
+    def wanted(batch: str) -> Column:
+        return arrival.isNull() | (arrival <= too_late_until(spark, progress, batch))
+
+    def sort_out(rows: DataFrame, batch: str) -> None:
+        if not (dropped := rows.where(arrival.isNotNull())).isEmpty():
+            late.append(dropped.withColumns(described), batch)
+        handle(rows.where(arrival.isNull()).drop(*feeds), batch)
+
+    for side, feed in feeds.items():
+        joined = joined.unionByName(feed.select(F.struct("*").alias(side)), allowMissingColumns=True)
+    return start_stateful_job(name, joined, sort_out, progress, trigger, wanted=wanted)

@@ -13,13 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.buckets import with_bucket
-from tillstream.session import concurrently, configured, scratch_folder
+from tillstream.session import concurrently, configured, scratch_folder, task_count
 from tillstream.sources import folders
-from tillstream.streaming.runner import STATE_STORE
 
-ROWS_PER_DELIVERY = 500_000_000
-# The state of an archive this small fits any heap, where it is faster than in RocksDB.
-SMALL_ARCHIVE_ROWS = 300_000
+# A delivery gives each task about so many rows, which bounds both a batch and the state that it leaves.
+DELIVERY_ROWS_PER_TASK = 2_000_000
 # With more deliveries than this, rows are gathered first, or each task would write a small file to each.
 _FILES_PER_TASK = 8
 
@@ -30,20 +28,12 @@ class Replay:
     Args:
         clock: an integer column that orders the rows of all feeds; by default the arrival time.
         deliveries: how many to make; by default two, or more for a large archive.
-        merge_copies: deliver rows that are equal in every column only once.
     """
 
-    def __init__(
-        self,
-        feeds: Mapping[str, DataFrame],
-        clock: Column | None = None,
-        deliveries: int | None = None,
-        merge_copies: bool = False,
-    ):
+    def __init__(self, feeds: Mapping[str, DataFrame], clock: Column | None = None, deliveries: int | None = None):
         self.feeds = dict(feeds)
         self.clock = F.unix_micros("arrived_at") if clock is None else clock
         self.deliveries = deliveries
-        self.merge_copies = merge_copies
         self.spark = next(iter(self.feeds.values())).sparkSession
         self._folder = scratch_folder(self.spark)
 
@@ -57,16 +47,14 @@ class Replay:
         ``at_end`` is called once the last rows are delivered, before the job's last run. The
         replay's copy of the archive is removed afterwards.
         """
-        count, rows = self._stage()
-        settings = {STATE_STORE: self.spark.conf.get(STATE_STORE)} if rows <= SMALL_ARCHIVE_ROWS else {}
+        count = self._stage()
         for number in range(count):
             self._deliver(number)
             ending = at_end is not None and number == count - 1
             if ending:
                 at_end()
             # Until the end, a batch that only expires state is wasted: the next delivery does that too.
-            settings["spark.sql.streaming.noDataMicroBatches.enabled"] = str(ending).lower()
-            with configured(self.spark, settings):
+            with configured(self.spark, {"spark.sql.streaming.noDataMicroBatches.enabled": str(ending).lower()}):
                 catch_up()
         folders.remove_own(self.spark, self._folder)
 
@@ -79,20 +67,18 @@ class Replay:
     def _staged(self, feed: str) -> str:
         return f"{self._folder}/staged/{feed}"
 
-    def _stage(self) -> tuple[int, int]:
-        """Write the feeds cut into deliveries of about equal size; return the number of deliveries and of rows."""
+    def _stage(self) -> int:
+        """Write the feeds cut into deliveries of about equal size; return their number."""
         clocks = reduce(DataFrame.union, (rows.select(self.clock.alias("clock")) for rows in self.feeds.values()))
-        total = clocks.count()
-        count = self.deliveries or max(2, math.ceil(total / ROWS_PER_DELIVERY))
+        count = self.deliveries or max(2, math.ceil(clocks.count() / DELIVERY_ROWS_PER_TASK / task_count(self.spark)))
         starts = clocks.approxQuantile("clock", [number / count for number in range(count)], 0.1 / count)[1:]
 
         def stage(feed: str) -> None:
             folders.create(self.spark, self.source(feed))
-            rows = self.feeds[feed].distinct() if self.merge_copies else self.feeds[feed]
-            dealt = with_bucket(rows, "delivery", self.clock.cast("double"), starts)
+            dealt = with_bucket(self.feeds[feed], "delivery", self.clock.cast("double"), starts)
             if count > _FILES_PER_TASK:
                 dealt = dealt.hint("rebalance", "delivery")
             dealt.write.partitionBy("delivery").parquet(self._staged(feed))
 
         concurrently(self.spark, *(partial(stage, feed) for feed in self.feeds))
-        return count, total
+        return count

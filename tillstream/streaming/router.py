@@ -9,7 +9,7 @@ from tillstream.plans import changes
 from tillstream.schemas import MESSAGE
 from tillstream.session import computed, concurrently
 from tillstream.sources.streams import Source, open_stream
-from tillstream.sources.topics import Topics, outgoing
+from tillstream.sources.topics import Topics, relayed
 from tillstream.streaming.runner import LIVE, Trigger, start_job
 from tillstream.warehouse.routing import RoutingLists
 from tillstream.warehouse.tables import ChangeTables
@@ -35,7 +35,7 @@ def start_router(
     lists = RoutingLists(spark, rules)
 
     def route(parsed: DataFrame, batch: str) -> None:
-        with computed(changes.with_routes(parsed, lists.read())) as routed:
+        with computed(changes.route(parsed, lists.read())) as routed:
             entries, facts = changes.dimension_changes(routed), changes.facts(routed)
             concurrently(
                 spark,
@@ -46,7 +46,7 @@ def start_router(
             # Facts go last: a job that sees one can count on every earlier dimension change being stored.
             tables.facts.append(facts, batch)
             if topics:
-                topics.publish(outgoing(facts, F.col("target"), F.col("data"), "msg_offset"), batch)
+                topics.publish(relayed(facts, F.col("target"), F.col("data"), F.col("row_id")), batch)
 
     envelopes = changes.parse_changes(open_stream(spark, source, MESSAGE))
     return start_job("change-router", envelopes, route, progress, trigger)

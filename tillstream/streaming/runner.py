@@ -3,9 +3,12 @@
 import zlib
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstream.functions.calendar import day_at
+from tillstream.operators.joins import KEYS_PER_LIST
 from tillstream.session import cached, configured, on_one_machine
 from tillstream.sources import folders
 
@@ -22,15 +25,16 @@ BATCH_SECONDS = 5
 LIVE = every(BATCH_SECONDS)
 CATCH_UP: Trigger = {"availableNow": True}
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-
 # Defaults for what the session leaves unset. State is kept off the heap, a batch uploads only what
 # it changed, and a write does not first look whether its key is new. A cached batch lives for
 # seconds, so it is neither compressed nor spread over many tiny partitions.
 _DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -56,12 +60,14 @@ def start_job(
 
     A batch that is replayed after a failure has the same rows and the same name, which is what
     makes the writes exactly-once. Names are never reused, even if the progress folder is lost.
+    Each starts with the day, in shop time, on which its batch first ran.
     """
     spark = stream.sparkSession
 
     def each_batch(rows: DataFrame, number: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(rows, f"{number:010d}-{query_id[:13]}")
+        day = day_at(_batch_record(spark, progress, number)["batchTimestampMs"])
+        handle(rows, f"{day}_{number:010d}_{query_id[:13]}")
 
     with configured(spark, {**_unset_defaults(spark, progress), **(settings or {})}):
         return (
@@ -82,13 +88,14 @@ def start_stateful_job(
     trigger: Trigger,
     mode: str = "append",
     settings: Mapping[str, str] | None = None,
+    wanted: Callable[[str], Column] = lambda batch: F.lit(True),
 ) -> StreamingQuery:
-    """Like :func:`start_job`, for a stream that keeps state. Batches without output are skipped."""
+    """Like :func:`start_job`, for a stream that keeps state. Batches without ``wanted`` rows are skipped."""
 
-    def handle_once(rows: DataFrame, batch: str) -> None:
+    def handle_once(output: DataFrame, batch: str) -> None:
         # Every action on the rows would update the state again, so they are computed once. Spark
         # plans stateful steps without adaptive execution, which the handler's joins need for skew.
-        with cached(rows):
+        with cached(output.where(wanted(batch))) as rows:
             if rows.count():
                 with configured(rows.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
                     handle(rows, batch)
@@ -105,6 +112,17 @@ def finish(query: StreamingQuery) -> None:
         query.stop()
 
 
+def too_late_until(spark: SparkSession, progress: str, batch: str) -> Column:
+    """The time up to which a batch's stateful steps drop rows: the watermark of the batch before it."""
+    number = int(batch.split("_")[1])
+    return F.timestamp_millis(F.lit(_batch_record(spark, progress, number - 1)["batchWatermarkMs"] if number else 0))
+
+
+def _batch_record(spark: SparkSession, progress: str, number: int) -> dict:
+    """What Spark wrote down about a batch before it first ran it."""
+    return folders.saved_value(spark, f"{progress}/offsets/{number}", line=1)
+
+
 def _state_partitions(spark: SparkSession) -> int:
     """Each shuffle partition is a state store of its own, so one machine gets no more than it has cores."""
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))

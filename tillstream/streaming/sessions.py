@@ -10,7 +10,7 @@ from tillstream.schemas import FLAG, LONG, TEXT, record
 from tillstream.sources.append_table import AppendTable
 from tillstream.sources.streams import Source, open_page_views
 from tillstream.streaming.runner import LIVE, Trigger, start_stateful_job
-from tillstream.streaming.state import VIEW_LATENESS, EndOfInput, interval, timely_views
+from tillstream.streaming.state import VIEW_LATENESS, EndOfInput, interval, timely_views, with_event_time
 
 
 def closed_sessions(spark: SparkSession, target: str) -> AppendTable:
@@ -34,11 +34,12 @@ def start_sessions(
     """
     output = closed_sessions(spark, target).create()
     views = timely_views(open_page_views(spark, source, in_order=True)).where(F.col("mid").isNotNull())
-    timed = views.select("mid", "log_id", F.timestamp_millis("ts").alias("at"))
-    watermarked = EndOfInput(spark, progress).watermark(timed, "at", VIEW_LATENESS)
+    arrivals = views.select("mid", "log_id", "ts", "arrived_at")
+    watermarked = EndOfInput(spark, progress).watermark(arrivals, "arrived_at", VIEW_LATENESS)
+    timed = with_event_time(watermarked, "at", F.timestamp_millis("ts"))
     # Copies are merged by an aggregate, which unlike dropDuplicates also works before the shuffle.
     # It holds a view until the watermark passes, which its session would have to wait for anyway.
-    once = watermarked.groupBy("at", "log_id").agg(F.max("mid").alias("mid"))
+    once = timed.groupBy("at", "log_id").agg(F.max("mid").alias("mid"))
     sessions = once.groupBy("mid", F.session_window("at", interval(silence))).agg(
         F.min(F.unix_millis("at")).alias("start_ts"),
         F.max(F.unix_millis("at")).alias("end_ts"),

@@ -11,14 +11,12 @@ from tillstream.functions.calendar import DAY_MS, period_start
 from tillstream.operators.records import one_row
 from tillstream.schemas import INSTANT, record
 from tillstream.sources.append_table import AppendTable
-from tillstream.sources.streams import open_stream
+from tillstream.sources.streams import DISORDER, open_stream
 
 # How far a device's clock may be from the arrival time, either way, for a view to be trusted.
 CLOCK_TOLERANCE = timedelta(hours=24)
-# How far rows may be out of arrival order, as when the partitions of a topic are read unevenly.
-DISORDER = timedelta(hours=1)
-# A trusted view can lie this far behind the newest trusted one.
-VIEW_LATENESS = 2 * CLOCK_TOLERANCE + DISORDER
+# A trusted view's own time can lie this far behind the newest arrival.
+VIEW_LATENESS = CLOCK_TOLERANCE + DISORDER
 
 _END_OF_TIME_MS = 2_500_000 * DAY_MS
 _NOTICE = record(ended_at=INSTANT)
@@ -35,12 +33,24 @@ def interval(span: timedelta) -> str:
 
 
 def timely_views(views: DataFrame) -> DataFrame:
-    """Views whose clock can be trusted. Only these may move a watermark, or one could void the rest."""
+    """Views whose clock can be trusted, and whose state is therefore still held when they arrive."""
     arrival_us = F.unix_micros("arrived_at")
     tolerance_us = milliseconds(CLOCK_TOLERANCE) * 1000
     return views.where(F.try_multiply("ts", F.lit(1000)).between(arrival_us - tolerance_us, arrival_us + tolerance_us))
 
 
+def with_event_time(watermarked: DataFrame, name: str, time: Column) -> DataFrame:
+    """Let the watermark on ``arrived_at`` expire state by another ``time``, which takes that column's place.
+
+    State then closes as arrivals pass it. A watermark on the devices' own clocks would have to
+    allow for the fastest of them too, and so hold everything a day longer.
+    """
+    # Spark knows the column that a watermark applies to by its metadata. Referring to the arrival
+    # keeps filters on the new column from being pushed below the watermark, and hiding rows from it.
+    marked = F.when(F.col("arrived_at").isNotNull(), time).alias(name, metadata=watermarked.schema["arrived_at"].metadata)
+    return watermarked.select(*watermarked.drop("arrived_at").columns, marked)
+
+
 def first_seen(views: DataFrame, period: timedelta, zone: str, key: Sequence[str], *keep: Column) -> DataFrame:
     """Each ``key`` once per hour or day of ``ts``, in the batch that first brings it; use update mode.
 
@@ -49,11 +59,10 @@ def first_seen(views: DataFrame, period: timedelta, zone: str, key: Sequence[str
     Spark saves with the batch and so repeats on a replay. A period's keys are forgotten once no
     timely view can fall in it.
     """
-    stamped = views.withColumns(
-        {"_period": period_start(F.col("ts"), milliseconds(period), zone), "_batch": F.current_timestamp()}
-    )
+    watermarked = views.withWatermark("arrived_at", interval(VIEW_LATENESS + period))
     seen = (
-        stamped.withWatermark("_period", interval(VIEW_LATENESS + period))
+        with_event_time(watermarked, "_period", period_start(F.col("ts"), milliseconds(period), zone))
+        .withColumn("_batch", F.current_timestamp())
         .groupBy("_period", *key)
         .agg(F.min("_batch").alias("_first"), F.max("_batch").alias("_last"), *keep)
     )

@@ -29,7 +29,7 @@ def backfill_daily_actives(
         views = activity.on_days(views, parse_day(day), parse_day(day), zone)
     table = daily_active_table(views.sparkSession, target)
     visits = activity.first_visits(views, zone)
-    table.replace_partitions(activity.daily_active_rows(visits, dimensions, day_or_today(as_of, zone)))
+    table.replace_partitions(activity.as_daily_actives(dimensions.enrich(visits, day_or_today(as_of, zone))))
     return table
 
 

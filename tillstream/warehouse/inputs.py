@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillstream.functions.payloads import as_integer
 from tillstream.plans.dimensions import entries_as_rows
+from tillstream.plans.visits import FirstViews
 from tillstream.schemas import (
     ARTICLE_TABLE,
     HEADER_TABLE,
@@ -44,6 +45,13 @@ def read_inputs(spark: SparkSession, location: str, *names: str) -> list[DataFra
     return [read_input(spark, location, name) for name in names]
 
 
+def stored_first_views(spark: SparkSession, location: str) -> FirstViews | None:
+    """The lookup of devices' earliest views that goes with ``page_log``; a plain table has none."""
+    if folders.exists(spark, table_path(location, "page_log")):
+        return None
+    return LogTables(spark, location).first_views.matching
+
+
 def _snapshot(router: ChangeTables, name: str) -> DataFrame:
     """A database table as the dimension store has it now: its live rows whose id is a plain integer."""
     schema, row_id = INPUT_TABLES[name], F.col("row_id")

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstream.functions.calendar import parse_day
 from tillstream.operators.search import Hits
-from tillstream.plans import activity, sales
+from tillstream.plans import activity, orders, sales
 from tillstream.plans.sales import PAGE_SIZE
 from tillstream.warehouse.tables import daily_active_table, wide_order_table
 
@@ -32,8 +32,7 @@ class Board:
 
     def order_lines(self, day: str | date) -> DataFrame:
         """The wide rows of the orders placed on a day."""
-        wanted = [str(parse_day(day))]
-        return wide_order_table(self.spark, self.target).read(wanted)
+        return self._stored_lines(day).drop("missing")
 
     def activity(self, day: str | date) -> DataFrame:
         """A day's active devices, and for each of 24 hours the count on it and on the day before."""
@@ -47,9 +46,28 @@ class Board:
         return GROUPINGS[grouping](sales.matching(self.order_lines(day), phrase))
 
     def sales_by_fields(self, day: str | date, phrase: str, *fields: str) -> DataFrame:
-        """The same revenue by any columns of the wide row, for the 100 values with most lines."""
-        return sales.by_fields(sales.matching(self.order_lines(day), phrase), fields)
+        """The same revenue by any columns of the wide row, for the 100 values with most lines.
+
+        A line that came without a field's value is left out for that field.
+        """
+        return sales.by_fields(sales.matching(orders.with_nulls_restored(self._stored_lines(day)), phrase), fields)
 
     def search(self, day: str | date, phrase: str, page_no: int = 1, page_size: int = PAGE_SIZE) -> Hits:
         """One page of a day's matching lines. A page past the end has no rows, but the true total."""
         return sales.detail_page(self.order_lines(day), phrase, page_no, page_size)
+
+    def search_words(
+        self,
+        day: str | date,
+        phrase: str,
+        dictionary: DataFrame,
+        segmentation: str = "fine",
+        page_no: int = 1,
+        page_size: int = PAGE_SIZE,
+    ) -> Hits:
+        """Like :meth:`search`, but by the whole Chinese words of a table of ``word``, and newest line first."""
+        return sales.word_page(self.order_lines(day), phrase, dictionary, segmentation, page_no, page_size)
+
+    def _stored_lines(self, day: str | date) -> DataFrame:
+        wanted = [str(parse_day(day))]
+        return wide_order_table(self.spark, self.target).read(wanted)

@@ -2,16 +2,27 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tillstream.operators.joins import may_have_key
 from tillstream.plans import changes, logs
 from tillstream.plans.activity import DAILY_ACTIVE, DEVICE_DAY, VIEW_ORDER
-from tillstream.plans.dimensions import ATTRIBUTES, PROVINCE_FIELDS, USER_FIELDS, Dimensions, entries_as_rows
-from tillstream.plans.orders import WIDE_ORDER
+from tillstream.plans.dimensions import (
+    ATTRIBUTES,
+    PROVINCE_FIELDS,
+    USER_FIELDS,
+    Dimensions,
+    entries_as_rows,
+    wanted_entries,
+)
+from tillstream.plans.orders import STORED_WIDE_ORDER
 from tillstream.schemas import (
     ARRIVED_HEADER,
     ARRIVED_LINE,
+    LONG,
     MESSAGE_ORDER,
     PROVINCE_TABLE,
+    SAVED_OFFSET,
     SET_ASIDE,
     TEXT,
     USER_TABLE,
@@ -19,7 +30,7 @@ from tillstream.schemas import (
     without,
 )
 from tillstream.sources import folders
-from tillstream.sources.append_table import AppendTable
+from tillstream.sources.append_table import BATCH_DATE, AppendTable
 from tillstream.sources.keyed_table import KeyedTable
 from tillstream.sources.tables import read_tables, table_path
 
@@ -27,37 +38,54 @@ from tillstream.sources.tables import read_tables, table_path
 def daily_active_table(spark: SparkSession, target: str) -> KeyedTable:
     """One row per device and day, by day. The earliest visit wins, in whatever order visits come."""
     earliest = [F.col(name) for name in VIEW_ORDER]
-    return KeyedTable(spark, f"{target}/daily_actives", DAILY_ACTIVE, DEVICE_DAY, partition="dt", prefer=earliest)
+    return KeyedTable(spark, f"{target}/daily_actives", DAILY_ACTIVE, DEVICE_DAY, "dt", earliest, sorted_by="mid")
 
 
 def wide_order_table(spark: SparkSession, target: str) -> KeyedTable:
     """One row per order line, by the day of its order."""
-    return KeyedTable(spark, f"{target}/wide_orders", WIDE_ORDER, ["detail_id"], partition="create_date")
+    return KeyedTable(spark, f"{target}/wide_orders", STORED_WIDE_ORDER, ["detail_id"], partition="create_date")
+
+
+def daily_log(spark: SparkSession, path: str, schema: StructType) -> AppendTable:
+    """An append table with a folder for each day of batches, which the upkeep merges once it is over."""
+    return AppendTable(spark, path, schema, (BATCH_DATE,))
 
 
 class LogTables:
-    """The outputs of the log splitter. Views are read by period, so they lie in a folder per day, ``dt``."""
+    """The outputs of the log splitter. Views are read by period, so they lie in a folder per day, ``dt``.
+
+    ``first_views`` has the time of each device's earliest view, so that no report needs all history.
+    """
 
     def __init__(self, spark: SparkSession, target: str):
         self.pages = AppendTable(spark, f"{target}/pages", record(logs.PAGES, dt=TEXT), ("dt",))
-        self.displays = AppendTable(spark, f"{target}/displays", logs.DISPLAYS)
-        self.actions = AppendTable(spark, f"{target}/actions", logs.ACTIONS)
-        self.starts = AppendTable(spark, f"{target}/starts", logs.STARTS)
-        self.errors = AppendTable(spark, f"{target}/errors", SET_ASIDE)
-        self.rejects = AppendTable(spark, f"{target}/rejected_logs", SET_ASIDE)
+        self.displays = daily_log(spark, f"{target}/displays", logs.DISPLAYS)
+        self.actions = daily_log(spark, f"{target}/actions", logs.ACTIONS)
+        self.starts = daily_log(spark, f"{target}/starts", logs.STARTS)
+        self.errors = daily_log(spark, f"{target}/errors", SET_ASIDE)
+        self.rejects = daily_log(spark, f"{target}/rejected_logs", SET_ASIDE)
+        self.first_views = KeyedTable(
+            spark, f"{target}/first_views", record(mid=TEXT, ts=LONG), ["mid"], prefer=[F.col("ts")], sorted_by="mid"
+        )
 
 
 class ChangeTables:
     """The outputs of the change router."""
 
     def __init__(self, spark: SparkSession, target: str):
-        entry = changes.DIMENSION_ENTRY
-        self.facts = AppendTable(spark, f"{target}/facts", changes.ROUTED, ("target",))
+        entry, newest = changes.DIMENSION_ENTRY, changes.newest_first()
+        self.facts = AppendTable(spark, f"{target}/facts", changes.ROUTED, ("target", BATCH_DATE))
         self.dimensions = KeyedTable(
-            spark, f"{target}/dimensions", entry, ["target"], partition="dimension", prefer=changes.newest_first()
+            spark, f"{target}/dimensions", entry, ["target"], partition="dimension", prefer=newest, sorted_by="row_id"
+        )
+        self.dimension_history = KeyedTable(
+            spark, f"{target}/dimension_history", entry, MESSAGE_ORDER, sorted_by="target"
         )
-        self.dimension_history = KeyedTable(spark, f"{target}/dimension_history", entry, MESSAGE_ORDER)
-        self.rejects = AppendTable(spark, f"{target}/rejected_changes", SET_ASIDE)
+        self.rejects = daily_log(spark, f"{target}/rejected_changes", SET_ASIDE)
+
+    def history_for(self, facts: DataFrame) -> DataFrame:
+        """Every change of the users and provinces that a cached micro-batch of facts names."""
+        return self.dimension_history.matching(wanted_entries(facts).select("target").distinct(), on=["target"])
 
     def fact_source(self, *targets: str) -> str:
         """The location from which a job reads the given fact outputs, as soon as they have rows."""
@@ -68,9 +96,15 @@ class IntakeTables:
     """The outputs of the order intake."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.headers = AppendTable(spark, f"{target}/order_headers", record(ARRIVED_HEADER, ATTRIBUTES))
-        self.lines = AppendTable(spark, f"{target}/order_lines", ARRIVED_LINE)
-        self.without_id = AppendTable(spark, f"{target}/facts_without_id", without(changes.ROUTED, "target"))
+        self.headers = daily_log(spark, f"{target}/order_headers", record(ARRIVED_HEADER, ATTRIBUTES))
+        self.lines = daily_log(spark, f"{target}/order_lines", ARRIVED_LINE)
+        self.without_id = daily_log(spark, f"{target}/facts_without_id", without(changes.ROUTED, "target"))
+        self.offsets = daily_log(spark, f"{target}/saved_offsets", SAVED_OFFSET)
+
+
+def holds_snapshots(spark: SparkSession, location: str) -> bool:
+    """Whether a location of dimensions has snapshots of the tables, and is not a change router's target."""
+    return folders.exists(spark, table_path(location, USER_TABLE))
 
 
 def read_dimensions(spark: SparkSession, location: str | None, needed_by: DataFrame | None = None) -> Dimensions:
@@ -79,16 +113,17 @@ def read_dimensions(spark: SparkSession, location: str | None, needed_by: DataFr
     Args:
         location: a folder with snapshots of the two tables, or the target of a change router.
             Without one, facts get null attributes.
-        needed_by: a cached micro-batch. Users that it does not name are dropped as they are
-            scanned, so that a small batch neither shuffles nor decodes all users.
+        needed_by: a cached micro-batch. Its user ids are pushed into the scan, so that a small
+            batch neither reads nor shuffles all users. Snapshots should be sorted by id for that.
     """
     if location is None:
         return Dimensions()
     ids = None if needed_by is None else needed_by.select(F.col("user_id").cast("string").alias("row_id")).distinct()
-    if folders.exists(spark, table_path(location, USER_TABLE)):
+    if holds_snapshots(spark, location):
         users, provinces = read_tables(spark, location, USER_TABLE, PROVINCE_TABLE)
         if ids is not None:
-            users = users.join(ids, F.col("id").cast("string") == F.col("row_id"), "left_semi")
+            numbers = ids.select(F.col("row_id").try_cast("long").alias("id"))
+            users = users.where(may_have_key(numbers, "id")).join(numbers, "id", "left_semi")
         return Dimensions(users, provinces)
     store, user_partition = ChangeTables(spark, location).dimensions, [USER_TABLE.upper()]
     users = store.read(user_partition) if ids is None else store.matching(ids, ["row_id"], user_partition)
