@@ -20,6 +20,7 @@ from tillstream.streaming.order_state import start_order_state
 from tillstream.streaming.router import start_router
 from tillstream.streaming.sales_board import start_sales_board
 from tillstream.streaming.sessions import start_sessions
+from tillstream.warehouse.upkeep import close_days
 
 
 def _ready_made_queries() -> dict[str, Callable]:
@@ -51,7 +52,13 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "sales-board": start_sales_board,
         "heavy-devices": start_heavy_devices,
     },
-    "ask": {"activity": ask.activity, "sales": ask.sales, "sales-by-fields": ask.sales_by_fields, "search": ask.search},
+    "ask": {
+        "activity": ask.activity,
+        "sales": ask.sales,
+        "sales-by-fields": ask.sales_by_fields,
+        "search": ask.search,
+        "search-words": ask.search_words,
+    },
     "documents": {
         "load": collection.load,
         "write": collection.write,
@@ -64,6 +71,11 @@ COMMANDS: dict[str, dict[str, Callable]] = {
         "wide-orders": rebuild.wide_orders,
         "log-findings": rebuild.log_findings,
     },
-    "admin": {"routes": admin.edit_routes, "end-input": admin.end_input, "compact": admin.compact},
+    "admin": {
+        "routes": admin.edit_routes,
+        "end-input": admin.end_input,
+        "compact": admin.compact,
+        "close-days": close_days,
+    },
     "query": _ready_made_queries(),
 }
