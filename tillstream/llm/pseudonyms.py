@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillstream.llm.expressions import bind
 from tillstream.llm.feistel import Feistel
 from tillstream.llm.pii_formats import FORMATS, Format
+from tillstream.operators.records import evaluated_once
 
 # Every value holds one of these, and looking for them is far cheaper than looking for the values.
 _HINT = "[0-9@]"
@@ -28,22 +29,19 @@ def pseudonymize(docs: DataFrame, key: str | Column, formats: Sequence[Format] =
     A ``key`` given as text shows in query plans. To keep it out of them, pass a column, such as
     ``spark.read.text(key_file).scalar()``.
     """
-    return _rewritten(docs, _cipher(key, inverse=False), formats)
+    return _rewritten(docs, F.lit(key), formats, inverse=False)
 
 
 def restore(docs: DataFrame, key: str | Column, formats: Sequence[Format] = FORMATS) -> DataFrame:
     """Undo :func:`pseudonymize`, given the same key and formats."""
-    return _rewritten(docs, _cipher(key, inverse=True), formats)
+    return _rewritten(docs, F.lit(key), formats, inverse=True)
 
 
-def _cipher(key: str | Column, inverse: bool) -> Feistel:
-    given = F.lit(key)
-    return Feistel(F.when(given != "", given).otherwise(F.raise_error("the pseudonym key is empty")), inverse)
-
-
-def _rewritten(docs: DataFrame, cipher: Feistel, formats: Sequence[Format]) -> DataFrame:
-    outcome = F.inline(F.array(_with_pseudonyms(F.col("text"), cipher, formats)))
-    boxed = docs.drop("pii_kinds").select(F.struct("*").alias("row"), outcome)
+def _rewritten(docs: DataFrame, key: Column, formats: Sequence[Format], inverse: bool) -> DataFrame:
+    checked = F.when(key != "", key).otherwise(F.raise_error("the pseudonym key is empty"))
+    keyed = evaluated_once(docs.drop("pii_kinds").select(F.struct("*").alias("row")), "key", checked)
+    outcome = _with_pseudonyms(F.col("row.text"), Feistel(F.col("key"), inverse), formats)
+    boxed = keyed.select("row", F.inline(F.array(outcome)))
     updated = F.col("row").withField("text", F.col("rewritten")).withField("pii_kinds", F.col("kinds"))
     return boxed.select(updated.alias("row")).select("row.*")
 
