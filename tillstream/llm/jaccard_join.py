@@ -4,7 +4,7 @@
    are represented by one of them.
 2. Points are routed to *blocks*. Two similar sets must share one of their first, rarest shingles
    (Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection", 2008), so there is a
-   block for each such shingle, and blocks with the same members are made one.
+   block for each such shingle and class of sizes. Blocks with the same members are made one.
 3. Blocks are cut into *cells* of bounded size. The R-tree of a cell finds the pairs whose summed
    coordinate minima allow the threshold.
 4. The surviving pairs are verified on their sets.
@@ -17,6 +17,7 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,20 +31,29 @@ from tillstream.llm.rtree import CountTree
 from tillstream.llm.shingles import commonness_table, shingle_sets
 from tillstream.llm.words import chunks, lists, offsets_of, ranges, run_bounds
 from tillstream.operators.joins import lookup
-from tillstream.session import Store, materialize, task_count, workspace
+from tillstream.session import Store, configured, materialize, task_count, workspace
 
 _POINT = "doc_id long, size long, digest binary, point binary, prefix array<long>, leading long"
-_CANDIDATE = "source long, target long, bound double"
+_SEARCHED = "block long, doc_id long, point binary, partners array<struct<target: long, bound: double>>"
+# With more shingles in a group than this, unrelated sets would have similar counts.
+_SHINGLES_PER_GROUP = 4
 # Every open pair is examined as soon as there are at most this many for each member of a block.
 _OPEN_PAIRS_PER_MEMBER = 4
+# Rows that carry sets are large. Every step ends in a table, so its shuffle files can go at once.
+_SETTINGS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
 class JaccardJoin:
     """Links documents whose sets of ``width``-word shingles have a similarity of ``threshold`` or more.
 
-    ``dimensions`` is the number of hash groups, and ``tile`` half the points of a cell. Neither
-    changes the result. Texts of any length are read whole, and a tie with the threshold is a link.
+    ``dimensions`` is the least number of hash groups, which is doubled as needed for long texts,
+    and ``tile`` is half the points of a cell. Neither changes the result.
+
+    Texts of any length are read whole, and a tie with the threshold is a link.
     A null or wordless text has the empty set and a row with a null id no name: both are linked with
     nothing. Rows that share an id are one node. An empty table gives no rows.
     """
@@ -65,7 +75,7 @@ class JaccardJoin:
         pass then examines every pair that is still in two components, so no connection is lost.
         """
         docs = texts_of(docs)
-        with workspace(docs.sparkSession) as store:
+        with configured(docs.sparkSession, _SETTINGS), workspace(docs.sparkSession) as store:
             rows, members = self._routed(docs, store)
             labels = rows.select("doc_id", F.col("doc_id").alias("component_id")).limit(0)
             affordable, open_before, exhausted = _OPEN_PAIRS_PER_MEMBER * members.count(), float("inf"), False
@@ -76,7 +86,8 @@ class JaccardJoin:
                 if not open_pairs:
                     break
                 exhausted, open_before = open_pairs <= affordable or 2 * open_pairs > open_before, open_pairs
-                links = self._verified(docs, self._candidates(labelled, blocks, exhausted), store)
+                members = store(self._searched(labelled, blocks, exhausted))
+                links = self._verified(docs, _candidates(members, exhausted), store)
                 if not links.isEmpty():
                     labels = store(smallest_reachable(links.select("source", "target").union(labels)))
 
@@ -91,11 +102,11 @@ class JaccardJoin:
         The second has each row's ``doc_id``, ``n_shingles`` and ``representative``.
         """
         docs = texts_of(docs)
-        with workspace(docs.sparkSession) as store:
+        with configured(docs.sparkSession, _SETTINGS), workspace(docs.sparkSession) as store:
             rows, members = self._routed(docs, store)
             labelled = members.withColumn("label", F.col("doc_id"))
-            candidates = self._candidates(labelled, store(_open_blocks(labelled)), exhaustive=True)
-            return materialize(self._verified(docs, candidates, store)), materialize(rows)
+            searched = self._searched(labelled, store(_open_blocks(labelled)), exhaustive=True)
+            return self._verified(docs, _candidates(searched, exhaustive=True), materialize), materialize(rows)
 
     def keep_one(self, docs: DataFrame) -> DataFrame:
         """The documents, with all their columns, that have the smallest id of their group."""
@@ -108,54 +119,65 @@ class JaccardJoin:
     def _routed(self, docs: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         """Each row with its ``representative``, and the ``point`` of each member of each ``block``."""
         commonness = docs.sparkSession.sparkContext.broadcast(commonness_table(docs, self.width))
-        points = store(docs.mapInArrow(partial(self._points, commonness), _POINT))
-        commonness.unpersist()
-        linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
-        named = points.select("doc_id", F.col("size").alias("n_shingles"), F.when(linkable, F.col("digest")).alias("set"))
-        firsts = named.groupBy("set").agg(F.min("doc_id").alias("first"))
-        representative = F.coalesce("first", "doc_id").alias("representative")
-        rows = store(lookup(named, firsts, "set").select("doc_id", "n_shingles", representative))
-
-        postings = points.select("doc_id", "leading", F.posexplode("prefix").alias("place", "block"))
-        shared = BloomFilter.of_repeats(postings, "block", store).hits(postings, "block")
-        shared = shared.select("block", "doc_id", (F.col("place") < F.col("leading")).alias("leads"))
-        entries = store(lookup(shared, rows.where(F.col("doc_id") == F.col("representative")), "doc_id", "left_semi"))
-        members = lookup(entries.drop("leads"), _distinct_blocks(entries), "block", "left_semi")
-        return rows, store(lookup(members, points.where(linkable).select("doc_id", "point"), "doc_id", "inner"))
+        with workspace(docs.sparkSession) as briefly:
+            points = briefly(docs.mapInArrow(partial(self._points, commonness), _POINT))
+            commonness.unpersist()
+            rows = store(_with_representatives(points))
+            entries = briefly(self._entries(points, rows, briefly))
+            members = lookup(entries.drop("leads"), _distinct_blocks(entries), "block", "left_semi")
+            return rows, store(lookup(members, points.where("size > 0").select("doc_id", "point"), "doc_id", "inner"))
 
     def _points(self, commonness: Broadcast, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         above, below = self._ratio.as_integer_ratio()
         for chunk in chunks(batches):
             shingles, offsets = shingle_sets(chunk["text"], self.width, commonness.value)
-            sizes = np.diff(offsets)
-            groups = (shingles >> np.uint64(24)).astype(np.uint32) % self.dimensions
-            places = np.repeat(np.arange(len(chunk)) * self.dimensions, sizes) + groups
-            counts = np.bincount(places, minlength=len(chunk) * self.dimensions).reshape(len(chunk), -1)
+            sizes, sets = np.diff(offsets), np.split(shingles, offsets[1:-1])
             # Any partner shares a shingle of the prefix, and one that is no smaller shares a leading one.
             prefix = np.minimum(sizes * (below - above) // below + 1, sizes)
             yield pa.record_batch(
                 {
                     "doc_id": chunk["doc_id"],
                     "size": sizes,
-                    "digest": [hashlib.sha256(one).digest()[:16] for one in np.split(shingles, offsets[1:-1])],
-                    "point": [row.astype(np.min_scalar_type(top)).tobytes() for row, top in zip(counts, counts.max(1))],
+                    "digest": [hashlib.sha256(one).digest()[:16] for one in sets],
+                    "point": [self._point(one) for one in sets],
                     "prefix": lists(offsets_of(prefix), shingles[ranges(offsets[:-1], prefix)].view(np.int64)),
                     "leading": sizes * (below - above) // (below + above) + 1,
                 }
             )
 
-    def _candidates(self, members: DataFrame, blocks: DataFrame, exhaustive: bool) -> DataFrame:
-        """Pairs with different labels that pass their cell's R-tree: all of them, or each document's best."""
+    def _point(self, shingles: np.ndarray) -> bytes:
+        """A set's counts per hash group, after a byte that tells how many bytes a count has."""
+        groups = self.dimensions << (len(shingles) // (_SHINGLES_PER_GROUP * self.dimensions)).bit_length()
+        counts = np.bincount((shingles >> np.uint64(24)).astype(np.uint32) % groups, minlength=groups)
+        counts = counts.astype(np.min_scalar_type(counts.max()))
+        return bytes([counts.itemsize]) + counts.tobytes()
+
+    def _entries(self, points: DataFrame, rows: DataFrame, store: Store) -> DataFrame:
+        """Each representative in each ``block`` that it may share, and whether it ``leads`` there.
+
+        Similar sets are at most one class of sizes apart. They meet in the class of the smaller one, which leads.
+        """
+        postings = points.select("doc_id", "size", "leading", F.posexplode("prefix").alias("place", "shingle"))
+        shared = BloomFilter.of_repeats(postings, "shingle", store).hits(postings, "shingle")
+        shared = lookup(shared, rows.where(F.col("doc_id") == F.col("representative")), "doc_id", "left_semi")
+        size_class = F.floor(F.log(1.001 / self.threshold, "size")) - F.col("below")
+        leads = (F.col("below") == 0) & (F.col("place") < F.col("leading"))
+        entries = shared.withColumn("below", F.explode(F.lit([0, 1])))
+        return entries.select(F.xxhash64("shingle", size_class).alias("block"), "doc_id", leads.alias("leads"))
+
+    def _searched(self, members: DataFrame, blocks: DataFrame, exhaustive: bool) -> DataFrame:
+        """The members with their ``partners`` of other labels that pass the R-tree: all, or the likeliest.
+
+        A member that has met its whole block and found no partner is done with it, and is left out.
+        """
         placed = lookup(members, blocks, "block", "inner").withColumn("cell", self._cells(exhaustive))
         # A fixed task count, because cells are small in bytes but not in work.
         dealt = placed.repartition(task_count(members.sparkSession), "block", "cell")
-        cells = dealt.groupBy("block", "cell").agg(F.collect_list(F.struct("doc_id", "label", "point")).alias("points"))
-        pairs = cells.select("points").mapInArrow(partial(self._search_cells, exhaustive), _CANDIDATE)
-        if not exhaustive:
-            best = F.min_by("target", F.struct(-F.col("bound"), "target")).alias("target")
-            pairs = pairs.groupBy("source", F.col("target") < F.col("source")).agg(best)
-        ends = ("source", "target")
-        return pairs.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
+        cells = dealt.groupBy("block", "cell").agg(
+            F.collect_list(F.struct("block", "doc_id", "point", "label")).alias("members"),
+            F.bool_and((F.col("members") <= self.tile) | F.lit(exhaustive)).alias("final"),
+        )
+        return cells.select("members", "final").mapInArrow(partial(self._search_cells, exhaustive), _SEARCHED)
 
     def _cells(self, exhaustive: bool) -> Column:
         """A member's cell: one by lot, or one for each pair of tiles that is not wholly of the main label."""
@@ -174,19 +196,25 @@ class JaccardJoin:
 
     def _search_cells(self, exhaustive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, labels, packed = (field.to_numpy(zero_copy_only=False) for field in batch["points"].flatten().flatten())
-            bounds = offsets_of(batch["points"].value_lengths().to_numpy())
             # Small cells are reported together, so that each output batch comes from about a tile of points.
-            reports = run_bounds(bounds[:-1] // self.tile)
-            for first, last in zip(reports[:-1], reports[1:]):
-                cells = map(slice, bounds[first:last], bounds[first + 1 : last + 1])
-                found = [self._search(ids[cell], labels[cell], packed[cell], exhaustive) for cell in cells]
-                yield pa.record_batch(list(map(np.concatenate, zip(*found))), ["source", "target", "bound"])
+            reports = run_bounds(offsets_of(batch["members"].value_lengths().to_numpy())[:-1] // self.tile)
+            yield from (self._search(batch[first:end], exhaustive) for first, end in pairwise(reports))
+
+    def _search(self, cells: pa.RecordBatch, exhaustive: bool) -> pa.RecordBatch:
+        members = pa.RecordBatch.from_struct_array(cells["members"].flatten())
+        ids, labels, points = members["doc_id"].to_numpy(), members["label"].to_numpy(), members["point"].to_pylist()
+        sizes, found = cells["members"].value_lengths().to_numpy(), []
+        for first, end in pairwise(offsets_of(sizes)):
+            left, right, bounds = CountTree(_coordinates(points[first:end]), labels[first:end]).candidates(self._ratio)
+            found.append((first + left, first + right, bounds))
+        left, right, bounds = map(np.concatenate, zip(*found))
+        if not exhaustive:
+            left, right, bounds = _likeliest(ids, left, right, bounds)
 
-    def _search(self, ids: np.ndarray, labels: np.ndarray, packed: np.ndarray, exhaustive: bool) -> list[np.ndarray]:
-        points = np.stack([np.frombuffer(point, f"u{len(point) // self.dimensions}") for point in packed])
-        left, right, bounds = CountTree(points, labels).candidates(self._ratio)
-        return [ids[left], ids[right], bounds] if exhaustive else _best_partners(ids[left], ids[right], bounds)
+        order, counts = np.argsort(left), np.bincount(left, minlength=len(ids))
+        partners = pa.StructArray.from_arrays([ids[right[order]], bounds[order]], ["target", "bound"])
+        searched = members.drop_columns("label").append_column("partners", lists(offsets_of(counts), partners))
+        return searched.filter((counts > 0) | ~np.repeat(cells["final"].to_numpy(zero_copy_only=False), sizes))
 
     def _verified(self, docs: DataFrame, candidates: DataFrame, store: Store) -> DataFrame:
         """The candidates whose sets are similar enough, with their ``similarity``."""
@@ -194,10 +222,11 @@ class JaccardJoin:
         if pairs.isEmpty():
             return pairs.withColumn("similarity", F.lit(1.0))
         needed = BloomFilter.of(pairs.select(F.explode(F.array("source", "target")).alias("doc_id")), "doc_id")
-        sets = store(needed.hits(docs, "doc_id").mapInArrow(self._sets, "doc_id long, shingles binary"))
-        for end in ("source", "target"):
-            pairs = lookup(pairs, sets.toDF(end, f"{end}_set"), end, "inner")
-        return store(pairs.mapInArrow(self._similar, "source long, target long, similarity double"))
+        with workspace(docs.sparkSession) as briefly:
+            sets = briefly(needed.hits(docs, "doc_id").mapInArrow(self._sets, "doc_id long, shingles binary"))
+            for end in ("source", "target"):
+                pairs = lookup(pairs, sets.toDF(end, f"{end}_set"), end, "inner")
+            return store(pairs.mapInArrow(self._similar, "source long, target long, similarity double"))
 
     def _sets(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -214,6 +243,15 @@ class JaccardJoin:
             yield scored.filter(overlap * below >= union * above)
 
 
+def _with_representatives(points: DataFrame) -> DataFrame:
+    """Each row's ``doc_id``, ``n_shingles``, and the smallest id with its set, as ``representative``."""
+    linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
+    named = points.select("doc_id", F.col("size").alias("n_shingles"), F.when(linkable, F.col("digest")).alias("set"))
+    firsts = named.groupBy("set").agg(F.min("doc_id").alias("first"))
+    representative = F.coalesce("first", "doc_id").alias("representative")
+    return lookup(named, firsts, "set").select("doc_id", "n_shingles", representative)
+
+
 def _distinct_blocks(entries: DataFrame) -> DataFrame:
     """One ``block`` for each set of members that could hold a link."""
     lanes = (F.xxhash64(F.lit(lane), "doc_id").cast("decimal(20, 0)") for lane in range(2))
@@ -231,12 +269,30 @@ def _open_blocks(members: DataFrame) -> DataFrame:
     return blocks.select("block", "members", F.col("main.label").alias("main_label"), outsiders).where("outsiders > 0")
 
 
-def _best_partners(left: np.ndarray, right: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """For each document, its likeliest partner among smaller ids and its likeliest among larger ones."""
-    sources, targets, bounds = np.concatenate([left, right]), np.concatenate([right, left]), np.tile(bounds, 2)
-    ranked = np.lexsort((targets, -bounds, targets < sources, sources))
-    best = ranked[np.union1d(run_bounds(sources[ranked]), run_bounds((targets < sources)[ranked]))[:-1]]
-    return [sources[best], targets[best], bounds[best]]
+def _coordinates(points: list[bytes]) -> np.ndarray:
+    """Points in the coarsest grouping that any of them has; finer groups add up to it."""
+    counts = [np.frombuffer(point, f"u{point[0]}", offset=1) for point in points]
+    groups = min(map(len, counts))
+    folded = np.stack([one if len(one) == groups else one.reshape(-1, groups).sum(axis=0) for one in counts])
+    return folded.astype(np.min_scalar_type(folded.max()))
+
+
+def _likeliest(ids: np.ndarray, left: np.ndarray, right: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Of pairs of points, each point's likeliest partner among smaller ids and its likeliest among larger ones."""
+    left, right, bounds = np.concatenate([left, right]), np.concatenate([right, left]), np.tile(bounds, 2)
+    side = 2 * left + (ids[right] < ids[left])
+    ranked = np.lexsort((ids[right], -bounds, side))
+    best = ranked[run_bounds(side[ranked])[:-1]]
+    return left[best], right[best], bounds[best]
+
+
+def _candidates(searched: DataFrame, exhaustive: bool) -> DataFrame:
+    """The distinct pairs to verify: all that the cells found, or each document's likeliest in any cell."""
+    ends, pairs = ("source", "target"), searched.select(F.col("doc_id").alias("source"), F.inline("partners"))
+    if not exhaustive:
+        best = F.min_by("target", F.struct(-F.col("bound"), "target")).alias("target")
+        pairs = pairs.groupBy("source", F.col("target") < F.col("source")).agg(best)
+    return pairs.select(F.least(*ends).alias("source"), F.greatest(*ends).alias("target")).distinct()
 
 
 def _overlap_and_union(left: pa.Scalar, right: pa.Scalar) -> tuple[int, int]:
