@@ -21,7 +21,8 @@ def test_marginals_match_the_sum_over_all_labellings():
     scores, transitions = 3 * chance.normal(size=11), 2 * chance.normal(size=(2, 2))
     opening, labellings = np.isin(np.arange(11), [0, 1, 6]), np.array(list(product([0, 1], repeat=11)))
     weights = np.exp(labellings @ scores + transitions[labellings[:, :-1], labellings[:, 1:]] @ ~opening[1:])
-    assert ChainCrf(np.zeros(0), transitions).marginals(scores, opening) == pytest.approx(weights @ labellings / weights.sum())
+    marginals = ChainCrf(np.zeros(0), transitions).marginals(scores, opening)
+    assert marginals == pytest.approx(weights @ labellings / weights.sum())
 
 
 def test_marginals_of_a_very_long_and_very_certain_chain_stay_finite():
@@ -56,7 +57,7 @@ def fitted(spark, model, column, positive, negative):
     """A model fitted on 300 documents and some odd labels, and its accuracy on 100 others."""
     chance = random.Random(11)
     truth = {doc_id: int(chance.random() < 0.3) for doc_id in range(400)}
-    texts = [(doc_id, (positive if label else negative)(chance, chance.randint(1, 6))) for doc_id, label in truth.items()]
+    texts = [(doc_id, (positive if truth[doc_id] else negative)(chance, chance.randint(1, 6))) for doc_id in truth]
     labels = [*list(truth.items())[:300], (0, truth[0]), (None, 1), (300, None), (500, 0), (999, 1)]
     docs = documents(spark, [*texts, (500, None)])
     fit = model.fit(docs, documents(spark, labels, f"doc_id long, {column} int"))
@@ -78,7 +79,8 @@ def test_quality_is_learned_and_told_line_by_line(spark):
 def test_toxicity_is_learned_from_document_labels_and_located(spark):
     model, accuracy = fitted(spark, ToxicityModel, "toxic", insulting, prose)
     long, rude = prose(random.Random(13), 20_000), "😀 é, you BLÖRGHEAD, such a grubwit."
-    docs = documents(spark, [(None, "calm"), (1, rude), (1, rude), (2, None), (3, "?"), (4, long), (5, f"{long} {rude}")])
+    records = [(None, "calm"), (1, rude), (1, rude), (2, None), (3, "?"), (4, long), (5, f"{long} {rude}")]
+    docs = documents(spark, records)
     _, first, again, null, wordless, clean, late = rows(model.score(docs))
     assert accuracy >= 0.98
     assert [rude[start:end] for start, end in first[2]] == ["BLÖRGHEAD", "grubwit"] and first[2] == again[2]
@@ -91,7 +93,8 @@ def test_a_tagger_fitted_on_spans_tells_a_phrase_from_its_words(spark):
     chance, tagged = random.Random(14), []
     for phrase in ["dim bulb", "dim light", "tulip bulb"] * 60:
         before = prose(chance, 1)
-        tagged.append((f"{before} {phrase} {prose(chance, 1)}", [(len(before) + 1, len(before) + 9)] * (phrase == "dim bulb")))
+        spans = [(len(before) + 1, len(before) + 9)] if phrase == "dim bulb" else []
+        tagged.append((f"{before} {phrase} {prose(chance, 1)}", spans))
     model = ToxicityModel.fit_spans(frame(spark, f"text string, spans {SPANS}", [*tagged, (None, None)]))
     text = "a dim light, a tulip bulb and a dim bulb here"
     assert model.score(documents(spark, [(1, text)])).first().spans == [(32, 40)]

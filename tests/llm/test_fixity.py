@@ -27,7 +27,8 @@ def pages():
 @pytest.fixture(scope="module")
 def primary(spark, pages, tmp_path_factory):
     folder = tmp_path_factory.mktemp("archives") / "first copy"
-    return folder, {row.page_id: row for row in write_archives(documents(spark, pages, PAGE), str(folder), DATE).collect()}
+    index = write_archives(documents(spark, pages, PAGE), str(folder), DATE)
+    return folder, {row.page_id: row for row in index.collect()}
 
 
 def replicas(primary: Path, root: Path, *names: str) -> dict[str, str]:

@@ -41,7 +41,8 @@ def corpus():
 @pytest.mark.parametrize("count", [1, 8, 9, 150])
 def test_the_tree_finds_exactly_the_pairs_whose_minima_suffice(count):
     chance = np.random.default_rng(count)
-    points = (chance.poisson(3, (4, 16))[chance.integers(4, size=count)] + chance.poisson(0.4, (count, 16))).astype("u1")
+    centres = chance.poisson(3, (4, 16))[chance.integers(4, size=count)]
+    points = (centres + chance.poisson(0.4, (count, 16))).astype("u1")
     labels = chance.integers(6, size=count)
     left, right, _ = CountTree(points, labels).candidates(Fraction(4, 5))
     assert sorted(map(sorted, zip(left, right))) == [
@@ -70,7 +71,8 @@ def test_no_link_between_different_sets_is_lost(spark):
     first = {one: doc_id for doc_id, one in reversed(sets.items()) if one}
     links, members = JaccardJoin(threshold=0.75, width=3, tile=16).links(documents(spark, texts.items()))
     assert rows(links, "source", "target") == all_links({doc_id: one for one, doc_id in first.items()}, Fraction(3, 4))
-    assert rows(members, "doc_id", "representative") == [(doc_id, first.get(one, doc_id)) for doc_id, one in sets.items()]
+    represented = [(doc_id, first.get(one, doc_id)) for doc_id, one in sets.items()]
+    assert rows(members, "doc_id", "representative") == represented
 
 
 def test_a_crowd_of_near_copies_is_connected_by_linearly_many_pairs(spark, monkeypatch):

@@ -44,7 +44,10 @@ def records():
     chance = random.Random(8)
     sizes = {"big": [*[40] * 100, 6_000], "small": [25] * 20, None: [50] * 30, "unweighted": [100] * 2}
     sized = enumerate((source, size) for source, own in sizes.items() for size in own)
-    made = [(i, "".join(f"{i}.{at}{chance.choice(' \n')}" for at in range(size)), source) for i, (source, size) in sized]
+    made = [
+        (doc_id, "".join(f"{doc_id}.{at}" + chance.choice(" \n") for at in range(size)), source)
+        for doc_id, (source, size) in sized
+    ]
     return [*made, (900, None, "big"), (901, " ", "wordless"), (None, "", "small")]
 
 

@@ -34,7 +34,11 @@ def test_each_stage_drops_its_own_cases_and_nothing_else(spark, corpus, monkeypa
     inputs = []
 
     def watched(stage):
-        return lambda spark, docs, folder: inputs.append((docs.dtypes, rows(docs, "doc_id"))) or stage(spark, docs, folder)
+        def noting_its_input(spark, docs, folder):
+            inputs.append((docs.dtypes, rows(docs, "doc_id")))
+            return stage(spark, docs, folder)
+
+        return noting_its_input
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, watched(stage)) for name, stage in corpus_pipeline.STAGES])
     mixed = corpus_pipeline.run(spark, corpus)

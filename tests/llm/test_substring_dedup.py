@@ -47,7 +47,8 @@ def test_removed_words_match_brute_force(spark, window):
     texts = [edited(chance, passages[4], chance.randint(0, 4)) for _ in range(30)]
     for _ in range(120):
         passage = chance.choice(passages)[chance.choice([0, 0, 20]) :]
-        texts.append(made_up_words(chance, chance.randint(0, 40)) + passage + made_up_words(chance, chance.randint(0, 40)))
+        before, after = (made_up_words(chance, chance.randint(0, 40)) for _ in range(2))
+        texts.append(before + passage + after)
     texts += [["ha"] * 49, ["ha"] * 50, ["ha"] * 400, ["a", "b"] * 70, ["b", "a"] * 25, long, edited(chance, long, 40)]
     texts += [made_up_words(chance, 60) * 3, *(chance.choices("xy", k=300) for _ in range(5))]
     texts = [None, "", *(chance.choice([" ", "\n", " \t"]).join(words) for words in texts)]

@@ -8,6 +8,7 @@ so each result is again a value of the format and no cycle walking is needed.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ class Feistel:
         """Permute an array of digits, each of which is below the radix at its place."""
         turns = F.lit(sorted(range(TURNS), reverse=self.inverse))
         start = digits.cast("array<long>")
-        return bind(radices, lambda sizes: F.aggregate(turns, start, lambda state, turn: self._turn(state, turn, sizes)))
+        return bind(radices, lambda bound: F.aggregate(turns, start, partial(self._turn, bound)))
 
     def characters(self, text: Column, alphabets: Sequence[str]) -> Column:
         """Permute a text; each character stays within its alphabet, and those in none stay as they are."""
@@ -51,7 +52,7 @@ class Feistel:
 
         return bind(F.transform(F.split(text, ""), place), permute)
 
-    def _turn(self, state: Column, turn: Column, radices: Column) -> Column:
+    def _turn(self, radices: Column, state: Column, turn: Column) -> Column:
         resting = F.filter(state, lambda _, place: (place + turn) % 2 == 1).cast("array<string>")
         seed = F.sha2(F.concat_ws("|", self.key, turn.cast("string"), radices.cast("array<string>"), resting), 256)
 

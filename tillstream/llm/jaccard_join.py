@@ -192,7 +192,8 @@ class JaccardJoin:
         outside = F.col("label") != F.col("main_label")
         own = F.when(outside, F.pmod(lot, outer)).otherwise(outer + F.pmod(lot, inner))
         others = F.array_remove(F.sequence(F.lit(0), F.when(outside, outer + inner).otherwise(outer) - 1), own)
-        return F.explode(F.transform(others, lambda other: F.least(own, other) * (outer + inner) + F.greatest(own, other)))
+        cells = F.transform(others, lambda other: F.least(own, other) * (outer + inner) + F.greatest(own, other))
+        return F.explode(cells)
 
     def _search_cells(self, exhaustive: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -264,7 +265,8 @@ def _distinct_blocks(entries: DataFrame) -> DataFrame:
 def _open_blocks(members: DataFrame) -> DataFrame:
     """The blocks with several labels: their ``members``, ``main_label``, and ``outsiders`` with another."""
     shares = members.groupBy("block", "label").count()
-    blocks = shares.groupBy("block").agg(F.sum("count").alias("members"), F.max(F.struct("count", "label")).alias("main"))
+    main = F.max(F.struct("count", "label")).alias("main")
+    blocks = shares.groupBy("block").agg(F.sum("count").alias("members"), main)
     outsiders = (F.col("members") - F.col("main.count")).alias("outsiders")
     return blocks.select("block", "members", F.col("main.label").alias("main_label"), outsiders).where("outsiders > 0")
 

@@ -102,7 +102,8 @@ class Mixer:
     def _drawn_blocks(self, sources: DataFrame) -> DataFrame:
         """Every block that some shard takes, from the leaves of the splitting tree."""
         size, quota = F.col("source_size"), F.col("quota")
-        draws = F.expr("quota div source_size") * F.ceil(size / self.block_words) + F.ceil(quota % size / self.block_words)
+        epochs, rest = F.expr("quota div source_size"), quota % size
+        draws = epochs * F.ceil(size / self.block_words) + F.ceil(rest / self.block_words)
         quotas = sources.withColumn("quota", F.round("target").cast("long")).where(quota > 0)
         quotas = quotas.withColumns({"first_draw": F.lit(0), "draws": draws})
         count, total = quotas.agg(F.count("*"), F.coalesce(F.sum("draws"), F.lit(0))).first()

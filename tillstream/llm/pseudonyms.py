@@ -51,7 +51,8 @@ def _with_pseudonyms(text: Column, cipher: Feistel, formats: Sequence[Format]) -
 
     def replacement(value: Column) -> Column:
         def by(one: Format) -> Column:
-            new = F.struct(one.permuted(value, cipher.tweaked(F.lit(one.kind))).alias("text"), F.lit(one.kind).alias("kind"))
+            kind = F.lit(one.kind)
+            new = F.struct(one.permuted(value, cipher.tweaked(kind)).alias("text"), kind.alias("kind"))
             return F.when(value.rlike(f"^(?:{one.shape})$"), F.when(one.is_valid(value), new))
 
         unchanged = F.struct(value.alias("text"), F.lit(None).cast("string").alias("kind"))

@@ -55,7 +55,9 @@ class SecretLedger:
         found = with_findings.groupBy("blob").agg(F.flatten(F.collect_list("findings")).alias("findings"))
         return lookup(addressed, found, "blob").select("path.*", _secrets(rules).alias("secrets"))
 
-    def _unseen_texts(self, versions: DataFrame, addressed: DataFrame, rules: Sequence[Rule], store: Store) -> DataFrame:
+    def _unseen_texts(
+        self, versions: DataFrame, addressed: DataFrame, rules: Sequence[Rule], store: Store
+    ) -> DataFrame:
         """One ``text`` for each ``blob`` that some ``rules`` have yet to see."""
         current = F.lit([rule.version for rule in rules])
         seen = self.entries().groupBy("blob").agg(F.flatten(F.collect_list("rules")).alias("seen"))
@@ -87,7 +89,8 @@ def _secrets(rules: Sequence[Rule]) -> Column:
 
     def sortable(finding: Column) -> Column:
         number = F.array_position(versions, finding["rule"]).cast("int")
-        return F.when(number > 0, F.struct(finding["start"].alias("start"), number.alias("rule"), finding["end"].alias("end")))
+        start, end = (finding[name].alias(name) for name in ("start", "end"))
+        return F.when(number > 0, F.struct(start, number.alias("rule"), end))
 
     def named(finding: Column) -> Column:
         kind = F.element_at(kinds, finding["rule"])

@@ -51,9 +51,10 @@ BASE_RULES = (
     Rule("hex", r"[0-9a-f]{32,}"),
 )
 
+_KEY_LABEL = "[A-Z ]{0,20}PRIVATE KEY-----"
 RULES = (
     *BASE_RULES,
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{0,20}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN {_KEY_LABEL}[A-Za-z0-9+/=\s]*+-----END {_KEY_LABEL}"),
     Rule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}+"),
     Rule("bearer", r"Bearer ([\w.~+/-]{20,}+=*)", 1),
     Rule("url_password", r"://[^\s:/@]++:([^\s/@]++)(?=@)", 1),

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.words import Phrases, Words, chunks, offsets_of, ranges, run_bounds
+from tillstream.llm.words import Phrases, Words, chunks, offsets_of, ranges
 
 # The size in bytes of the commonness table, whatever the corpus.
 SLOTS = 1 << 22

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.words import Words, alphanumeric, chunks, lists, mix, offsets_of, ranges
+from tillstream.llm.words import SPANS, Words, alphanumeric, chunks, lists, mix, offsets_of, ranges, span_array
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 # The bound on the candidate cues that are collected and sent to the tasks, strongest first.
@@ -70,7 +70,7 @@ def weakly_tagged(sample: DataFrame) -> DataFrame:
 
     They are all snippets with a cue, from clean documents too, and a share of the others.
     """
-    return sample.mapInArrow(partial(_snippets, _cues(sample)), "text string, spans array<struct<start: long, end: long>>")
+    return sample.mapInArrow(partial(_snippets, _cues(sample)), f"text string, spans {SPANS}")
 
 
 def _cues(sample: DataFrame) -> np.ndarray:
@@ -169,7 +169,8 @@ def _snippets(cues: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[p
         members = ranges(firsts, lengths)
         toxic = cued[members] & chunk["label"].to_numpy(zero_copy_only=False)[owners[members]]
         tagged, origins = members[toxic], words.starts[np.repeat(firsts, lengths)[toxic]]
-        origin, start, end = (tokens.code_points(owners[tagged], at) for at in (origins, words.starts[tagged], words.ends[tagged]))
-        spans = pa.StructArray.from_arrays([start - origin, end - origin], ["start", "end"])
+        places = origins, words.starts[tagged], words.ends[tagged]
+        origin, start, end = (tokens.code_points(owners[tagged], at) for at in places)
+        spans = span_array(start - origin, end - origin)
         texts = words.slices(words.starts[firsts], words.ends[firsts + lengths - 1])
         yield pa.record_batch({"text": texts, "spans": lists(offsets_of(toxic)[offsets_of(lengths)], spans)})

@@ -116,7 +116,8 @@ class ToxicityModel:
         np.add.at(expected, owners[suspect], marginals[suspect])
         score = np.maximum(likeliest, -np.expm1(-certainty))
         if self.severity:
-            score *= self.severity.marginals(_evidence(certainty, expected) @ self.severity.weights, np.ones(texts, bool))
+            evidence = _evidence(certainty, expected) @ self.severity.weights
+            score *= self.severity.marginals(evidence, opening=np.ones(texts, bool))
         return {"score": score, "certainty": certainty, "expected": expected}
 
 

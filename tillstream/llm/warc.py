@@ -30,7 +30,9 @@ _READ_BYTES = 8192
 _PRINTABLE = "".join(map(chr, range(33, 127)))
 _PLACE = [("archive", pa.string()), ("offset", pa.int64()), ("length", pa.int64())]
 _INDEX = pa.schema([("page_id", pa.int64()), ("url", pa.string()), *_PLACE])
-_EXTENT = pa.schema([*_PLACE, ("sha256", pa.binary()), ("sound", pa.bool_()), ("url", pa.string()), ("block", pa.binary())])
+_EXTENT = pa.schema(
+    [*_PLACE, ("sha256", pa.binary()), ("sound", pa.bool_()), ("url", pa.string()), ("block", pa.binary())]
+)
 
 
 def write_archives(pages: DataFrame, folder: str, date: str, compression: int = 1) -> DataFrame:
@@ -110,9 +112,9 @@ class _Extent:
 def _read(root: str, blocks: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for location in (path for batch in batches for path in batch["path"].to_pylist()):
         files, path = FileSystem.from_uri(quote(location, ":/@"))
-        archive = location.partition(f"{root}/")[2]
+        fixed = {"archive": location.partition(f"{root}/")[2]} | ({} if blocks else {"block": None})
         with files.open_input_file(path) as stream:
-            rows = ({**vars(one), "archive": archive, "block": one.block if blocks else None} for one in _extents(stream))
+            rows = (vars(extent) | fixed for extent in _extents(stream))
             yield from (pa.RecordBatch.from_pylist(list(some), _EXTENT) for some in batched(rows, 256))
 
 
