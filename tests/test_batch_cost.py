@@ -53,7 +53,8 @@ def user_history(spark, folder, ids):
 
 
 def user_snapshot(spark, folder, ids):
-    conform(ids, USER).sort("id").write.option("parquet.page.row.count.limit", 1000).parquet(f"{folder}/user_info.parquet")
+    writer = conform(ids, USER).sort("id").write.option("parquet.page.row.count.limit", 1000)
+    writer.parquet(f"{folder}/user_info.parquet")
     frame(spark, PROVINCE, []).write.parquet(f"{folder}/base_province.parquet")
     return read_dimensions(spark, folder, needed_by=ids.where(F.col("id").isin(NAMED)).toDF("user_id")).users
 

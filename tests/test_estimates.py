@@ -171,7 +171,7 @@ class TestRecommendations:
         assert model.evaluate(recommended) == HitReport(test_users=1, hits=1, best_seller_hits=1)
 
     def test_the_last_of_a_long_history_is_learned_too(self, spark):
-        bought = {**dict.fromkeys(range(50), range(1, 10)), **dict.fromkeys(range(50, 150), range(20, 29)), 999: range(1, 9)}
+        bought = {user: range(1, 10) if user < 50 else range(20, 29) for user in range(150)} | {999: range(1, 9)}
         purchases = [(user, article, date(2024, 6, 1)) for user, articles in bought.items() for article in articles]
         model = Recommender(frame(spark, "user_id long, sku_id long, day date", purchases), date(2024, 6, 17))
         assert rows(model.recommend(1).where("user_id = 999"), "sku_id") == [(9,)]

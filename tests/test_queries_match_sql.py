@@ -145,5 +145,6 @@ def test_result_and_plan(spark, odd_shop, written_plans, query):
 @pytest.mark.usefixtures("tiny_pieces")
 def test_every_published_fact_is_accounted_for(spark, odd_shop):
     account = orders.fact_topic_handoff(spark, odd_shop.path)
-    assert_matches_sql(account.drop("topic_partition", "topic_offset"), odd_shop.database, orders_sql.PUBLISHED_FACT_OUTCOMES)
+    fixed = account.drop("topic_partition", "topic_offset")
+    assert_matches_sql(fixed, odd_shop.database, orders_sql.PUBLISHED_FACT_OUTCOMES)
     assert account.select("topic", "topic_partition", "topic_offset").dropna().distinct().count() == account.count()

@@ -478,7 +478,8 @@ def test_landing_from_kafka_seeks_to_the_saved_offsets(spark, site, monkeypatch)
 
 
 def test_the_order_job_resumes_from_its_saved_topic_offsets_alone(spark, site):
-    inbox, rules, topics = site.inbox(MESSAGE), site.inbox(ROUTE_RULE, "rules"), FolderTopics(spark, f"{site.folder}/t", 1)
+    inbox, rules = site.inbox(MESSAGE), site.inbox(ROUTE_RULE, "rules")
+    topics = FolderTopics(spark, f"{site.folder}/topics", partitions=1)
     rules.send(("order_info", "fact"), ("order_detail", "fact"))
     chain = chains.trade_chain(spark, inbox.path, rules.path, site.target, site.progress, topics=topics)
     anew = chains.trade_chain(spark, inbox.path, rules.path, site.target, f"{site.folder}/anew", topics=topics)

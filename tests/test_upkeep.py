@@ -25,7 +25,8 @@ def tables(spark, tmp_path):
     """A table that took three batches, each with a repeated row on three days, and its archive."""
     table, archive = (AppendTable(spark, str(tmp_path / name), ROW, ("dt",)).create() for name in ("table", "archive"))
     for batch in range(3):
-        table.append(frame(spark, ROW, [(batch, None, day) for day in (COLD, CLOSED, OPEN)] * 2).coalesce(1), str(batch))
+        given = [(batch, None, day) for day in (COLD, CLOSED, OPEN)] * 2
+        table.append(frame(spark, ROW, given).coalesce(1), str(batch))
     return table, archive
 
 
@@ -70,7 +71,8 @@ def test_jobs_neither_write_nor_read_merged_rows_again(spark, tables, tmp_path):
 
     def consume():
         stream = open_stream(spark, table.path, record(id=LONG))
-        finish(start_job("count", stream, lambda batch, _: counts.append(batch.count()), f"{tmp_path}/progress", CATCH_UP))
+        job = start_job("count", stream, lambda batch, _: counts.append(batch.count()), f"{tmp_path}/count", CATCH_UP)
+        finish(job)
 
     consume()
     upkeep(*tables)
@@ -93,7 +95,8 @@ def test_the_command_runs_on_a_table_that_a_job_wrote(spark, tmp_path):
     inbox.send(message(0, "plain text"))
     finish(start_log_split(spark, inbox.path, str(tmp_path), str(tmp_path / "progress"), trigger=CATCH_UP))
     before, archive = rows(rejects.read()), AppendTable(spark, str(tmp_path / "archive"), rejects.schema)
-    cli.main(["admin", "close-days", "--table", rejects.path, "--archive", archive.path, "--as-of", "2999-01-01"], spark)
+    options = ["--table", rejects.path, "--archive", archive.path, "--as-of", "2999-01-01"]
+    cli.main(["admin", "close-days", *options], spark)
     assert rejects.read().isEmpty() and rows(archive.read()) == before != []
     with pytest.raises(ValueError):
         close_days(spark, rejects.path, f"{rejects.path}/inside")

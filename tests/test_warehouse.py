@@ -57,9 +57,10 @@ class TestBoard:
         assert rows(board.sales_by_fields(DAY, "pro", "create_hour")) == [("create_hour", "23", 1, 4, 4.0)]
 
     def test_a_missing_id_is_no_term_but_a_real_zero_is(self, spark, tmp_path):
-        headers = [{"id": 1, "create_time": f"{DAY} 10:00:00"}, {"id": 2, "user_id": 0, "create_time": f"{DAY} 10:00:00"}]
+        headers = [{"id": n, "user_id": user, "create_time": f"{DAY} 10:00:00"} for n, user in ((1, None), (2, 0))]
         lines = [{"id": n, "order_id": n, "sku_name": "pro", "split_total_amount": 1.0} for n in (1, 2)]
-        backfill_wide_orders(frame(spark, ORDER_HEADER, headers), frame(spark, ORDER_LINE, lines), str(tmp_path), Dimensions())
+        feeds = frame(spark, ORDER_HEADER, headers), frame(spark, ORDER_LINE, lines)
+        backfill_wide_orders(*feeds, str(tmp_path), Dimensions())
         board = Board(spark, str(tmp_path))
         assert rows(board.order_lines(DAY), "user_id", "sku_id") == [(0, 0), (0, 0)]
         assert rows(board.sales_by_fields(DAY, "pro", "user_id", "sku_id")) == [("user_id", "0", 1, 1, 1.0)]

@@ -193,7 +193,8 @@ def test_pairing_and_delays_of_the_two_feeds(spark):
         (1, 11, "matched"),
         (2, None, "header_only"),
     ]
-    views = frame(spark, PAGE_VIEW, [view(1, "a", "2024-06-01", "2024-06-01 00:00:05"), view(2, "a", "2031-01-01", "2024-06-01")])
+    timed = [view(1, "a", "2024-06-01", "2024-06-01 00:00:05"), view(2, "a", "2031-01-01", "2024-06-01")]
+    views = frame(spark, PAGE_VIEW, timed)
     assert rows(orders.delay_profile(views, headers, lines)) == [
         ("join_wait", "24h", 1, 50.0),
         ("join_wait", "later", 1, 50.0),
@@ -204,13 +205,17 @@ def test_pairing_and_delays_of_the_two_feeds(spark):
 
 def test_an_order_too_large_to_check_is_listed(spark):
     headers = frame(spark, ORDER_HEADER, [{"id": 1, "total_amount": 1e17}, {"id": 2, "total_amount": 1.0}])
-    lines = frame(spark, ORDER_LINE, [{"id": n, "order_id": n, "split_total_amount": a} for n, a in ((1, 1e17), (2, 1e99))])
+    amounts = {1: 1e17, 2: 1e99}
+    lines = frame(spark, ORDER_LINE, [{"id": n, "order_id": n, "split_total_amount": amounts[n]} for n in amounts])
     assert rows(orders.amount_mismatches(headers, lines)) == [(2, 1, 100, None, None)]
 
 
 def test_a_status_lasts_from_the_change_that_first_set_it(spark):
     states = [("12:00", "new"), ("12:01", "new"), ("12:02", None), ("12:03", "paid"), ("12:04", "new")]
-    sent = [change(n, "order_info", "update", f"2024-06-01 {t}", id=1, order_status=s) for n, (t, s) in enumerate(states)]
+    sent = [
+        change(offset, "order_info", "update", f"2024-06-01 {time}", id=1, order_status=status)
+        for offset, (time, status) in enumerate(states)
+    ]
     assert rows(row_history.status_moves(frame(spark, MESSAGE, sent))) == [
         ("new", "paid", 1, 180.0, 180.0),
         ("paid", "new", 1, 60.0, 60.0),

@@ -67,7 +67,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int = 20, damping:
         return nodes.withColumn("score", F.lit(0.0))
     floor = F.struct(F.lit(None).cast(nodes.schema["node"].dataType).alias("node"))
     flows = materialize(_flows(nodes, edges, floor, count, damping))
-    held = one_row(nodes.sparkSession).select(floor.alias("source"), F.lit(1 / count).alias("held"))
+    held = materialize(one_row(nodes.sparkSession).select(floor.alias("source"), F.lit(1 / count).alias("held")))
     for step in range(1, iterations + 1):
         passed = lookup(flows, held, "source", "inner")
         received = passed.groupBy("target").agg(F.sum(F.col("held") * F.col("share")).alias("held"))

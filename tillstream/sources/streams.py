@@ -77,7 +77,8 @@ def _came_in_order(spark: SparkSession, path: str) -> bool:
         F.min("arrived_at").alias("first"), F.max("arrived_at").alias("last")
     )
     earlier = Window.orderBy("file_modification_time", F.desc("last")).rowsBetween(Window.unboundedPreceding, -1)
-    return files.withColumn("newest", F.max("last").over(earlier)).where(F.col("first") + DISORDER <= F.col("newest")).isEmpty()
+    overtaken = F.col("first") + DISORDER <= F.max("last").over(earlier)
+    return files.select(overtaken.alias("overtaken")).where("overtaken").isEmpty()
 
 
 def decode_messages(messages: DataFrame, schema: StructType) -> DataFrame:

@@ -47,7 +47,8 @@ def with_event_time(watermarked: DataFrame, name: str, time: Column) -> DataFram
     """
     # Spark knows the column that a watermark applies to by its metadata. Referring to the arrival
     # keeps filters on the new column from being pushed below the watermark, and hiding rows from it.
-    marked = F.when(F.col("arrived_at").isNotNull(), time).alias(name, metadata=watermarked.schema["arrived_at"].metadata)
+    metadata = watermarked.schema["arrived_at"].metadata
+    marked = F.when(F.col("arrived_at").isNotNull(), time).alias(name, metadata=metadata)
     return watermarked.select(*watermarked.drop("arrived_at").columns, marked)
 
 

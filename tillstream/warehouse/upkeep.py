@@ -25,7 +25,7 @@ from tillstream.functions.calendar import day_or_today
 from tillstream.sources import folders
 from tillstream.sources.streams import MERGED_MARK
 
-_DAY_FOLDER = r"(\w+)=(\d{4}-\d\d-\d\d)"
+_DAY_FOLDER = r"\w+=\d{4}-\d\d-\d\d"
 _REPORT = "day string, state string, files_before long, files_after long"
 
 
@@ -60,8 +60,9 @@ def close_days(
     live, cold = (_DayTable(spark, path.rstrip("/"), math.ceil(file_megabytes * 2**20)) for path in (table, archive))
 
     def state(folder: str) -> str:
-        day = folder.partition("=")[2]
-        return "open" if day >= str(first_open) else "merged" if day >= str(first_open - timedelta(keep_days)) else "archived"
+        if _day(folder) >= str(first_open):
+            return "open"
+        return "merged" if _day(folder) >= str(first_open - timedelta(keep_days)) else "archived"
 
     live.finish_swaps()
     cold.finish_swaps()
@@ -73,10 +74,14 @@ def close_days(
         return sum(days[folder].files for days in tables if folder in days)
 
     stored = sorted({folder for days in before for folder in days})
-    report = [(folder.partition("=")[2], state(folder), files(before, folder), files(after, folder)) for folder in stored]
+    report = [(_day(folder), state(folder), files(before, folder), files(after, folder)) for folder in stored]
     return spark.createDataFrame(report, _REPORT)
 
 
+def _day(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
 @dataclass(frozen=True)
 class _DayTable:
     """Parquet files in ``<path>/<column>=<day>/batch=<name>/``."""
@@ -91,8 +96,9 @@ class _DayTable:
             return {}
         files = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.parquet")
         folder = F.split_part("path", F.lit("/"), F.lit(-3))
-        sized, own = files.groupBy(folder).agg(F.count("*"), F.sum("length")), set(folders.find(self.spark, self.path, "*=*"))
-        return {name: _Stored(*size) for name, *size in sized.collect() if name in own and re.fullmatch(_DAY_FOLDER, name)}
+        sized = files.groupBy(folder).agg(F.count("*"), F.sum("length")).collect()
+        own = {name for name in folders.find(self.spark, self.path, "*=*") if re.fullmatch(_DAY_FOLDER, name)}
+        return {name: _Stored(*size) for name, *size in sized if name in own}
 
     def merge_before(self, first_open: date) -> dict[str, _Stored]:
         """Merge earlier days until none has too many files, and return the :meth:`days` as they are then.
@@ -101,7 +107,7 @@ class _DayTable:
         """
         while True:
             days = self.days()
-            closed = {folder: stored for folder, stored in days.items() if folder.partition("=")[2] < str(first_open)}
+            closed = {folder: stored for folder, stored in days.items() if _day(folder) < str(first_open)}
             crowded = {folder: s for folder, s in closed.items() if s.files > math.ceil(s.bytes / self.file_bytes)}
             if not crowded:
                 return days
@@ -116,7 +122,7 @@ class _DayTable:
         reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
         rows = reader.parquet(*(f"{self.path}/{batch}" for batch in batches))
 
-        files = {folder.partition("=")[2]: max(1, stored.bytes // self.file_bytes) for folder, stored in days.items()}
+        files = {_day(folder): max(1, stored.bytes // self.file_bytes) for folder, stored in days.items()}
         own_files = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[F.col(column).cast("string")]
         file = F.pmod(F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 10)), own_files)
         dealt = rows.withColumn("_file", file).repartition(sum(files.values()), column, "_file").drop("_file")
@@ -124,7 +130,8 @@ class _DayTable:
         dealt.withColumn("batch", F.lit(f"merged-{swap}")).write.partitionBy(column, "batch").parquet(staging)
 
         written = (f"{staging}/{found}".rpartition("/") for found in folders.find(self.spark, staging, "*/*/*.parquet"))
-        folders.rename_all(self.spark, {f"{place}/{name}": f"{place}/{MERGED_MARK}{name}" for place, _, name in written})
+        marked = {f"{place}/{name}": f"{place}/{MERGED_MARK}{name}" for place, _, name in written}
+        folders.rename_all(self.spark, marked)
         folders.first_value(self.spark, f"{self.path}/_upkeep/{swap}.json", {"target": target.path, "batches": batches})
         self.finish_swaps()
 
