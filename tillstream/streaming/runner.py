@@ -131,4 +131,6 @@ def _state_partitions(spark: SparkSession) -> int:
 
 def _unset_defaults(spark: SparkSession, progress: str) -> dict[str, str]:
     defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if folders.is_local(spark, progress) else {})
+    # Spark would list many folders with a task for each.
+    defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(spark.sparkContext.defaultParallelism)
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
