@@ -1,10 +1,14 @@
 """The ready-made corpus queries against their SQL, and the classifiers on held-out labels."""
 
+import hashlib
+
 import duckdb
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.llm.support import documents
+from tests.support import assert_matches_sql, rows
 from tillstream.llm import queries, queries_sql
+from tillstream.llm.__main__ import main
 from tillstream.llm.corpus import read_corpus
 
 STATED_IN_SQL = {
@@ -38,3 +42,22 @@ def test_quality_on_held_out_labels(spark, data_root):
 def test_toxicity_on_held_out_labels(spark, data_root):
     rejected = held_out(spark, data_root, queries.toxicity_scores).groupby("toxic").predicted.mean()
     assert rejected[1] >= 0.8 and rejected[0] <= 0.02
+
+
+def test_the_command_line_writes_a_querys_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstream.llm.__main__.build_session", lambda: spark)
+    # These credentials are made up.
+    documents(spark, [(1, f"token = '{'0a' * 16}' ftp://me:word@host")]).write.parquet(f"{tmp_path}/documents.parquet")
+    main(["secret_findings", str(tmp_path), "--out", f"{tmp_path}/found"])
+    base = "assign:9:41,hex:9:41"
+    expected = (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},url_password:52:56")
+    assert rows(spark.read.parquet(f"{tmp_path}/found")) == [expected]
+
+
+def test_the_source_mix_meets_every_target(spark, data_root):
+    folder = f"{data_root}/sf0.01"
+    mix = queries.source_mix(spark, folder).join(read_corpus(spark, folder, "documents"), "doc_id").toPandas()
+    sources = mix.groupby("source").agg({"size": "sum", "source_size": "max", "target": "max", "taken": "sum"})
+    assert (sources["size"] == sources.source_size).all() and (mix.taken <= 2 * mix["size"]).all()
+    assert sources.target.sum() == pytest.approx(1.5 * mix["size"].sum())
+    assert (sources.taken - sources.target).abs().max() <= 0.5

@@ -38,7 +38,8 @@ def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     key = spark.conf.get(PSEUDONYM_KEY_SETTING, PUBLIC_PSEUDONYM_KEY)
     counts = [_count(F.col("pii_kinds"), kind) for kind in dict.fromkeys(one.kind for one in FORMATS)]
-    return pseudonymize(read_documents(spark, data_dir).select("doc_id", "text"), key).select("doc_id", "text", *counts)
+    docs = read_corpus(spark, data_dir, "documents").select("doc_id", "text")
+    return pseudonymize(docs, key).select("doc_id", "text", *counts)
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
 
     kinds = [rule.kind for rule in BASE_RULES]
     base = F.filter("secrets", lambda secret: secret["kind"].isin(kinds))
-    scanned = SecretLedger(spark, ledger or scratch_folder(spark)).scan(read_documents(spark, data_dir))
+    scanned = SecretLedger(spark, ledger or scratch_folder(spark)).scan(read_corpus(spark, data_dir, "documents"))
     return scanned.select(
         "doc_id",
         *(_count(F.col("secrets.kind"), kind) for kind in kinds),
@@ -118,7 +119,7 @@ def secret_findings(spark: SparkSession, data_dir: str, ledger: str | None = Non
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays of those whose texts differ from it only in whitespace."""
-    copies = exact_copies(read_documents(spark, data_dir))
+    copies = exact_copies(read_corpus(spark, data_dir, "documents"))
     return copies.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
