@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the tables ``labels`` and
 ``benchmark``, and works on all that the stage before it kept. The first four only drop documents,
-and pass on every column. How each treats nulls, empty and long texts, ties and repeated rows is
-stated by its operator; an empty table goes through all five and gives an empty mix.
+and pass on every column, whatever its name. Every stage reads texts of any length whole, and turns
+an empty table into an empty one.
 
     spark-submit --properties-file conf/cluster.conf corpus_pipeline.py DATA_DIR OUTPUT_DIR
 """
@@ -21,27 +21,45 @@ from tillstream.session import build_session, materialize, workspace
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a tagger, fitted on the labelled ones, finds toxic."""
+    """Drop the documents that a tagger, fitted on the labelled ones, finds toxic.
+
+    A score that ties with the threshold is toxic. Null and empty texts and null ids stay, null labels
+    are not learned from, and rows that share an id stay or go together.
+    """
     return toxicity_model(docs, read_corpus(spark, sf_dir, "labels")).drop_toxic(docs, DECISION_THRESHOLD)
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one of the documents that differ only in whitespace."""
+    """Keep one of the documents that differ only in whitespace: the longest, then the smallest id.
+
+    Null and empty texts are copies of each other, and so are repeated rows. A null id loses a tie.
+    """
     return drop_exact_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group that is linked by a shingle similarity of 0.8 or more."""
+    """Keep the first document of each group that is linked by a shingle similarity of 0.8 or more.
+
+    Null and wordless texts and null ids are linked with nothing, and stay. Rows that share an id stay
+    or go together.
+    """
     return JaccardJoin().keep_one(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote the benchmark, as the text around a quotation may give its answer away."""
+    """Drop the documents that quote the benchmark, as the text around a quotation may give its answer away.
+
+    Null and wordless texts and null ids stay, and rows that share an id stay or go together.
+    """
     return drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the sources to their target weights, as pieces of documents in shuffled shards."""
+    """Draw the sources to their target weights, as pieces of documents in shuffled shards.
+
+    Null is a source and an id like any other. Null and wordless texts give no piece, and rows that
+    are equal in id, source and text count once.
+    """
     return planned_mix(docs).shards()
 
 
