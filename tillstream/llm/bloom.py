@@ -1,7 +1,7 @@
 """Bloom filters made of DataFrame functions, and joins that use them to keep texts out of the shuffle.
 
 The filter is *blocked*: a hash picks one 64-bit word and four bits in it, together called its
-*probe*. It is a table of words, so testing a row is one lookup in a broadcast join.
+*probe*. It is a table of short pages of words, so testing a row is one lookup in a broadcast join.
 """
 
 from dataclasses import dataclass
@@ -15,6 +15,7 @@ from tillstream.session import Store, materialize
 
 # The bound on what is broadcast: 128 MB of bits. A fuller filter lets more rows through, and loses none.
 MAX_WORDS = 1 << 24
+_PAGE_BITS = 4
 _PROBES_PER_WORD = 4
 _BIT_SHIFTS = (0, 6, 12, 18)
 _WORD_SHIFT = 24
@@ -25,7 +26,7 @@ _PROBE_MASK = (1 << 48) - 1
 class BloomFilter:
     """A set that may wrongly hold about one key in 200, in ``size`` words (a power of two)."""
 
-    words: DataFrame
+    pages: DataFrame
     size: int
 
     @classmethod
@@ -46,9 +47,10 @@ class BloomFilter:
     @classmethod
     def _of_probes(cls, probes: DataFrame) -> "BloomFilter":
         size = min(MAX_WORDS, 1 << (probes.count() // _PROBES_PER_WORD).bit_length())
-        probe = F.col("probe")
-        words = probes.groupBy(_word(probe, size).alias("_word")).agg(F.bit_or(_bits(probe)).alias("_bits"))
-        return cls(words, size)
+        (page, word), bits = _address(F.col("probe"), size), _bits(F.col("probe"))
+        placed = probes.select(page.alias("_page"), word.alias("word"), bits.alias("bits"))
+        words = (F.expr(f"bit_or(if(word = {word}, bits, 0))") for word in range(1 << _PAGE_BITS))
+        return cls(placed.groupBy("_page").agg(F.array(*words).alias("_words")), size)
 
     def hits(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose key may be in the set."""
@@ -59,20 +61,21 @@ class BloomFilter:
         return self._tested(rows, key, "left_anti")
 
     def _tested(self, rows: DataFrame, key: str, how: str) -> DataFrame:
-        probe = F.col("_probe")
-        all_set = _bits(probe).bitwiseAND(F.bitwise_not("_bits")) == 0
-        found = (_word(probe, self.size) == F.col("_word")) & all_set
+        (page, word), bits = _address(F.col("_probe"), self.size), _bits(F.col("_probe"))
+        found = (page == F.col("_page")) & (bits.bitwiseAND(F.bitwise_not(F.col("_words")[word])) == 0)
         # A generator keeps the optimiser from copying a costly key into each use of the probe.
         probed = rows.withColumn("_probe", F.explode(F.array(_probe(key))))
-        return probed.join(F.broadcast(self.words), found, how).drop("_probe")
+        return probed.join(F.broadcast(self.pages), found, how).drop("_probe")
 
 
 def _probe(key: str) -> Column:
     return F.xxhash64(key).bitwiseAND(_PROBE_MASK)
 
 
-def _word(probe: Column, size: int) -> Column:
-    return F.shiftright(probe, _WORD_SHIFT).bitwiseAND(size - 1)
+def _address(probe: Column, size: int) -> tuple[Column, Column]:
+    """A probe's page, and its word in that page."""
+    word = F.shiftright(probe, _WORD_SHIFT).bitwiseAND(size - 1).cast("int")
+    return F.shiftright(word, _PAGE_BITS), word.bitwiseAND((1 << _PAGE_BITS) - 1)
 
 
 def _bits(probe: Column) -> Column:
