@@ -84,11 +84,6 @@ def _bits(probe: Column) -> Column:
     return reduce(lambda left, right: left.bitwiseOR(right), (F.call_function("shiftleft", one, at) for at in places))
 
 
-def texts_of(docs: DataFrame) -> DataFrame:
-    """Just ``doc_id``, as a long so that equal ids hash alike, and ``text``."""
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-
-
 def attach(rows: DataFrame, entries: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join wide rows with a stored table that has few of their keys; only rows that may match are shuffled."""
     keys = BloomFilter.of(entries, key)

@@ -9,10 +9,14 @@
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstream.operators.records import on_all_cores
 from tillstream.sources.tables import table_path
 
+ARROW_BATCH_BYTES = 4 << 20
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the corpus tables, with all the columns that its files have."""
@@ -22,3 +26,19 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents, split finely enough for every core to work on their texts."""
     return on_all_cores(read_corpus(spark, data_dir, "documents"), ["doc_id"])
+
+
+def texts_of(docs: DataFrame) -> DataFrame:
+    """Just ``doc_id``, as a long so that equal ids hash alike, and ``text``, :func:`in_small_batches`."""
+    return in_small_batches(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+
+
+def in_small_batches(rows: DataFrame) -> DataFrame:
+    """Have rows reach Python a few megabytes at a time, unless the session has a limit of its own.
+
+    Spark's usual 10,000 rows can be hundreds of megabytes of text, held on both sides. Plans run
+    later than they are made, so the limit stays set on the session.
+    """
+    if rows.sparkSession.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return rows

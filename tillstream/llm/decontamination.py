@@ -19,14 +19,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.bloom import texts_of, without_ids
+from tillstream.llm.bloom import without_ids
+from tillstream.llm.corpus import texts_of
 from tillstream.llm.cutting import cut_spans
 from tillstream.llm.expressions import covered, merged_spans
 from tillstream.llm.fm_index import FmIndex
 from tillstream.llm.words import SPANS, Words, alphanumeric, chunks, lists, ranges, span_array
 from tillstream.session import materialize, workspace
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 # The bound on what is broadcast: a larger benchmark is searched block by block.
 BLOCK_CHARACTERS = 16 << 20
 _FINDING = f"doc_id long, text_hash long, n_words long, spans {SPANS}, items array<string>"

@@ -25,8 +25,9 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.bloom import BloomFilter, texts_of, without_ids
+from tillstream.llm.bloom import BloomFilter, without_ids
 from tillstream.llm.components import smallest_reachable
+from tillstream.llm.corpus import texts_of
 from tillstream.llm.rtree import CountTree
 from tillstream.llm.shingles import commonness_table, shingle_sets
 from tillstream.llm.words import chunks, lists, offsets_of, ranges, run_bounds
@@ -39,11 +40,8 @@ _SEARCHED = "block long, doc_id long, point binary, partners array<struct<target
 _SHINGLES_PER_GROUP = 4
 # Every open pair is examined as soon as there are at most this many for each member of a block.
 _OPEN_PAIRS_PER_MEMBER = 4
-# Rows that carry sets are large. Every step ends in a table, so its shuffle files can go at once.
-_SETTINGS = {
-    "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# Every step ends in a table, so its shuffle files can go at once.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)

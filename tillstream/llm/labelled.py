@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.bloom import texts_of
+from tillstream.llm.corpus import texts_of
 
 
 def in_fold(folds: int, fold: int) -> Column:

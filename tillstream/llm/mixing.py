@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.llm.bloom import BloomFilter
+from tillstream.llm.corpus import in_small_batches
 from tillstream.llm.splitting_tree import QUOTA_FIELDS, Node
 from tillstream.llm.words import Words, chunks
 from tillstream.operators.joins import lookup
@@ -79,7 +80,7 @@ class Mixer:
         """The documents with their source's key, and two lots that both identify and order the rows."""
         content = F.xxhash64(F.lit(self.seed), "text", F.col("text").isNull(), self._stream())
         lots = (F.xxhash64(F.lit(lane), "doc_id", content).alias(name) for lane, name in enumerate(_ROW_KEY))
-        return docs.select(F.col("doc_id").cast("long"), "source", "text", self._stream(), *lots)
+        return in_small_batches(docs).select(F.col("doc_id").cast("long"), "source", "text", self._stream(), *lots)
 
     def _stream(self) -> Column:
         return F.xxhash64(F.lit(self.seed), "source", F.col("source").isNull()).alias("stream")

@@ -17,6 +17,7 @@ from tillstream.llm.words import Phrases, Words, chunks, offsets_of, ranges
 
 # The size in bytes of the commonness table, whatever the corpus.
 SLOTS = 1 << 22
+_COMPARED_BYTES = 2 << 20
 
 
 def shingle_sets(texts: pa.Array, width: int, commonness: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -55,7 +56,7 @@ def commonness_table(docs: DataFrame, width: int) -> np.ndarray:
     """
 
     def shared(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, _COMPARED_BYTES):
             shingles = np.sort(shingle_sets(chunk["text"], width)[0]).view(np.int64)
             repeats, counts = np.unique(shingles[1:][shingles[1:] == shingles[:-1]], return_counts=True)
             yield pa.record_batch({"shingle": repeats, "documents": counts + 1})

@@ -17,7 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.bloom import BloomFilter, attach, texts_of
+from tillstream.llm.bloom import BloomFilter, attach
+from tillstream.llm.corpus import texts_of
 from tillstream.llm.cutting import cut_spans
 from tillstream.llm.expressions import merged_spans, span
 from tillstream.llm.recompression import Fingerprints, Stretches

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillstream.llm.corpus import in_small_batches
 from tillstream.session import materialize
 from tillstream.sources import folders
 
@@ -47,7 +48,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, compression: int =
     if folders.find(spark, folder, f"*{SUFFIX}"):
         raise FileExistsError(f"{folder} already holds archives")
     folders.create(spark, folder)
-    rows = pages.select(F.col("page_id").cast("long"), "url", F.col("html").cast("binary"))
+    rows = in_small_batches(pages).select(F.col("page_id").cast("long"), "url", F.col("html").cast("binary"))
     write = partial(_write, folders.qualified(spark, folder), date, compression)
     return materialize(rows.mapInArrow(write, from_arrow_schema(_INDEX)))
 

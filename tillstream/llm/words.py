@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# How much text a task works on at a time. Its arrays take about thirty times as much memory.
-CHUNK_BYTES = 2 << 20
+# How much text a task works on at a time. Its arrays take about fifty times as much memory.
+CHUNK_BYTES = 1 << 20
 SPAN = pa.struct([("start", pa.int32()), ("end", pa.int32())])
 SPANS = "array<struct<start: int, end: int>>"
 
@@ -35,6 +35,8 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         bounds = run_bounds(filled)
         for start, end in zip(bounds[:-1], bounds[1:]):
             yield batch.slice(start, end - start)
+    # Workers are reused, and would otherwise sit on the most that any task has needed.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(values: np.ndarray) -> np.ndarray:
