@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstream.llm.bloom import BloomFilter
@@ -20,13 +20,13 @@ from tillstream.llm.splitting_tree import QUOTA_FIELDS, Node
 from tillstream.llm.words import Words, chunks
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import numbered
-from tillstream.operators.sequences import Sequences
 from tillstream.session import Store, materialize, task_count, workspace
 
 # A task follows a node down so many levels; then the nodes are spread over the cluster again.
 LEVELS_PER_STAGE = 8
 # More sources than about this many are dealt into several trees over the same shards.
 SOURCES_PER_TREE = 1 << 16
+_SECTION_BITS = 12
 _NODE = "first long, end long, quotas array<long>"
 _BLOCK = "stream long, epoch long, block long, words long, shard long, position long"
 _PIECE = ("shard", "position", "offset", "epoch", "first_word", "n_words")
@@ -71,10 +71,10 @@ class Mixer:
         with workspace(docs.sparkSession) as store:
             size = F.arrow_udf(_word_counts, "long")("text").alias("size")
             sizes = store(self.keyed(docs).select("doc_id", "stream", *_ROW_KEY, size).distinct())
-            laid_out = Sequences.of(sizes, ["stream"], _ROW_KEY).scan(totals={"end": F.col("size")}).rows
-            rows = materialize(laid_out.withColumn("start", F.col("end") - F.col("size")))
-            sources = materialize(self._targets(sizes, weights, store))
-            return Mix(self, docs, rows, sources, materialize(self._pieces(rows, self._drawn_blocks(sources))))
+            rows, sources = materialize(_laid_out(sizes)), materialize(self._targets(sizes, weights, store))
+            # Once stored, the blocks have a known size. Spark would else take them for as few as the sources.
+            blocks = store(self._drawn_blocks(sources))
+            return Mix(self, docs, rows, sources, materialize(self._pieces(rows, blocks)))
 
     def keyed(self, docs: DataFrame) -> DataFrame:
         """The documents with their source's key, and two lots that both identify and order the rows."""
@@ -165,6 +165,16 @@ class Mix:
         return dealt.sortWithinPartitions("shard", "position", "source", "offset")
 
 
+def _laid_out(sizes: DataFrame) -> DataFrame:
+    """Each document's ``start`` and ``end`` in its stream. Sums run within sections, so a hot source is split."""
+    sectioned = sizes.withColumn("section", F.shiftright("lot", 64 - _SECTION_BITS))
+    sections = sectioned.groupBy("stream", "section").agg(F.sum("size").alias("size"))
+    before = F.sum("size").over(Window.partitionBy("stream").orderBy("section")) - F.col("size")
+    placed = sectioned.join(sections.select("stream", "section", before.alias("before")), ["stream", "section"])
+    end = F.col("before") + F.sum("size").over(Window.partitionBy("stream", "section").orderBy(*_ROW_KEY))
+    return placed.select(*sizes.columns, end.alias("end")).withColumn("start", F.col("end") - F.col("size"))
+
+
 def _nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[Node]:
     for batch in batches:
         for first, end, quotas in zip(batch["first"], batch["end"], batch["quotas"]):
