@@ -65,7 +65,7 @@ def start_daily_actives(
             table.upsert(activity.as_daily_actives(_enriched(winners, dimensions, day_or_today(as_of, zone))))
 
     # Wrong clocks can scatter even a small batch over many days, whose folders are then written side by side.
-    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k"}
+    settings = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
     views = _slimmed(open_page_views(spark, source))
     return start_job("daily-actives", views, merge, progress, trigger, settings=settings)
 

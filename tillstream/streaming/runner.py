@@ -25,6 +25,8 @@ BATCH_SECONDS = 5
 LIVE = every(BATCH_SECONDS)
 CATCH_UP: Trigger = {"availableNow": True}
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 # Defaults for what the session leaves unset. State is kept off the heap, a batch uploads only what
 # it changed, and a write does not first look whether its key is new. A cached batch lives for
 # seconds, so it is neither compressed nor spread over many tiny partitions.
@@ -32,9 +34,7 @@ _DEFAULTS = {
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.pushdown.inFilterThreshold": str(KEYS_PER_LIST),
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
@@ -131,6 +131,9 @@ def _state_partitions(spark: SparkSession) -> int:
 
 def _unset_defaults(spark: SparkSession, progress: str) -> dict[str, str]:
     defaults = _DEFAULTS | (_LOCAL_DISK_DEFAULTS if folders.is_local(spark, progress) else {})
+    if spark.conf.get(_STATE_STORE, None) in (None, _DEFAULTS[_STATE_STORE]):
+        # In RocksDB a join can keep its state in one store per partition instead of four.
+        defaults["spark.sql.streaming.join.stateFormatVersion"] = "3"
     # Spark would list many folders with a task for each.
     defaults["spark.sql.sources.parallelPartitionDiscovery.parallelism"] = str(spark.sparkContext.defaultParallelism)
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
