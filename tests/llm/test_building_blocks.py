@@ -2,17 +2,20 @@
 
 import random
 import re
+import subprocess
+import sys
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from tests.llm.support import documents, split
 from tests.support import frame, rows
-from tillstream.llm import bloom, components
+from tillstream.llm import bloom, components, queries, warc
 from tillstream.llm.bloom import BloomFilter, without_ids
 from tillstream.llm.cutting import cut_spans
 from tillstream.llm.expressions import merged_spans, running_sums
@@ -88,3 +91,9 @@ def test_cutting_keeps_all_else_byte_for_byte(spark):
         (3, None, 0, 0, "extra"),
         (4, "whole\n", 1, 0, "extra"),
     ]
+
+
+def test_task_code_loads_where_the_package_is_not_installed():
+    operators = [value for module in (queries, warc) for value in vars(module).values() if callable(value)]
+    load = "import pickle, sys; sys.modules['tillstream'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=cloudpickle.dumps(operators), check=True)

@@ -4,9 +4,10 @@ They take documents as a DataFrame with an integer ``doc_id`` and a ``text``. Ot
 get in the way, whatever their names: reports leave them out, and filters pass them on unchanged.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import tillstream
+
 # Task code travels with the job, so executors need numpy, pandas and pyarrow but no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# That includes the general helpers, because a task that is a method brings its whole class along.
+cloudpickle.register_pickle_by_value(tillstream)
