@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows
+from tillstream.operators import cooccurrence
 from tillstream.operators.containment import containment_join
 from tillstream.operators.cooccurrence import top_partners
 from tillstream.operators.graphs import connected_components, page_rank
 from tillstream.operators.segmentation import learn_dictionary, segment
 from tillstream.plans.sales import word_search
+from tillstream.session import materialize
 
 
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
@@ -41,11 +43,8 @@ def test_page_rank_matches_the_textbook_iteration(spark, edges):
     assert [score for _, score in rows(ranked)] == pytest.approx(scores, rel=1e-12)
 
 
-@pytest.mark.parametrize("small_basket", [0, 6])
-def test_top_partners_match_counting_all_pairs(spark, small_basket):
-    chance = random.Random(small_basket)
-    sizes = [1, 2, 2, 3, 4, 6] * 6 + [7, 9, 15, 30, 60, 60]
-    baskets = [chance.sample(range(90), size) for size in sizes] + [list(range(100, 108)), [200, 201]]
+def assert_top_partners(spark, baskets, pairs_per_member):
+    """Compare the best three with counting all pairs, and return how many pairs there are."""
     together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
     partners = defaultdict(list)
     for (item, partner), count in together.items():
@@ -56,8 +55,26 @@ def test_top_partners_match_counting_all_pairs(spark, small_basket):
         for place, (count, partner) in enumerate(sorted(partners[item])[:3], 1)
     ]
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    found = top_partners(frame(spark, "basket long, item long", members), 3, small_basket)
+    found = top_partners(frame(spark, "basket long, item long", members), 3, pairs_per_member)
     assert rows(found, "item", "place", "partner", "together") == expected
+    return len(together)
+
+
+@pytest.mark.parametrize("pairs_per_member", [0, 2, 100])
+def test_top_partners_match_counting_all_pairs(spark, pairs_per_member):
+    chance = random.Random(pairs_per_member)
+    sizes = [1, 2, 2, 3, 4, 6] * 6 + [7, 9, 15, 30, 60, 60]
+    baskets = [chance.sample(range(90), size) for size in sizes] + [list(range(100, 108)), [200, 201]]
+    skewed = [{300 + int(chance.paretovariate(0.4)) % 400 for _ in range(size)} for size in [4, 9, 90] * 50]
+    assert_top_partners(spark, baskets + skewed, pairs_per_member)
+
+
+def test_large_baskets_that_overlap_irregularly_list_few_of_their_pairs(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(cooccurrence, "materialize", lambda table: stored.append(materialize(table)) or stored[-1])
+    chance = random.Random(3)
+    pairs = assert_top_partners(spark, [chance.sample(range(1000), 400) for _ in range(16)], 16)
+    assert max(table.count() for table in stored) < pairs / 10
 
 
 def test_two_baskets_with_the_whole_catalogue_are_not_expanded(spark):

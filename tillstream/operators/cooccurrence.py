@@ -1,96 +1,158 @@
 """Which items share baskets most often, exactly, even if one basket holds most of the catalogue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.operators.joins import blocked_join, lookup
 from tillstream.operators.ranking import top_per_key
+from tillstream.operators.sequences import Sequences
 from tillstream.session import materialize
 
-SMALL_BASKET = 64
+PAIRS_PER_MEMBER = 16
+# The most items that are ever gathered in one row.
+MAX_LISTED = 512
+# How many of a large basket's most widely held items are tried first, for each partner asked for.
+_SEEDS_PER_PLACE = 4
+# An item in more baskets than this fills so much of its 64-bit signature that it rules out little.
+_SHARP_DEGREE = 32
+_PAIR = ["item", "partner"]
 
 
 def pair_counts(members: DataFrame) -> DataFrame:
     """Baskets shared by each ``item`` and ``partner``. Only for baskets of a known, small size."""
     baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
     pairs = baskets.withColumn("item", F.explode("items")).select("item", F.explode("items").alias("partner"))
-    return pairs.where(F.col("item") != F.col("partner")).groupBy("item", "partner").agg(F.count("*").alias("together"))
+    return _counted(pairs.where(F.col("item") != F.col("partner")))
 
 
-def top_partners(members: DataFrame, k: int, small_basket: int = SMALL_BASKET) -> DataFrame:
+def top_partners(members: DataFrame, k: int, pairs_per_member: int = PAIRS_PER_MEMBER) -> DataFrame:
     """For each item, the ``k`` partners that share most baskets with it; ties go to the lowest.
 
-    ``members`` holds each (``basket``, ``item``) once. Only baskets of up to ``small_basket`` items
-    are expanded into pairs. Larger ones count in full, but through :class:`_LargeBaskets`. A
-    partner that shares no small basket with an item can only be among its best ``k`` if it is so
-    by large baskets alone, so the two sets of candidates together miss nothing.
+    ``members`` holds each (``basket``, ``item``) once. The smallest baskets are expanded into pairs,
+    as far as that gives at most ``pairs_per_member`` for each row. The others count in full, but
+    through :class:`_LargeBaskets`, so the setting never changes the result.
     """
-    sized = materialize(lookup(members, members.groupBy("basket").agg(F.count("*").alias("size")), "basket"))
-    is_small = F.col("size") <= small_basket
-    counted = pair_counts(sized.where(is_small & (F.col("size") > 1)))
-    if not sized.where(~is_small).isEmpty():
-        large = _LargeBaskets(sized.where(~is_small), k)
-        candidates = counted.unionByName(large.best_partners().withColumn("together", F.lit(0)))
-        counted = large.add_shared(candidates.groupBy("item", "partner").agg(F.sum("together").alias("together")))
-    return top_per_key(counted, ["item"], [F.desc("together"), "partner"], k)
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    sized = materialize(lookup(members, sizes, "basket", "inner"))
+    large_from = _smallest_unaffordable(sized, pairs_per_member)
+    if large_from is None:
+        return _best(pair_counts(sized), k)
+    is_large = F.col("size") >= large_from
+    return _best(_LargeBaskets(sized.where(is_large), k).added_to(pair_counts(sized.where(~is_large))), k)
+
+
+def _smallest_unaffordable(sized: DataFrame, pairs_per_member: int) -> int | None:
+    """The size from which baskets are not expanded into pairs, if there is one."""
+    histogram = sorted(sized.groupBy(F.least("size", F.lit(MAX_LISTED + 1))).count().collect())
+    budget = pairs_per_member * sum(members for _, members in histogram)
+    for size, members in histogram:
+        budget -= (size - 1) * members
+        if budget < 0 or size > MAX_LISTED:
+            return size
+    return None
 
 
 class _LargeBaskets:
-    """Counts shared large baskets without listing their pairs of items.
-
-    Items that lie in exactly the same large baskets are one *kind*, and only kinds are compared.
-    A kind's own largest basket is not expanded even into kinds: whether a partner is in it is
-    looked up, and of the partners that share nothing else, only the lowest few can win.
-
-    So two baskets of a million items each give at most three kinds: the items in the first basket
-    only, those in the second only, and those in both.
-
-    Attributes:
-        profiles: each ``item`` with its ``kind`` and its ``largest`` basket.
-        overlaps: for two kinds, the baskets they share, leaving out the first kind's largest.
+    """Counts shared large baskets, but only for pairs that could be among an item's best.
+
+    - Items that lie in exactly the same large baskets are one *kind*. Its first item searches for
+      all of them, and only its lowest few can be anyone's partners.
+    - A few likely partners from each basket give each item a *bar*: its last place so far.
+    - An item's *degree* is its number of large baskets, and its *signature* has a bit for each. They
+      bound what two items can share, and a pair that cannot reach the bar is never listed.
+    - A partner that reaches a bar of ``n`` cannot lie in the item's ``n - 1`` largest baskets alone.
+      Those are not searched; whether a partner found elsewhere is in them is looked up.
     """
 
     def __init__(self, members: DataFrame, k: int):
-        self.members = members
+        self.members, self.k = members, k
         # One more than asked for, since an item may find itself among them.
         self.keep = k + 1
         # A 128-bit hash of the set of baskets, built without gathering the set.
-        fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(f"half{half}") for half in (1, 2)))
-        largest = F.max(F.struct("size", "basket"))["basket"]
-        self.profiles = materialize(members.groupBy("item").agg(fingerprint.alias("kind"), largest.alias("largest")))
-        kinds = lookup(members, self.profiles, "item").select("basket", "kind", "largest").distinct()
-        lesser = kinds.where(F.col("basket") != F.col("largest"))
-        met = blocked_join(lesser, kinds.select("basket", F.col("kind").alias("partner_kind")), "basket")
-        self.overlaps = materialize(met.groupBy("kind", "partner_kind", "largest").agg(F.count("*").alias("together")))
-
-    def best_partners(self) -> DataFrame:
-        """Each item's leading partners by large baskets alone."""
-        # Partners of one kind tie, so only its lowest are candidates; likewise in the largest basket.
-        lowest_of_kind = top_per_key(self._partner_kinds(), ["partner_kind"], ["partner"], self.keep)
-        near = lookup(self.overlaps, lowest_of_kind, "partner_kind", "inner")
-        lowest_of_basket = top_per_key(self._partner_baskets(), ["largest"], ["partner"], self.keep)
-        far = lookup(self.profiles.select("kind", "largest").distinct(), lowest_of_basket, "largest", "inner")
-        options = near.unionByName(far.withColumn("together", F.lit(0)), allowMissingColumns=True)
-        once = options.groupBy("kind", "largest", "partner").agg(F.max("together").alias("together"))
-        counted = self._add_largest(once)
-        best = top_per_key(counted, ["kind"], [F.desc("together"), "partner"], self.keep).select("kind", "partner")
-        per_item = lookup(self.profiles, best, "kind", "inner").select("item", "partner")
-        return per_item.where(F.col("item") != F.col("partner"))
-
-    def add_shared(self, pairs: DataFrame) -> DataFrame:
-        """Add to each pair's ``together`` the large baskets that hold both."""
-        typed = lookup(lookup(pairs, self.profiles, "item"), self._partner_kinds(), "partner")
-        lesser = self.overlaps.select("kind", "partner_kind", F.col("together").alias("lesser"))
-        together = F.col("together") + F.coalesce("lesser", F.lit(0))
-        counted = lookup(typed, lesser, ["kind", "partner_kind"]).withColumn("together", together)
-        return self._add_largest(counted).select("item", "partner", "together")
-
-    def _add_largest(self, pairs: DataFrame) -> DataFrame:
-        found = lookup(pairs, self._partner_baskets().withColumn("inside", F.lit(1)), ["largest", "partner"])
-        return found.withColumn("together", F.col("together") + F.coalesce("inside", F.lit(0))).drop("inside")
-
-    def _partner_kinds(self) -> DataFrame:
-        return self.profiles.select(F.col("item").alias("partner"), F.col("kind").alias("partner_kind"))
-
-    def _partner_baskets(self) -> DataFrame:
-        return self.members.select(F.col("basket").alias("largest"), F.col("item").alias("partner"))
+        kind = F.struct(*(F.bit_xor(F.xxhash64(F.lit(half), "basket")).alias(f"half{half}") for half in (1, 2)))
+        signature = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.hash("basket"), 64)))
+        outline = F.struct(F.count("*").alias("degree"), signature.alias("signature"))
+        self.profiles = materialize(members.groupBy("item").agg(kind.alias("kind"), outline.alias("outline")))
+        lowest_of_kind = top_per_key(self.profiles, ["kind"], ["item"], self.keep)
+        self.eligible = materialize(lookup(members, lowest_of_kind.drop("kind"), "item", "inner"))
+
+    def added_to(self, listed: DataFrame) -> DataFrame:
+        """Pair counts of the other baskets, with these added for every pair that is among its item's best.
+
+        A partner that is not ``listed`` can only be so if it is among the best by large baskets alone.
+        """
+        both = listed.unionByName(self._best_partners().withColumn("exact", F.lit(True)), allowMissingColumns=True)
+        known = materialize(both.groupBy(_PAIR).agg(F.sum("together").alias("together"), F.max("exact").alias("exact")))
+        outlined = lookup(known.where(F.col("exact").isNull()), self.profiles, "item", "inner")
+        outlined = lookup(outlined, _as_partners(self.profiles.drop("kind")), "partner", "inner")
+        barred = lookup(outlined, _bars(_best(known, self.k), self.k), "item")
+        contenders = materialize(barred.where(_reaches_bar(F.col("together") + _most_shared())).select(_PAIR))
+        return _summed(known.drop("exact"), self._shared(contenders, self.members))
+
+    def _best_partners(self) -> DataFrame:
+        """Each item's leading partners by large baskets alone, with their exact counts."""
+        searchers = self.eligible.where(F.col("place") == 1).drop("place")
+        partners = _as_partners(self.eligible.select("basket", "item", "outline"))
+        guessed = materialize(_best(_counted(lookup(searchers, self._seeds(partners), "basket", "inner")), self.keep))
+        found = self._search(lookup(searchers, _bars(guessed, self.keep), "item", "inner"), partners)
+        either = guessed.drop("place").unionByName(found).groupBy(_PAIR).agg(F.max("together").alias("together"))
+        per_kind = lookup(_best(either, self.keep), self.profiles, "item").select("kind", "partner", "together")
+        per_item = lookup(self.profiles, per_kind, "kind", "inner")
+        return per_item.where(F.col("item") != F.col("partner")).select(*_PAIR, "together")
+
+    def _seeds(self, partners: DataFrame) -> DataFrame:
+        """Each basket's most widely held items, and its lowest, which beat all others that share nothing else."""
+        widest_first = [F.desc("partner_outline.degree"), "partner"]
+        widest = top_per_key(partners, ["basket"], widest_first, _SEEDS_PER_PLACE * self.keep)
+        lowest = top_per_key(partners, ["basket"], ["partner"], self.keep)
+        return widest.union(lowest).select("basket", "partner").distinct()
+
+    def _search(self, searchers: DataFrame, partners: DataFrame) -> DataFrame:
+        """Exact counts for at least the partners that share several baskets and reach the bar."""
+        ranked = materialize(Sequences.of(searchers, ["item"], ["size", "basket"]).scan(totals={"rank": F.lit(1)}).rows)
+        degree = F.col("outline.degree")
+        spared = F.greatest(F.when(degree <= _SHARP_DEGREE, F.col("bar") - 1), F.lit(1))
+        is_searched = F.col("rank") <= degree - spared
+        met = blocked_join(ranked.where(is_searched), partners, "basket")
+        counted = materialize(_counted(met.where((_most_shared() > 1) & _reaches_bar(_most_shared()))))
+        return _summed(counted, self._shared(counted.select(_PAIR), ranked.where(~is_searched)))
+
+    def _shared(self, pairs: DataFrame, baskets: DataFrame) -> DataFrame:
+        """How many of the ``baskets`` given for each pair's item hold its partner, if any do."""
+        tried = blocked_join(baskets.select("item", "basket"), pairs, "item")
+        return _counted(lookup(tried, _as_partners(self.members), ["basket", "partner"], "left_semi"))
+
+
+def _most_shared() -> Column:
+    """Each bit that only one of two signatures has stands for a basket that the other item is not in."""
+
+    def most(own: Column, other: Column) -> Column:
+        return own["degree"] - F.bit_count(own["signature"].bitwiseAND(F.bitwise_not(other["signature"])))
+
+    item, partner = F.col("outline"), F.col("partner_outline")
+    return F.least(most(item, partner), most(partner, item))
+
+
+def _bars(best: DataFrame, place: int) -> DataFrame:
+    return best.where(F.col("place") == place).select(*_PAIR, "together").toDF("item", "bar_partner", "bar")
+
+
+def _reaches_bar(together: Column) -> Column:
+    wins_tie = (F.col("partner") <= F.col("bar_partner")).cast("int")
+    return F.col("bar").isNull() | (together + wins_tie > F.col("bar"))
+
+
+def _as_partners(items: DataFrame) -> DataFrame:
+    return items.withColumnsRenamed({"item": "partner", "outline": "partner_outline"})
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy(_PAIR).agg(F.count("*").alias("together"))
+
+
+def _summed(counts: DataFrame, more: DataFrame) -> DataFrame:
+    return counts.unionByName(more).groupBy(_PAIR).agg(F.sum("together").alias("together"))
+
+
+def _best(counts: DataFrame, k: int) -> DataFrame:
+    return top_per_key(counts, ["item"], [F.desc("together"), "partner"], k)
