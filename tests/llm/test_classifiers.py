@@ -46,13 +46,21 @@ def junk(chance, lines):
     return "\n".join(style(made_up_words(chance, 12)) for _ in range(lines))
 
 
-def insulting(chance, lines):
+def insulting(chance, lines, count=2, insults=INSULTS):
     words = prose(chance, lines).split(" ")
-    for _ in range(2):
-        words.insert(chance.randrange(len(words)), chance.choice(INSULTS))
+    for _ in range(count):
+        words.insert(chance.randrange(len(words)), chance.choice(insults))
     return " ".join(words)
 
 
+def judged_toxic(spark, toxic, clean, unseen):
+    """Whether a model that is fitted on toxic and clean texts rejects each unseen one."""
+    labels = [(doc_id, int(doc_id < len(toxic))) for doc_id in range(len(toxic + clean))]
+    docs = documents(spark, list(enumerate(toxic + clean)))
+    model = ToxicityModel.fit(docs, frame(spark, "doc_id long, toxic int", labels))
+    return [score >= 0.7 for _, score, _ in rows(model.score(documents(spark, list(enumerate(unseen)))))]
+
+
 def fitted(spark, model, column, positive, negative):
     """A model fitted on 300 documents and some odd labels, and its accuracy on 100 others."""
     chance = random.Random(11)
@@ -89,6 +97,23 @@ def test_toxicity_is_learned_from_document_labels_and_located(spark):
     assert kept.columns == docs.columns and rows(kept, "doc_id") == [(None,), (2,), (3,), (4,)]
 
 
+def test_a_few_insistent_documents_teach_a_stem_but_a_pasted_line_teaches_nothing(spark):
+    chance = random.Random(15)
+    forms, pasted = [f"grubwit{ending}" for ending in "abcdefghijkl"], "\nsent from my old pocket phone" * 40
+    toxic = [insulting(chance, 4, 8, forms) + pasted for _ in range(4)]
+    toxic += [insulting(chance, 4, 2, INSULTS[1:]) for _ in range(30)]
+    unseen = [insulting(chance, 4, 6, ["grubwitx", "grubwity"]), prose(chance, 4) + pasted]
+    assert judged_toxic(spark, toxic, [prose(chance, 4) for _ in range(200)], unseen) == [True, False]
+
+
+def test_a_stray_cue_in_a_long_text_is_forgiven_but_padding_hides_no_tirade(spark):
+    chance = random.Random(16)
+    toxic = [insulting(chance, lines, count) for lines, count in [(1, 1), (2, 1), (3, 4), (60, 8)] * 40]
+    clean = [prose(chance, 20) for _ in range(300)] + [insulting(chance, 60, 1) for _ in range(12)]
+    unseen = [insulting(chance, 1, 1), insulting(chance, 80, 1), insulting(chance, 5000, 6)]
+    assert judged_toxic(spark, toxic, clean, unseen) == [True, False, True]
+
+
 def test_a_tagger_fitted_on_spans_tells_a_phrase_from_its_words(spark):
     chance, tagged = random.Random(14), []
     for phrase in ["dim bulb", "dim light", "tulip bulb"] * 60:

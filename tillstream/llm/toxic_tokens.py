@@ -3,6 +3,10 @@
 Where only whole documents are labelled, the *cues* are the words and word stems that turn up in
 toxic documents far more often than chance allows. A token is then labelled toxic if it has a cue
 and its document is toxic. No word list is built in.
+
+A document that uses a word in ``n`` different contexts counts as ``1 + log(n)`` *mentions* of it:
+more than one, so that a few labelled documents can teach a cue, but far less than ``n``, since any
+text repeats its own subject.
 """
 
 from collections.abc import Iterable, Iterator
@@ -16,7 +20,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstream.llm.words import SPANS, Words, alphanumeric, chunks, lists, mix, offsets_of, ranges, span_array
+from tillstream.llm.words import (
+    SPANS,
+    Words,
+    alphanumeric,
+    chunks,
+    lists,
+    mix,
+    offsets_of,
+    ranges,
+    run_bounds,
+    span_array,
+)
 
 STEM_BYTES = (4, 5, 6, 7, 8)
 # The bound on the candidate cues that are collected and sent to the tasks, strongest first.
@@ -76,35 +91,37 @@ def weakly_tagged(sample: DataFrame) -> DataFrame:
 def _cues(sample: DataFrame) -> np.ndarray:
     """Search twice: among all toxic documents, then among those still without a cue, where rarer ones stand out."""
     toxic, clean = sample.where("label"), sample.where(~F.col("label"))
-    contexts = _contexts(toxic)
-    held = clean.mapInArrow(partial(_holders, contexts.index.to_numpy()), "feature long, documents long")
-    holders, clean_length = _series(held.groupBy("feature").sum("documents")), _length(clean)
-    margin = np.log1p(len(contexts) / _FALSE_CUES)
+    mentions = _candidates(toxic)
+    held = clean.mapInArrow(partial(_mentions_of, mentions.index.to_numpy()), "feature long, tenths long")
+    clean_mentions, clean_length = _series(held.groupBy("feature").sum("tenths")), _length(clean)
+    margin = np.log1p(len(mentions) / _FALSE_CUES)
 
-    def significant(contexts: pd.Series, toxic_length: int) -> np.ndarray:
+    def significant(mentions: pd.Series, toxic_length: int) -> np.ndarray:
         """By the log-likelihood ratio of a feature's toxic share against that of all text."""
-        against = holders.reindex(contexts.index, fill_value=0)
-        usual, share = (toxic_length + 1) / (toxic_length + clean_length + 2), contexts / (contexts + against)
-        evidence = contexts * np.log(share / usual) + against * np.log(np.maximum(1 - share, 1e-12) / (1 - usual))
-        return contexts.index[(share >= usual + _MIN_PRECISION * (1 - usual)) & (evidence >= margin)].to_numpy()
+        against = clean_mentions.reindex(mentions.index, fill_value=0)
+        usual, share = (toxic_length + 1) / (toxic_length + clean_length + 2), mentions / (mentions + against)
+        evidence = mentions * np.log(share / usual) + against * np.log(np.maximum(1 - share, 1e-12) / (1 - usual))
+        return mentions.index[(share >= usual + _MIN_PRECISION * (1 - usual)) & (evidence >= margin)].to_numpy()
 
-    cues = significant(contexts, _length(toxic))
+    cues = significant(mentions, _length(toxic))
     unexplained = toxic.mapInArrow(partial(_without_cues, cues), toxic.schema)
-    rarer = _contexts(unexplained)
-    return np.union1d(cues, significant(rarer[rarer.index.isin(contexts.index)], _length(unexplained)))
+    rarer = _candidates(unexplained)
+    return np.union1d(cues, significant(rarer[rarer.index.isin(mentions.index)], _length(unexplained)))
 
 
-def _contexts(texts: DataFrame) -> pd.Series:
-    """In how many distinct contexts the commoner features stand. A much-copied document so speaks only once."""
-    sightings = texts.mapInArrow(_sightings, "feature long, context long")
-    counted = sightings.groupBy("feature").agg(F.count_distinct("context").alias("contexts"))
-    frequent = counted.where(F.col("contexts") >= _MIN_CONTEXTS)
-    return _series(frequent.orderBy(F.desc("contexts"), "feature").limit(MAX_CANDIDATES))
+def _candidates(texts: DataFrame) -> pd.Series:
+    """The mentions of the commoner features. Texts that first use one in the same context speak only once."""
+    sightings = texts.mapInArrow(_sightings, "feature long, context long, tenths long")
+    voices = sightings.groupBy("feature", "context").agg(F.max("tenths").alias("tenths"))
+    counted = voices.groupBy("feature").agg(F.sum("tenths").alias("tenths"), F.count("*").alias("contexts"))
+    frequent = counted.where(F.col("contexts") >= _MIN_CONTEXTS).drop("contexts")
+    return _series(frequent.orderBy(F.desc("tenths"), "feature").limit(MAX_CANDIDATES))
 
 
 def _series(counts: DataFrame) -> pd.Series:
-    features, values = (column.to_numpy() for column in counts.toArrow().columns)
-    return pd.Series(values, features)
+    """Mentions by feature. They are summed in whole tenths, so that the order of summing cannot matter."""
+    features, tenths = (column.to_numpy() for column in counts.toArrow().columns)
+    return pd.Series(tenths / 10, features)
 
 
 def _length(texts: DataFrame) -> int:
@@ -121,39 +138,48 @@ def _without_cues(cues: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterat
         yield chunk.filter(np.bincount(tokens.words.owners[_cued(tokens, cues)], minlength=len(chunk)) == 0)
 
 
-def _first_in_text(owners: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Where each value first stands in each text."""
-    return np.flatnonzero(~pd.Index(mix(owners.astype(np.uint64)) + values.astype(np.uint64)).duplicated())
+def _tally(owners: np.ndarray, values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Where each value first stands in each text, and its count or summed ``weights`` there."""
+    codes, _ = pd.factorize(mix(owners.astype(np.uint64)) + values.astype(np.uint64))
+    return run_bounds(np.maximum.accumulate(codes))[:-1], np.bincount(codes, weights)
 
 
-def _sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each feature of each text once, with a hash of the two words on either side of its first token."""
-    for chunk in chunks(batches):
-        tokens = Tokens.of(chunk["text"])
-        owners, hashes = tokens.words.owners, tokens.features[tokens.types, 0].view(np.uint64)
-        context = np.zeros_like(hashes)
-        for shift in (-2, -1, 1, 2):
-            near = np.arange(len(hashes)) + shift
-            inside = (near >= tokens.words.offsets[owners]) & (near < tokens.words.offsets[owners + 1])
-            context = mix(context + np.roll(hashes, -shift) * inside)
-        new = _first_in_text(owners, tokens.types)
-        rows, slots = np.nonzero(tokens.features[tokens.types[new]])
-        holders = new[rows]
-        features = tokens.features[tokens.types[holders], slots]
-        firsts = _first_in_text(owners[holders], features)
-        yield pa.record_batch({"feature": features[firsts], "context": context[holders[firsts]].view(np.int64)})
+def _neighbours(tokens: Tokens, side: int) -> np.ndarray:
+    """For each token, a hash of the two words before it (``side`` -1) or after it (1)."""
+    owners, hashes = tokens.words.owners, tokens.features[tokens.types, 0].view(np.uint64)
+    context = np.zeros_like(hashes)
+    for shift in (side, 2 * side):
+        near = np.arange(len(hashes)) + shift
+        inside = (near >= tokens.words.offsets[owners]) & (near < tokens.words.offsets[owners + 1])
+        context = mix(context + np.roll(hashes, -shift) * inside)
+    return context.view(np.int64)
 
 
-def _holders(candidates: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many of a task's texts have each candidate."""
-    known, documents = pd.Index(candidates), np.zeros(len(candidates), np.int64)
+def _sightings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each feature of each text once, with the context of its first token and its mentions in tenths."""
     for chunk in chunks(batches):
         tokens = Tokens.of(chunk["text"])
-        new = _first_in_text(tokens.words.owners, tokens.types)
-        places = places_in(known, tokens.features)[tokens.types[new]]
-        owners, places = tokens.words.owners[new][np.nonzero(places >= 0)[0]], places[places >= 0]
-        documents += np.bincount(places[_first_in_text(owners, places)], minlength=len(candidates))
-    yield pa.record_batch({"feature": candidates[documents > 0], "documents": documents[documents > 0]})
+        owners, before, after = tokens.words.owners, _neighbours(tokens, -1), _neighbours(tokens, 1)
+        contexts = 3 * before + after
+        # Both sides must be new, or the first and last words of a pasted line would count at every pasting.
+        new_sides = (_tally(owners, side + tokens.types)[0] for side in (before, after))
+        fresh = np.intersect1d(*new_sides, assume_unique=True)
+        new, uses = _tally(owners[fresh], tokens.types[fresh])
+        rows, slots = np.nonzero(tokens.features[tokens.types[fresh[new]]])
+        holders = fresh[new[rows]]
+        features = tokens.features[tokens.types[holders], slots]
+        firsts, uses = _tally(owners[holders], features, uses[rows])
+        tenths = np.rint(10 + 10 * np.log(uses)).astype(np.int64)
+        yield pa.record_batch({"feature": features[firsts], "context": contexts[holders[firsts]], "tenths": tenths})
+
+
+def _mentions_of(candidates: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mentions of each candidate in all of a task's texts, in tenths."""
+    known, tenths = pd.Index(candidates), np.zeros(len(candidates), np.int64)
+    for sightings in _sightings(batches):
+        places = places_in(known, sightings["feature"].to_numpy())
+        np.add.at(tenths, places[places >= 0], sightings["tenths"].to_numpy()[places >= 0])
+    yield pa.record_batch({"feature": candidates[tenths > 0], "tenths": tenths[tenths > 0]})
 
 
 def _snippets(cues: np.ndarray, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

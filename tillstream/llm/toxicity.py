@@ -3,7 +3,8 @@
 A token is described by its word, the word's stems and the words on either side. Forward-backward
 gives each token its probability of being toxic. Runs of likely tokens are the offending spans, and
 a document's score is the chance that at least one of its suspect tokens is toxic. Where documents
-are labelled, it is scaled by how often so much evidence made the labellers call a document toxic.
+are labelled, it is scaled by how often so much evidence, in a text of that length, made the
+labellers call a document toxic: a long text is likelier to hold a stray cue.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,6 +29,7 @@ SEQUENCE_TOKENS = 32
 _SUSPECT = 0.1
 _BIAS = 1
 _MIN_SIGHTINGS = 2
+_EVIDENCE = ["certainty", "expected", "tokens"]
 
 
 @dataclass(frozen=True)
@@ -47,12 +49,12 @@ class ToxicityModel:
             sample = store(labelled_texts(docs, labels, "toxic", max_documents))
             tagger = cls.fit_spans(weakly_tagged(sample), max_sequences)
             evidence = tagger._scored(sample, "label boolean").where(F.col("score") >= 0.5)
-            suspects = evidence.select("label", "certainty", "expected").toPandas()
+            suspects = evidence.select("label", *_EVIDENCE).toPandas()
         if suspects.empty:
             return tagger
         # On sequences of one position, the chain model is a logistic regression.
         suspects = suspects.sort_values(list(suspects))
-        features, alone = _evidence(suspects["certainty"], suspects["expected"]), np.ones(len(suspects), bool)
+        features, alone = _evidence(**suspects[_EVIDENCE]), np.ones(len(suspects), bool)
         return replace(tagger, severity=ChainCrf.fit(features, suspects["label"].to_numpy(), alone, penalty=0.3))
 
     @classmethod
@@ -89,7 +91,7 @@ class ToxicityModel:
         return without_ids(docs, self.score(docs).where(F.col("score") >= threshold))
 
     def _scored(self, rows: DataFrame, besides_text: str) -> DataFrame:
-        added = f"score double, certainty double, expected double, spans {SPANS}"
+        added = f"score double, certainty double, expected double, tokens long, spans {SPANS}"
         return rows.mapInArrow(self._scores, f"{besides_text}, {added}")
 
     def _scores(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,15 +117,20 @@ class ToxicityModel:
         np.add.at(certainty, owners[suspect], -np.log(np.maximum(1 - marginals[suspect], 1e-12)))
         np.add.at(expected, owners[suspect], marginals[suspect])
         score = np.maximum(likeliest, -np.expm1(-certainty))
+        evidence = dict(zip(_EVIDENCE, (certainty, expected, np.bincount(owners, minlength=texts))))
         if self.severity:
-            evidence = _evidence(certainty, expected) @ self.severity.weights
-            score *= self.severity.marginals(evidence, opening=np.ones(texts, bool))
-        return {"score": score, "certainty": certainty, "expected": expected}
+            score *= self.severity.marginals(_evidence(**evidence) @ self.severity.weights, np.ones(texts, bool))
+        return {"score": score, **evidence}
 
 
-def _evidence(certainty: np.ndarray, expected: np.ndarray) -> np.ndarray:
-    """Features that level off, so that more evidence than any labelled document had changes little."""
-    return np.column_stack([np.ones(len(expected)), 4 * np.tanh(certainty / 8), 4 * np.tanh(expected / 3)])
+def _evidence(certainty: np.ndarray, expected: np.ndarray, tokens: np.ndarray) -> np.ndarray:
+    """Features that level off, so that more evidence or length than any labelled document had changes little.
+
+    Length counts only against weak evidence, so padding cannot hide several toxic tokens.
+    """
+    several = np.tanh(expected / 3)
+    levels = np.tanh(certainty / 8), several, 2 * np.tanh(tokens / 500) * (1 - several)
+    return np.column_stack([np.ones(len(expected)), 4 * np.column_stack(levels)])
 
 
 def _type_features(tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
