@@ -49,7 +49,7 @@ def test_the_command_line_writes_a_querys_result(spark, tmp_path, monkeypatch):
     # These credentials are made up.
     documents(spark, [(1, f"token = '{'0a' * 16}' ftp://me:word@host")]).write.parquet(f"{tmp_path}/documents.parquet")
     main(["secret_findings", str(tmp_path), "--out", f"{tmp_path}/found"])
-    base = "assign:9:41,hex:9:41"
+    base = "assign:0:41,hex:9:41"
     expected = (1, 1, 0, 1, hashlib.sha256(base.encode()).hexdigest(), f"{base},url_password:52:56")
     assert rows(spark.read.parquet(f"{tmp_path}/found")) == [expected]
 
