@@ -13,6 +13,7 @@ from tests.support import Inbox, frame, ms, rows, view
 from tillstream.models import propensity
 from tillstream.models.recommendations import HitReport, Recommender
 from tillstream.models.segments import segment_buyers
+from tillstream.operators import inner_products
 from tillstream.queries import activity, insights, sales, traffic
 from tillstream.queries.shared_sql import VIEWS, shop_time, valid_date
 from tillstream.queries.traffic_sql import VISIT_TABLE
@@ -176,6 +177,21 @@ class TestRecommendations:
         model = Recommender(frame(spark, "user_id long, sku_id long, day date", purchases), date(2024, 6, 17))
         assert rows(model.recommend(1).where("user_id = 999"), "sku_id") == [(9,)]
 
+    def test_a_long_tail_of_articles_is_not_scored_for_every_buyer(self, spark, monkeypatch):
+        scored, scores = spark.sparkContext.accumulator(0), inner_products._scores
+
+        def counted(seekers, offers):
+            scored.add(len(seekers) * len(offers))
+            return scores(seekers, offers)
+
+        monkeypatch.setattr(inner_products, "_scores", counted)
+        popular = np.random.default_rng(0).integers(0, 200, (6000, 5)).tolist()
+        bought = {user: {*articles, 1000 + user} for user, articles in enumerate(popular)}
+        purchases = [(user, article, date(2024, 6, 1)) for user, articles in bought.items() for article in articles]
+        model = Recommender(frame(spark, "user_id long, sku_id long, day date", purchases), date(2024, 6, 17))
+        assert model.recommend().count() == 6000 * 10
+        assert 0 < scored.value < 6000 * 6200 / 10
+
 
 class TestSegments:
     def test_they_are_tight_clusters_of_the_true_measures(self, spark, large_shop):

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import leading_date
+from tillstream.operators.inner_products import top_inner_products
 from tillstream.operators.joins import lookup
 from tillstream.operators.ranking import numbered, top_per_key
 from tillstream.session import concurrently, materialize
@@ -58,23 +58,22 @@ class Recommender:
 
     def recommend(self, count: int = 10) -> DataFrame:
         """For every known buyer, the model's best ``count`` articles new to them; fewer only if fewer exist."""
-        # Each buyer is offered enough to make up for all that they own, in a few classes of that number.
-        buyers = self._buyers.withColumn("spare", F.pow(16, F.length(F.hex("count"))).cast("int"))
-        spares = [spare for (spare,) in buyers.select("spare").distinct().collect()]
-        if not spares:
+        if self._buyers.isEmpty():
             return self.best_sellers(count)
-        bought = lookup(lookup(self._history, buyers, "user_id"), self._charts, "sku_id")
+        bought = lookup(lookup(self._history, self._buyers, "user_id"), self._charts, "sku_id")
         blocks = bought.sparkSession.sparkContext.defaultParallelism
         model = ALS(**_FACTORS, numUserBlocks=blocks, numItemBlocks=blocks).fit(bought.withColumn("rating", F.lit(1.0)))
 
-        lists = (model.recommendForUserSubset(buyers.where(F.col("spare") == spare), count + spare) for spare in spares)
-        offered = reduce(DataFrame.union, lists).join(buyers, "user").select("user_id", F.inline("recommendations"))
-        return self._best_new(offered.withColumn("score", F.col("rating").cast("double")), count)
+        owned = bought.select(F.col("user").cast("int").alias("seeker"), F.col("item").cast("int").alias("offer"))
+        best = top_inner_products(model.userFactors, model.itemFactors, owned, count)
+        offered = best.withColumnsRenamed({"seeker": "user", "offer": "item"}).join(self._buyers, "user")
+        return _placed(self._articles(offered.withColumn("score", F.col("score").cast("double"))), count)
 
     def best_sellers(self, count: int = 10) -> DataFrame:
         """The baseline: for every known buyer, the most bought articles that are new to them."""
         offered = self._buyers.select("user_id", F.explode(F.sequence(F.lit(1), F.col("count") + count)).alias("rank"))
-        return self._best_new(offered.withColumns({"item": -F.col("rank"), "score": 1 / F.col("rank")}), count)
+        offered = self._articles(offered.withColumns({"item": -F.col("rank"), "score": 1 / F.col("rank")}))
+        return _placed(offered.join(self._history, _PURCHASE, "left_anti"), count)
 
     def evaluate(self, recommended: DataFrame, count: int = 10) -> HitReport:
         """Score recommendations and the baseline against the purchases from the cutoff on."""
@@ -84,7 +83,10 @@ class Recommender:
         users = later.groupBy("user_id").agg(F.max("model").alias("model"), F.max("baseline").alias("baseline"))
         return HitReport(*users.agg(F.count("*"), F.count("model"), F.count("baseline")).first())
 
-    def _best_new(self, offered: DataFrame, count: int) -> DataFrame:
-        new = lookup(offered, self._charts, "item", "inner").join(self._history, _PURCHASE, "left_anti")
-        best = top_per_key(new, ["user_id"], [F.desc("score"), "sku_id"], count)
-        return best.select("user_id", "place", "sku_id", "score")
+    def _articles(self, offered: DataFrame) -> DataFrame:
+        return lookup(offered, self._charts, "item", "inner")
+
+
+def _placed(offered: DataFrame, count: int) -> DataFrame:
+    best = top_per_key(offered, ["user_id"], [F.desc("score"), "sku_id"], count)
+    return best.select("user_id", "place", "sku_id", "score")
