@@ -3,6 +3,7 @@
 import math
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import Inbox, data_files, frame, message, rows
@@ -90,6 +91,25 @@ def test_a_large_day_gets_no_more_files_than_its_size_needs(spark, tables, tmp_p
     assert 1 < files_after <= math.ceil(stored / 2**19) and len(everything(*tables)) == 60_018
 
 
+def test_each_merged_file_is_streamed_by_a_task_of_its_own(spark, tmp_path, monkeypatch):
+    table = AppendTable(spark, str(tmp_path / "table"), ROW, ("dt",)).create()
+    given = [(day, None, f"2024-06-{day:02d}") for day in range(1, 13)]
+    for batch in "01":
+        table.append(frame(spark, ROW, given).coalesce(1), batch)
+    open_writers, write = [], DataFrameWriter.parquet
+
+    def watched(writer, path):
+        open_writers.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    close_days(spark, table.path, str(tmp_path / "archive"), OPEN)
+    tasks = [path.name.partition("part-")[2][:5] for path in (tmp_path / "table").glob("dt=*/*/*.parquet")]
+    assert len(tasks) == len(set(tasks)) == len(given) and rows(table.read()) == sorted(given * 2)
+    # Spark sorts a task's rows unless it may open more files than it needs.
+    assert min(open_writers) > 1 and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
 def test_the_command_runs_on_a_table_that_a_job_wrote(spark, tmp_path):
     inbox, rejects = Inbox(tmp_path / "inbox", MESSAGE), LogTables(spark, str(tmp_path)).rejects
     inbox.send(message(0, "plain text"))

@@ -16,17 +16,21 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, timedelta
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstream.functions.calendar import day_or_today
+from tillstream.session import configured
 from tillstream.sources import folders
 from tillstream.sources.streams import MERGED_MARK
 
 _DAY_FOLDER = r"\w+=\d{4}-\d\d-\d\d"
 _REPORT = "day string, state string, files_before long, files_after long"
+# Each task writes one file. With a writer to spare, Spark streams rows into it instead of sorting them all first.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "2"}
 
 
 class _Stored(NamedTuple):
@@ -122,12 +126,17 @@ class _DayTable:
         reader = self.spark.read.options(basePath=self.path, mergeSchema=True)
         rows = reader.parquet(*(f"{self.path}/{batch}" for batch in batches))
 
-        files = {_day(folder): max(1, stored.bytes // self.file_bytes) for folder, stored in days.items()}
-        own_files = F.map_from_arrays(F.lit(list(files)), F.lit(list(files.values())))[F.col(column).cast("string")]
-        file = F.pmod(F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 10)), own_files)
-        dealt = rows.withColumn("_file", file).repartition(sum(files.values()), column, "_file").drop("_file")
+        def of_day(values: list[int]) -> Column:
+            return F.map_from_arrays(F.lit(list(map(_day, days))), F.lit(values))[F.col(column).cast("string")]
+
+        files = [max(1, stored.bytes // self.file_bytes) for stored in days.values()]
+        *firsts, tasks = accumulate(files, initial=0)
+        file = F.pmod(F.xxhash64("_metadata.file_path", F.shiftright("_metadata.row_index", 10)), of_day(files))
+        dealt = rows.withColumn("_task", (of_day(firsts) + file).cast("int")).repartitionById(tasks, "_task")
+        merged = dealt.drop("_task").withColumn("batch", F.lit(f"merged-{swap}"))
         staging = f"{target.path}/_upkeep/{swap}"
-        dealt.withColumn("batch", F.lit(f"merged-{swap}")).write.partitionBy(column, "batch").parquet(staging)
+        with configured(self.spark, _UNSORTED_WRITE):
+            merged.write.partitionBy(column, "batch").parquet(staging)
 
         written = (f"{staging}/{found}".rpartition("/") for found in folders.find(self.spark, staging, "*/*/*.parquet"))
         marked = {f"{place}/{name}": f"{place}/{MERGED_MARK}{name}" for place, _, name in written}
